@@ -16,6 +16,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
+def positions(spark: SparkSession, count: int) -> DataFrame:
+    """One row for each `position` from 0 to `count` - 1."""
+    return spark.range(count, numPartitions=1).selectExpr("int(id) AS position")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)

@@ -46,16 +46,16 @@ class Bins:
 
 def bin_index(value: Column, axes: Sequence[Bins], axis: Column) -> Column:
     """The bin of `value` in `axes[axis]`: -1 below its range and `count` above. `value` must not be NaN."""
-    lo = lookup([bins.lo for bins in axes], axis)
-    hi = lookup([bins.hi for bins in axes], axis)
-    last = lookup([bins.count - 1 for bins in axes], axis)
+    lo = lookup([bins.lo for bins in axes], axis, "double")
+    hi = lookup([bins.hi for bins in axes], axis, "double")
+    last = lookup([bins.count - 1 for bins in axes], axis, "int")
     if all(bins.well_spaced for bins in axes):
         # Division can round a value on an edge into the neighbouring bin, so the guess is checked against its edges.
-        width = lookup([bins.width for bins in axes], axis)
+        width = lookup([bins.width for bins in axes], axis, "double")
         guess = F.floor((value - lo) / width)
         inside = guess + F.when(value < lo + guess * width, -1).when(value >= lo + (guess + 1) * width, 1).otherwise(0)
     else:
-        edges = lookup([bins.edges for bins in axes], axis)
+        edges = lookup([bins.edges for bins in axes], axis, "array<double>")
         inside = F.size(F.filter(edges, lambda edge: edge <= value)) - 1
     at_the_ends = F.when(value < lo, -1).when(value > hi, last + 1).when(value == hi, last)
     return at_the_ends.otherwise(F.least(inside, last)).cast("int")

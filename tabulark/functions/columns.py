@@ -4,12 +4,13 @@ Expressions that repeat once per column are assembled as SQL text, which costs o
 table rather than several per column.
 """
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, NumericType, ShortType
 
 from tabulark.errors import Refused
 
@@ -76,19 +77,34 @@ def fractional_sql(df: DataFrame, name: str) -> str:
     return f"(NOT {missing_sql(df, name)} AND {quoted(name)} % 1 != 0)"
 
 
+def hashable_sql(df: DataFrame, name: str) -> str:
+    """SQL for the column in a form that `xxhash64` takes; it refuses maps, so those go in as JSON."""
+    return f"to_json({quoted(name)})" if "map<" in df.schema[name].dataType.simpleString() else quoted(name)
+
+
 def sql_array(expressions: Iterable[str]) -> Column:
     """An array of SQL expressions."""
     return F.expr("array(" + ", ".join(expressions) + ")")
 
 
-def doubles(names: Iterable[str]) -> Column:
-    """The columns as one array of doubles."""
-    return sql_array(f"double({quoted(name)})" for name in names).cast("array<double>")
+def doubles(df: DataFrame, names: Iterable[str]) -> Column:
+    """The columns as one array of doubles. A value that is no number becomes infinity: present, but not finite."""
+    return sql_array(
+        f"double({quoted(name)})"
+        if isinstance(df.schema[name].dataType, NumericType)
+        else f"IF({quoted(name)} IS NULL, NULL, double('Infinity'))"
+        for name in names
+    ).cast("array<double>")
+
+
+def constant_array(values: Sequence, data_type: str = "string") -> Column:
+    """A Python list as one array literal; the optimiser parses the JSON once."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{data_type}>")
 
 
-def lookup(values: Sequence, position: Column | str) -> Column:
+def lookup(values: Sequence, position: Column | str, data_type: str = "string") -> Column:
     """The item of a Python list that stands at a zero-based `position`."""
-    return F.get(F.lit(list(values)), position)
+    return F.get(constant_array(values, data_type), position)
 
 
 def finite(value: Column) -> Column:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.columns import lookup, quoted
+from tabulark.functions.columns import hashable_sql, quoted
 
 DEFAULT_SEED = 42
 TICKET_BITS = 63
@@ -17,15 +17,9 @@ _MANTISSA_BITS = 53
 
 
 def fingerprint(df: DataFrame, names: Iterable[str]) -> Column:
-    """A 64-bit hash of the named columns.
-
-    `xxhash64` skips nulls, so a flag per column tells (null, 1) from (1, null). It refuses maps, which go in as JSON.
-    """
-    parts = []
-    for name in names:
-        holds_map = "map<" in df.schema[name].dataType.simpleString()
-        parts += [f"to_json({quoted(name)})" if holds_map else quoted(name), f"{quoted(name)} IS NULL"]
-    return F.expr(f"xxhash64({', '.join(parts)})")
+    """A 64-bit hash of the named columns. `xxhash64` skips nulls, so a flag tells (null, 1) from (1, null)."""
+    parts = ", ".join(f"{hashable_sql(df, name)}, {quoted(name)} IS NULL" for name in names)
+    return F.expr(f"xxhash64({parts})")
 
 
 @dataclass(frozen=True)
@@ -49,7 +43,7 @@ class Draws:
 
     def choice(self, purpose: str, options: Sequence) -> Column:
         """One of `options`, all equally likely."""
-        return lookup(options, self.integer(purpose, 0, len(options) - 1))
+        return F.get(F.lit(list(options)), self.integer(purpose, 0, len(options) - 1))
 
     def exponential(self, purpose: str, mean: float) -> Column:
         """Exponentially distributed with the given mean."""

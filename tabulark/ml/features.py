@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.errors import Refused
-from tabulark.functions.columns import column, quoted, sql_array
+from tabulark.functions.columns import column, constant_array, quoted, sql_array
 from tabulark.ml.task import Task, check_task
 from tabulark.operators.moments import column_moments
 from tabulark.operators.sampling import ROW_ID, with_row_id
@@ -36,7 +36,7 @@ class Classes:
         return len(self.names)
 
     def _values(self) -> Column:
-        return F.lit(list(self.names)).cast(f"array<{self.data_type}>")
+        return constant_array(self.names).cast(f"array<{self.data_type}>")
 
     def index_of(self, value: Column) -> Column:
         """The index of a class from 0, or -1 for a value that is none."""

@@ -10,13 +10,14 @@ from tabulark.functions.columns import (
     complete_sql,
     fractional_sql,
     infinite_sql,
+    quoted,
     require_columns,
     require_numeric,
     sql_array,
 )
 from tabulark.operators.projection import complete_cases
 from tabulark.operators.sampling import DEFAULT_TEST_SIZE
-from tabulark.operators.targets import MAX_CLASSES, MIN_CLASSES, TARGET_TYPES, class_count_sql
+from tabulark.operators.targets import MAX_CLASSES, MIN_CLASSES, TARGET_TYPES
 
 # The shares of rows that may be held out for testing.
 TEST_SIZES = (0.1, 0.2, 0.3)
@@ -84,7 +85,8 @@ def _facts_sql(df: DataFrame, task: Task) -> str:
     discrete, n_classes = "false", "0L"
     if isinstance(df.schema[task.target].dataType, TARGET_TYPES):
         discrete = f"count_if({usable} AND {fractional_sql(df, task.target)}) = 0"
-        n_classes = class_count_sql(task.target, usable)
+        # The sketch holds up to 2 ** 9 hashes as they are, so it counts exactly to well above `MAX_CLASSES`.
+        n_classes = f"theta_sketch_estimate(theta_sketch_agg(IF({usable}, xxhash64({quoted(task.target)}), NULL), 9))"
     return f"struct(count_if({usable}), {finite}, {discrete}, {n_classes})"
 
 

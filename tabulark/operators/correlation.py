@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulark.errors import Refused
+from tabulark.frames import positions
 from tabulark.functions import pair_moments
 from tabulark.functions.columns import lookup, numeric_columns, require_numeric
 from tabulark.operators.projection import complete_cases, project
@@ -43,8 +44,8 @@ def _pearson(parts: DataFrame) -> DataFrame:
 
 def matrix_from_moments(parts: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The full matrix of `correlation_matrix` from the partial moments of complete rows; absent pairs have no rows."""
-    every_pair = parts.sparkSession.range(len(cols), numPartitions=1).selectExpr(
-        "int(id) AS x", f"explode(sequence(int(id), {len(cols) - 1})) AS y", "0L AS n_rows", "0L AS n"
+    every_pair = positions(parts.sparkSession, len(cols)).selectExpr(
+        "position AS x", f"explode(sequence(position, {len(cols) - 1})) AS y", "0L AS n_rows", "0L AS n"
     )
     pairs = _pearson(parts.unionByName(every_pair, allowMissingColumns=True))
     mirrored = pairs.selectExpr(

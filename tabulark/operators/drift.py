@@ -44,7 +44,7 @@ def feature_drift(old: DataFrame, new: DataFrame, features: Sequence[str], bins:
 def _cells(tables: Sequence[DataFrame], features: Sequence[str], axes: Sequence[Bins]) -> DataFrame:
     """Both tables' counts and sums per feature and bin; values that are not finite share a null bin."""
     stacked = union_all(
-        df.select(F.lit(side).alias("side"), F.posexplode(doubles(features)).alias("position", "value"))
+        df.select(F.lit(side).alias("side"), F.posexplode(doubles(df, features)).alias("position", "value"))
         for side, df in enumerate(tables)
     ).withColumn("number", finite(F.col("value")))
     tallies = {

@@ -46,7 +46,7 @@ def column_extents(df: DataFrame, cols: Sequence[str]) -> dict[str, Extent]:
 
 def binned_values(df: DataFrame, axes: Mapping[str, Bins], *keep: Column) -> DataFrame:
     """One row per value that is not missing, with its column's `position` in `axes` and its `bin`."""
-    stacked = df.select(*keep, F.posexplode(doubles(axes)).alias("position", "value"))
+    stacked = df.select(*keep, F.posexplode(doubles(df, axes)).alias("position", "value"))
     index = bin_index(F.col("value"), list(axes.values()), F.col("position")) if axes else F.lit(0)
     return stacked.where("value IS NOT NULL AND NOT isnan(value)").withColumn("bin", index)
 

@@ -4,9 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from tabulark.functions.columns import column, finite, lookup, numeric_columns, quoted, require_columns, sql_array
+from tabulark.functions.columns import column, doubles, finite, lookup, numeric_columns, require_columns
 from tabulark.functions.percent import missing_severity
 
 
@@ -19,14 +18,8 @@ def column_moments(df: DataFrame, cols: Sequence[str], by: Mapping[str, Column]
     """
     by = by or {}
     require_columns(df, cols)
-    # A value that is no number is present but has no moments, which is just how an infinity is treated.
-    values = sql_array(
-        f"double({quoted(name)})"
-        if isinstance(df.schema[name].dataType, NumericType)
-        else f"IF({quoted(name)} IS NULL, NULL, double('Infinity'))"
-        for name in cols
-    ).cast("array<double>")
-    stacked = df.select(*(key.alias(name) for name, key in by.items()), F.posexplode(values).alias("position", "value"))
+    values = F.posexplode(doubles(df, cols)).alias("position", "value")
+    stacked = df.select(*(key.alias(name) for name, key in by.items()), values)
     moments = (
         stacked.withColumn("number", finite(F.col("value")))
         .groupBy(*by, "position")
@@ -40,7 +33,7 @@ def column_moments(df: DataFrame, cols: Sequence[str], by: Mapping[str, Column]
             F.expr("max(number) AS max_num"),
         )
     )
-    return moments.withColumn("column_name", lookup(cols, "position").cast("string")).drop("position")
+    return moments.withColumn("column_name", lookup(cols, "position")).drop("position")
 
 
 def running_moments(moments: DataFrame, period: str) -> DataFrame:

@@ -44,5 +44,5 @@ def scatter_density(df: DataFrame, x: str, y: str, bins: int = DEFAULT_BINS) ->
     points = _points(df, x, y).where(finite(F.col("x")).isNotNull() & finite(F.col("y")).isNotNull())
     axes = {axis: extent.bins(bins) for axis, extent in column_extents(points, ["x", "y"]).items()}
     cell = [bin_index(F.col(axis), [axes[axis]], F.lit(0)).alias(f"{axis}_bin") for axis in axes]
-    lower_edges = [lookup(axes[axis].edges, f"{axis}_bin").alias(f"{axis}_lo") for axis in axes]
+    lower_edges = [lookup(axes[axis].edges, f"{axis}_bin", "double").alias(f"{axis}_lo") for axis in axes]
     return points.groupBy(*cell).agg(F.count("*").alias("n")).select("x_bin", "y_bin", *lower_edges, "n")

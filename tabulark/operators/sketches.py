@@ -5,31 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.columns import lookup, missing_sql, numeric_columns, quoted, sql_array
+from tabulark.functions.columns import (
+    constant_array,
+    hashable_sql,
+    lookup,
+    missing_sql,
+    numeric_columns,
+    quoted,
+    sql_array,
+)
 
 DEFAULT_PERCENTILES = (1, 25, 50, 75, 99)
 
 
-def distinct_count_sql(name: str, condition: str, size_bits: int) -> str:
-    """SQL that aggregates the number of distinct values of a column in the rows that meet `condition`.
-
-    A theta sketch keeps the `2 ** size_bits` smallest 64-bit hashes. The count is therefore exact up to that many
-    values, and beyond it has a relative standard error of `2 ** (-size_bits / 2)`.
-    """
-    return f"theta_sketch_estimate(theta_sketch_agg(IF({condition}, xxhash64({quoted(name)}), NULL), {size_bits}))"
-
-
 def approx_distinct_values(df: DataFrame, size_bits: int = 14) -> DataFrame:
     """Per `column_name`, the count `n` of values that are not missing and an `estimate` of how many differ.
 
-    By default the estimate is exact up to 16,384 values and has a standard error of 0.8% above that.
+    A HyperLogLog sketch of `2 ** size_bits` registers is all but exact for small counts, and by default has a
+    standard error of 0.8% for large ones. Values go in as hashes, so every type works and the empty string counts.
     """
-    present = {name: f"NOT {missing_sql(df, name)}" for name in df.columns}
-    per_column = sql_array(
-        f"struct({position} AS position, count_if({condition}) AS n, "
-        f"{distinct_count_sql(name, condition, size_bits)} AS estimate)"
-        for position, (name, condition) in enumerate(present.items())
-    )
+
+    def sketch_sql(position: int, name: str) -> str:
+        missing = missing_sql(df, name)
+        sketch = f"hll_sketch_agg(IF({missing}, NULL, xxhash64({hashable_sql(df, name)})), {size_bits})"
+        return f"struct({position} AS position, count_if(NOT {missing}) AS n, hll_sketch_estimate({sketch}) AS estimate)"
+
+    per_column = sql_array(sketch_sql(position, name) for position, name in enumerate(df.columns))
     counts = df.agg(per_column.alias("columns")).select(F.inline("columns"))
     return counts.select(
         lookup(df.columns, "position").alias("column_name"), "n", F.least("estimate", "n").alias("estimate")
@@ -37,25 +38,27 @@ def approx_distinct_values(df: DataFrame, size_bits: int = 14) -> DataFrame:
 
 
 def approx_percentiles(
-    df: DataFrame, percentiles: Sequence[int] = DEFAULT_PERCENTILES, rank_error: float = 0.001
+    df: DataFrame, percentiles: Sequence[int] = DEFAULT_PERCENTILES, sketch_size: int = 16_384
 ) -> DataFrame:
     """Per numeric `column_name` and `pct`, the count `n` of values that are not missing and an `estimate`.
 
-    The estimate is a value of the column whose rank is off by at most `rank_error * n`, and null without values.
+    The estimate is a value of the column, or null without values. It comes from a KLL sketch, which is exact up to
+    `sketch_size` values and compacts at random beyond. At the default size its rank has a standard error below
+    0.01% of `n`, so an error of 0.1% is more than ten deviations away.
     """
     cols = numeric_columns(df)
     fractions = ", ".join(f"{pct / 100}D" for pct in percentiles)
-    # Every merge of two sketches can add to the error, so each is kept well within the bound.
-    accuracy = round(4 / rank_error)
     values = [f"nanvl(double({quoted(name)}), NULL)" for name in cols]
     per_column = sql_array(
-        f"struct({position}, count({value}), percentile_approx({value}, array({fractions}), {accuracy}))"
+        f"struct({position}, count({value}), kll_sketch_agg_double({value}, {sketch_size}))"
         for position, value in enumerate(values)
-    ).cast("array<struct<position: int, n: bigint, estimates: array<double>>>")
-    sketched = df.agg(F.count("*"), per_column.alias("columns")).select(F.inline("columns"))
-    return sketched.select("*", F.posexplode(F.lit(list(percentiles))).alias("slot", "pct")).select(
-        lookup(cols, "position").cast("string").alias("column_name"),
-        "pct",
-        "n",
-        F.get("estimates", "slot").alias("estimate"),
+    ).cast("array<struct<position: int, n: bigint, sketch: binary>>")
+    quantiles = (
+        df.agg(F.count("*"), per_column.alias("columns"))
+        .select(F.inline("columns"))
+        .withColumn("estimates", F.expr(f"IF(n > 0, kll_sketch_get_quantile_double(sketch, array({fractions})), NULL)"))
+        .select("position", "n", "estimates", F.posexplode(constant_array(percentiles, "int")).alias("slot", "pct"))
+    )
+    return quantiles.select(
+        lookup(cols, "position").alias("column_name"), "pct", "n", F.get("estimates", "slot").alias("estimate")
     )

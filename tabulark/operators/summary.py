@@ -1,13 +1,16 @@
 """A table's schema and the summary statistics of its columns."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import NumericType, StringType
 
-from tabulark.frames import local_table
-from tabulark.functions.columns import NUMERIC_TYPES, column, columns_of_type, lookup, missing_sql, quoted, sql_array
+from tabulark.frames import local_table, positions
+from tabulark.functions.columns import NUMERIC_TYPES, column, columns_of_type, doubles, lookup, sql_array
 from tabulark.functions.percent import missing_severity
-from tabulark.operators.projection import project
+from tabulark.operators.projection import PREVIEW_ROWS, project
 
 STATISTICS = ("n", "mean", "stddev", "min_num", "max_num", "min_str", "max_str")
 
@@ -25,50 +28,70 @@ def schema_report(df: DataFrame) -> DataFrame:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column, from one scan: its type, its graded gaps and its `STATISTICS`.
+    """One row per column: its `ordinal`, name and type, its graded gaps and its `STATISTICS`.
 
     `n` counts the non-null values, NaN included, and one NaN makes mean, deviation and maximum NaN, so that it
     cannot go unnoticed. Text gets its range by code point, and mean and deviation over the values that read as
     numbers. Columns that are neither numbers nor text have no statistics.
+
+    Each column is read once. Text is aggregated apart from the rest, because Spark cannot compile an aggregate
+    that holds a string, and would then run all the others several times slower.
     """
-    plain = df.toDF(*(f"c{position}" for position in range(len(df.columns))))
-    numbers_in_text = {
-        f"{name}_number": F.when(column(name).rlike(_PADDED_NUMBER), column(name).try_cast("double"))
-        for name in columns_of_type(plain, StringType)
-    }
-    per_column = sql_array(
-        f"struct({position} AS position, count_if({missing_sql(plain, field.name)}) AS missing_count, "
-        f"{_statistics_sql(field)})"
-        for position, field in enumerate(plain.schema)
-    )
-    totals = plain.withColumns(numbers_in_text).agg(F.count("*").alias("n_rows"), per_column.alias("columns"))
-    return missing_severity(totals.select("n_rows", F.inline("columns"))).select(
-        (F.col("position") + 1).alias("ordinal"),
-        lookup(df.columns, "position").alias("column_name"),
-        lookup([field.dataType.simpleString() for field in df.schema], "position").alias("data_type"),
-        "n_rows",
-        "missing_count",
-        "missing_pct",
-        "severity",
+    texts = columns_of_type(df, StringType)
+    figures = _plain_figures(df, [name for name in df.columns if name not in texts])
+    if texts:
+        figures = figures.unionByName(_text_figures(df, texts), allowMissingColumns=True)
+    return missing_severity(figures).select(
+        "ordinal",
+        lookup(df.columns, F.expr("ordinal - 1")).alias("column_name"),
+        lookup([field.dataType.simpleString() for field in df.schema], F.expr("ordinal - 1")).alias("data_type"),
+        *("n_rows", "missing_count", "missing_pct", "severity"),
         *STATISTICS,
     )
 
 
-def _statistics_sql(field: StructField) -> str:
-    name = quoted(field.name)
-    count, moments = ["bigint(NULL)"], ["double(NULL)"] * 2
-    number_range, text_range = ["double(NULL)"] * 2, ["string(NULL)"] * 2
-    if isinstance(field.dataType, NumericType):
-        count, moments = [f"count({name})"], [f"avg(double({name}))", f"stddev_samp(double({name}))"]
-        number_range = [f"double(min({name}))", f"double(max({name}))"]
-    elif isinstance(field.dataType, StringType):
-        count, moments = [f"count({name})"], [f"avg({field.name}_number)", f"stddev_samp({field.name}_number)"]
-        text_range = [f"min({name})", f"max({name})"]
-    values = count + moments + number_range + text_range
-    return ", ".join(f"{value} AS {statistic}" for value, statistic in zip(values, STATISTICS, strict=True))
-
-
 def describe_stats(df: DataFrame) -> DataFrame:
     """`column_name` and the `STATISTICS` of `column_profile` for every number and text column."""
     described = project(df, columns_of_type(df, (NumericType, StringType)) or df.columns)
     return column_profile(described).where("n IS NOT NULL").select("column_name", *STATISTICS)
+
+
+def _plain_figures(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    stacked = df.select(F.posexplode(doubles(df, cols)).alias("position", "value"), F.lit(1).alias("weight"))
+    # Rows without weight give every column its figures even if the table is empty.
+    listed = stacked.union(positions(df.sparkSession, len(cols)).selectExpr("position", "NULL", "0"))
+    totals = (
+        listed.withColumn("origin", lookup(_origins(df, cols), "position", "double"))
+        .groupBy("position")
+        .agg(
+            F.expr("sum(weight) AS n_rows"),
+            F.expr("sum(weight) - count(nanvl(value, NULL)) AS missing_count"),
+            F.expr(
+                "struct(count(value) AS n, avg(value) AS mean, stddev_samp(value - origin) AS stddev, "
+                "min(value) AS min_num, max(value) AS max_num, string(NULL) AS min_str, string(NULL) AS max_str)"
+            ).alias("statistics"),
+        )
+    )
+    is_number = lookup([isinstance(df.schema[name].dataType, NumericType) for name in cols], "position", "boolean")
+    ordinal = lookup([df.columns.index(name) + 1 for name in cols], "position", "int")
+    labelled = totals.withColumns({"ordinal": ordinal, "statistics": F.when(is_number, F.col("statistics"))})
+    return labelled.select("ordinal", "n_rows", "missing_count", "statistics.*")
+
+
+def _origins(df: DataFrame, cols: Sequence[str]) -> list[float]:
+    """An early value of each column. Deviations measured from it stay accurate for values far from zero, like ids."""
+    early = [values for (values,) in df.select(doubles(df, cols)).take(PREVIEW_ROWS)]
+    return [next((row[i] for row in early if row[i] and math.isfinite(row[i])), 0.0) for i in range(len(cols))]
+
+
+def _text_figures(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    texts = [column(name) for name in cols]
+    numbers = [F.when(text.rlike(_PADDED_NUMBER), text.try_cast("double")) for text in texts]
+    parsed = df.select(*texts, *numbers).toDF(*(f"{part}{i}" for part in ("text", "number") for i in range(len(cols))))
+    per_column = sql_array(
+        f"struct({df.columns.index(name) + 1} AS ordinal, count(*) AS n_rows, "
+        f"count(*) - count(text{i}) AS missing_count, count(text{i}) AS n, avg(number{i}) AS mean, "
+        f"stddev_samp(number{i}) AS stddev, min(text{i}) AS min_str, max(text{i}) AS max_str)"
+        for i, name in enumerate(cols)
+    )
+    return parsed.agg(per_column.alias("columns")).select(F.inline("columns"))

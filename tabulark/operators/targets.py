@@ -4,31 +4,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, NumericType, StringType
 
+from tabulark.frames import positions
 from tabulark.functions.columns import (
     FLOATING_TYPES,
     column,
     columns_of_type,
     fractional_sql,
     lookup,
-    missing_sql,
     numeric_columns,
     quoted,
     require_numeric,
     sql_array,
 )
 from tabulark.functions.percent import percent
-from tabulark.operators.sketches import distinct_count_sql
 
 MIN_CLASSES = 2
 MAX_CLASSES = 100
 TARGET_TYPES = (StringType, BooleanType, NumericType)
 
 
-def class_count_sql(name: str, condition: str) -> str:
-    """SQL that aggregates a column's number of classes in fixed memory; it is exact to well above `MAX_CLASSES`."""
-    return distinct_count_sql(name, condition, size_bits=9)
-
-
 def target_candidates(df: DataFrame) -> DataFrame:
     """The columns with 2 to 100 classes that are text, booleans or whole numbers, and how balanced they are.
 
@@ -37,19 +31,16 @@ def target_candidates(df: DataFrame) -> DataFrame:
     measurements with sketches, so the second groups only a few values per column.
     """
     cols = columns_of_type(df, TARGET_TYPES)
-    qualifies = sql_array(
-        f"{class_count_sql(name, f'NOT {missing_sql(df, name)}')} BETWEEN {MIN_CLASSES} AND {MAX_CLASSES} "
-        f"AND count_if({fractional_sql(df, name)}) = 0"
-        for name in cols
-    )
-    ((_, verdicts),) = df.agg(F.count("*"), qualifies).collect()
-    cols = [name for name, verdict in zip(cols, verdicts, strict=True) if verdict]
+    # A hundred values fill at most a hundred of a sketch's 512 registers, which never reads as twice that many.
+    sketches = sql_array(f"approx_count_distinct({quoted(name)}, 0.05)" for name in cols)
+    ((_, estimates),) = df.agg(F.count("*"), sketches).collect()
+    cols = [name for name, estimate in zip(cols, estimates, strict=True) if estimate <= 2 * MAX_CLASSES]
 
     as_text = sql_array(_class_text_sql(df, name) for name in cols).cast("array<string>")
     stacked = df.select(F.posexplode(as_text).alias("position", "class"))
     counts = stacked.where("class IS NOT NULL").groupBy("position", "class").agg(F.count("*").alias("n"))
     types = [df.schema[name].dataType for name in cols]
-    is_number = lookup([isinstance(data_type, NumericType) for data_type in types], "position").cast("boolean")
+    is_number = lookup([isinstance(data_type, NumericType) for data_type in types], "position", "boolean")
     size, digits = F.col("class").try_cast("double"), F.col("class").try_cast("decimal(38,0)")
     number_text = F.coalesce(digits.cast("string"), F.format_string("%.0f", size))
     commonest_first = F.struct(
@@ -57,13 +48,15 @@ def target_candidates(df: DataFrame) -> DataFrame:
         F.when(is_number, F.struct(size, digits)),
         F.when(is_number, number_text).otherwise(F.col("class")).alias("text"),
     )
-    return counts.groupBy(lookup(cols, "position").cast("string").alias("column_name")).agg(
+    balance = counts.groupBy(lookup(cols, "position").alias("column_name")).agg(
         F.count("*").cast("int").alias("n_classes"),
         F.sum("n").alias("n_labelled"),
         F.min(commonest_first)["text"].alias("majority_class"),
         percent(F.max("n"), F.sum("n")).alias("majority_pct"),
         F.min("n").alias("rarest_count"),
+        F.count_if(F.when(is_number, size % 1 != 0)).alias("n_fractions"),
     )
+    return balance.where(f"n_fractions = 0 AND n_classes BETWEEN {MIN_CLASSES} AND {MAX_CLASSES}").drop("n_fractions")
 
 
 def _class_text_sql(df: DataFrame, name: str) -> str:
@@ -106,8 +99,8 @@ def label_leak_check(df: DataFrame, label: str) -> DataFrame:
         .agg(*map(F.expr, ("sum(zeros) AS zeros", "sum(ones) AS ones", "max(lead) AS high", "min(lead) AS low")))
     )
     # An empty first block stands for the cut below all values, and gives a column without values its row.
-    before_all = df.sparkSession.range(len(cols), numPartitions=1).selectExpr(
-        "int(id) AS position", "-1 AS block", "0L AS zeros", "0L AS ones", "0L AS high", "0L AS low"
+    before_all = positions(df.sparkSession, len(cols)).selectExpr(
+        "position", "-1 AS block", "0L AS zeros", "0L AS ones", "0L AS high", "0L AS low"
     )
     lead_at_start = F.sum(gain).over(Window.partitionBy("position").orderBy("block")) - gain
     best = (
@@ -121,7 +114,7 @@ def label_leak_check(df: DataFrame, label: str) -> DataFrame:
         )
     )
     return best.select(
-        lookup(cols, "position").cast("string").alias("column_name"),
+        lookup(cols, "position").alias("column_name"),
         "n",
         "best_correct",
         "majority_correct",

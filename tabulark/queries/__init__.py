@@ -1,17 +1,6 @@
 """Ready-made jobs on the tables of a lending library.
 
 Each is a function of a session and the folder that holds the tables, and returns a DataFrame. Jobs that write
-something take a new folder under `spark.checkpoint.dir` on every call.
+something take a new folder under `spark.checkpoint.dir` on every call. Where SQL can state a result, the ``_sql``
+module beside the query holds it for DuckDB, and the tests compare the two.
 """
-
-from importlib import resources
-
-
-def expected_sql(name: str) -> str:
-    """DuckDB SQL that states the result of the query `name` independently, for testing it."""
-    return (resources.files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-
-
-def queries_with_sql() -> list[str]:
-    """The names of the queries that have `expected_sql`."""
-    return sorted(entry.name.removesuffix(".sql") for entry in (resources.files(__name__) / "sql").iterdir())

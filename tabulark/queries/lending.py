@@ -29,14 +29,28 @@ RENEWAL = Task("would_renew", QUESTIONS)
 # The tables that chart and training requests may name.
 REQUESTABLE = ("loans", "books", "readers", "reader_surveys")
 
+# The declared columns of the loans that arrive as CSV.
+LOAN_CSV_COLUMNS = {
+    "loan_id": "bigint",
+    "reader_id": "bigint",
+    "book_id": "bigint",
+    "genre": "string",
+    "year_published": "int",
+    "loan_period_days": "int",
+    "reader_age": "int",
+    "reader_total_loans": "double",
+    "reader_prev_overdue": "double",
+    "distance_km": "double",
+    "copies_available": "int",
+    "days_overdue": "double",
+    "fine_amount": "double",
+    "is_overdue": "int",
+}
+
 
 def loan_csv_schema() -> StructType:
-    """The declared columns of the loans that arrive as CSV."""
-    return StructType.fromDDL(
-        "loan_id bigint, reader_id bigint, book_id bigint, genre string, year_published int, loan_period_days int, "
-        "reader_age int, reader_total_loans double, reader_prev_overdue double, distance_km double, "
-        "copies_available int, days_overdue double, fine_amount double, is_overdue int"
-    )
+    """`LOAN_CSV_COLUMNS` as a Spark schema."""
+    return StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in LOAN_CSV_COLUMNS.items()))
 
 
 def labelled_loans(spark: SparkSession, data_dir: str) -> DataFrame:

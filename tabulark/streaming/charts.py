@@ -51,7 +51,7 @@ def live_correlation(
     pairs = combinations_with_replacement(range(len(cols)), 2)
     paired = (
         complete_cases(stream, cols)
-        .select(doubles(cols).alias("row"))
+        .select(doubles(stream, cols).alias("row"))
         .select("row", F.inline(sql_array(f"struct({x} AS x, {y} AS y)" for x, y in pairs)))
         .selectExpr("x", "y", "row[x] AS value_x", "row[y] AS value_y")
     )
