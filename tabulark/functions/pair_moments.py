@@ -1,7 +1,8 @@
 """The second moments of every pair of columns within one partition, by matrix products on Arrow batches.
 
 Aggregate expressions would need one accumulator per pair, thousands for a wide table. Entry [i, j] of each matrix
-here describes column i over the rows in which columns i and j are both finite.
+here describes column i over the rows in which columns i and j are both finite. A mean is kept as one of the
+values, the anchor, plus an offset, so that values far from zero lose no precision and a constant stays exact.
 """
 
 import sys
@@ -14,7 +15,10 @@ from pyspark import cloudpickle
 # Tasks receive this module with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SCHEMA = "x int, y int, n_rows bigint, n bigint, mean_x double, mean_y double, m2_x double, m2_y double, co double"
+SCHEMA = (
+    "x int, y int, n_rows bigint, n bigint, co double, "
+    "anchor_x double, anchor_y double, offset_x double, offset_y double, m2_x double, m2_y double"
+)
 
 # A sum of squares that centring shrinks below this share has lost too many digits and is computed again directly.
 _CANCELLATION_LIMIT = 1e-4
@@ -23,30 +27,30 @@ _CANCELLATION_LIMIT = 1e-4
 def partition_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Reduce batches of `width` number columns to one row of `SCHEMA` per pair x <= y."""
     n_rows = 0
-    n, mean, m2, co = np.zeros((4, width, width))
+    n, anchor, offset, m2, co = np.zeros((5, width, width))
     for batch in batches:
         values = np.array([array.to_numpy(zero_copy_only=False) for array in batch.columns], dtype=np.float64)
         if values.size == 0:
             continue
-        batch_n, batch_mean, batch_m2, batch_co = _batch_moments(values)
+        batch_n, batch_anchor, batch_offset, batch_m2, batch_co = _batch_moments(values)
         batch_share = batch_n / np.maximum(n + batch_n, 1)
-        step = batch_mean - mean
+        anchor = np.where(n > 0, anchor, batch_anchor)
+        step = (batch_anchor - anchor) + (batch_offset - offset)
         m2 += batch_m2 + n * batch_share * step * step
         co += batch_co + n * batch_share * step * step.T
-        mean += batch_share * step
+        offset += batch_share * step
         n += batch_n
         n_rows += batch.num_rows
     x, y = np.triu_indices(width)
     counts = [x.astype(np.int32), y.astype(np.int32), np.full(len(x), n_rows, np.int64), n[x, y].astype(np.int64)]
-    names = [field.split()[0] for field in SCHEMA.split(",")]
-    yield pa.record_batch([*counts, mean[x, y], mean[y, x], m2[x, y], m2[y, x], co[x, y]], names=names)
+    sides = [side for matrix in (anchor, offset, m2) for side in (matrix[x, y], matrix[y, x])]
+    yield pa.record_batch([*counts, co[x, y], *sides], names=[field.split()[0] for field in SCHEMA.split(",")])
 
 
 def _batch_moments(values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Count, mean, summed squared deviations and summed products of deviations of a columns-by-rows array."""
+    """Count, anchor, offset, and summed squares and products of deviations of a columns-by-rows array."""
     width, length = values.shape
     present = np.isfinite(values)
-    # Measuring from a value of the column keeps large offsets out of the sums, and makes a constant exactly zero.
     origin = np.where(present.any(axis=1), values[np.arange(width), present.argmax(axis=1)], 0.0)[:, None]
     centred = np.where(present, values - origin, 0.0)
     products = centred @ centred.T
@@ -57,11 +61,11 @@ def _batch_moments(values: np.ndarray) -> tuple[np.ndarray, ...]:
         mask = present.astype(np.float64)
         n, sums, squares = mask @ mask.T, centred @ mask.T, (centred * centred) @ mask.T
     offset = sums / np.maximum(n, 1)
-    mean, m2, co = origin + offset, squares - sums * offset, products - sums * offset.T
+    anchor, m2, co = np.repeat(origin, width, axis=1), squares - sums * offset, products - sums * offset.T
     for i, j in np.argwhere((squares > 0) & (m2 < _CANCELLATION_LIMIT * squares)):
         pair = values[[i, j]][:, present[i] & present[j]]
         shifted = pair - pair[:, :1]
         own, other = shifted - shifted.mean(axis=1, keepdims=True)
-        mean[i, j], m2[i, j] = pair[0, 0] + shifted[0].mean(), own @ own
+        anchor[i, j], offset[i, j], m2[i, j] = pair[0, 0], shifted[0].mean(), own @ own
         co[i, j] = co[j, i] = own @ other
-    return n, mean, m2, co
+    return n, anchor, offset, m2, co

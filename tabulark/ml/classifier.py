@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabulark.errors import UnreadableSource
 from tabulark.frames import local_table
 from tabulark.functions.columns import column, complete_sql, quoted, require_numeric, sql_array
-from tabulark.ml.features import Classes, feature_vector
+from tabulark.ml.features import SORT_FEATURES, Classes, feature_vector
 from tabulark.ml.task import Task
 from tabulark.session import map_jobs
 from tabulark.sources.storage import Journal, read_text, write_text
@@ -97,6 +97,19 @@ class ForestClassifier(TreeClassifier):
     model_type = "random_forest"
     member_class = RandomForestClassificationModel
 
+    def with_probabilities(self, df: DataFrame) -> DataFrame:
+        """As for any classifier, but each partition of a table is first sorted by the most important features.
+
+        A forest is too large for the processor's cache. Neighbouring rows then visit the same nodes, which halves
+        the time of scoring.
+        """
+        require_numeric(df, self.task.features, reason="bad_feature")
+        if not df.isStreaming:
+            leading = sorted(self.task.features, key=self.importances().get, reverse=True)[:SORT_FEATURES]
+            # The filter passes every row, and keeps the optimiser from dropping the sort below an aggregate.
+            df = df.sortWithinPartitions(*map(quoted, leading)).where(F.spark_partition_id() >= 0)
+        return super().with_probabilities(df)
+
     def _combine(self, outputs: Sequence[str]) -> Column:
         n_trees = sum(member.getNumTrees for member in self.members)
         votes = (" + ".join(f"{output}[{index}]" for output in outputs) for index in range(len(self.classes)))

@@ -12,8 +12,8 @@ from tabulark.ml.features import LABEL, VECTOR, TrainingSet
 from tabulark.session import map_jobs
 
 DEFAULT_MODEL = ForestClassifier.model_type
+GROVES = 4
 
-_GROVES = 4
 _GROVE_SEED_STRIDE = 1_000_003
 _INPUTS = {"featuresCol": VECTOR, "labelCol": LABEL}
 
@@ -32,12 +32,12 @@ def random_forest(
     The trees are independent, so they are grown as a few concurrent groves: one keeps the executors busy while
     another's splits are being applied, and each has fewer node statistics to hold in the processor's cache.
     """
-    vectors = data.arranged().vectors()
+    vectors = data.arranged(GROVES).vectors()
 
     def grow(grove: int):
         forest = RandomForestClassifier(
             **_INPUTS,
-            numTrees=len(range(grove, num_trees, _GROVES)),
+            numTrees=len(range(grove, num_trees, GROVES)),
             maxDepth=max_depth,
             maxBins=max_bins,
             impurity="gini",
@@ -48,7 +48,7 @@ def random_forest(
         )
         return _with_output(forest).fit(vectors)
 
-    groves = map_jobs(vectors.sparkSession, grow, range(min(_GROVES, num_trees)))
+    groves = map_jobs(vectors.sparkSession, grow, range(min(GROVES, num_trees)))
     return ForestClassifier(data.task, data.classes, list(groves))
 
 
@@ -66,7 +66,7 @@ def logistic_regression(data: TrainingSet, max_iter: int = 1000, multinomial: bo
         regParam=1 / data.n_rows,
         elasticNetParam=0.0,
         standardization=False,
-        tol=1e-7 if multinomial else 1e-12,
+        tol=1e-7,
     )
     return LogisticClassifier(data.task, data.classes, [_with_output(regression, multinomial).fit(data.vectors())])
 
@@ -80,7 +80,8 @@ def gradient_boosting(
     seed: int = DEFAULT_SEED,
 ) -> BoostedClassifier:
     """Trees boosted on log loss. Above two classes, one model per class is fitted against the rest, concurrently."""
-    vectors = data.arranged().vectors()
+    positives = range(len(data.classes)) if len(data.classes) > 2 else [1]
+    vectors = data.arranged(len(positives)).vectors()
 
     def boost(positive: int):
         booster = GBTClassifier(
@@ -88,7 +89,6 @@ def gradient_boosting(
         )
         return _with_output(booster).fit(vectors.withColumn(LABEL, (F.col(LABEL) == positive).cast("double")))
 
-    positives = range(len(data.classes)) if len(data.classes) > 2 else [1]
     return BoostedClassifier(data.task, data.classes, list(map_jobs(vectors.sparkSession, boost, positives)))
 
 

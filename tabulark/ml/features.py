@@ -19,10 +19,10 @@ from tabulark.sources.storage import checkpoint
 
 VECTOR = "__features"
 LABEL = "__label"
+SORT_FEATURES = 4
 
 _MAX_ROWS_PER_PARTITION = 1_000_000
 _ROWS_FOR_ONE_PARTITION = 15_000
-_SORT_FEATURES = 4
 
 
 @dataclass(frozen=True)
@@ -83,8 +83,8 @@ class TrainingSet:
         """`VECTOR` and `LABEL` of every row."""
         return self._as_vectors(self.rows) if self._arranged is None else self._arranged
 
-    def arranged(self) -> "TrainingSet":
-        """The same set, checkpointed in the layout that tree learners need. Fits that share the result share the work.
+    def arranged(self, concurrent_fits: int = 1) -> "TrainingSet":
+        """The same set, checkpointed in the layout for so many tree learners at once; an arranged set stays as it is.
 
         Partitions and row order follow from the rows alone, so a seed always grows the same trees. Rows are sorted
         by the features that separate the classes best: neighbours then take the same path through a tree, which
@@ -94,7 +94,7 @@ class TrainingSet:
             return self
         rows = self.rows if ROW_ID in self.rows.columns else with_row_id(self.rows)
         order = [*map(quoted, self._best_separating_features()), ROW_ID]
-        laid_out = rows.repartition(self._partitions(), ROW_ID).sortWithinPartitions(*order)
+        laid_out = rows.repartition(self._partitions(concurrent_fits), ROW_ID).sortWithinPartitions(*order)
         return replace(self, _arranged=checkpoint(self._as_vectors(laid_out)))
 
     def _as_vectors(self, rows: DataFrame) -> DataFrame:
@@ -103,10 +103,11 @@ class TrainingSet:
         label = self.classes.index_of(column(self.task.target)).cast("double").alias(LABEL, metadata=nominal)
         return rows.select(feature_vector(self.task.features), label)
 
-    def _partitions(self) -> int:
-        # Each partition sends statistics for every open node, a fixed cost that few rows do not repay.
-        balanced = math.ceil(math.sqrt(self.n_rows / _ROWS_FOR_ONE_PARTITION))
-        return max(balanced, math.ceil(self.n_rows / _MAX_ROWS_PER_PARTITION))
+    def _partitions(self, concurrent_fits: int) -> int:
+        # Each task sends statistics for every open node, a fixed cost that few rows do not repay. So partitions
+        # double as the rows quadruple, until they are full.
+        doublings = math.ceil(math.log(self.n_rows / (_ROWS_FOR_ONE_PARTITION * concurrent_fits), 4))
+        return max(2 ** max(doublings, 1), math.ceil(self.n_rows / _MAX_ROWS_PER_PARTITION))
 
     def _best_separating_features(self) -> list[str]:
         per_class = defaultdict(list)
@@ -119,7 +120,7 @@ class TrainingSet:
             within = math.fsum(row.m2 for row in per_class[name])
             return round(between / (between + within), 6) if between else 0.0
 
-        return sorted(self.task.features, key=variance_between_classes, reverse=True)[:_SORT_FEATURES]
+        return sorted(self.task.features, key=variance_between_classes, reverse=True)[:SORT_FEATURES]
 
 
 def feature_table(df: DataFrame, task: Task, keep: Sequence[str] = ()) -> DataFrame:

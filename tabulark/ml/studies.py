@@ -11,7 +11,7 @@ from tabulark.frames import local_table, union_all
 from tabulark.functions.draws import DEFAULT_SEED
 from tabulark.ml.assessment import PREDICTION, percent_right
 from tabulark.ml.classifier import PROBABILITIES, Classifier
-from tabulark.ml.estimators import logistic_regression, random_forest
+from tabulark.ml.estimators import GROVES, logistic_regression, random_forest
 from tabulark.ml.features import TrainingSet
 from tabulark.ml.holdout import HoldOut, UsableRows
 from tabulark.ml.task import Task
@@ -79,7 +79,7 @@ class DepthSearch:
 
 def forest_depth_search(split: HoldOut, depths: Sequence[int], seed: int = DEFAULT_SEED) -> DepthSearch:
     """Fit a forest per depth limit. The best has the highest test accuracy, and of equals the smallest depth."""
-    spark, data, depths = split.rows.sparkSession, split.training_set().arranged(), sorted(set(depths))
+    spark, data, depths = split.rows.sparkSession, split.training_set().arranged(GROVES), sorted(set(depths))
 
     def trial(depth: int) -> tuple[Classifier, float, float]:
         forest = random_forest(data, max_depth=depth, seed=seed)

@@ -23,15 +23,16 @@ def correlated_columns(df: DataFrame, cols: Sequence[str] | None) -> list[str]:
 
 
 def _partition_moments(numbers: DataFrame) -> DataFrame:
-    return numbers.mapInArrow(partial(pair_moments.partition_moments, width=len(numbers.columns)), pair_moments.SCHEMA)
+    # `mapInArrow` cannot address a column that has a dot in its name.
+    plain = numbers.toDF(*(f"c{position}" for position in range(len(numbers.columns))))
+    return plain.mapInArrow(partial(pair_moments.partition_moments, width=len(plain.columns)), pair_moments.SCHEMA)
 
 
 def _pearson(parts: DataFrame) -> DataFrame:
     """Merge partial moments into `x`, `y`, `n_rows`, `n` and `pearson`, which is null if a side is constant."""
-    # Means are measured from those of the largest part, so the parts of a constant column differ by exactly zero.
-    pair = Window.partitionBy("x", "y")
-    centred = parts.withColumns(
-        {f"d{axis}": F.col(f"mean_{axis}") - F.max_by(f"mean_{axis}", "n").over(pair) for axis in "xy"}
+    # Means are measured from the anchor of the largest part, so the parts of a constant differ by exactly zero.
+    centred = parts.selectExpr(
+        "*", *(f"anchor_{a} - max_by(anchor_{a}, n) OVER (PARTITION BY x, y) + offset_{a} AS d{a}" for a in "xy")
     )
     pooled = [
         F.expr(f"sum({within} + n * d{a} * d{b}) - try_divide(sum(n * d{a}) * sum(n * d{b}), sum(n)) AS {within}")

@@ -13,6 +13,7 @@ from tabulark.operators.histogram import column_extents
 from tabulark.operators.projection import project
 
 _SIDES = ("old", "new")
+_SIDE = "__side"
 
 
 def feature_drift(old: DataFrame, new: DataFrame, features: Sequence[str], bins: int = DEFAULT_BINS) -> DataFrame:
@@ -23,8 +24,9 @@ def feature_drift(old: DataFrame, new: DataFrame, features: Sequence[str], bins:
     """
     require_numeric(old, features)
     require_numeric(new, features)
-    extents = column_extents(project(old, features).union(project(new, features)), features)
-    cells = _cells([old, new], features, [extents[name].bins(bins) for name in features])
+    both = union_all(project(df, features).withColumn(_SIDE, F.lit(side)) for side, df in enumerate([old, new]))
+    extents = column_extents(both, features)
+    cells = _cells(both, features, [extents[name].bins(bins) for name in features])
 
     per_feature = Window.partitionBy("position")
     old_share, new_share = (F.try_divide(f"{side}_finite", F.sum(f"{side}_finite").over(per_feature)) for side in _SIDES)
@@ -41,12 +43,10 @@ def feature_drift(old: DataFrame, new: DataFrame, features: Sequence[str], bins:
     return named.fillna(0, [f"{side}_missing_pct" for side in _SIDES])
 
 
-def _cells(tables: Sequence[DataFrame], features: Sequence[str], axes: Sequence[Bins]) -> DataFrame:
+def _cells(both: DataFrame, features: Sequence[str], axes: Sequence[Bins]) -> DataFrame:
     """Both tables' counts and sums per feature and bin; values that are not finite share a null bin."""
-    stacked = union_all(
-        df.select(F.lit(side).alias("side"), F.posexplode(doubles(df, features)).alias("position", "value"))
-        for side, df in enumerate(tables)
-    ).withColumn("number", finite(F.col("value")))
+    values = F.posexplode(doubles(both, features)).alias("position", "value")
+    stacked = both.select(_SIDE, values).withColumn("number", finite(F.col("value")))
     tallies = {
         "rows": "count(*)",
         "missing": "count_if(value IS NULL OR isnan(value))",
@@ -56,7 +56,7 @@ def _cells(tables: Sequence[DataFrame], features: Sequence[str], axes: Sequence[
     index = F.when(F.col("number").isNotNull(), bin_index(F.col("number"), axes, F.col("position")))
     return stacked.groupBy("position", index).agg(
         *(
-            F.expr(f"{tally} FILTER (WHERE side = {side}) AS {prefix}_{name}")
+            F.expr(f"{tally} FILTER (WHERE {_SIDE} = {side}) AS {prefix}_{name}")
             for side, prefix in enumerate(_SIDES)
             for name, tally in tallies.items()
         )

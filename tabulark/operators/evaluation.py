@@ -45,23 +45,22 @@ def confusion_matrix(df: DataFrame, label: str, prediction: str, by: Sequence[st
     Both axes hold the classes that occur on either side; `true_index` and `predicted_index` number them from 0 in
     ascending order. The rows are read once, and the matrix is filled from their counts, its lines dealt to all cores.
     """
-    groups = [quoted(name) for name in by]
-    counts = checkpoint(_outcome_counts(df, label, prediction, by))
-    matrix = Window.partitionBy(*groups or [F.lit(0)])
+    # As one struct, the groups match in joins even where a key is null.
+    group = F.struct(F.lit(0), *map(quoted, by)).alias("group")
+    counts = checkpoint(_outcome_counts(df, label, prediction, by).select(group, "true_label", "predicted_label", "n"))
+    matrix = Window.partitionBy("group")
     classes = (
-        counts.select(*groups, F.explode(F.array("true_label", "predicted_label")).alias("label"))
+        counts.selectExpr("group", "explode(array(true_label, predicted_label)) AS label")
         .distinct()
         .withColumns({"index": F.row_number().over(matrix.orderBy("label")) - 1, "size": F.count("*").over(matrix)})
     )
-    cells = classes.repartition(parallelism(df), *groups, "index").selectExpr(
-        *groups, "label AS true_label", "index AS true_index", "explode(sequence(0, int(size) - 1)) AS predicted_index"
-    )
-    predicted = classes.selectExpr(*groups, "label AS predicted_label", "index AS predicted_index")
-    return (
-        cells.join(predicted, [*by, "predicted_index"])
-        .join(counts, [*by, "true_label", "predicted_label"], "left")
-        .selectExpr(*groups, "true_label", "predicted_label", "true_index", "predicted_index", "coalesce(n, 0) AS n")
+    cells = classes.repartition(parallelism(df), "group", "index").selectExpr(
+        "group", "label AS true_label", "index AS true_index", "explode(sequence(0, int(size) - 1)) AS predicted_index"
     )
+    predicted = classes.selectExpr("group", "label AS predicted_label", "index AS predicted_index")
+    filled = cells.join(predicted, ["group", "predicted_index"]).join(counts, counts.columns[:-1], "left")
+    keys = (f"group.{quoted(name)}" for name in by)
+    return filled.selectExpr(*keys, "true_label", "predicted_label", "true_index", "predicted_index", "nvl(n, 0) AS n")
 
 
 def per_class_metrics(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:

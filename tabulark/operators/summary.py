@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tabulark.frames import local_table, positions
+from tabulark.frames import local_table
 from tabulark.functions.columns import NUMERIC_TYPES, column, columns_of_type, doubles, lookup, sql_array
 from tabulark.functions.percent import missing_severity
 from tabulark.operators.projection import PREVIEW_ROWS, project
@@ -57,25 +57,35 @@ def describe_stats(df: DataFrame) -> DataFrame:
 
 
 def _plain_figures(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    stacked = df.select(F.posexplode(doubles(df, cols)).alias("position", "value"), F.lit(1).alias("weight"))
-    # Rows without weight give every column its figures even if the table is empty.
-    listed = stacked.union(positions(df.sparkSession, len(cols)).selectExpr("position", "NULL", "0"))
     totals = (
-        listed.withColumn("origin", lookup(_origins(df, cols), "position", "double"))
+        df.select(F.posexplode(doubles(df, cols)).alias("position", "value"))
+        .withColumn("origin", lookup(_origins(df, cols), "position", "double"))
         .groupBy("position")
         .agg(
-            F.expr("sum(weight) AS n_rows"),
-            F.expr("sum(weight) - count(nanvl(value, NULL)) AS missing_count"),
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(*) - count(nanvl(value, NULL)) AS missing_count"),
+            F.expr("count(value) AS n"),
             F.expr(
-                "struct(count(value) AS n, avg(value) AS mean, stddev_samp(value - origin) AS stddev, "
-                "min(value) AS min_num, max(value) AS max_num, string(NULL) AS min_str, string(NULL) AS max_str)"
-            ).alias("statistics"),
+                "struct(avg(value) AS mean, stddev_samp(value - origin) AS stddev, min(value) AS min_num, "
+                "max(value) AS max_num, string(NULL) AS min_str, string(NULL) AS max_str) AS statistics"
+            ),
         )
     )
-    is_number = lookup([isinstance(df.schema[name].dataType, NumericType) for name in cols], "position", "boolean")
-    ordinal = lookup([df.columns.index(name) + 1 for name in cols], "position", "int")
-    labelled = totals.withColumns({"ordinal": ordinal, "statistics": F.when(is_number, F.col("statistics"))})
-    return labelled.select("ordinal", "n_rows", "missing_count", "statistics.*")
+    numbers = columns_of_type(df, NumericType)
+    listed = local_table(
+        df.sparkSession,
+        [(position, df.columns.index(name) + 1, name in numbers) for position, name in enumerate(cols)],
+        "position int, ordinal int, is_number boolean",
+    )
+    # The totals have one row per column, and none if the table is empty.
+    figures = listed.join(F.broadcast(totals), "position", "left").selectExpr(
+        "ordinal",
+        "coalesce(n_rows, 0) AS n_rows",
+        "coalesce(missing_count, 0) AS missing_count",
+        "IF(is_number, coalesce(n, 0), NULL) AS n",
+        "IF(is_number, statistics, NULL) AS statistics",
+    )
+    return figures.selectExpr("* EXCEPT (statistics)", "statistics.*")
 
 
 def _origins(df: DataFrame, cols: Sequence[str]) -> list[float]:

@@ -21,7 +21,7 @@ from tabulark.sources.tables import read_table
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the three models, fitted on the same split, predicts for every usable loan."""
     split = hold_out(read_table(spark, data_dir, "loans"), OVERDUE, keep=["loan_id"])
-    data = split.training_set().arranged()
+    data = split.training_set()
     fits = {"forest_label": random_forest, "logistic_label": logistic_regression, "boosting_label": gradient_boosting}
     models = map_jobs(spark, lambda fit: fit(data), fits.values())
     return assessment.holdout_predictions(split, dict(zip(fits, models, strict=True)))
@@ -29,7 +29,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans' features ranked by their importance to the forest and to the boosted trees."""
-    data = hold_out(read_table(spark, data_dir, "loans"), OVERDUE).training_set().arranged()
+    data = hold_out(read_table(spark, data_dir, "loans"), OVERDUE).training_set()
     return union_all(
         classifier.feature_importance(spark, model).select(F.lit(model.name).alias("model_name"), "*")
         for model in map_jobs(spark, lambda fit: fit(data), [random_forest, gradient_boosting])

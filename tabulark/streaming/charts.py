@@ -60,7 +60,8 @@ def live_correlation(
         "count(*) AS n_rows",
         f"count_if({both_finite}) AS n",
         "covar_pop(value_x, value_y) * count(*) AS co",
-        *(f"avg(value_{axis}) AS mean_{axis}" for axis in "xy"),
+        *(f"min(value_{a}) AS anchor_{a}" for a in "xy"),
+        *(f"IF(min(value_{a}) = max(value_{a}), 0, avg(value_{a}) - min(value_{a})) AS offset_{a}" for a in "xy"),
         *(f"IF(min(value_{a}) = max(value_{a}), 0, var_pop(value_{a}) * count(*)) AS m2_{a}" for a in "xy"),
     ]
     state = paired.groupBy("x", "y").agg(*map(F.expr, moments))

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from hypothesis import HealthCheck, settings
 
-from tabulark.session import get_session
+from tabulark.session import child_session, get_session
 
 settings.register_profile("spark", deadline=None, derandomize=True, database=None, suppress_health_check=HealthCheck)
 settings.load_profile("spark")
@@ -29,6 +29,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def uncoalesced(spark):
+    """A session that keeps small shuffles in many partitions and Arrow batches tiny, as large data would."""
+    return child_session(
+        spark,
+        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"},
+    )
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

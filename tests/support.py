@@ -1,10 +1,18 @@
-"""Comparisons that many tests share."""
+"""Builders, comparisons and independent solutions that many tests share."""
 
 import math
+from dataclasses import dataclass
+from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tabulark.frames import local_table
+
+NAN, INF = math.nan, math.inf
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -37,3 +45,67 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
 def physical_plan(df: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def table_of(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    """A small table from literal rows."""
+    return local_table(spark, rows, schema)
+
+
+def from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
+    """A Spark table in which the frame's NaN values stay NaN."""
+    return spark.createDataFrame(pa.table({name: pa.array(frame[name], from_pandas=False) for name in frame}))
+
+
+def half_up_percent(part: int, whole: int) -> float:
+    """`part` as a percent of `whole`, rounded half up to 2 decimals in exact arithmetic."""
+    return math.floor(Fraction(10_000 * int(part), int(whole)) + Fraction(1, 2)) / 100
+
+
+def assert_share(hits: pd.Series, expected: float) -> None:
+    """The share of true values lies within five standard errors of `expected`."""
+    assert abs(hits.mean() - expected) <= 5 * math.sqrt(expected * (1 - expected) / len(hits))
+
+
+@dataclass(frozen=True)
+class Optimum:
+    """The exact minimum of summed log loss plus half the squared weights, found by Newton's method."""
+
+    weights: np.ndarray
+    intercepts: np.ndarray
+    objective: float
+
+    @classmethod
+    def of(cls, features: pd.DataFrame, labels: pd.Series, multinomial: bool = False) -> "Optimum":
+        centre = features.to_numpy(float).mean(axis=0)
+        design = np.column_stack([features.to_numpy(float) - centre, np.ones(len(features))])
+        truth = pd.get_dummies(labels).to_numpy(float)
+        n_classes, n_terms = truth.shape[1], design.shape[1]
+        penalised = np.tile(np.arange(n_terms) < n_terms - 1, n_classes).astype(float)
+        # In the binomial form the first class keeps zero coefficients.
+        free = slice(0 if multinomial else n_terms, None)
+
+        def evaluate(flat: np.ndarray) -> tuple[float, np.ndarray]:
+            chances = _softmax(design @ flat.reshape(n_classes, n_terms).T)
+            return -np.log((chances * truth).sum(axis=1) + 1e-300).sum() + (penalised * flat**2).sum() / 2, chances
+
+        flat = np.zeros(n_classes * n_terms)
+        for _ in range(30):
+            objective, chances = evaluate(flat)
+            gradient = ((chances - truth).T @ design).ravel() + penalised * flat
+            spread = (chances[:, :, None] * design[:, None, :]).reshape(len(design), -1)
+            own = np.tile(spread.T @ design, n_classes) * np.kron(np.eye(n_classes), np.ones((n_terms, n_terms)))
+            hessian = own - spread.T @ spread + np.diag(penalised)
+            step = np.zeros_like(flat)
+            step[free] = np.linalg.lstsq(hessian[free, free], gradient[free], rcond=1e-13)[0]
+            flat = min((flat - step / 2**halvings for halvings in range(8)), key=lambda trial: evaluate(trial)[0])
+        solution = flat.reshape(n_classes, n_terms)
+        return cls(solution[:, :-1], solution[:, -1] - solution[:, :-1] @ centre, evaluate(flat)[0])
+
+    def probabilities(self, features: pd.DataFrame) -> np.ndarray:
+        return _softmax(features.to_numpy(float) @ self.weights.T + self.intercepts)
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return powers / powers.sum(axis=1, keepdims=True)
