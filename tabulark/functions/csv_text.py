@@ -10,15 +10,16 @@ from pyspark.sql.types import (
     DateType,
     FractionalType,
     IntegralType,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
 
-_INTEGER = r"\A[+-]?\d++\z"
-_NUMBER = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
-_BOOLEAN = r"\A(?i:true|false)\z"
-_DATE = r"\A\d{4}-\d\d-\d\d\z"
-_TIMESTAMP = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_INTEGER = r"[+-]?\d++"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN"
+_BOOLEAN = r"(?i:true|false)"
+_DATE = r"\d{4}-\d\d-\d\d"
+_TIMESTAMP = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 _SPELLINGS = (
     (IntegralType, _INTEGER),
@@ -28,8 +29,9 @@ _SPELLINGS = (
     ((TimestampType, TimestampNTZType), _TIMESTAMP),
 )
 
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 # A field and the comma after it. The group is the text inside well-formed quotes, or else all text up to the comma.
-_FIELD = r'"?((?<=")[^"]*+(?:""[^"]*+)*+(?=",)|(?<!")[^,]*+)"?,'
+_FIELD = rf'"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")[^,]*+)"?,'
 
 
 class Kind(IntEnum):
@@ -70,30 +72,38 @@ def field_value(field: Column) -> Column:
     return F.when(field != "", field_text(field))
 
 
+def _matches(text: Column, spelling: str) -> Column:
+    return text.rlike(rf"\A(?:{spelling})\z")
+
+
 def is_number(text: Column) -> Column:
     """Whether `text`, untrimmed, is a decimal number with an optional sign and exponent, or NaN."""
-    return text.rlike(_NUMBER)
+    return _matches(text, _NUMBER)
+
+
+def is_spelled_as(line: Column, schema: StructType) -> Column:
+    """Whether each field of a line is empty or written like its column's type. A cast is more lenient than this."""
 
+    def field_pattern(data_type: DataType) -> str:
+        for types, spelling in _SPELLINGS:
+            if isinstance(data_type, types):
+                return f'(?:{spelling}|"(?:{spelling})?")?'
+        return rf'(?>"{_QUOTED_TEXT}"(?=,|\z)|[^,]*+)'
 
-def parse_field(field: Column, data_type: DataType) -> Column:
-    """A split field as `data_type`, or null if it is empty or does not fit. Stricter than a cast: no padding."""
-    for types, spelling in _SPELLINGS:
-        if isinstance(data_type, types):
-            return F.when(field.rlike(spelling), field.try_cast(data_type))
-    return field_value(field).try_cast(data_type)
+    return _matches(line, ",".join(field_pattern(field.dataType) for field in schema))
 
 
 def kind_of(text: Column) -> Column:
     """The `Kind` of a field, or null if it is null or empty."""
-    size = F.octet_length(text)
+    size, is_real_time = F.octet_length(text), text.try_cast(TimestampNTZType()).isNotNull()
     return (
         F.when(text.isNull() | (size == 0), None)
-        .when(text.rlike(_INTEGER), _integer_kind(text))
+        .when(_matches(text, _INTEGER), _integer_kind(text))
         .when(text == "NaN", Kind.NAN.value)
         .when(is_number(text), Kind.DOUBLE.value)
-        .when((size <= 5) & text.rlike(_BOOLEAN), Kind.BOOLEAN.value)
-        .when((size == 10) & parse_field(text, DateType()).isNotNull(), Kind.DATE.value)
-        .when((size == 19) & parse_field(text, TimestampNTZType()).isNotNull(), Kind.TIMESTAMP.value)
+        .when((size <= 5) & _matches(text, _BOOLEAN), Kind.BOOLEAN.value)
+        .when((size == 10) & _matches(text, _DATE) & is_real_time, Kind.DATE.value)
+        .when((size == 19) & _matches(text, _TIMESTAMP) & is_real_time, Kind.TIMESTAMP.value)
         .otherwise(Kind.TEXT.value)
     )
 

@@ -48,8 +48,8 @@ class Classes:
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    """The features as the vector column `VECTOR`. A gap becomes 0, so callers drop or mask incomplete rows."""
-    values = sql_array(f"coalesce(nanvl(double({quoted(name)}), 0), 0)" for name in features)
+    """The features as the vector column `VECTOR`. A null becomes NaN, so callers drop or mask incomplete rows."""
+    values = sql_array(f"coalesce(double({quoted(name)}), double('NaN'))" for name in features)
     return array_to_vector(values).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(features)}})
 
 

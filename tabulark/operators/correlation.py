@@ -43,8 +43,8 @@ def _pearson(parts: DataFrame) -> DataFrame:
     return merged.selectExpr("x", "y", "n_rows", "n", pearson)
 
 
-def matrix_from_moments(parts: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """The full matrix of `correlation_matrix` from the partial moments of complete rows; absent pairs have no rows."""
+def _full_matrix(parts: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Both halves of the matrix from the partial moments of complete rows, of which there may be none."""
     every_pair = positions(parts.sparkSession, len(cols)).selectExpr(
         "position AS x", f"explode(sequence(position, {len(cols) - 1})) AS y", "0L AS n_rows", "0L AS n"
     )
@@ -68,7 +68,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     if a column is constant or holds an infinity, or if fewer than two rows remain.
     """
     cols = correlated_columns(df, cols)
-    return matrix_from_moments(_partition_moments(complete_cases(df, cols)), cols)
+    return _full_matrix(_partition_moments(complete_cases(df, cols)), cols)
 
 
 def top_correlated_pairs(df: DataFrame, cols: Sequence[str] | None = None, k: int = 50) -> DataFrame:

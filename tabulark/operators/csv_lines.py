@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tabulark.functions.columns import quoted
-from tabulark.functions.csv_text import is_blank, parse_field, split_fields
+from tabulark.functions.csv_text import field_value, is_blank, is_spelled_as, split_fields
 
 LINE_COLUMNS = ("file_id", "line_no", "line_text")
 
@@ -16,12 +16,23 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Adds `status` and the columns of `schema`, which are null unless the status is ``ok``. It is ``bad_shape`` for
     the wrong number of fields and ``bad_value`` if a field does not fit its type. `lines` may be a stream.
     """
-    data = lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))
-    split = data.select(*LINE_COLUMNS, split_fields(F.col("line_text")).alias("fields"))
+    text = F.col("line_text")
+    split = lines.where((F.col("line_no") != 1) & ~is_blank(text)).select(
+        *LINE_COLUMNS, split_fields(text).alias("fields"), is_spelled_as(text, schema).alias("well_spelled")
+    )
     parsed = split.withColumns(
-        {f"value_{i}": parse_field(F.get("fields", i), field.dataType) for i, field in enumerate(schema)}
+        {
+            f"value_{i}": field_value(F.get("fields", i))
+            if isinstance(field.dataType, StringType)
+            else F.expr(f"try_cast(nullif(get(fields, {i}), '') AS {field.dataType.simpleString()})")
+            for i, field in enumerate(schema)
+        }
     )
-    misfit = " OR ".join(f"(value_{i} IS NULL AND get(fields, {i}) != '')" for i in range(len(schema)))
-    status = f"CASE WHEN size(fields) != {len(schema)} THEN 'bad_shape' WHEN {misfit} THEN 'bad_value' ELSE 'ok' END"
+    # A well-spelled field that is not empty and still has no value lies outside the range of its type.
+    n_values = " + ".join(f"int(value_{i} IS NOT NULL)" for i in range(len(schema)))
+    status = f"""
+        CASE WHEN size(fields) != {len(schema)} THEN 'bad_shape'
+             WHEN well_spelled AND size(array_remove(fields, '')) = {n_values} THEN 'ok'
+             ELSE 'bad_value' END"""
     values = [f"IF(status = 'ok', value_{i}, NULL) AS {quoted(field.name)}" for i, field in enumerate(schema)]
     return parsed.withColumn("status", F.expr(status)).selectExpr(*LINE_COLUMNS, "status", *values)

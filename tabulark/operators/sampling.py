@@ -200,3 +200,19 @@ def exact_sample(df: DataFrame, size: int, seed: int = DEFAULT_SEED, n_rows: int
         return df
     candidates = with_row_id(df).where(within_cap(size + 10 * math.isqrt(size) + 100, n_rows, seed))
     return candidates.orderBy(row_draws(seed).ticket("sample")).limit(size).drop(ROW_ID)
+
+
+def record_sample(df: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Like `exact_sample`, for a table in which equal rows are mere repeats of one record.
+
+    If there are clearly more than `size` records, each is equally likely and comes once. Copies then need no
+    identity of their own, so only the rows that pass the filter are shuffled instead of the whole table.
+    """
+    record = fingerprint(df, df.columns)
+    ((n_rows, n_records),) = df.agg(F.count("*"), F.hll_sketch_estimate(F.hll_sketch_agg(record))).collect()
+    # The margin covers over ten standard deviations of the estimate and of the draw.
+    enough = 1.25 * size + 500
+    if n_records <= enough:
+        return exact_sample(df, size, seed, n_rows)
+    draws = Draws(record, seed)
+    return df.where(draws.uniform("sample") < enough / n_records).distinct().orderBy(draws.ticket("sample")).limit(size)

@@ -10,15 +10,15 @@ from tabulark.functions.columns import finite, lookup, quoted, require_numeric
 from tabulark.functions.draws import DEFAULT_SEED
 from tabulark.operators.histogram import column_extents
 from tabulark.operators.projection import complete_cases
-from tabulark.operators.sampling import exact_sample
+from tabulark.operators.sampling import exact_sample, record_sample
 
 MAX_POINTS = 50_000
 
 
-def _points(df: DataFrame, x: str, y: str, keep: Sequence[str] = ()) -> DataFrame:
+def _points(df: DataFrame, x: str, y: str, key: Sequence[str] = ()) -> DataFrame:
     require_numeric(df, [x, y])
-    return complete_cases(df, [x, y], keep).selectExpr(
-        *map(quoted, keep), f"double({quoted(x)}) AS x", f"double({quoted(y)}) AS y"
+    return complete_cases(df, [x, y], key).selectExpr(
+        *map(quoted, key), f"double({quoted(x)}) AS x", f"double({quoted(y)}) AS y"
     )
 
 
@@ -27,16 +27,17 @@ def scatter_points(
     x: str,
     y: str,
     max_points: int = MAX_POINTS,
-    keep: Sequence[str] = (),
+    key: Sequence[str] = (),
     seed: int = DEFAULT_SEED,
     n_points: int | None = None,
 ) -> DataFrame:
-    """At most `max_points` complete points as doubles `x` and `y`, after the `keep` columns that describe them.
+    """At most `max_points` complete points as doubles `x` and `y`, after the `key` columns of their records.
 
-    The points are a uniform sample, so a sorted table is not shown by its first rows only. One column may serve as
+    The points are a random sample, so a sorted table is not shown by its first rows only. One column may serve as
     both axes. Give `n_points` if the number of complete points is already known.
     """
-    return exact_sample(_points(df, x, y, keep), max_points, seed, n_points)
+    points = _points(df, x, y, key)
+    return record_sample(points, max_points, seed) if key else exact_sample(points, max_points, seed, n_points)
 
 
 def scatter_density(df: DataFrame, x: str, y: str, bins: int = DEFAULT_BINS) -> DataFrame:

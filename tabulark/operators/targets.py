@@ -1,21 +1,10 @@
-"""Checks to make before training: which columns can be a target, and which give a target away."""
+"""Which columns can be the target of a classifier."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, NumericType, StringType
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from tabulark.frames import positions
-from tabulark.functions.columns import (
-    FLOATING_TYPES,
-    column,
-    columns_of_type,
-    fractional_sql,
-    lookup,
-    numeric_columns,
-    quoted,
-    require_numeric,
-    sql_array,
-)
+from tabulark.functions.columns import FLOATING_TYPES, columns_of_type, lookup, quoted, sql_array
 from tabulark.functions.percent import percent
 
 MIN_CLASSES = 2
@@ -64,66 +53,3 @@ def _class_text_sql(df: DataFrame, name: str) -> str:
         # Adding zero turns -0.0 into 0.0, which is the same class.
         return f"string(nanvl(double({quoted(name)}), NULL) + 0)"
     return f"string({quoted(name)})"
-
-
-def label_leak_check(df: DataFrame, label: str) -> DataFrame:
-    """For every other numeric column, the most rows that one threshold on it gets right for a 0 or 1 label.
-
-    Returns `column_name`, `n`, `best_correct`, `majority_correct`, `accuracy`, and `leaks`, which is true if a
-    threshold gets every row right although both labels occur.
-
-    The best cut lies where the running lead of zeros over ones, in value order, is highest or lowest. A column may
-    have as many values as rows, so they are range-partitioned into blocks: each block finds its own highest and
-    lowest lead, and only one summary per block is brought together.
-    """
-    require_numeric(df, [label])
-    cols = [name for name in numeric_columns(df) if name != label]
-    # Beyond 2 ** 53 different bigints share a double; `residue` keeps them apart and in order.
-    values = sql_array(
-        f"struct({position}, double({quoted(name)}), {_residue_sql(df, name)})" for position, name in enumerate(cols)
-    ).cast("array<struct<position: int, value: double, residue: bigint>>")
-    tallies = (
-        df.where(column(label).isin(0, 1))
-        .select((column(label) == 1).alias("positive"), F.inline(values))
-        .where("value IS NOT NULL AND NOT isnan(value)")
-        .groupBy("position", "value", "residue")
-        .agg(F.expr("count_if(NOT positive) AS zeros"), F.expr("count_if(positive) AS ones"))
-    )
-    gain = F.col("zeros") - F.col("ones")
-    in_block = Window.partitionBy("position", "block").orderBy("value", "residue")
-    blocks = (
-        tallies.repartitionByRange("position", "value", "residue")
-        .withColumn("block", F.spark_partition_id())
-        .withColumn("lead", F.sum(gain).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy("position", "block")
-        .agg(*map(F.expr, ("sum(zeros) AS zeros", "sum(ones) AS ones", "max(lead) AS high", "min(lead) AS low")))
-    )
-    # An empty first block stands for the cut below all values, and gives a column without values its row.
-    before_all = positions(df.sparkSession, len(cols)).selectExpr(
-        "position", "-1 AS block", "0L AS zeros", "0L AS ones", "0L AS high", "0L AS low"
-    )
-    lead_at_start = F.sum(gain).over(Window.partitionBy("position").orderBy("block")) - gain
-    best = (
-        blocks.unionByName(before_all)
-        .withColumn("start", lead_at_start)
-        .groupBy("position")
-        .agg(
-            F.expr("sum(zeros + ones) AS n"),
-            F.expr("greatest(sum(ones) + max(start + high), sum(zeros) - min(start + low)) AS best_correct"),
-            F.expr("greatest(sum(zeros), sum(ones)) AS majority_correct"),
-        )
-    )
-    return best.select(
-        lookup(cols, "position").alias("column_name"),
-        "n",
-        "best_correct",
-        "majority_correct",
-        percent("best_correct", "n").alias("accuracy"),
-        F.expr("best_correct = n AND best_correct > majority_correct AS leaks"),
-    )
-
-
-def _residue_sql(df: DataFrame, name: str) -> str:
-    if isinstance(df.schema[name].dataType, LongType):
-        return f"IF(abs(double({quoted(name)})) < {2**53}, 0L, {quoted(name)})"
-    return "0L"

@@ -20,6 +20,6 @@ def write_correlation(df: DataFrame, output: str) -> DataFrame:
     return write_table(correlation_matrix(df), f"{output}/correlation")
 
 
-def write_scatter(df: DataFrame, x: str, y: str, output: str, keep: Sequence[str] = ()) -> DataFrame:
+def write_scatter(df: DataFrame, x: str, y: str, output: str, key: Sequence[str] = ()) -> DataFrame:
     """Write the points of two numeric columns as `scatter` under `output`, and return them."""
-    return write_table(scatter_points(df, x, y, keep=keep), f"{output}/scatter")
+    return write_table(scatter_points(df, x, y, key=key), f"{output}/scatter")

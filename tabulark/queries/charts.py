@@ -23,7 +23,7 @@ def correlation_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def scatter_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return up to 50,000 loans as points of the reader's age and distance."""
     loans = read_table(spark, data_dir, "loans")
-    return write_scatter(loans, "reader_age", "distance_km", work_folder(spark, "charts"), keep=["loan_id"])
+    return write_scatter(loans, "reader_age", "distance_km", work_folder(spark, "charts"), key=["loan_id"])
 
 
 def all_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.frames import union_all
-from tabulark.operators import drift, missing, moments, projection, sketches, summary, targets
+from tabulark.operators import drift, leakage, missing, moments, projection, sketches, summary, targets
 from tabulark.plans.analysis import analyze
 from tabulark.plans.profile_refresh import refresh_profile
 from tabulark.queries.lending import LOAN_FEATURES, QUESTIONS
@@ -103,7 +103,7 @@ def target_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well one threshold on each numeric column tells overdue loans, to expose columns that give them away."""
-    return targets.label_leak_check(read_table(spark, data_dir, "loans"), "is_overdue")
+    return leakage.label_leak_check(read_table(spark, data_dir, "loans"), "is_overdue")
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,18 @@
 """Chart data that stays current while rows arrive."""
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.errors import Refused
+from tabulark.frames import local_table
 from tabulark.functions.bins import Bins
 from tabulark.functions.columns import doubles, require_numeric, sql_array
-from tabulark.operators.correlation import correlated_columns, matrix_from_moments
+from tabulark.operators.correlation import correlated_columns
 from tabulark.operators.histogram import bin_counts, column_extents, with_empty_bins
 from tabulark.operators.projection import complete_cases
 from tabulark.sources.storage import Journal, read_text, write_text
@@ -46,23 +47,33 @@ def _stored_axes(baseline: DataFrame, cols: Sequence[str], path: str) -> dict[st
 def live_correlation(
     stream: DataFrame, cols: Sequence[str] | None, output: str, every: str | None = None
 ) -> StreamingJob[DataFrame]:
-    """Publish the `correlation_matrix` of all complete rows so far; the state is one row per pair of columns."""
+    """Publish the `correlation_matrix` of all complete rows so far; the state is a row of covariances per column."""
     cols = correlated_columns(stream, cols)
-    pairs = combinations_with_replacement(range(len(cols)), 2)
-    paired = (
-        complete_cases(stream, cols)
-        .select(doubles(stream, cols).alias("row"))
-        .select("row", F.inline(sql_array(f"struct({x} AS x, {y} AS y)" for x, y in pairs)))
-        .selectExpr("x", "y", "row[x] AS value_x", "row[y] AS value_y")
+    stacked = complete_cases(stream, cols).select(doubles(stream, cols).alias("row"))
+    state = (
+        stacked.select("row", F.posexplode("row").alias("position", "value"))
+        .groupBy("position")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("min(value) < max(value) AND max(abs(value)) < double('Infinity') AS is_usable"),
+            sql_array(f"covar_pop(value, row[{other}])" for other in range(len(cols))).alias("covariances"),
+        )
     )
-    both_finite = "greatest(abs(value_x), abs(value_y)) < double('Infinity')"
-    moments = [
-        "count(*) AS n_rows",
-        f"count_if({both_finite}) AS n",
-        "covar_pop(value_x, value_y) * count(*) AS co",
-        *(f"min(value_{a}) AS anchor_{a}" for a in "xy"),
-        *(f"IF(min(value_{a}) = max(value_{a}), 0, avg(value_{a}) - min(value_{a})) AS offset_{a}" for a in "xy"),
-        *(f"IF(min(value_{a}) = max(value_{a}), 0, var_pop(value_{a}) * count(*)) AS m2_{a}" for a in "xy"),
-    ]
-    state = paired.groupBy("x", "y").agg(*map(F.expr, moments))
-    return publish(state, output, every, lambda parts: matrix_from_moments(parts, cols))
+    return publish(state, output, every, lambda covariances: _pearson_matrix(covariances, cols))
+
+
+def _pearson_matrix(state: DataFrame, cols: Sequence[str]) -> DataFrame:
+    per_column = state.collect()
+    n_rows = per_column[0].n_rows if per_column else 0
+    covariance = {row.position: row.covariances for row in per_column if row.is_usable}
+    deviation = {x: math.sqrt(covariance[x][x]) for x in covariance if covariance[x][x] > 0}
+
+    def pearson(x: int, y: int) -> float | None:
+        if x == y:
+            return 1.0
+        if x in deviation and y in deviation:
+            return max(-1.0, min(1.0, covariance[min(x, y)][max(x, y)] / (deviation[x] * deviation[y])))
+        return None
+
+    cells = [(cols[x], cols[y], n_rows, pearson(x, y)) for x in range(len(cols)) for y in range(len(cols))]
+    return local_table(state.sparkSession, cells, "col_x string, col_y string, n_rows bigint, pearson double")

@@ -77,12 +77,13 @@ def test_a_sampled_histogram_has_the_shape_of_the_whole(spark, data_dir, table):
         assert drawn[:3] == whole[:3] and abs(drawn[3] / 30_000 - whole[3] / 90_000) < 0.01
 
 
-def test_scatter_fills_its_limit_with_complete_points_repeatably(spark):
-    table = spark.range(3000).selectExpr("id div 2 AS key", "id div 2 % 7 AS age", "IF(id < 2000, NULL, id div 2) AS km")
-    points = Counter(rows_of(scatter_points(table, "age", "km", 600, keep=["key"])))
+@pytest.mark.parametrize("n_rows", [3000, 30_000])
+def test_scatter_fills_its_limit_with_complete_points_repeatably(spark, n_rows):
+    table = spark.range(n_rows).selectExpr("id div 2 AS id", "id div 2 % 7 AS age", "IF(id < 2000, NULL, id div 2) km")
+    points = Counter(rows_of(scatter_points(table, "age", "km", 600, key=["id"])))
     assert points.total() == 600
     assert all(count <= 2 and (x, y) == (key % 7, key) for (key, x, y), count in points.items())
-    assert points == Counter(rows_of(scatter_points(table.repartition(5), "age", "km", 600, keep=["key"])))
+    assert points == Counter(rows_of(scatter_points(table.repartition(5), "age", "km", 600, key=["id"])))
 
 
 def test_small_scatters_keep_every_point(spark, data_dir, table):

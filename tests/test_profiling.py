@@ -8,7 +8,7 @@ import pytest
 
 from tabulark.errors import Refused
 from tabulark.functions.percent import missing_severity
-from tabulark.operators import missing, projection, sketches, summary, targets
+from tabulark.operators import leakage, missing, projection, sketches, summary, targets
 from tabulark.operators.drift import feature_drift
 from tabulark.operators.moments import profile_by_group
 from tabulark.plans.analysis import analyze
@@ -219,7 +219,9 @@ def test_target_candidates_at_the_limits(spark):
     )
 
 
-def test_leak_check_matches_trying_every_cut(uncoalesced):
+@pytest.mark.parametrize("bins", [3, 512])
+def test_leak_check_matches_trying_every_cut(uncoalesced, monkeypatch, bins):
+    monkeypatch.setattr(leakage, "_COARSE_BINS", bins)
     random = np.random.default_rng(2)
     label = random.integers(0, 2, 300)
     frame = pd.DataFrame(
@@ -240,7 +242,7 @@ def test_leak_check_matches_trying_every_cut(uncoalesced):
         right = [int(((rows[name] > cut) == rows.label).sum()) for cut in rows[name].unique()] or [0]
         best, majority = max(max(right), len(rows) - min(right)), int(max(rows.label.sum(), (1 - rows.label).sum()))
         expected.append((name, len(rows), best, majority, name in ("huge", "unbounded")))
-    assert_rows(targets.label_leak_check(from_pandas(uncoalesced, frame), "label").drop("accuracy"), expected)
+    assert_rows(leakage.label_leak_check(from_pandas(uncoalesced, frame), "label").drop("accuracy"), expected)
 
 
 def test_drift_runs_from_equal_to_disjoint(spark):
