@@ -21,8 +21,8 @@ VECTOR = "__features"
 LABEL = "__label"
 SORT_FEATURES = 4
 
-_MAX_ROWS_PER_PARTITION = 1_000_000
-_ROWS_FOR_ONE_PARTITION = 15_000
+_MAX_ROWS_PER_PARTITION = 500_000
+_ROWS_FOR_ONE_TASK = 600
 
 
 @dataclass(frozen=True)
@@ -104,10 +104,10 @@ class TrainingSet:
         return rows.select(feature_vector(self.task.features), label)
 
     def _partitions(self, concurrent_fits: int) -> int:
-        # Each task sends statistics for every open node, a fixed cost that few rows do not repay. So partitions
-        # double as the rows quadruple, until they are full.
-        doublings = math.ceil(math.log(self.n_rows / (_ROWS_FOR_ONE_PARTITION * concurrent_fits), 4))
-        return max(2 ** max(doublings, 1), math.ceil(self.n_rows / _MAX_ROWS_PER_PARTITION))
+        # Each task sends statistics for every open node, a fixed cost that few rows do not repay. So the tasks of all
+        # fits together double only as the rows grow eightfold, until the partitions are full.
+        tasks = 2 ** math.ceil(math.log(max(self.n_rows / _ROWS_FOR_ONE_TASK, 1), 8))
+        return max(2, tasks // concurrent_fits, math.ceil(self.n_rows / _MAX_ROWS_PER_PARTITION))
 
     def _best_separating_features(self) -> list[str]:
         per_class = defaultdict(list)
