@@ -56,6 +56,29 @@ def prediction_errors(classifier: Classifier, rows: DataFrame, by: Sequence[str]
     )
 
 
+def probability_bands(classifier: Classifier, rows: DataFrame, bands: int = 20, positive=1) -> DataFrame:
+    """Usable rows grouped by their probability of the `positive` class, into equal bands from `min_probability` up.
+
+    A band's `n_positive` out of `n` beside its `mean_probability` shows whether the probabilities can be trusted.
+    `true_positive_rate` and `false_positive_rate` tell what follows from calling it and all higher bands positive.
+    """
+    chances = classifier.with_probabilities(rows).select(
+        classifier.probability_of(F.lit(positive)).alias("chance"),
+        (column(classifier.task.target) == positive).alias("is_positive"),
+    )
+    counts = chances.groupBy(F.expr(f"least(floor(chance * {bands}), {bands - 1}) / {bands} AS min_probability")).agg(
+        F.count("*").alias("n"),
+        F.count_if("is_positive").alias("n_positive"),
+        F.avg("chance").alias("mean_probability"),
+    )
+    # The windows hold one row per band.
+    rates = [
+        f"try_divide(sum({count}) OVER (ORDER BY min_probability DESC), sum({count}) OVER ()) AS {name}_positive_rate"
+        for name, count in (("true", "n_positive"), ("false", "n - n_positive"))
+    ]
+    return counts.selectExpr("*", *rates)
+
+
 def logistic_coefficients(classifier: LogisticClassifier, data: TrainingSet) -> DataFrame:
     """The `coefficient` of each `class_label` and `term`, with the `n_rows` of `data` and the `objective` on them.
 

@@ -3,7 +3,7 @@
 import json
 import sys
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar
 
@@ -172,7 +172,12 @@ def model_name(model_type: str) -> str:
 
 def feature_importance(spark: SparkSession, classifier: Classifier) -> DataFrame:
     """`feature`, `importance` and `rank_no`, ascending with ties by name; no rows for logistic regression."""
-    ascending = sorted((share, name) for name, share in classifier.importances().items())
+    return importance_ranking(spark, classifier.importances())
+
+
+def importance_ranking(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
+    """The table of `feature_importance` for given shares."""
+    ascending = sorted((share, name) for name, share in importances.items())
     rows = [(name, share, rank) for rank, (share, name) in enumerate(ascending, start=1)]
     return local_table(spark, rows, "feature string, importance double, rank_no int")
 

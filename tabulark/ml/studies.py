@@ -1,4 +1,4 @@
-"""Experiments that fit several models. The rows are prepared once, and independent fits run concurrently."""
+"""Experiments with models. The rows are prepared once for all fits, and independent fits run concurrently."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tabulark.frames import local_table, union_all
 from tabulark.functions.draws import DEFAULT_SEED
 from tabulark.ml.assessment import PREDICTION, percent_right
-from tabulark.ml.classifier import PROBABILITIES, Classifier
+from tabulark.ml.classifier import PROBABILITIES, Classifier, importance_ranking
 from tabulark.ml.estimators import GROVES, logistic_regression, random_forest
 from tabulark.ml.features import TrainingSet
 from tabulark.ml.holdout import HoldOut, UsableRows
-from tabulark.ml.task import Task
+from tabulark.ml.task import Task, inspect_tasks
 from tabulark.operators.evaluation import accuracy
 from tabulark.operators.labelling import inverted_where
 from tabulark.operators.sampling import ROW_ID, Share, exact_shares, fold_number
@@ -99,6 +99,22 @@ def forest_depth_search(split: HoldOut, depths: Sequence[int], seed: int = DEFAU
     return DepthSearch(results, forests[best])
 
 
+def rank_features(df: DataFrame, task: Task, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each `feature`'s `importance` and `rank_no` in a forest of all `n_rows` usable rows.
+
+    With many features, few rows or none may be complete. If they hold fewer than two classes there is nothing to
+    explain, and every importance is 0.
+    """
+    rows = task.usable_rows(df)
+    (facts,) = inspect_tasks(df, [task])
+    importances = dict.fromkeys(task.features, 0.0)
+    if facts.n_classes > 1 or not facts.target_is_discrete:
+        facts.check()
+        importances = random_forest(TrainingSet.of_rows(rows, task), seed=seed).importances()
+    ranking = importance_ranking(df.sparkSession, importances)
+    return ranking.select("feature", F.lit(facts.n_rows).cast("bigint").alias("n_rows"), "importance", "rank_no")
+
+
 def feature_elimination(split: HoldOut, eliminations: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit a forest, drop its least important feature (of equals the lowest name), and repeat on the same rows.
 

@@ -29,7 +29,7 @@ def feature_drift(old: DataFrame, new: DataFrame, features: Sequence[str], bins:
     cells = _cells(both, features, [extents[name].bins(bins) for name in features])
 
     per_feature = Window.partitionBy("position")
-    old_share, new_share = (F.try_divide(f"{side}_finite", F.sum(f"{side}_finite").over(per_feature)) for side in _SIDES)
+    old_share, new_share = (F.try_divide(n, F.sum(n).over(per_feature)) for n in ("old_finite", "new_finite"))
     gaps = [percent(F.sum(f"{side}_missing"), F.sum(f"{side}_rows")).alias(f"{side}_missing_pct") for side in _SIDES]
     means = [F.try_divide(F.sum(f"{side}_total"), F.sum(f"{side}_finite")).alias(f"{side}_mean") for side in _SIDES]
     figures = (

@@ -38,7 +38,12 @@ def label_leak_check(df: DataFrame, label: str) -> DataFrame:
     tallies = (
         binned_values(labelled, axes, positive)
         .groupBy("position", "bin")
-        .agg(*map(F.expr, ("count_if(NOT positive) zeros", "count_if(positive) ones", "min(value) lo", "max(value) hi")))
+        .agg(
+            F.expr("count_if(NOT positive) AS zeros"),
+            F.expr("count_if(positive) AS ones"),
+            F.expr("min(value) AS lo"),
+            F.expr("max(value) AS hi"),
+        )
     )
     searches = {name: _Search([]) for name in axes}
     for position, bins in groupby(sorted(tallies.collect()), key=lambda row: row.position):

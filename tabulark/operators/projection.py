@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabulark.functions.columns import complete_sql, missing_sql, numeric_columns, quoted, require_columns
+from tabulark.functions.columns import column, complete_sql, missing_sql, numeric_columns, quoted, require_columns
 
 PREVIEW_ROWS = 20
 
@@ -32,6 +33,14 @@ def missing_rows(df: DataFrame, name: str) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int = PREVIEW_ROWS, order_by: Sequence[str] = ()) -> DataFrame:
-    """The first `n` rows. `order_by` makes them repeatable, at the price of a scan that keeps `n` rows per task."""
+    """The first `n` rows, in a repeatable order if `order_by` is given.
+
+    Only the leading sort column is scanned whole. Its `n`-th value then filters the scan of the other columns, which
+    lets Parquet skip nearly all row groups.
+    """
+    if not order_by:
+        return df.limit(n)
     require_columns(df, order_by)
-    return (df.orderBy(*map(quoted, order_by)) if order_by else df).limit(n)
+    leading = column(order_by[0])
+    last_shown = df.select(leading).orderBy(leading).limit(n).agg(F.max(leading)).scalar()
+    return df.where(leading.isNull() | (leading <= last_shown)).orderBy(*map(quoted, order_by)).limit(n)

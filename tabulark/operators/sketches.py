@@ -27,8 +27,9 @@ def approx_distinct_values(df: DataFrame, size_bits: int = 14) -> DataFrame:
 
     def sketch_sql(position: int, name: str) -> str:
         missing = missing_sql(df, name)
-        sketch = f"hll_sketch_agg(IF({missing}, NULL, xxhash64({hashable_sql(df, name)})), {size_bits})"
-        return f"struct({position} AS position, count_if(NOT {missing}) AS n, hll_sketch_estimate({sketch}) AS estimate)"
+        hashed = f"IF({missing}, NULL, xxhash64({hashable_sql(df, name)}))"
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {size_bits}))"
+        return f"struct({position} AS position, count_if(NOT {missing}) AS n, {estimate} AS estimate)"
 
     per_column = sql_array(sketch_sql(position, name) for position, name in enumerate(df.columns))
     counts = df.agg(per_column.alias("columns")).select(F.inline("columns"))

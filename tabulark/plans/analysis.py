@@ -15,7 +15,8 @@ from tabulark.sources.storage import write_table
 def analyze(df: DataFrame, output: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Write `profile`, `overview`, `schema` and `preview` under `output` in place of earlier ones; return the profile.
 
-    One full scan yields both the profile and the overview. `order_by` makes the preview repeatable.
+    The overview is derived from the profile, without reading the table again.
+    `order_by` makes the preview repeatable.
     """
 
     def profile_and_overview() -> DataFrame:

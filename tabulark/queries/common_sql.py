@@ -103,7 +103,8 @@ def pearson_matrix(table: str, names: Iterable[str]) -> str:
     complete = " AND ".join(f"NOT isnan({name}::DOUBLE)" for name in names)
     return f"""
     WITH kept AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM {table} WHERE {complete}),
-    cells AS (SELECT row_no, column_name, CASE WHEN isfinite(v) THEN v END AS v FROM {stacked("kept", names, "row_no")}),
+    cells AS (
+        SELECT row_no, column_name, CASE WHEN isfinite(v) THEN v END AS v FROM {stacked("kept", names, "row_no")}),
     pairs AS (
         SELECT x.column_name AS col_x, y.column_name AS col_y, corr(x.v, y.v) AS pearson
         FROM cells x JOIN cells y USING (row_no) GROUP BY 1, 2

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.errors import UnreadableSource
 from tabulark.frames import spread
 from tabulark.operators import uploads
 from tabulark.operators.summary import schema_report
-from tabulark.plans.analysis import analyze_csv
+from tabulark.plans.analysis import analyze, analyze_csv
 from tabulark.plans.csv_session import run_csv_session
 from tabulark.plans.export import export_csv, export_demo_loans
 from tabulark.plans.ingest import ingest_lines
@@ -32,6 +33,17 @@ def upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return UploadStore(spark, work_folder(spark, "uploads")).intake(*_uploads_and_lines(spark, data_dir))
 
 
+def stored_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in all uploads, pick the longest file from the store's list, load it by name and analyse it."""
+    store = UploadStore(spark, work_folder(spark, "uploads"))
+    store.intake(*_uploads_and_lines(spark, data_dir))
+    longest = store.files().where("n_columns > 0").orderBy(F.desc("n_rows"), "stored_name").first()
+    if longest is None:
+        raise UnreadableSource("no upload with a header was stored")
+    profile = analyze(store.load(longest.stored_name).table, work_folder(spark, "analysis"))
+    return profile.select(F.lit(longest.stored_name).alias("stored_name"), "*")
+
+
 def profile_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type and graded gaps of every column of every uploaded file."""
     return uploads.profile_uploads(read_table(spark, data_dir, "upload_lines"))
@@ -54,6 +66,11 @@ def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_report(loaded.table).withColumns(size)
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the CSV dataset of loans, each column in its inferred type."""
+    return load_csv(spark, _loan_csv_folder(spark, data_dir)).table
+
+
 def csv_to_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the CSV dataset of loans, straight from its files."""
     profile = analyze_csv(spark, _loan_csv_folder(spark, data_dir), work_folder(spark, "analysis"))

@@ -57,8 +57,10 @@ _LOADED_COLUMNS = f"""
     header AS (
         SELECT generate_subscripts(fields, 1)::INT AS ordinal, unnest(fields) AS column_name
         FROM (SELECT {CSV_FIELDS} AS fields FROM loan_csv WHERE line_no = 1 ORDER BY file_id LIMIT 1)),
-    cells AS (SELECT header.*, line_no, nullif(fields[ordinal], '') AS text FROM header LEFT JOIN {_DATA_LINES} ON true),
-    typed AS (SELECT ordinal, column_name, {CSV_TYPE} AS data_type, count(line_no) AS n_rows FROM cells GROUP BY 1, 2)"""
+    cells AS (
+        SELECT header.*, line_no, nullif(fields[ordinal], '') AS text FROM header LEFT JOIN {_DATA_LINES} ON true),
+    typed AS (
+        SELECT ordinal, column_name, {CSV_TYPE} AS data_type, count(line_no) AS n_rows FROM cells GROUP BY 1, 2)"""
 
 CSV_LOAD = f"""
     WITH {_LOADED_COLUMNS}

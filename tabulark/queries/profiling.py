@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.frames import union_all
-from tabulark.operators import drift, leakage, missing, moments, projection, sketches, summary, targets
+from tabulark.operators import drift, frequencies, leakage, missing, moments, projection, sketches, summary, targets
 from tabulark.plans.analysis import analyze
 from tabulark.plans.profile_refresh import refresh_profile
 from tabulark.queries.lending import LOAN_FEATURES, QUESTIONS
@@ -96,6 +96,11 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_dataset(spark, data_dir, ["loans", "books"], sketches.approx_distinct_values)
 
 
+def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten commonest values of each text or boolean column of the loans, books and readers."""
+    return _per_dataset(spark, data_dir, ["loans", "books", "readers"], frequencies.top_values)
+
+
 def target_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the loans, books and readers that a classifier could predict."""
     return _per_dataset(spark, data_dir, ["loans", "books", "readers"], targets.target_candidates)

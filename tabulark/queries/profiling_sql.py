@@ -68,6 +68,16 @@ PROFILE_REFRESH = f"""
     JOIN {stacked("loans", LOAN_NUMBERS, "received_at")} ON received_at < quarter_start + INTERVAL 3 MONTH
     GROUP BY 1, 2"""
 
+TOP_VALUES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS dataset, column_name,
+           (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, text))::INT AS rank_no,
+           text AS value, count(*) AS n, {percent("count(*)", f"(SELECT count(*) FROM {table})")} AS pct
+    FROM {cells_of(table)} WHERE data_type IN ('string', 'boolean') AND NOT is_missing
+    GROUP BY column_name, text QUALIFY rank_no <= 10"""
+    for table in ("loans", "books", "readers")
+)
+
 TARGET_CANDIDATES = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS dataset, column_name, count(*)::INT AS n_classes, sum(n)::BIGINT AS n_labelled,

@@ -38,9 +38,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All questions ranked by how much their answers tell a forest about who would renew."""
-    data = TrainingSet.of_table(read_table(spark, data_dir, "reader_surveys"), RENEWAL)
-    ranking = classifier.feature_importance(spark, random_forest(data))
-    return ranking.select("feature", F.lit(data.n_rows).cast("bigint").alias("n_rows"), "importance", "rank_no")
+    return studies.rank_features(read_table(spark, data_dir, "reader_surveys"), RENEWAL)
 
 
 def sample_cap_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +75,12 @@ def label_noise_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.label_noise_study(hold_out(labelled_loans(spark, data_dir), OVERDUE), [0, 10, 20, 30])
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the predicted chances of running late come true on held-out loans, and what each cut-off would catch."""
+    split = hold_out(labelled_loans(spark, data_dir), OVERDUE)
+    return assessment.probability_bands(logistic_regression(split.training_set()), split.test)
+
+
 def errors_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each card, how well a model of the loans received before 2024 predicts its later loans."""
     loans = OVERDUE.usable_rows(labelled_loans(spark, data_dir), keep=["reader_id", "received_at"])

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
@@ -21,8 +23,11 @@ def child_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSes
     """A session with the SQL settings of `spark` plus `overrides`; `spark` itself stays as it is."""
     child = spark.newSession()
     inherited = child.conf.getAll
-    changed = {key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value}
-    for key, value in {**changed, **overrides}.items():
+    for key, value in spark.conf.getAll.items() - inherited.items():
+        # A session may list settings of the application as a whole, which no single session can change.
+        with suppress(AnalysisException):
+            child.conf.set(key, value)
+    for key, value in overrides.items():
         child.conf.set(key, value)
     return child
 

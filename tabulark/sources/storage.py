@@ -81,11 +81,15 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier Spark output at `path`, and refuses a path that holds anything else."""
-    file_system, location = _locate(df.sparkSession, path)
+    """A writer that replaces an earlier Spark output at `path`; it refuses other files, and the input of `df`."""
+    spark = df.sparkSession
+    file_system, location = _locate(spark, path)
     if file_system.exists(location):
-        if len(file_system.listStatus(location)) > len(_glob(df.sparkSession, path, _SPARK_OUTPUT)):
+        if len(file_system.listStatus(location)) > len(_glob(spark, path, _SPARK_OUTPUT)):
             raise FileExistsError(f"{path} holds files that are not an earlier output; choose another path")
+        own_files = f"{file_system.makeQualified(location).toUri().getRawPath()}/part-"
+        if any(own_files in source for source in df.inputFiles()):
+            raise FileExistsError(f"{path} holds the input of this job; choose another path")
     return df.write.mode("overwrite")
 
 

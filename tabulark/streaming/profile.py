@@ -35,4 +35,5 @@ def daily_missing(
     """
     require_columns(stream, [event_time])
     dated = stream.where(column(event_time).isNotNull())
-    return publish(missing_profile(dated, cols, {"day": column(event_time).cast("date")}).drop("ordinal"), output, every)
+    days = missing_profile(dated, cols, {"day": column(event_time).cast("date")})
+    return publish(days.drop("ordinal"), output, every)

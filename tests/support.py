@@ -22,7 +22,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same_value(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float | int):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11) or math.isnan(actual) and math.isnan(expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11)
     return actual == expected
 
 

@@ -63,7 +63,8 @@ def test_unfit_columns_are_refused_or_skipped(spark):
 
 
 def test_classes_share_bins_over_finite_labelled_values(spark):
-    table = table_of(spark, "x double, y int", (0.0, 0), (0.0, 1), (0.0, 1), (50.0, 0), (INF, 1), (99.0, 2), (9.0, None))
+    rows = [(0.0, 0), (0.0, 1), (0.0, 1), (50.0, 0), (INF, 1), (99.0, 2), (9.0, None)]
+    table = table_of(spark, "x double, y int", *rows)
     bins = histograms_by_label(table, ["x"], "y").where("positive_pct IS NOT NULL")
     assert_rows(bins, [("x", 0, 0.0, 1.0, 1, 2, 66.67), ("x", 49, 49.0, 50.0, 1, 0, 0.0)])
 

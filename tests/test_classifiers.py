@@ -13,6 +13,7 @@ from tabulark.ml.classifier import PROBABILITIES, feature_importance, load_model
 from tabulark.ml.estimators import estimator, gradient_boosting, logistic_regression, random_forest
 from tabulark.ml.features import TrainingSet, feature_table
 from tabulark.ml.holdout import hold_out
+from tabulark.ml.studies import rank_features
 from tabulark.ml.task import Task, check_task
 from tabulark.operators.sampling import ROW_ID
 from tests.support import INF, NAN, Optimum, assert_rows, from_pandas, rows_of, table_of
@@ -156,6 +157,23 @@ def test_each_point_of_the_boosting_curve_is_that_of_a_shorter_model(spark, plan
     assert point.test_accuracy == assessment.percent_right(shorter, split.test)
 
 
+def test_no_feature_matters_without_two_classes_among_the_complete_rows(spark):
+    table = table_of(spark, "y int, b double, a double", (0, 1.0, None), (1, 2.0, 3.0))
+    assert_rows(rank_features(table, Task("y", ["b", "a"])), [("a", 1, 0.0, 1), ("b", 1, 0.0, 2)])
+
+
+def test_probability_bands_match_counting_by_hand(spark, planted):
+    table = from_pandas(spark, planted)
+    classifier = logistic_regression(TrainingSet.of_table(table, Task("yes", ["a.b"])))
+    chance = 1 / (1 + np.exp(-planted["a.b"] * classifier.weights[0, 0] - classifier.intercepts[0]))
+    expected = []
+    for band, rows in planted.groupby((chance * 4).astype(int)):
+        called = chance >= band / 4
+        rates = called[planted.yes].mean(), called[~planted.yes].mean()
+        expected.append((band / 4, len(rows), int(rows.yes.sum()), chance[rows.index].mean(), *rates))
+    assert_rows(assessment.probability_bands(classifier, table, bands=4, positive=True), expected)
+
+
 def test_unknown_models_and_paths_fail_clearly(spark, tmp_path):
     with pytest.raises(Refused):
         estimator("svm")

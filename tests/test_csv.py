@@ -15,6 +15,7 @@ from tabulark.errors import UnreadableSource
 from tabulark.functions.csv_text import field_text, split_fields
 from tabulark.plans.export import export_csv
 from tabulark.plans.ingest import ingest_lines
+from tabulark.queries import files
 from tabulark.sources.csv import csv_scan, csv_sink, load_csv, write_csv_lines
 from tests.support import INF, NAN, assert_rows, rows_of, table_of
 
@@ -77,6 +78,14 @@ def test_stored_lines_load_under_the_header_of_the_lowest_file(spark, tmp_path,
     assert_rows(table, [(1, "a"), (1, "a"), (3, "c")])
 
 
+def test_the_loaded_loans_are_those_that_a_standard_reader_finds(spark, data_dir, table):
+    loaded, lines = files.csv_scan(spark, data_dir), table("loan_csv")
+    parsers = [{"int": int, "bigint": int, "double": float, "string": str}[data_type] for _, data_type in loaded.dtypes]
+    records = csv.reader(lines.line_text[(lines.line_no > 1) & (lines.line_text.str.strip() != "")])
+    padded = (zip(parsers, record + [""] * len(parsers), strict=False) for record in records)
+    assert_rows(loaded, [tuple(parse(text) if text else None for parse, text in fields) for fields in padded])
+
+
 def test_a_header_alone_gives_an_empty_table_of_text(spark, tmp_path):
     write_csv_lines(table_of(spark, LINES, (1, 1, "a,b")), str(tmp_path / "files"))
     loaded = load_csv(spark, str(tmp_path / "files"))

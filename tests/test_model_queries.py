@@ -151,6 +151,13 @@ def test_noise_lowers_training_accuracy_but_hardly_test_accuracy(spark, data_dir
         assert abs(row.train_accuracy - expected) <= 200 / math.sqrt(row.test_size_count)
 
 
+def test_higher_bands_of_held_out_loans_run_late_more_often(spark, data_dir, loans):
+    bands = studies.probability_calibration(spark, data_dir).toPandas().sort_values("min_probability")
+    assert bands.n.sum() == math.ceil(len(loans) / 5)
+    assert (bands.n_positive / bands.n).corr(bands.mean_probability) > 0.95
+    assert (bands.true_positive_rate >= bands.false_positive_rate).all()
+
+
 def test_both_tree_models_rank_the_rule_features_above_the_others(spark, data_dir):
     models = studies.feature_importance(spark, data_dir).toPandas().sort_values("rank_no").groupby("model_name")
     assert set(models.groups) == {"random forest", "gradient boosting"}

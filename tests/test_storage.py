@@ -21,6 +21,13 @@ def test_files_that_are_no_earlier_output_are_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_job_never_replaces_its_own_input(spark, tmp_path):
+    table = storage.write_table(spark.range(2), str(tmp_path / "a b"))
+    with pytest.raises(FileExistsError):
+        storage.write_table(table.where("id > 0"), str(tmp_path / "a b"))
+    assert table.count() == 2
+
+
 def test_an_interrupted_journal_entry_does_not_count(spark, tmp_path):
     journal = storage.Journal(spark, str(tmp_path / "journal"))
 

@@ -38,7 +38,8 @@ def test_names_are_screened_and_cleaned(spark):
         ("книги.csv", 1, None, "csv"),
     ]
     screened = uploads.screen_uploads(uploads_of(spark, *((i, case[0], 1, case[1]) for i, case in enumerate(cases))))
-    assert_rows(screened.select("upload_id", "refusal", "stored_name"), [(i, *case[2:]) for i, case in enumerate(cases)])
+    expected = [(i, *case[2:]) for i, case in enumerate(cases)]
+    assert_rows(screened.select("upload_id", "refusal", "stored_name"), expected)
 
 
 def test_the_store_keeps_the_latest_version_of_each_name(spark, tmp_path):
@@ -88,6 +89,13 @@ def test_intake_of_all_uploads_matches_a_plain_loop(spark, data_dir, table):
     assert_rows(files.upload_intake(spark, data_dir), [(i, *outcome) for i, outcome in expected.items()])
 
 
+def test_a_file_loaded_from_the_store_has_the_profile_of_its_upload(spark, data_dir):
+    stored = files.upload_intake(spark, data_dir).where("status = 'stored'").toPandas()
+    longest = stored.loc[stored.n_rows.idxmax()]
+    expected = files.profile_all_uploads(spark, data_dir).where(f"upload_id = {longest.upload_id}").drop("upload_id")
+    assert_rows(files.stored_file_profile(spark, data_dir).select(*expected.columns), expected)
+
+
 def test_the_header_never_counts_as_data(spark):
     lines = lines_of(spark, {1: " \n2024,x,,NaN\n1.5,NaN,a\nNaN,NA\n,1,b,,surplus", 2: "1,true", 3: "a\n1\na", 4: " "})
     assert_rows(
