@@ -13,6 +13,12 @@ from tabulark.session import child_session
 from tabulark.sources.storage import write_table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -34,17 +40,14 @@ def small_state_session(spark: SparkSession) -> SparkSession:
 
 
 def large_state_session(spark: SparkSession) -> SparkSession:
-    """A session for state that grows with the rows: it is kept on disk in RocksDB and spread over all cores."""
-    return child_session(
-        spark,
-        {
-            _PARTITIONS: spark.conf.get(_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism),
-            "spark.sql.streaming.stateStore.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        },
-    )
+    """A session for state that grows with the rows: it is kept on disk in RocksDB, in one partition per core.
+
+    A job keeps its first number of partitions for life, so on a cluster that can grow the session's own is kept.
+    """
+    settings = dict(_ROCKSDB)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return child_session(spark, settings)
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
