@@ -17,14 +17,24 @@ from tabulark.ml.classifier import BoostedClassifier, Classifier, LogisticClassi
 from tabulark.ml.features import TrainingSet, feature_vector
 from tabulark.ml.holdout import HoldOut
 from tabulark.operators.evaluation import accuracy
+from tabulark.operators.projection import project
 from tabulark.operators.sampling import ROW_ID, split_name
+from tabulark.sources.storage import stage
 
 PREDICTION = "__prediction"
 
 
+def outcomes(classifier: Classifier, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns, the target and the `PREDICTION` of usable rows, written once to be aggregated.
+
+    Every stage of a plan carries the models in it, and serialising a deep forest can take longer than applying it.
+    """
+    return stage(project(classifier.predict(rows, PREDICTION), [*keep, classifier.task.target, PREDICTION]))
+
+
 def percent_right(classifier: Classifier, rows: DataFrame) -> float | None:
     """The classifier's accuracy on usable rows, in percent to 2 decimals."""
-    (totals,) = accuracy(classifier.predict(rows, PREDICTION), classifier.task.target, PREDICTION).collect()
+    (totals,) = accuracy(outcomes(classifier, rows), classifier.task.target, PREDICTION).collect()
     return totals.accuracy
 
 

@@ -106,8 +106,7 @@ class ForestClassifier(TreeClassifier):
         require_numeric(df, self.task.features, reason="bad_feature")
         if not df.isStreaming:
             leading = sorted(self.task.features, key=self.importances().get, reverse=True)[:SORT_FEATURES]
-            # The filter passes every row, and keeps the optimiser from dropping the sort below an aggregate.
-            df = df.sortWithinPartitions(*map(quoted, leading)).where(F.spark_partition_id() >= 0)
+            df = df.sortWithinPartitions(*map(quoted, leading))
         return super().with_probabilities(df)
 
     def _combine(self, outputs: Sequence[str]) -> Column:

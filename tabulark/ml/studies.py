@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabulark.frames import local_table, union_all
 from tabulark.functions.draws import DEFAULT_SEED
-from tabulark.ml.assessment import PREDICTION, percent_right
+from tabulark.ml.assessment import PREDICTION, outcomes, percent_right
 from tabulark.ml.classifier import PROBABILITIES, Classifier, importance_ranking
 from tabulark.ml.estimators import GROVES, logistic_regression, random_forest
 from tabulark.ml.features import TrainingSet
@@ -23,7 +23,7 @@ from tabulark.session import map_jobs
 
 def _percent_right_per_side(classifier: Classifier, split: HoldOut) -> tuple[float, float]:
     """Accuracy on the training rows and on the test rows, from one scan."""
-    scored = classifier.predict(split.rows, PREDICTION).withColumn("__is_test", split.is_test)
+    scored = outcomes(classifier, split.rows.withColumn("__is_test", split.is_test), keep=["__is_test"])
     sides = accuracy(scored, split.task.target, PREDICTION, by=["__is_test"]).select("__is_test", "accuracy")
     by_side = dict(sides.collect())
     return by_side[False], by_side[True]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabulark.frames import local_table
 from tabulark.functions.draws import DEFAULT_SEED
 from tabulark.functions.percent import percent
-from tabulark.ml.assessment import PREDICTION
+from tabulark.ml.assessment import PREDICTION, outcomes
 from tabulark.ml.classifier import Classifier, feature_importance, load_model, save_model
 from tabulark.ml.estimators import DEFAULT_MODEL, estimator
 from tabulark.ml.holdout import UsableRows, hold_out
@@ -60,7 +60,7 @@ def train_report(
     train_time = round(time.perf_counter() - started, 2)
 
     def evaluate() -> tuple[DataFrame, DataFrame]:
-        cells = confusion_matrix(classifier.predict(split.test, PREDICTION), task.target, PREDICTION)
+        cells = confusion_matrix(outcomes(classifier, split.test), task.target, PREDICTION)
         confusion = write_table(cells.repartition(1), f"{output}/confusion_matrix")
         n_correct = F.sum(F.expr("IF(true_label = predicted_label, n, 0)"))
         report = confusion.coalesce(1).agg(

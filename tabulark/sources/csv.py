@@ -1,6 +1,6 @@
 """CSV files with a header, commas between fields and double-quote quoting."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -69,7 +69,9 @@ def load_csv(spark: SparkSession, path: str, multi_line: bool = False) -> Loaded
         raise UnreadableSource(f"cannot read CSV data at {path}") from error
     if not text.columns:
         raise UnreadableSource(f"the CSV data at {path} has no header")
-    return infer_types(text)
+    inferred = infer_types(text)
+    # With the types known, the reader parses the values faster than casts of their text would.
+    return replace(inferred, table=csv_scan(spark, path, inferred.table.schema, multi_line))
 
 
 def csv_scan(

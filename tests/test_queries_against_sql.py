@@ -1,11 +1,57 @@
 """Every query whose result SQL can state gives the same columns, types and rows as DuckDB."""
 
+import shutil
 from importlib import import_module
 
+import duckdb
 import pytest
 
 from tests.support import assert_rows
 
+# Made-up damage: infinities, constants, empty columns, stray labels and lines, and rows that dominate their table.
+DAMAGE = {
+    "loans": """
+        SELECT * REPLACE (
+            CASE loan_id % 97 WHEN 0 THEN 'inf' WHEN 1 THEN '-inf' ELSE reader_total_loans END AS reader_total_loans,
+            CASE loan_id % 89 WHEN 0 THEN 'nan' ELSE reader_prev_overdue END AS reader_prev_overdue,
+            CASE loan_id % 83 WHEN 0 THEN 'inf' ELSE fine_amount END AS fine_amount,
+            CASE loan_id % 79 WHEN 0 THEN 2 ELSE is_overdue END AS is_overdue,
+            4 AS copies_available)
+        FROM (FROM original UNION ALL SELECT original.* FROM original, range(1500) WHERE loan_id = 2)""",
+    "open_loans": """
+        SELECT * REPLACE (
+            NULL::INT AS reader_age, CASE loan_id % 9 WHEN 0 THEN '-inf' ELSE 9 * distance_km END AS distance_km)
+        FROM original""",
+    "reader_surveys": """
+        SELECT * REPLACE (CASE response_id % 7 WHEN 0 THEN 'inf' ELSE q110 END AS q110, 0.1::DOUBLE AS q111)
+        FROM original""",
+    "prediction_log": """
+        SELECT * REPLACE (CASE WHEN model_tag < (SELECT max(model_tag) FROM original) THEN true_label END AS true_label)
+        FROM (FROM original UNION ALL SELECT original.* FROM original, range(300) WHERE entry_id = 2)""",
+    "loan_csv": """
+        SELECT * REPLACE (
+            CASE line_no % 23 WHEN 2 THEN '  ' WHEN 3 THEN line_text || ',' WHEN 4 THEN line_text || '0000000000'
+                              WHEN 5 THEN '+' || line_text WHEN 6 THEN replace(line_text, '.0,', 'e0,')
+                              WHEN 7 THEN repeat('"",', 13) ELSE line_text END AS line_text)
+        FROM original""",
+    "upload_lines": """
+        SELECT * REPLACE (CASE WHEN line_no = 1 AND upload_id % 3 = 0 THEN ' ' ELSE line_text END AS line_text)
+        FROM original
+        UNION ALL SELECT upload_id, 1000000, line_text FROM original WHERE line_no = 1 AND upload_id % 3 = 1""",
+    "uploads": "SELECT * REPLACE ('file' || upload_id % 2 AS file_name) FROM original",
+}
+
+
+@pytest.fixture(scope="module")
+def damaged_dir(data_root, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("damaged")
+    for path in (data_root / "sf0.001").glob("*.parquet"):
+        if path.stem in DAMAGE:
+            duckdb.sql(f"COPY (WITH original AS (FROM '{path}') {DAMAGE[path.stem]}) TO '{folder / path.name}'")
+        else:
+            shutil.copyfile(path, folder / path.name)
+    return str(folder)
+
 
 def _queries_with_sql():
     for area in ("files", "profiling", "charts", "sampling", "evaluation", "training", "streams"):
@@ -15,11 +61,11 @@ def _queries_with_sql():
                 yield pytest.param(query, sql, id=query.__name__)
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "damaged_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, run_sql, query, sql):
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [
-        (field.name, field.type) for field in expected.schema
-    ]
+def test_query_matches_its_sql(spark, run_sql, request, query, sql, tables):
+    folder = request.getfixturevalue(tables)
+    actual, expected = query(spark, folder).toArrow(), run_sql(folder, sql)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert expected.num_rows > 0
     assert_rows(actual, expected)
