@@ -194,7 +194,7 @@ def save_model(spark: SparkSession, classifier: Classifier, path: str) -> None:
         def save_member(index: int) -> None:
             classifier.members[index].write().save(f"{version}/member-{index}")
 
-        list(map_jobs(spark, save_member, range(len(classifier.members))))
+        map_jobs(spark, save_member, range(len(classifier.members)))
         write_text(spark, f"{version}/{_DESCRIPTION}", json.dumps(description, indent=2))
 
 
@@ -207,4 +207,4 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
     kind = _CLASSIFIERS[saved["model_type"]]
     members = map_jobs(spark, kind.member_class.load, [f"{versions[-1]}/member-{i}" for i in range(saved["members"])])
     classes = Classes(tuple(saved["classes"]["names"]), saved["classes"]["data_type"])
-    return kind(Task(**saved["task"]), classes, list(members))
+    return kind(Task(**saved["task"]), classes, members)

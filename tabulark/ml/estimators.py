@@ -49,7 +49,7 @@ def random_forest(
         return _with_output(forest).fit(vectors)
 
     groves = map_jobs(vectors.sparkSession, grow, range(min(GROVES, num_trees)))
-    return ForestClassifier(data.task, data.classes, list(groves))
+    return ForestClassifier(data.task, data.classes, groves)
 
 
 def logistic_regression(data: TrainingSet, max_iter: int = 1000, multinomial: bool = False) -> LogisticClassifier:
@@ -89,7 +89,7 @@ def gradient_boosting(
         )
         return _with_output(booster).fit(vectors.withColumn(LABEL, (F.col(LABEL) == positive).cast("double")))
 
-    return BoostedClassifier(data.task, data.classes, list(map_jobs(vectors.sparkSession, boost, positives)))
+    return BoostedClassifier(data.task, data.classes, map_jobs(vectors.sparkSession, boost, positives))
 
 
 _ESTIMATORS: dict[str, Callable[[TrainingSet, int], Classifier]] = {

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,10 +116,9 @@ class TrainingSet:
             per_class[row.column_name].append(row)
 
         def variance_between_classes(name: str) -> float:
-            mean = math.fsum(row.n_rows * row.mean for row in per_class[name]) / self.n_rows
-            between = math.fsum(row.n_rows * (row.mean - mean) ** 2 for row in per_class[name])
-            within = math.fsum(row.m2 for row in per_class[name])
-            return round(between / (between + within), 6) if between else 0.0
+            sizes, means, within = np.array([(row.n_rows, row.mean, row.m2) for row in per_class[name]]).T
+            between = sizes @ (means - np.average(means, weights=sizes)) ** 2
+            return round(between / (between + within.sum()), 6) if between else 0.0
 
         return sorted(self.task.features, key=variance_between_classes, reverse=True)[:SORT_FEATURES]
 

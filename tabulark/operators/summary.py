@@ -10,10 +10,11 @@ from pyspark.sql.types import NumericType, StringType
 from tabulark.frames import local_table
 from tabulark.functions.columns import NUMERIC_TYPES, column, columns_of_type, doubles, lookup, sql_array
 from tabulark.functions.percent import missing_severity
-from tabulark.operators.projection import PREVIEW_ROWS, project
+from tabulark.operators.projection import project
 
 STATISTICS = ("n", "mean", "stddev", "min_num", "max_num", "min_str", "max_str")
 
+_EARLY_ROWS = 20
 _PADDED_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 
@@ -90,7 +91,7 @@ def _plain_figures(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def _origins(df: DataFrame, cols: Sequence[str]) -> list[float]:
     """An early value of each column. Deviations measured from it stay accurate for values far from zero, like ids."""
-    early = [values for (values,) in df.select(doubles(df, cols)).take(PREVIEW_ROWS)]
+    early = [values for (values,) in df.select(doubles(df, cols)).take(_EARLY_ROWS)]
     return [next((row[i] for row in early if row[i] and math.isfinite(row[i])), 0.0) for i in range(len(cols))]
 
 

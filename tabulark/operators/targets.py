@@ -20,8 +20,8 @@ def target_candidates(df: DataFrame) -> DataFrame:
     measurements with sketches, so the second groups only a few values per column.
     """
     cols = columns_of_type(df, TARGET_TYPES)
-    # A hundred values fill at most a hundred of a sketch's 512 registers, which never reads as twice that many.
-    sketches = sql_array(f"approx_count_distinct({quoted(name)}, 0.05)" for name in cols)
+    # A sketch lists up to a few hundred hashes one by one, so a hundred values never read as twice that many.
+    sketches = sql_array(f"hll_sketch_estimate(hll_sketch_agg(xxhash64({quoted(name)})))" for name in cols)
     ((_, estimates),) = df.agg(F.count("*"), sketches).collect()
     cols = [name for name, estimate in zip(cols, estimates, strict=True) if estimate <= 2 * MAX_CLASSES]
 

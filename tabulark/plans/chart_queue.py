@@ -17,7 +17,7 @@ from tabulark.operators.correlation import correlated_columns, correlation_matri
 from tabulark.operators.histogram import bin_counts, with_empty_bins
 from tabulark.operators.scatter import MAX_POINTS, scatter_points
 from tabulark.plans.queues import serve_by_dataset
-from tabulark.session import map_jobs, run_jobs
+from tabulark.session import map_jobs
 from tabulark.sources.storage import checkpoint, write_table
 
 _REPORT_SCHEMA = (
@@ -73,6 +73,15 @@ class _Chart:
         return _Outcome("ok", n_usable, marks[self.kind], *extremes)
 
 
+@dataclass(frozen=True)
+class _Order:
+    """A request whose columns exist, with what the scan of its table found."""
+
+    request_id: int
+    chart: _Chart
+    outcome: _Outcome
+
+
 def serve_chart_requests(requests: DataFrame, datasets: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Write the data of each valid request to `output/<request_id>`, replacing earlier data, and report on all.
 
@@ -85,41 +94,45 @@ def serve_chart_requests(requests: DataFrame, datasets: Mapping[str, DataFrame],
 
 
 def _serve_table(table: DataFrame | None, requests: list[Row], output: str) -> list[tuple]:
-    charts, outcomes = {}, {}
+    charts, refused = {}, []
     for request in requests:
         try:
             charts[request.request_id] = _Chart.requested(table, request)
         except Refused as refusal:
-            outcomes[request.request_id] = _Outcome(refusal.reason)
-    if charts:
-        ((measures,),) = table.agg(sql_array(chart.measure_sql(table) for chart in charts.values())).collect()
-        for (request_id, chart), measure in zip(charts.items(), measures, strict=True):
-            outcomes[request_id] = chart.outcome(*measure)
-        valid = [(chart, outcomes[i], f"{output}/{i}") for i, chart in charts.items() if outcomes[i].status == "ok"]
-        run_jobs(
-            table.sparkSession,
-            partial(_write_histograms, table, [order for order in valid if order[0].kind == "histogram"]),
-            *(partial(_write_chart, table, *order) for order in valid if order[0].kind != "histogram"),
-        )
-    return [(request_id, *outcome) for request_id, outcome in outcomes.items()]
-
-
-def _write_histograms(table: DataFrame, orders: list[tuple[_Chart, _Outcome, str]]) -> None:
-    """Count all requested columns in one scan, on the ranges that were measured already."""
-    if not orders:
-        return
-    axes = {chart.columns[0]: Bins.spanning(outcome.x_min, outcome.x_max) for chart, outcome, _ in orders}
-    bins = checkpoint(with_empty_bins(bin_counts(table, axes), axes))
-
-    def write(order: tuple[_Chart, _Outcome, str]) -> None:
-        chart, _, path = order
-        write_table(bins.where(F.col("column_name") == chart.columns[0]).drop("column_name"), path)
-
-    list(map_jobs(table.sparkSession, write, orders))
-
-
-def _write_chart(table: DataFrame, chart: _Chart, outcome: _Outcome, path: str) -> None:
-    if chart.kind == "scatter":
-        write_table(scatter_points(table, *chart.columns, n_points=outcome.n_usable), path)
-    else:
-        write_table(correlation_matrix(table), path)
+            refused.append((request.request_id, *_Outcome(refusal.reason)))
+    if not charts:
+        return refused
+    orders = _measure(table, charts)
+    _write(table, [order for order in orders if order.outcome.status == "ok"], output)
+    return refused + [(order.request_id, *order.outcome) for order in orders]
+
+
+def _measure(table: DataFrame, charts: Mapping[int, _Chart]) -> list[_Order]:
+    """Measure all charts of a table in one scan."""
+    ((measures,),) = table.agg(sql_array(chart.measure_sql(table) for chart in charts.values())).collect()
+    return [
+        _Order(request_id, chart, chart.outcome(*measure))
+        for (request_id, chart), measure in zip(charts.items(), measures, strict=True)
+    ]
+
+
+def _write(table: DataFrame, orders: Sequence[_Order], output: str) -> None:
+    """Write the charts concurrently. All histograms share one scan, on the ranges that were measured already."""
+    axes = {
+        order.chart.columns[0]: Bins.spanning(order.outcome.x_min, order.outcome.x_max)
+        for order in orders
+        if order.chart.kind == "histogram"
+    }
+    all_bins = checkpoint(with_empty_bins(bin_counts(table, axes), axes)) if axes else None
+
+    def write(order: _Order) -> None:
+        match order.chart:
+            case _Chart("histogram", (name,)):
+                data = all_bins.where(F.col("column_name") == name).drop("column_name")
+            case _Chart("scatter", (x, y)):
+                data = scatter_points(table, x, y, n_points=order.outcome.n_usable)
+            case _:
+                data = correlation_matrix(table)
+        write_table(data, f"{output}/{order.request_id}")
+
+    map_jobs(table.sparkSession, write, orders)

@@ -1,6 +1,7 @@
 """Retraining every quarter on all that has arrived, and testing on what arrives next."""
 
 from collections import defaultdict
+from contextlib import closing
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from tabulark.ml.classifier import Classifier, save_model
 from tabulark.ml.estimators import logistic_regression
 from tabulark.ml.features import TrainingSet
 from tabulark.ml.task import Task
-from tabulark.session import map_jobs
+from tabulark.session import results_in_order
 from tabulark.sources.storage import commit, committed, write_table
 
 _REPORT_SCHEMA = (
@@ -50,9 +51,10 @@ def retrain_quarterly(df: DataFrame, task: Task, received: str, output: str) ->
 
     finished = set(committed(spark, reports))
     pending = [quarter for quarter in quarters if str(quarter) not in finished]
-    for quarter, classifier in zip(pending, map_jobs(spark, fit_and_test, pending), strict=True):
-        save_model(spark, classifier, f"{output}/model")
-        commit(spark, f"{reports}/{quarter}")
+    with closing(results_in_order(spark, fit_and_test, pending)) as classifiers:
+        for quarter, classifier in zip(pending, classifiers, strict=True):
+            save_model(spark, classifier, f"{output}/model")
+            commit(spark, f"{reports}/{quarter}")
     kept = [f"{reports}/{quarter}" for quarter in committed(spark, reports)]
     return spark.read.schema(_REPORT_SCHEMA).parquet(*kept) if kept else local_table(spark, [], _REPORT_SCHEMA)
 

@@ -100,7 +100,7 @@ def run_training_requests(requests: DataFrame, datasets: Mapping[str, DataFrame]
         commit(spark, f"{runs}/{request.folder}")
 
     finished = set(committed(spark, runs))
-    list(map_jobs(spark, train, [request for request in runnable if request.folder not in finished]))
+    map_jobs(spark, train, [request for request in runnable if request.folder not in finished])
     schema = f"{REPORT_SCHEMA}, request_id bigint"
     if not runnable:
         return local_table(spark, [], schema)

@@ -32,8 +32,8 @@ def child_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSes
     return child
 
 
-def map_jobs[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> Iterator[R]:
-    """Run `job` on every item as concurrent Spark jobs, and yield the results in the order of `items`.
+def results_in_order[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> Iterator[R]:
+    """Run `job` on every item as concurrent Spark jobs, and yield each result once all before it are there.
 
     Iterative fits and small writes leave executors idle between their stages; independent jobs fill those gaps.
     Each job inherits the caller's job group and scheduler pool. A failure cancels the jobs that have not started.
@@ -46,6 +46,11 @@ def map_jobs[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T
         pool.shutdown(cancel_futures=True)
 
 
+def map_jobs[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run `job` on every item concurrently and return the results in order."""
+    return list(results_in_order(spark, job, items))
+
+
 def run_jobs(spark: SparkSession, *jobs: Callable[[], object]) -> list:
-    """Run independent jobs concurrently and return their results in order."""
-    return list(map_jobs(spark, lambda job: job(), jobs))
+    """Run different jobs concurrently and return their results in order."""
+    return map_jobs(spark, lambda job: job(), jobs)

@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def live_histograms(
     """
     require_numeric(stream, cols)
     axes = _stored_axes(baseline, cols, f"{output}/edges")
-    return publish(bin_counts(stream, axes), output, every, lambda counts: with_empty_bins(counts, axes, True))
+    return publish(bin_counts(stream, axes), output, every, partial(with_empty_bins, axes=axes, outer_bins=True))
 
 
 def _stored_axes(baseline: DataFrame, cols: Sequence[str], path: str) -> dict[str, Bins]:

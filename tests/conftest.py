@@ -15,9 +15,11 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = get_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,7 @@
 """The model queries on the lending tables: logistic ones against the exact optimum, trees by held-out accuracy."""
 
 import math
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 
 from tabulark.queries import files, streams, studies, training
 from tabulark.queries.lending import GENRE, LOAN_LIMIT, OVERDUE, RENEWAL
+from tabulark.session import map_jobs
 from tests.support import Optimum, half_up_percent
 
 FEATURES = list(OVERDUE.features)
@@ -18,6 +20,25 @@ def loans(table) -> pd.DataFrame:
     return table("loans").dropna(subset=OVERDUE.columns).astype({"is_overdue": int})
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    """Gives a query's rows. Boosting mostly waits on its many small jobs, so those queries are run side by side."""
+    boosting = [
+        training.train_gradient_boosting,
+        training.loan_limit_boosting,
+        training.train_request_batch,
+        studies.model_comparison,
+        studies.feature_importance,
+        studies.boosting_round_curve,
+    ]
+
+    def run(query) -> pd.DataFrame:
+        return query(spark, data_dir).toPandas()
+
+    run_together = cache(lambda: dict(zip(boosting, map_jobs(spark, run, boosting), strict=True)))
+    return lambda query: run_together()[query] if query in boosting else run(query)
+
+
 def assert_accuracy(percent: float, n_test: int, least: float, greatest: float = 92):
     assert least - 200 / math.sqrt(n_test) <= percent <= greatest
 
@@ -43,8 +64,8 @@ def with_chances(train: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         (training.train_gradient_boosting, "gradient boosting", 80),
     ],
 )
-def test_training_reports_its_confusion_matrix(spark, data_dir, loans, query, name, least):
-    cells, n_test = query(spark, data_dir).toPandas(), math.ceil(len(loans) / 5)
+def test_training_reports_its_confusion_matrix(result_of, loans, query, name, least):
+    cells, n_test = result_of(query), math.ceil(len(loans) / 5)
     right = half_up_percent(cells.n[cells.true_label == cells.predicted_label].sum(), n_test)
     report = [name, len(loans), len(loans) - n_test, n_test, name != "logistic regression", right]
     assert cells.iloc[:, 3:].to_numpy().tolist() == [report] * 4 and cells.n.sum() == n_test
@@ -63,15 +84,15 @@ def test_a_session_from_csv_learns_from_the_numeric_columns(spark, data_dir, tab
     ("query", "task", "prediction"),
     [(training.genre_forest, GENRE, "predicted_genre"), (training.loan_limit_boosting, LOAN_LIMIT, "predicted_days")],
 )
-def test_books_are_predicted_in_the_targets_own_values(spark, data_dir, table, query, task, prediction):
-    rows = query(spark, data_dir).toPandas()
+def test_books_are_predicted_in_the_targets_own_values(result_of, table, query, task, prediction):
+    rows = result_of(query)
     assert sorted(rows.book_id) == sorted(table("books").dropna(subset=task.columns).book_id)
     assert set(rows[prediction]) == set(rows[task.target])
     assert_held_out_accuracy(rows, task.target, prediction, 78)
 
 
-def test_all_three_models_predict_every_loan(spark, data_dir, loans):
-    rows = studies.model_comparison(spark, data_dir).toPandas()
+def test_all_three_models_predict_every_loan(result_of, loans):
+    rows = result_of(studies.model_comparison)
     assert sorted(rows.loan_id) == sorted(loans.loan_id)
     for prediction, least in {"forest_label": 80, "logistic_label": 73, "boosting_label": 80}.items():
         assert_held_out_accuracy(rows, "is_overdue", prediction, least)
@@ -158,8 +179,8 @@ def test_higher_bands_of_held_out_loans_run_late_more_often(spark, data_dir, loa
     assert (bands.true_positive_rate >= bands.false_positive_rate).all()
 
 
-def test_both_tree_models_rank_the_rule_features_above_the_others(spark, data_dir):
-    models = studies.feature_importance(spark, data_dir).toPandas().sort_values("rank_no").groupby("model_name")
+def test_both_tree_models_rank_the_rule_features_above_the_others(result_of):
+    models = result_of(studies.feature_importance).sort_values("rank_no").groupby("model_name")
     assert set(models.groups) == {"random forest", "gradient boosting"}
     for _, rows in models:
         assert list(rows.rank_no) == list(range(1, 8)) and rows.importance.is_monotonic_increasing
@@ -189,8 +210,8 @@ def test_deeper_forests_fit_the_training_rows_better(spark, data_dir):
         assert_accuracy(row.test_accuracy, row.test_size_count, 70 if row.Index == 2 else 80)
 
 
-def test_boosting_keeps_lowering_the_training_loss(spark, data_dir):
-    curve = studies.boosting_round_curve(spark, data_dir).toPandas().set_index("round_no").sort_index()
+def test_boosting_keeps_lowering_the_training_loss(result_of):
+    curve = result_of(studies.boosting_round_curve).set_index("round_no").sort_index()
     assert list(curve.index) == list(range(1, 101))
     assert curve.train_loss.diff().max() <= 0.0001 and curve.train_loss[100] < min(curve.train_loss[1], 0.5)
     assert_accuracy(curve.test_accuracy[100], curve.test_size_count[100], 80)
@@ -207,10 +228,10 @@ def test_elimination_drops_the_weakest_feature_each_time(spark, data_dir, loans)
     assert len(remaining) == 3 and {"reader_prev_overdue", "distance_km"} <= remaining
 
 
-def test_runnable_requests_are_sized_and_beat_the_commonest_class(spark, data_dir, table):
+def test_runnable_requests_are_sized_and_beat_the_commonest_class(spark, data_dir, result_of, table):
     verdicts = training.train_request_check(spark, data_dir).toPandas()
     runnable = verdicts[verdicts.status == "ok"].merge(table("train_requests"))
-    reports = training.train_request_batch(spark, data_dir).toPandas()
+    reports = result_of(training.train_request_batch)
     assert len(verdicts) == 24 and len(runnable) == len(reports) == len(runnable.merge(reports)) > 0
     for row in runnable.merge(reports).itertuples():
         classes = table(row.dataset).dropna(subset=[row.target_col, *row.feature_cols])[row.target_col].value_counts()

@@ -63,6 +63,6 @@ def test_a_child_session_inherits_settings_and_leaves_its_parent_alone(spark):
 
 
 def test_concurrent_jobs_keep_their_order_and_report_failures(spark):
-    assert list(map_jobs(spark, lambda n: spark.range(n).count(), [30, 2, 1])) == [30, 2, 1]
+    assert map_jobs(spark, lambda n: spark.range(n).count(), [30, 2, 1]) == [30, 2, 1]
     with pytest.raises(ZeroDivisionError):
-        list(map_jobs(spark, lambda n: 1 / n, [1, 0]))
+        map_jobs(spark, lambda n: 1 / n, [1, 0])
