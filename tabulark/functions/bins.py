@@ -40,22 +40,21 @@ class Bins:
 
     @property
     def well_spaced(self) -> bool:
-        """Whether the edges lie far enough apart that rounding moves a value by one bin at most."""
+        """Whether the edges lie so far apart that rounding errors are small beside the width of a bin."""
         return 16 * math.ulp(max(abs(self.lo), abs(self.hi))) < self.width < math.inf
 
 
 def bin_index(value: Column, axes: Sequence[Bins], axis: Column) -> Column:
-    """The bin of `value` in `axes[axis]`: -1 below its range and `count` above. `value` must not be NaN."""
+    """The bin of `value` in `axes[axis]`: -1 below its range, `count` above and null for null. It must not be NaN."""
     lo = lookup([bins.lo for bins in axes], axis, "double")
     hi = lookup([bins.hi for bins in axes], axis, "double")
     last = lookup([bins.count - 1 for bins in axes], axis, "int")
     if all(bins.well_spaced for bins in axes):
-        # Division can round a value on an edge into the neighbouring bin, so the guess is checked against its edges.
+        # Division can put a value on the wrong side of an edge, so it only finds the nearest edge to compare with.
         width = lookup([bins.width for bins in axes], axis, "double")
-        guess = F.floor((value - lo) / width)
-        inside = guess + F.when(value < lo + guess * width, -1).when(value >= lo + (guess + 1) * width, 1).otherwise(0)
+        nearest = F.rint((F.least(F.greatest(value, lo), hi) - lo) / width)
+        index = nearest.cast("int") - (value < lo + nearest * width).cast("int")
     else:
-        edges = lookup([bins.edges for bins in axes], axis, "array<double>")
-        inside = F.size(F.filter(edges, lambda edge: edge <= value)) - 1
-    at_the_ends = F.when(value < lo, -1).when(value > hi, last + 1).when(value == hi, last)
-    return at_the_ends.otherwise(F.least(inside, last)).cast("int")
+        edges = lookup([[min(edge, bins.hi) for edge in bins.edges] for bins in axes], axis, "array<double>")
+        index = F.size(F.filter(edges, lambda edge: edge <= value)) - 1
+    return F.least(index, last) + (value > hi).cast("int")

@@ -53,7 +53,7 @@ def _cells(both: DataFrame, features: Sequence[str], axes: Sequence[Bins]) -> Da
         "finite": "count(number)",
         "total": "sum(number)",
     }
-    index = F.when(F.col("number").isNotNull(), bin_index(F.col("number"), axes, F.col("position")))
+    index = bin_index(F.col("number"), axes, F.col("position"))
     return stacked.groupBy("position", index).agg(
         *(
             F.expr(f"{tally} FILTER (WHERE {_SIDE} = {side}) AS {prefix}_{name}")

@@ -5,6 +5,7 @@ the rest 1 gets `ones + lead` rows right, and the opposite rule `zeros - lead`.
 highest or lowest.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, groupby
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tabulark.frames import local_table
-from tabulark.functions.bins import Bins, bin_index
+from tabulark.functions.bins import Bins
 from tabulark.functions.columns import column, lookup, numeric_columns, quoted, require_numeric, sql_array
 from tabulark.functions.percent import percent
 from tabulark.operators.histogram import binned_values, column_extents
@@ -70,7 +71,7 @@ class _Search:
         self.open_bins = {
             row.bin: lead
             for row, lead in zip(bins, leads, strict=False)
-            if (row.lo < row.hi or abs(row.lo) >= _EXACT_IN_A_DOUBLE)
+            if (row.lo < row.hi or _EXACT_IN_A_DOUBLE <= abs(row.lo) < math.inf)
             and self._correct(lead + row.zeros, lead - row.ones) > self.best
         }
 
@@ -92,17 +93,13 @@ def _blocks_in_open_bins(
     One outlier can push nearly all values into one bin. The values are therefore range-partitioned into blocks, and
     the result has no more rows than there are open bins and partitions.
     """
-    values = sql_array(
-        f"struct({position} AS position, double({quoted(name)}) AS value, {_residue_sql(labelled, name)} AS residue)"
-        for position, name in enumerate(searches)
-    )
-    open_bins = lookup([list(search.open_bins) for search in searches.values()], "position", "array<int>")
+    flags = [[index in search.open_bins for index in range(_COARSE_BINS)] for search in searches.values()]
+    residues = sql_array(_residue_sql(labelled, name) for name in searches).alias("residues")
     order = ("position", "bin", "value", "residue")
     gains = (
-        labelled.select(positive, F.inline(values))
-        .where("value IS NOT NULL AND NOT isnan(value)")
-        .withColumn("bin", bin_index(F.col("value"), [axes[name] for name in searches], F.col("position")))
-        .where(F.array_contains(open_bins, F.col("bin")))
+        binned_values(labelled, {name: axes[name] for name in searches}, positive, residues)
+        .where(F.get(lookup(flags, "position", "array<boolean>"), "bin"))
+        .withColumn("residue", F.get("residues", "position"))
         .groupBy(*order)
         .agg(F.expr("sum(IF(positive, -1, 1)) AS gain"))
     )

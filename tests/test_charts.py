@@ -24,9 +24,7 @@ def numpy_histogram(values) -> list[tuple]:
     return list(zip(range(50), edges[:-1].tolist(), edges[1:].tolist(), counts.tolist(), strict=True))
 
 
-@pytest.mark.parametrize(
-    "values", [[i / 10 for i in range(101)], [3.0, 3.0], [], [None, NAN], [-2.0, NAN, None, 5.0]], ids=str
-)
+@pytest.mark.parametrize("values", [[i / 10 for i in range(101)], [3.0, 3.0], [], [None, NAN], [-2.0, NAN, None, 5.0]])
 def test_histogram_equals_numpy(spark, values):
     assert sorted(rows_of(histogram(values_of(spark, *values), "x"))) == numpy_histogram(values)
 
