@@ -45,7 +45,7 @@ class Bins:
 
 
 def bin_index(value: Column, axes: Sequence[Bins], axis: Column) -> Column:
-    """The bin of `value` in `axes[axis]`: -1 below its range, `count` above and null for null. It must not be NaN."""
+    """The bin in `axes[axis]` of a `value` that is not NaN: -1 below the range, `count` above, null for null."""
     lo = lookup([bins.lo for bins in axes], axis, "double")
     hi = lookup([bins.hi for bins in axes], axis, "double")
     last = lookup([bins.count - 1 for bins in axes], axis, "int")

@@ -2,7 +2,8 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
-from itertools import batched
+from itertools import islice
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Row
 
@@ -10,16 +11,19 @@ from tabulark.session import map_jobs
 
 _PAGE_SIZE = 100
 
+R = TypeVar("R")
 
-def serve_by_dataset[R](
+
+def serve_by_dataset(
     requests: DataFrame, datasets: Mapping[str, DataFrame], serve: Callable[[DataFrame | None, list[Row]], list[R]]
 ) -> Iterator[R]:
     """Hand `serve` each dataset together with its requests, so that they can share scans; yield what it answers.
 
-    Requests for an unknown dataset come with None. The queue is read a page at a time, which bounds both the memory
-    it takes and the size of the shared query plans.
+    Requests for an unknown dataset come with None. The queue is read a page at a time, which bounds the size of the
+    shared query plans.
     """
-    for page in batched(requests.toLocalIterator(), _PAGE_SIZE):
+    queue = requests.toLocalIterator()
+    while page := list(islice(queue, _PAGE_SIZE)):
         groups = defaultdict(list)
         for request in page:
             groups[request.dataset].append(request)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Without `master`, spark-submit decides where it runs."""
@@ -32,7 +36,7 @@ def child_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSes
     return child
 
 
-def results_in_order[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> Iterator[R]:
+def results_in_order(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> Iterator[R]:
     """Run `job` on every item as concurrent Spark jobs, and yield each result once all before it are there.
 
     Iterative fits and small writes leave executors idle between their stages; independent jobs fill those gaps.
@@ -46,7 +50,7 @@ def results_in_order[T, R](spark: SparkSession, job: Callable[[T], R], items: It
         pool.shutdown(cancel_futures=True)
 
 
-def map_jobs[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def map_jobs(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run `job` on every item concurrently and return the results in order."""
     return list(results_in_order(spark, job, items))
 

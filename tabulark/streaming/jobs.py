@@ -5,6 +5,7 @@ With `every`, such as ``"1 minute"``, a job keeps running; without, it stops onc
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,9 +21,11 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
-class StreamingJob[T]:
+class StreamingJob(Generic[T]):
     """A running `query`, and a way to `read` what it has written so far."""
 
     query: StreamingQuery

@@ -10,6 +10,7 @@ from tabulark.errors import Refused
 from tabulark.operators.correlation import correlation_matrix, top_correlated_pairs
 from tabulark.operators.histogram import histogram, histograms, histograms_by_label, sampled_histogram
 from tabulark.operators.scatter import scatter_density, scatter_points
+from tabulark.plans import queues
 from tabulark.plans.chart_queue import serve_chart_requests
 from tabulark.queries import charts
 from tests.support import INF, NAN, assert_rows, from_pandas, rows_of, table_of
@@ -137,7 +138,8 @@ def test_top_pairs_use_every_row_that_a_pair_has(uncoalesced, awkward_numbers):
     assert_rows(top_correlated_pairs(table, k=2), expected[:2])
 
 
-def test_the_chart_queue_writes_valid_requests_and_reports_on_all(spark, tmp_path):
+def test_the_chart_queue_writes_valid_requests_and_reports_on_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queues, "_PAGE_SIZE", 3)
     table = table_of(spark, "a double, b int, c double, s string", (1.0, 5, INF, "x"), (3.0, None, 0.0, "y"))
     nothing = (None,) * 6
     cases = [
