@@ -99,6 +99,7 @@ CSV_TYPED_READ = f"""
 CSV_EXPORT_ROUNDTRIP = """
     SELECT * REPLACE (
         nullif(title, '') AS title, nullif(genre, '') AS genre, nullif(shelf_mark, '') AS shelf_mark,
-        nullif(blurb, '') AS blurb, nullif(price, 'NaN') AS price, nullif(picture_share, 'NaN') AS picture_share,
-        nullif(reading_level, 'NaN') AS reading_level)
+        nullif(blurb, '') AS blurb, CASE WHEN NOT isnan(price) THEN price END AS price,
+        CASE WHEN NOT isnan(picture_share) THEN picture_share END AS picture_share,
+        CASE WHEN NOT isnan(reading_level) THEN reading_level END AS reading_level)
     FROM books"""

@@ -63,7 +63,7 @@ def run_sql():
     def run(folder: str, sql: str):
         with duckdb.connect() as connection:
             for path in Path(folder).glob("*.parquet"):
-                connection.execute(f"CREATE TABLE {path.stem} AS FROM '{path}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
             return connection.sql(sql).to_arrow_table()
 
     return run
