@@ -37,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its file system's scheme and from its root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small metadata file, which must not exist yet."""
     file_system, location = _locate(spark, path)
@@ -75,9 +81,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `df` once into a Parquet table in the shared folder, so that later passes read only their columns."""
-    return write_table(df, work_folder(df.sparkSession, "stage"))
+    path = work_folder(df.sparkSession, "stage")
+    df.write.parquet(path, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(glob_escape(path))
 
 
 def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
