@@ -37,9 +37,11 @@ def _region(rows: pa.Table) -> Region:
 
 def _join_task(rows: pa.Table, goal: Goal) -> pa.Table:
     """A row for each set that has links in the task: the smallest id that they reach there, and their number."""
-    rows = rows.sort_by("doc_id")
-    space, ids = _space(rows["shingles"], goal), rows["doc_id"].to_numpy()
-    n_links = space.join(_region(rows), rows["typicality"].to_numpy(), rows["copies"].to_numpy())
+    # A set may come twice, once in each role.
+    ids, first_row, position = np.unique(rows["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+    sets, region = rows.take(first_row), Region(*(position[role] for role in _region(rows)))
+    space = _space(sets["shingles"], goal)
+    n_links = space.join(region, sets["typicality"].to_numpy(), sets["copies"].to_numpy())
     linked_to = ids[space.classes]
     return pa.table(batch_of(_LINKS, ids, linked_to, n_links).filter((n_links > 0) | (linked_to != ids)))
 

@@ -69,7 +69,7 @@ def _fields(lines: list[bytes]) -> dict[str, str]:
     fields, name = {}, ""
     for line in (raw.decode(errors="replace").rstrip("\r\n") for raw in lines):
         if line[:1] in (" ", "\t"):
-            fields[name] = f"{fields.get(name, '')} {line.strip()}"
+            fields[name] = f"{fields.get(name, '')} {line.strip()}".lstrip()
         elif line:
             name, _, value = line.partition(":")
             name = name.lower()
