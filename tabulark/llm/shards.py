@@ -1,13 +1,7 @@
-"""Dealing rows out to ordered shards, and files that tasks write and read in a shared folder."""
-
-import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+"""Dealing rows out to ordered shards, and keeping track of the files that they are written to."""
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,30 +47,6 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return qualified(spark, path)
 
 
-def _resolve(address: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for an address as Hadoop prints it, that is, without percent-escapes."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", address, re.DOTALL).groups("")
-    file_system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return file_system, root.rstrip("/") + path
-
-
-@contextmanager
-def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file that gets its name only once it is whole, so a lost or repeated task leaves no part of one."""
-    file_system, parent = _resolve(folder)
-    file_system.create_dir(parent)
-    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-    with file_system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-        yield stream
-    file_system.move(draft, f"{parent}/{name}")
-
-
-def open_file(address: str) -> pa.NativeFile:
-    """A stream of the file's bytes, decompressed if its name ends in `.gz`."""
-    file_system, path = _resolve(address)
-    return file_system.open_input_stream(path)
-
-
 def write_manifest(files: DataFrame, folder: str) -> DataFrame:
     """Run the tasks that write and list `files`. The list is committed last, and so marks the folder as complete."""
     files.write.parquet(f"{folder}/{_MANIFEST}")

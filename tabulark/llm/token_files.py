@@ -19,20 +19,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabulark.llm.arrays import binary_rows, flat_bytes, flat_items, offsets_of
-from tabulark.llm.shards import (
-    create_file,
-    into_shards,
-    new_folder,
-    open_file,
-    read_manifest,
-    shard_bounds,
-    spread_files,
-    write_manifest,
-)
+from tabulark.llm.shards import into_shards, new_folder, read_manifest, shard_bounds, spread_files, write_manifest
 from tabulark.llm.tasks import PerWorker, batch_of, map_slices
 from tabulark.llm.tokenizing import TOKEN_ID, library_encoder, read_tokenizer
 from tabulark.llm.varint import decode_rows, encode_rows
 from tabulark.sources.storage import qualified, stage
+from tabulark.sources.task_files import create_file, open_file
 
 SHARD_TOKENS = 2**23
 

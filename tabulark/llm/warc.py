@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.llm.arrays import flat_bytes
-from tabulark.llm.shards import create_file, new_folder, open_file, write_manifest
+from tabulark.llm.shards import new_folder, write_manifest
 from tabulark.llm.tasks import SLICE_BYTES, batch_of, map_slices
 from tabulark.llm.warc_records import read_chunks, sha1_hex, write_record
 from tabulark.sources.storage import stage
+from tabulark.sources.task_files import create_file, open_file
 
 CHUNK_BYTES = 2**16
 REVISIT_BYTES = 1000

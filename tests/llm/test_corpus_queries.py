@@ -61,7 +61,7 @@ def test_every_job_takes_empty_tables(spark, data_dir, tmp_path):
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, table, run_sql, tmp_path, ids_of):
     original = read_table(spark, data_dir, "documents")
-    odd = table_of(spark, original.schema, *((-at or None, text, None, None, None) for at, text in enumerate(ODD_TEXTS)))
+    odd = table_of(spark, original.schema, *((-i or None, text, None, None, None) for i, text in enumerate(ODD_TEXTS)))
     docs = original.union(odd).union(original.where("doc_id < 9")).selectExpr("*", "lang AS score", "0 AS kept")
     schema, results = docs.dtypes, []
     for _, apply_stage in corpus_pipeline.STAGES:

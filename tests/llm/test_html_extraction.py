@@ -12,7 +12,7 @@ from tabulark.llm.html_tree import parse_blocks
 from tabulark.llm.queries import html_extraction
 from tests.support import assert_rows, table_of
 
-BLOCKS = ["The title", "A first paragraph that goes on. " * 6 + "End.", "Short.", "And a last one, also long. " * 5 + "End."]
+BLOCKS = ["The title", "A first paragraph that goes on. " * 6 + "End.", "Short.", "And a long last one. " * 5 + "End."]
 TITLE, BODY = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + '<li><a href="/x">Another page</a></li>' * 6 + "</ul>"
 CHATTER = "<p>" + "What a reader had to say about it. " * 30 + "</p>"

@@ -19,6 +19,7 @@ from tests.llm.support import ODD_TEXTS, made_up_words, smallest_reachable
 from tests.support import assert_rows, table_of
 
 DOCS = "doc_id bigint, text string"
+FRAGMENTS = [*"aA É é\x00\n\x0b\x1c", "abcdefgh", " b "]
 
 
 def shingles_of(text: str | None, size: int = 5) -> set[tuple]:
@@ -56,7 +57,7 @@ def tangled_corpus(seed: int) -> list[tuple]:
 
 
 @settings(max_examples=200)
-@given(texts=st.lists(st.lists(st.sampled_from([*"aA É é\x00\n\x0b\x1c", "abcdefgh", " b "])).map("".join), max_size=6))
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=6))
 def test_hashed_shingles_overlap_as_the_words_do(texts):
     values, offsets = shingle_sets(pa.array(["skipped", *texts])[1:], 3)
     hashed = [set(values[start:end]) for start, end in zip(offsets, offsets[1:], strict=False)]
