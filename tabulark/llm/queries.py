@@ -1,6 +1,6 @@
 """Ready-made jobs on a corpus folder with the tables `documents`, `labels`, `pages` and `embeddings`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.llm.bpe import bpe_decode, bpe_encode
@@ -9,18 +9,21 @@ from tabulark.llm.html_extraction import extract_main_text
 from tabulark.llm.jaccard_join import near_duplicates
 from tabulark.llm.language_id import identify_languages
 from tabulark.llm.language_profiles import train_language_profiles
-from tabulark.llm.packing import pack_sequences
-from tabulark.llm.quality_classifier import QualityModel, score_quality, train_quality_model
+from tabulark.llm.quality_classifier import score_quality
 from tabulark.llm.quality_rules import REPETITIVE, TOO_SHORT, apply_rules
+from tabulark.llm.recipe import (
+    END_ID_IN_FILES,
+    MIN_QUALITY_SCORE,
+    corpus_quality_model,
+    ids_crc32,
+    is_held_out,
+    packing_layout,
+)
 from tabulark.llm.token_files import read_token_files, write_token_files
 from tabulark.llm.warc import read_warc, record_index, write_warc
 from tabulark.sources.storage import glob_escape, work_folder
 from tabulark.sources.tables import read_table
 
-MIN_QUALITY_SCORE = 0.3
-END_ID_IN_SEQUENCES = 1
-END_ID_IN_FILES = 2
-
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors that have a cosine of at least 0.95, and keep the first of each group."""
@@ -49,14 +52,14 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as binary token files, and give the place and checksum of each document that is read back."""
     folder = work_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), folder, end_id=END_ID_IN_FILES)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", _ids_crc32())
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", ids_crc32())
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. The labels of a fifth of them are `held_out`, to judge the model by."""
     scored = score_quality(read_table(spark, data_dir, "documents"), corpus_quality_model(spark, data_dir))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def bpe_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,23 +87,3 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = {name: F.col(name) for name in report}
     base_failed = TOO_SHORT.verdict(measured) | REPETITIVE.verdict(measured)
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
-
-
-def corpus_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The quality model of a corpus folder, learned without the held-out labels. Its metadata is the stated length."""
-    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
-    return train_quality_model(read_table(spark, data_dir, "documents"), labels, metadata=["n_chars"])
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies among the packed sequences, with a checksum in place of its ids."""
-    pieces = pack_sequences(docs, END_ID_IN_SEQUENCES)
-    return pieces.select("doc_id", "start", "length", _ids_crc32(), "doc_tokens", "sequence_id", "offset")
-
-
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
-
-
-def _ids_crc32() -> Column:
-    return F.crc32("token_ids").alias("ids_crc32")
