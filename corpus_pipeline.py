@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabulark.llm.jaccard_join import drop_near_duplicates
 from tabulark.llm.quality_classifier import score_quality
 from tabulark.llm.quality_rules import drop_rejected
-from tabulark.llm.queries import MIN_QUALITY_SCORE, corpus_quality_model, packing_layout
+from tabulark.llm.recipe import MIN_QUALITY_SCORE, corpus_quality_model, packing_layout
 from tabulark.llm.tasks import unused_name
 from tabulark.sources.storage import stage
 from tabulark.sources.tables import read_table
