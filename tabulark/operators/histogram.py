@@ -13,7 +13,7 @@ from tabulark.functions.bins import DEFAULT_BINS, Bins, bin_index
 from tabulark.functions.columns import column, doubles, finite, numeric_columns, quoted, require_numeric, sql_array
 from tabulark.functions.draws import DEFAULT_SEED
 from tabulark.functions.percent import percent
-from tabulark.operators.sampling import exact_sample
+from tabulark.operators.sampling import positional_sample
 
 DEFAULT_SAMPLE_SIZE = 100_000
 
@@ -113,5 +113,5 @@ def sampled_histogram(
     extent = column_extents(df, [name])[name]
     values = df.select(finite(column(name).cast("double")).alias("sampled")).dropna()
     axes = {"sampled": extent.bins(bins)}
-    sample = exact_sample(values, size, seed, n_rows=extent.n_finite)
+    sample = positional_sample(values, size, seed, n_rows=extent.n_finite)
     return with_empty_bins(bin_counts(sample, axes), axes).drop("column_name")

@@ -74,9 +74,13 @@ def overdue_charges(
     key: Sequence[str] = (),
 ) -> DataFrame:
     """Add days overdue, uniform on 1 to 89 where `label` is 1 and otherwise 0, and a fine of `rate` per day."""
-    drawn = row_draws(seed).integer("days", 1, MAX_DAYS_OVERDUE)
-    days = F.when(column(label) == 1, drawn).otherwise(0).cast("double")
-    return with_row_id(df, key).withColumns({days_output: days, fine_output: days * rate}).drop(ROW_ID)
+
+    def charged(rows: DataFrame, days: Column) -> DataFrame:
+        return rows.withColumns({days_output: days.cast("double"), fine_output: days.cast("double") * rate})
+
+    is_overdue, drawn = column(label).eqNullSafe(1), row_draws(seed).integer("days", 1, MAX_DAYS_OVERDUE)
+    overdue = charged(with_row_id(df.where(is_overdue), key), drawn).drop(ROW_ID)
+    return overdue.union(charged(df.where(~is_overdue), F.lit(0)))
 
 
 def inject_nulls(

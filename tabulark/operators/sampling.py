@@ -1,4 +1,4 @@
-"""Repeatable samples, splits and folds. For a given seed they do not depend on the order or layout of the input."""
+"""Repeatable samples, splits and folds. Unless one says so, they do not depend on the layout of the input."""
 
 import math
 from collections import defaultdict
@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.frames import parallelism
-from tabulark.functions.columns import quoted, require_columns
+from tabulark.functions.columns import FLOATING_TYPES, columns_of_type, quoted, require_columns
 from tabulark.functions.draws import DEFAULT_SEED, TICKET_BITS, Draws, fingerprint
-from tabulark.sources.storage import stage
+from tabulark.sources.storage import checkpoint, stage
 
 ROW_ID = "__row_id"
 DEFAULT_CAP = 200_000
@@ -20,6 +20,11 @@ DEFAULT_TEST_SIZE = 0.2
 
 _COPIES_PER_RUN = 1024
 _BITS_PER_PASS = 12
+_MAX_SHARE_SHUFFLED = 0.05
+_MAX_BROADCAST_RECORDS = 4_000_000
+# A record that a sample should show 64 times appears less than a sixth as often with a chance below 1e-16.
+_SURE_SIGHTINGS = 64
+_SIGHTING_MARGIN = 6
 
 
 def with_row_id(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
@@ -32,19 +37,32 @@ def with_row_id(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     if key:
         require_columns(df, key)
         return df.withColumn(ROW_ID, fingerprint(df, key))
+    return _numbered_copies(df).drop("__copy")
+
+
+def _numbered_copies(df: DataFrame) -> DataFrame:
+    """`df` with `ROW_ID`, and with `__copy`, which counts the copies of each row from 0."""
     names, cores, run = [quoted(name) for name in df.columns], parallelism(df), _COPIES_PER_RUN
-    counted = df.groupBy(*names).agg(F.count("*").alias("__copies"))
-    rare = counted.where(f"__copies <= {run}").selectExpr(*names, "__copies", "0L AS __start")
+    # Grouping turns -0.0 into 0.0, so negative zeros are noted and put back.
+    signs = {name: f"__sign_{position}" for position, name in enumerate(columns_of_type(df, FLOATING_TYPES))}
+    noted = (
+        F.expr(f"IF({quoted(name)} = 0 AND pow({quoted(name)}, -1) < 0, {position}, NULL) AS {sign}")
+        for position, (name, sign) in enumerate(signs.items())
+    )
+    counted = df.groupBy(*names, *noted).agg(F.count("*").alias("__copies"))
+    rare = counted.where(f"__copies <= {run}").selectExpr("*", "0L AS __start")
     common = (
         counted.where(f"__copies > {run}")
         .selectExpr("*", f"explode(sequence(0L, least(__copies, {cores * run}) - 1, {run})) AS __lane")
         .repartition(cores, fingerprint(df, df.columns), "__lane")
-        .selectExpr(*names, "__copies", f"explode(sequence(__lane, __copies - 1, {cores * run})) AS __start")
+        .selectExpr("* EXCEPT (__lane)", f"explode(sequence(__lane, __copies - 1, {cores * run})) AS __start")
     )
     copies = rare.union(common).selectExpr(
-        *names, f"explode(sequence(__start, least(__start + {run}, __copies) - 1)) AS __copy"
+        "*", f"explode(sequence(__start, least(__start + {run}, __copies) - 1)) AS __copy"
     )
-    return copies.withColumn(ROW_ID, F.xxhash64(fingerprint(df, df.columns), "__copy")).drop("__copy")
+    restored = {name: F.expr(f"IF({sign} IS NULL, {quoted(name)}, -{quoted(name)})") for name, sign in signs.items()}
+    row_id = F.xxhash64(fingerprint(df, df.columns), "__copy", *signs.values())
+    return copies.withColumns(restored | {ROW_ID: row_id}).select(*names, ROW_ID, "__copy")
 
 
 def identified(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
@@ -173,46 +191,76 @@ def within_cap(cap: int | Column, n_rows: int, seed: int = DEFAULT_SEED) -> Colu
     return row_draws(seed).uniform("sample") < cap / max(n_rows, 1)
 
 
+def thinned(df: DataFrame, chance: float, seed: int = DEFAULT_SEED, key: Sequence[str] = ()) -> DataFrame:
+    """Each row, and each copy of a repeated row, independently with the given `chance`, and with a `ROW_ID`.
+
+    A row's hash says which of its copies is the first to be kept. Most rows do not have that many copies and are
+    dropped at the scan; only the others are shuffled to number their copies.
+    """
+    if key or not 0 < chance < 1:
+        return with_row_id(df, key).where(row_draws(seed).uniform("thinning") < chance)
+    record = fingerprint(df, df.columns)
+    few = math.ceil(min(_MAX_SHARE_SHUFFLED / chance, math.sqrt(_SURE_SIGHTINGS / chance)))
+
+    def first_kept(of_record: Column) -> Column:
+        return F.floor(Draws(of_record, seed).exponential("first copy", -1 / math.log1p(-chance)))
+
+    undecided = df.select(record.alias("__record")).where(first_kept(F.col("__record")) >= few)
+    common = checkpoint(_most_copies(undecided, few, seed).where(first_kept(F.col("__record")) < F.col("__most")))
+    if common.count() <= _MAX_BROADCAST_RECORDS:
+        marked = df.join(F.broadcast(common), record == F.col("__record"), "left")
+        df = marked.where(first_kept(record) < F.coalesce("__most", F.lit(few))).drop(*common.columns)
+    later_draw = (F.col("__copy") > first_kept(record)) & (row_draws(seed).uniform("thinning") < chance)
+    return _numbered_copies(df).where((F.col("__copy") == first_kept(record)) | later_draw).drop("__copy")
+
+
+def _most_copies(records: DataFrame, few: int, seed: int) -> DataFrame:
+    """An upper bound `__most` on the copies of every `__record` that has more than `few`.
+
+    The larger `few`, the smaller the sample of the hashes that is sure to show all such records.
+    """
+    rate = min(1.0, _SURE_SIGHTINGS / few)
+    per_sighting = 1.0 if rate == 1 else _SIGHTING_MARGIN / rate
+    return records.sample(rate, seed).groupBy("__record").agg((F.count("*") * per_sighting).alias("__most"))
+
+
 def capped_sample(
     df: DataFrame, cap: int = DEFAULT_CAP, seed: int = DEFAULT_SEED, key: Sequence[str] = ()
 ) -> DataFrame:
     """All rows if there are at most `cap`; otherwise each row independently, so that about `cap` remain."""
     n_rows = df.count()
-    return df if n_rows <= cap else with_row_id(df, key).where(within_cap(cap, n_rows, seed)).drop(ROW_ID)
+    return df if n_rows <= cap else thinned(df, cap / n_rows, seed, key).drop(ROW_ID)
 
 
 def capped_samples(df: DataFrame, caps: Sequence[int], seed: int = DEFAULT_SEED, key: Sequence[str] = ()) -> DataFrame:
-    """The `capped_sample` for each `cap`, from one pass. A smaller sample is part of every larger one."""
-    n_rows = df.count()
-    largest = with_row_id(df, key).where(within_cap(max(caps), n_rows, seed))
-    per_cap = largest.select("*", F.explode(F.lit(list(caps))).alias("cap"))
-    return per_cap.where(within_cap(F.col("cap"), n_rows, seed)).drop(ROW_ID)
+    """A sample of about each `cap`. The largest is the `capped_sample`, and each is part of all larger ones."""
+    n_rows = max(df.count(), 1)
+    per_cap = thinned(df, max(caps) / n_rows, seed, key).select("*", F.explode(F.lit(list(caps))).alias("cap"))
+    return per_cap.where(within_cap(F.col("cap"), min(max(caps), n_rows), seed)).drop(ROW_ID)
+
+
+def _ample_chance(size: int, n_rows: int) -> float:
+    """The chance that passes about ten standard deviations more than `size` rows, however large the table."""
+    return (size + 10 * math.isqrt(size) + 100) / n_rows
 
 
 def exact_sample(df: DataFrame, size: int, seed: int = DEFAULT_SEED, n_rows: int | None = None) -> DataFrame:
     """Exactly `size` rows drawn uniformly without replacement, or all if there are no more.
 
-    The rows with the lowest tickets are taken. A filter first passes about ten standard deviations more than `size`,
-    so what reaches the final ordering does not grow with the table. Give `n_rows` if the count is already known.
+    The table is `thinned` to a little more than that, and the rows with the lowest tickets are taken. Give `n_rows`
+    if the count is already known.
     """
     n_rows = df.count() if n_rows is None else n_rows
     if n_rows <= size:
         return df
-    candidates = with_row_id(df).where(within_cap(size + 10 * math.isqrt(size) + 100, n_rows, seed))
+    candidates = thinned(df, _ample_chance(size, n_rows), seed)
     return candidates.orderBy(row_draws(seed).ticket("sample")).limit(size).drop(ROW_ID)
 
 
-def record_sample(df: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Like `exact_sample`, for a table in which equal rows are mere repeats of one record.
-
-    If there are clearly more than `size` records, each is equally likely and comes once. Copies then need no
-    identity of their own, so only the rows that pass the filter are shuffled instead of the whole table.
-    """
-    record = fingerprint(df, df.columns)
-    ((n_rows, n_records),) = df.agg(F.count("*"), F.hll_sketch_estimate(F.hll_sketch_agg(record))).collect()
-    # The margin covers over ten standard deviations of the estimate and of the draw.
-    enough = 1.25 * size + 500
-    if n_records <= enough:
-        return exact_sample(df, size, seed, n_rows)
-    draws = Draws(record, seed)
-    return df.where(draws.uniform("sample") < enough / n_records).distinct().orderBy(draws.ticket("sample")).limit(size)
+def positional_sample(df: DataFrame, size: int, seed: int = DEFAULT_SEED, n_rows: int | None = None) -> DataFrame:
+    """Like `exact_sample`, in one scan and without a shuffle; but it repeats only on the same layout of the rows."""
+    n_rows = df.count() if n_rows is None else n_rows
+    if n_rows <= size:
+        return df
+    candidates = df.withColumn("__draw", F.rand(seed)).where(F.col("__draw") < _ample_chance(size, n_rows))
+    return candidates.orderBy("__draw").limit(size).drop("__draw")

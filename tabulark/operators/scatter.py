@@ -10,7 +10,7 @@ from tabulark.functions.columns import finite, lookup, quoted, require_numeric
 from tabulark.functions.draws import DEFAULT_SEED
 from tabulark.operators.histogram import column_extents
 from tabulark.operators.projection import complete_cases
-from tabulark.operators.sampling import exact_sample, record_sample
+from tabulark.operators.sampling import exact_sample, positional_sample
 
 MAX_POINTS = 50_000
 
@@ -33,11 +33,12 @@ def scatter_points(
 ) -> DataFrame:
     """At most `max_points` complete points as doubles `x` and `y`, after the `key` columns of their records.
 
-    The points are a random sample, so a sorted table is not shown by its first rows only. One column may serve as
-    both axes. Give `n_points` if the number of complete points is already known.
+    The points are a random sample in which each copy of a row is a candidate, so a sorted table is not shown by its
+    first rows only and a common point keeps its weight. With a `key`, the same records are drawn however the table
+    is laid out. One column may serve as both axes. Give `n_points` if the number of complete points is already known.
     """
-    points = _points(df, x, y, key)
-    return record_sample(points, max_points, seed) if key else exact_sample(points, max_points, seed, n_points)
+    sample = exact_sample if key else positional_sample
+    return sample(_points(df, x, y, key), max_points, seed, n_points)
 
 
 def scatter_density(df: DataFrame, x: str, y: str, bins: int = DEFAULT_BINS) -> DataFrame:

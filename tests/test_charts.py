@@ -13,7 +13,7 @@ from tabulark.operators.scatter import scatter_density, scatter_points
 from tabulark.plans import queues
 from tabulark.plans.chart_queue import serve_chart_requests
 from tabulark.queries import charts
-from tests.support import INF, NAN, assert_rows, from_pandas, rows_of, table_of
+from tests.support import INF, NAN, assert_rows, assert_share, from_pandas, rows_of, table_of
 
 
 def values_of(spark, *values):
@@ -86,6 +86,16 @@ def test_scatter_fills_its_limit_with_complete_points_repeatably(spark, n_rows):
     assert points == Counter(rows_of(scatter_points(table.repartition(5), "age", "km", 600, key=["id"])))
 
 
+@pytest.mark.parametrize("key", [(), ("id",)])
+@pytest.mark.parametrize("n_others", [55_000, 70_000])
+def test_a_point_that_is_half_the_table_gets_half_the_places(spark, n_others, key):
+    table = spark.range(2 * n_others).selectExpr("IF(id % 2 = 0, -1, id) AS id")
+    points = scatter_points(table, "id", "id", key=key).toPandas()
+    assert len(points) == 50_000
+    assert_share(points.x == -1, 0.5)
+    assert sorted(points.x) == sorted(scatter_points(table, "id", "id", key=key).toPandas().x)
+
+
 def test_small_scatters_keep_every_point(spark, data_dir, table):
     loans = table("loans")[["loan_id", "reader_age", "distance_km"]].dropna()
     assert_rows(charts.scatter_chart(spark, data_dir), list(loans.itertuples(index=False)))

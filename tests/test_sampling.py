@@ -74,6 +74,21 @@ def test_copies_are_drawn_one_by_one(lopsided):
     assert_share(sampling.exact_sample(lopsided, 3000).toPandas().id == -1, 1 / 3)
 
 
+@pytest.mark.parametrize("chance", [0.02, 0.0005])
+def test_dropping_rows_at_the_scan_does_not_change_the_sample(spark, monkeypatch, chance):
+    table = spark.range(400_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN -floor(sqrt(id)) ELSE id END AS x")
+    sample = rows_of(sampling.thinned(table, chance))
+    assert abs(len(sample) - 400_000 * chance) < 5 * math.sqrt(400_000 * chance)
+    monkeypatch.setattr(sampling, "_MAX_BROADCAST_RECORDS", -1)
+    assert_rows(sampling.thinned(table, chance), sample)
+
+
+def test_numbering_copies_keeps_the_sign_of_zero(spark):
+    rows = sampling.with_row_id(table_of(spark, "x double, y float", (0.0, -0.0), (-0.0, 0.0), (-0.0, 0.0))).collect()
+    assert sorted(f"{row.x} {row.y}" for row in rows) == ["-0.0 0.0", "-0.0 0.0", "0.0 -0.0"]
+    assert len({row[sampling.ROW_ID] for row in rows}) == 3
+
+
 def test_folds_differ_by_at_most_one_row(spark):
     rows = sampling.with_row_id(spark.range(23), key=["id"])
     sizes = dict(rows.groupBy(sampling.fold_number(rows, 5)).count().collect())
