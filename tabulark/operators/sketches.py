@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulark.frames import positions
 from tabulark.functions.columns import (
     constant_array,
     hashable_sql,
@@ -17,6 +18,24 @@ from tabulark.functions.columns import (
 
 DEFAULT_PERCENTILES = (1, 25, 50, 75, 99)
 
+_TASKS_PER_MERGE = 64
+
+
+def _merged_sketches(df: DataFrame, values: Sequence[str], build: str, merge: str) -> DataFrame:
+    """The `position`, the count `n` and the `sketch` of each SQL expression in `values`.
+
+    `build` and `merge` are the aggregates, with `{}` for their input. Sketches are merged for a few tasks at a time
+    and then per column, so no task receives those of the whole scan.
+    """
+    per_column = sql_array(
+        f"struct({position}, count({value}), {build.format(value)})" for position, value in enumerate(values)
+    ).cast("array<struct<position: int, n: bigint, sketch: binary>>")
+    lanes = df.groupBy(F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE}")).agg(per_column.alias("columns"))
+    # An empty table has no lanes, but still has its columns.
+    blanks = positions(df.sparkSession, len(values)).selectExpr("position", "0L", "binary(NULL)")
+    by_column = lanes.select(F.inline("columns")).union(blanks).groupBy("position")
+    return by_column.agg(F.sum("n").alias("n"), F.expr(merge.format("sketch")).alias("sketch"))
+
 
 def approx_distinct_values(df: DataFrame, size_bits: int = 14) -> DataFrame:
     """Per `column_name`, the count `n` of values that are not missing and an `estimate` of how many differ.
@@ -24,18 +43,10 @@ def approx_distinct_values(df: DataFrame, size_bits: int = 14) -> DataFrame:
     A HyperLogLog sketch of `2 ** size_bits` registers is all but exact for small counts, and by default has a
     standard error of 0.8% for large ones. Values go in as hashes, so every type works and the empty string counts.
     """
-
-    def sketch_sql(position: int, name: str) -> str:
-        missing = missing_sql(df, name)
-        hashed = f"IF({missing}, NULL, xxhash64({hashable_sql(df, name)}))"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {size_bits}))"
-        return f"struct({position} AS position, count_if(NOT {missing}) AS n, {estimate} AS estimate)"
-
-    per_column = sql_array(sketch_sql(position, name) for position, name in enumerate(df.columns))
-    counts = df.agg(per_column.alias("columns")).select(F.inline("columns"))
-    return counts.select(
-        lookup(df.columns, "position").alias("column_name"), "n", F.least("estimate", "n").alias("estimate")
-    )
+    hashes = [f"IF({missing_sql(df, name)}, NULL, xxhash64({hashable_sql(df, name)}))" for name in df.columns]
+    sketches = _merged_sketches(df, hashes, f"hll_sketch_agg({{}}, {size_bits})", "hll_union_agg({})")
+    estimate = F.least(F.hll_sketch_estimate("sketch"), "n")
+    return sketches.select(lookup(df.columns, "position").alias("column_name"), "n", estimate.alias("estimate"))
 
 
 def approx_percentiles(
@@ -50,13 +61,9 @@ def approx_percentiles(
     cols = numeric_columns(df)
     fractions = ", ".join(f"{pct / 100}D" for pct in percentiles)
     values = [f"nanvl(double({quoted(name)}), NULL)" for name in cols]
-    per_column = sql_array(
-        f"struct({position}, count({value}), kll_sketch_agg_double({value}, {sketch_size}))"
-        for position, value in enumerate(values)
-    ).cast("array<struct<position: int, n: bigint, sketch: binary>>")
+    build, merge = (f"kll_{step}_agg_double({{}}, {sketch_size})" for step in ("sketch", "merge"))
     quantiles = (
-        df.agg(F.count("*"), per_column.alias("columns"))
-        .select(F.inline("columns"))
+        _merged_sketches(df, values, build, merge)
         .withColumn("estimates", F.expr(f"IF(n > 0, kll_sketch_get_quantile_double(sketch, array({fractions})), NULL)"))
         .select("position", "n", "estimates", F.posexplode(constant_array(percentiles, "int")).alias("slot", "pct"))
     )

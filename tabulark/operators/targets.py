@@ -6,6 +6,8 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from tabulark.functions.columns import FLOATING_TYPES, columns_of_type, lookup, quoted, sql_array
 from tabulark.functions.percent import percent
+from tabulark.operators.projection import project
+from tabulark.operators.sketches import approx_distinct_values
 
 MIN_CLASSES = 2
 MAX_CLASSES = 100
@@ -21,9 +23,9 @@ def target_candidates(df: DataFrame) -> DataFrame:
     """
     cols = columns_of_type(df, TARGET_TYPES)
     # A sketch lists up to a few hundred hashes one by one, so a hundred values never read as twice that many.
-    sketches = sql_array(f"hll_sketch_estimate(hll_sketch_agg(xxhash64({quoted(name)})))" for name in cols)
-    ((_, estimates),) = df.agg(F.count("*"), sketches).collect()
-    cols = [name for name, estimate in zip(cols, estimates, strict=True) if estimate <= 2 * MAX_CLASSES]
+    counts = approx_distinct_values(project(df, cols), size_bits=12).select("column_name", "estimate")
+    estimates = dict(counts.collect())
+    cols = [name for name in cols if estimates[name] <= 2 * MAX_CLASSES]
 
     as_text = sql_array(_class_text_sql(df, name) for name in cols).cast("array<string>")
     stacked = df.select(F.posexplode(as_text).alias("position", "class"))

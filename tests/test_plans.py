@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tabulark.operators.histogram import sampled_histogram
+from tabulark.operators.labelling import overdue_charges
+from tabulark.operators.sampling import capped_samples
 from tabulark.operators.scatter import scatter_points
+from tabulark.operators.sketches import approx_distinct_values, approx_percentiles
 from tabulark.queries import charts, evaluation, files, profiling, sampling
 from tabulark.sources.tables import read_table
 from tests.support import physical_plan
@@ -14,6 +18,11 @@ def scanned_columns(plan: str) -> list[list[str]]:
     return [re.findall(r"(\w+)#", scan) for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
 
 
+def below_the_shuffle(df) -> str:
+    """The part of the plan between the scan and the first shuffle of its rows."""
+    return physical_plan(df).rpartition("Exchange hashpartitioning")[2].partition("FileScan")[0]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -66,8 +75,32 @@ def test_columns_and_filters_reach_the_scan(spark, data_dir):
 
 def test_a_keyed_scatter_filters_before_it_shuffles(spark, data_dir):
     points = scatter_points(read_table(spark, data_dir, "loans"), "reader_age", "distance_km", 100, key=["loan_id"])
-    below_the_shuffle = physical_plan(points).rpartition("Exchange")[2]
-    assert re.search("Filter .*xxhash64", below_the_shuffle)
+    assert re.search("Filter .*xxhash64", below_the_shuffle(points))
+
+
+@pytest.mark.parametrize(
+    ("build", "condition"),
+    [
+        (lambda loans: capped_samples(loans, [1000, 100]), "xxhash64"),
+        (lambda loans: overdue_charges(loans, "is_overdue", "days", "fine"), "is_overdue"),
+    ],
+    ids=["capped samples", "overdue charges"],
+)
+def test_rows_that_need_no_draw_are_not_shuffled(spark, data_dir, build, condition):
+    assert re.search(f"Filter .*{condition}", below_the_shuffle(build(read_table(spark, data_dir, "loans"))))
+
+
+def test_sampled_charts_draw_their_rows_at_the_scan(spark, data_dir):
+    loans = read_table(spark, data_dir, "loans")
+    for chart in (sampled_histogram(loans, "reader_age", 100), scatter_points(loans, "reader_age", "distance_km", 100)):
+        below_the_limit = physical_plan(chart).partition("TakeOrderedAndProject")[2]
+        assert "Filter (__draw" in below_the_limit and "Exchange" not in below_the_limit
+
+
+@pytest.mark.parametrize("sketch", [approx_percentiles, approx_distinct_values])
+def test_sketches_are_merged_in_two_keyed_steps(spark, data_dir, sketch):
+    plan = physical_plan(sketch(read_table(spark, data_dir, "loans")))
+    assert re.findall(r"Exchange (\w+)", plan) == ["hashpartitioning"] * 2
 
 
 def test_top_values_are_cut_down_before_they_are_ranked(spark, data_dir):
