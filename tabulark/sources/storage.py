@@ -1,15 +1,18 @@
 """Output folders, shared working space and crash-safe appends, on any file system that Spark can reach."""
 
+import hashlib
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.tabulark.output.dir"
 
 # Everything that a finished or interrupted Spark write leaves in its folder.
 _SPARK_OUTPUT = "{part-*,.part-*,_SUCCESS,._SUCCESS.crc,_temporary}"
@@ -43,6 +46,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """The full address and the size of the file at `path`, or of each file directly in that folder, sorted."""
+    file_system, location = _locate(spark, path)
+    found = (status for status in file_system.listStatus(location) if status.isFile())
+    return sorted((status.getPath().toString(), status.getLen()) for status in found)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small metadata file, which must not exist yet."""
     file_system, location = _locate(spark, path)
@@ -61,13 +71,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`; only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tabulark-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return _folder_of_local_sessions()
+
+
+@cache
+def _folder_of_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="tabulark-")
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -75,9 +88,24 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tabulark/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where a job on the tables in `data_dir` keeps its results and its state.
+
+    With `spark.tabulark.output.dir` set, that is the same folder in every run, so a run replaces or resumes the one
+    before; no two data folders share one. Without the setting, every run starts afresh in a `work_folder`.
+    """
+    if not (root := spark.conf.get(OUTPUT_SETTING, None)):
+        return work_folder(spark, job)
+    address = qualified(spark, data_dir)
+    readable = re.sub(r"[^A-Za-z0-9]+", "-", address.rpartition("/")[2])
+    return f"{root}/{readable}-{hashlib.sha256(address.encode()).hexdigest()[:12]}/{job}"
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, keeping its partitions and row order."""
-    shared_folder(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
 
 
@@ -132,8 +160,12 @@ class Journal:
         return [f"{self.root}/{name}" for name in committed(self.spark, self.root)]
 
     @contextmanager
-    def append(self) -> Iterator[str]:
-        """Yield a new folder to fill; it becomes the latest entry if the block ends without an error."""
-        folder = f"{self.root}/{len(self.entries()) + 1:08d}-{uuid.uuid4().hex[:8]}"
+    def append(self, number: int | None = None) -> Iterator[str]:
+        """Yield a new folder to fill; it becomes the latest entry if the block ends without an error.
+
+        A writer that has a rising `number` of its own saves the listing of all earlier entries.
+        """
+        number = len(self.entries()) + 1 if number is None else number
+        folder = f"{self.root}/{number:08d}-{uuid.uuid4().hex[:8]}"
         yield folder
         commit(self.spark, folder)

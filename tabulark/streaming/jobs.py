@@ -10,9 +10,11 @@ from typing import Generic, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabulark.errors import UnreadableSource
 from tabulark.session import child_session
-from tabulark.sources.storage import write_table
+from tabulark.sources.storage import Journal, glob_escape, write_table
 
+_VERSIONS = "published"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -65,15 +67,24 @@ def publish(
     every: str | None,
     finish: Callable[[DataFrame], DataFrame] = lambda state: state,
 ) -> StreamingJob[DataFrame]:
-    """After each batch, replace the table `current` under `output` by `finish` of the whole aggregate.
+    """After each batch, publish `finish` of the whole aggregate as a new version under `output`; see `published`.
 
     The totals live in Spark's state store, and a batch that is run again publishes the same table, so every row
     counts exactly once. No watermark is set: a row counts however late it is.
     """
-    path = f"{output}/current"
+    versions = Journal(aggregate.sparkSession, f"{output}/{_VERSIONS}")
 
-    def write_current(state: DataFrame, batch_id: int) -> None:
-        write_table(finish(state), path)
+    def write_version(state: DataFrame, batch_id: int) -> None:
+        with versions.append(batch_id) as version:
+            write_table(finish(state), version)
 
-    query = start(aggregate.writeStream.outputMode("complete").foreachBatch(write_current), output, every)
-    return StreamingJob(query, lambda spark: spark.read.parquet(path))
+    query = start(aggregate.writeStream.outputMode("complete").foreachBatch(write_version), output, every)
+    return StreamingJob(query, lambda spark: published(spark, output))
+
+
+def published(spark: SparkSession, output: str) -> DataFrame:
+    """The latest whole table that a job has published under `output`, even while it writes or after it has failed."""
+    versions = Journal(spark, f"{output}/{_VERSIONS}").entries()
+    if not versions:
+        raise UnreadableSource(f"nothing has been published at {output} yet")
+    return spark.read.parquet(glob_escape(versions[-1]))

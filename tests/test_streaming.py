@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from tabulark.ml.classifier import save_model
@@ -13,7 +14,7 @@ from tabulark.operators.correlation import correlation_matrix
 from tabulark.sources.tables import stream_table
 from tabulark.streaming.charts import live_correlation, live_histograms
 from tabulark.streaming.ingest import ingest_stream
-from tabulark.streaming.jobs import large_state_session, small_state_session
+from tabulark.streaming.jobs import large_state_session, publish, published, small_state_session
 from tabulark.streaming.predictions import daily_accuracy, score_stream
 from tabulark.streaming.profile import daily_missing, live_profile
 from tests.support import INF, NAN, assert_rows, table_of
@@ -114,3 +115,13 @@ def test_a_prediction_counts_once_however_late_its_copy_comes(deliver):
         deliver(start, schema, first, (4, "m", "a", "A", EARLY), (5, "m", "a", "a", None), session=large_state_session),
         [("m", date(2020, 1, 1), 2, 1, 50.0), ("m", date(2024, 6, 1), 1, 1, 100.0)],
     )
+
+
+def test_the_previous_table_stays_whole_when_a_batch_fails_while_writing(spark, tmp_path, deliver):
+    def start_with(count: str):
+        return lambda rows, output: publish(rows.groupBy("x").count(), output, None, lambda n: n.selectExpr("x", count))
+
+    deliver(start_with("count"), "x int", (1,), (2,))
+    with pytest.raises(StreamingQueryException):
+        deliver(start_with("IF(x = 3, raise_error('a failure made up for the test'), count) AS count"), "x int", (3,))
+    assert_rows(published(spark, str(tmp_path / "output")), [(1, 1), (2, 1)])
