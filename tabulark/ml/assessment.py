@@ -1,12 +1,12 @@
 """Looking into a fitted classifier: its predictions, errors, weights and learning curve."""
 
-import re
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.errors import Refused
@@ -19,7 +19,7 @@ from tabulark.ml.holdout import HoldOut
 from tabulark.operators.evaluation import accuracy
 from tabulark.operators.projection import project
 from tabulark.operators.sampling import ROW_ID, split_name
-from tabulark.sources.storage import stage
+from tabulark.sources.storage import glob_escape, stage, work_folder
 
 PREDICTION = "__prediction"
 
@@ -117,7 +117,7 @@ def boosting_round_curve(classifier: BoostedClassifier, split: HoldOut) -> DataF
     if len(classifier.members) != 1:
         raise Refused("bad_class_count", "the curve is defined for two classes")
     (model,) = classifier.members
-    steps = _leaf_values(model.toDebugString) * np.array(model.treeWeights)[:, None]
+    steps = _leaf_values(split.rows.sparkSession, model) * np.array(model.treeWeights)[:, None]
     trees = np.arange(len(steps))
 
     def totals_per_round(batches):
@@ -151,10 +151,11 @@ def boosting_round_curve(classifier: BoostedClassifier, split: HoldOut) -> DataF
     )
 
 
-def _leaf_values(description: str) -> np.ndarray:
-    """A trees-by-leaves table from a model's description, the only place where PySpark shows what leaves predict."""
-    trees = [re.findall(r"Predict: (\S+)", tree) for tree in re.split(r"Tree \d+ ", description)[1:]]
-    values = np.zeros((len(trees), max(map(len, trees))))
-    for row, leaves in zip(values, trees, strict=True):
-        row[: len(leaves)] = [float(leaf) for leaf in leaves]
-    return values
+def _leaf_values(spark: SparkSession, model: Model) -> np.ndarray:
+    """What the leaves of each tree predict, from left to right. PySpark shows that only in a saved model's nodes."""
+    folder = work_folder(spark, "trees")
+    model.write().save(folder)
+    nodes = spark.read.parquet(f"{glob_escape(folder)}/data").toDF("tree", "node")
+    leaves = nodes.where("node.leftChild < 0").select("tree", "node.id", "node.prediction").toArrow().to_pandas()
+    leaves["place"] = leaves.sort_values("id").groupby("tree").cumcount()
+    return leaves.pivot(index="tree", columns="place", values="prediction").fillna(0).to_numpy()

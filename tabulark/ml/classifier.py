@@ -92,7 +92,7 @@ class TreeClassifier(Classifier):
 
 
 class ForestClassifier(TreeClassifier):
-    """A random forest. Each member holds some of its trees and outputs their summed votes."""
+    """A random forest. A member outputs the summed votes of its trees."""
 
     model_type = "random_forest"
     member_class = RandomForestClassificationModel

@@ -1,8 +1,11 @@
 """The three models, fitted by MLlib on all rows of a training set."""
 
 from collections.abc import Callable
+from threading import BoundedSemaphore
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.errors import Refused
@@ -12,44 +15,38 @@ from tabulark.ml.features import LABEL, VECTOR, TrainingSet
 from tabulark.session import map_jobs
 
 DEFAULT_MODEL = ForestClassifier.model_type
-GROVES = 4
+# The deepest tree that MLlib grows.
+MAX_TREE_DEPTH = 30
+# Every running fit caches its own copy of the training rows, so this limit holds for the whole process.
+MAX_CONCURRENT_FITS = 4
 
-_GROVE_SEED_STRIDE = 1_000_003
 _INPUTS = {"featuresCol": VECTOR, "labelCol": LABEL}
+_FIT_SLOTS = BoundedSemaphore(MAX_CONCURRENT_FITS)
 
 
-def _with_output(estimator, probabilities: bool = False):
-    """Have the fitted model compute one column only: its raw scores, or else its probabilities."""
+def _fit(learner: Estimator, vectors: DataFrame, probabilities: bool = False) -> Model:
+    """Fit a model that computes one column only: its raw scores, or else its probabilities."""
     raw, probability = ("", MEMBER_OUTPUT) if probabilities else (MEMBER_OUTPUT, "")
-    return estimator.setRawPredictionCol(raw).setProbabilityCol(probability).setPredictionCol("")
+    with _FIT_SLOTS:
+        return learner.setRawPredictionCol(raw).setProbabilityCol(probability).setPredictionCol("").fit(vectors)
 
 
 def random_forest(
-    data: TrainingSet, num_trees: int = 100, max_depth: int = 10, max_bins: int = 32, seed: int = DEFAULT_SEED
+    data: TrainingSet, num_trees: int = 100, max_depth: int = 10, max_bins: int = 128, seed: int = DEFAULT_SEED
 ) -> ForestClassifier:
-    """Bootstrapped Gini trees that try the square root of the features, at `max_bins` quantiles, for each split.
-
-    The trees are independent, so they are grown as a few concurrent groves: one keeps the executors busy while
-    another's splits are being applied, and each has fewer node statistics to hold in the processor's cache.
-    """
-    vectors = data.arranged(GROVES).vectors()
-
-    def grow(grove: int):
-        forest = RandomForestClassifier(
-            **_INPUTS,
-            numTrees=len(range(grove, num_trees, GROVES)),
-            maxDepth=max_depth,
-            maxBins=max_bins,
-            impurity="gini",
-            featureSubsetStrategy="sqrt",
-            bootstrap=True,
-            cacheNodeIds=True,
-            seed=seed + grove * _GROVE_SEED_STRIDE,
-        )
-        return _with_output(forest).fit(vectors)
-
-    groves = map_jobs(vectors.sparkSession, grow, range(min(GROVES, num_trees)))
-    return ForestClassifier(data.task, data.classes, groves)
+    """Bootstrapped Gini trees that try the square root of the features, at `max_bins` quantiles, for each split."""
+    forest = RandomForestClassifier(
+        **_INPUTS,
+        numTrees=num_trees,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        impurity="gini",
+        featureSubsetStrategy="sqrt",
+        bootstrap=True,
+        cacheNodeIds=True,
+        seed=seed,
+    )
+    return ForestClassifier(data.task, data.classes, [_fit(forest, data.arranged().vectors())])
 
 
 def logistic_regression(data: TrainingSet, max_iter: int = 1000, multinomial: bool = False) -> LogisticClassifier:
@@ -68,7 +65,7 @@ def logistic_regression(data: TrainingSet, max_iter: int = 1000, multinomial: bo
         standardization=False,
         tol=1e-7,
     )
-    return LogisticClassifier(data.task, data.classes, [_with_output(regression, multinomial).fit(data.vectors())])
+    return LogisticClassifier(data.task, data.classes, [_fit(regression, data.vectors(), multinomial)])
 
 
 def gradient_boosting(
@@ -81,27 +78,28 @@ def gradient_boosting(
 ) -> BoostedClassifier:
     """Trees boosted on log loss. Above two classes, one model per class is fitted against the rest, concurrently."""
     positives = range(len(data.classes)) if len(data.classes) > 2 else [1]
-    vectors = data.arranged(len(positives)).vectors()
+    vectors = data.arranged(min(len(positives), MAX_CONCURRENT_FITS)).vectors()
 
     def boost(positive: int):
         booster = GBTClassifier(
             **_INPUTS, maxIter=num_rounds, maxDepth=max_depth, stepSize=learning_rate, maxBins=max_bins, seed=seed
         )
-        return _with_output(booster).fit(vectors.withColumn(LABEL, (F.col(LABEL) == positive).cast("double")))
+        return _fit(booster, vectors.withColumn(LABEL, (F.col(LABEL) == positive).cast("double")))
 
     return BoostedClassifier(data.task, data.classes, map_jobs(vectors.sparkSession, boost, positives))
 
 
-_ESTIMATORS: dict[str, Callable[[TrainingSet, int], Classifier]] = {
-    ForestClassifier.model_type: lambda data, seed: random_forest(data, seed=seed),
-    LogisticClassifier.model_type: lambda data, seed: logistic_regression(data),
-    BoostedClassifier.model_type: lambda data, seed: gradient_boosting(data, seed=seed),
-}
-MODEL_TYPES = tuple(_ESTIMATORS)
+_TREE_LEARNERS = {ForestClassifier.model_type: random_forest, BoostedClassifier.model_type: gradient_boosting}
+MODEL_TYPES = (ForestClassifier.model_type, LogisticClassifier.model_type, BoostedClassifier.model_type)
 
 
-def estimator(model_type: str) -> Callable[[TrainingSet, int], Classifier]:
-    """The function of a training set and a seed that fits one of `MODEL_TYPES` with its default settings."""
-    if model_type not in _ESTIMATORS:
+def estimator(model_type: str, max_depth: int | None = None) -> Callable[[TrainingSet, int], Classifier]:
+    """The function of a training set and a seed that fits one of `MODEL_TYPES`; tree models take a `max_depth`."""
+    if model_type not in MODEL_TYPES:
         raise Refused("bad_model", f"the model must be one of {MODEL_TYPES}, not {model_type!r}")
-    return _ESTIMATORS[model_type]
+    if max_depth is not None and not (model_type in _TREE_LEARNERS and 1 <= max_depth <= MAX_TREE_DEPTH):
+        raise Refused("bad_depth", f"only tree models have a depth limit, from 1 to {MAX_TREE_DEPTH}")
+    if model_type not in _TREE_LEARNERS:
+        return lambda data, seed: logistic_regression(data)
+    depth = {} if max_depth is None else {"max_depth": max_depth}
+    return lambda data, seed: _TREE_LEARNERS[model_type](data, seed=seed, **depth)

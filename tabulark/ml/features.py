@@ -1,8 +1,7 @@
 """From table rows to the feature vectors and class indexes that MLlib learns from."""
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from tabulark.errors import Refused
 from tabulark.functions.columns import column, constant_array, quoted, sql_array
 from tabulark.ml.task import Task, check_task
-from tabulark.operators.moments import column_moments
 from tabulark.operators.sampling import ROW_ID, with_row_id
 from tabulark.operators.targets import MAX_CLASSES
 from tabulark.sources.storage import checkpoint
@@ -22,6 +20,7 @@ VECTOR = "__features"
 LABEL = "__label"
 SORT_FEATURES = 4
 
+_MAX_PARTITION_BYTES = 32 * 2**20
 _MAX_ROWS_PER_PARTITION = 500_000
 _ROWS_FOR_ONE_TASK = 600
 
@@ -56,23 +55,28 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Usable rows to fit on, with the classes that occur in them."""
+    """Usable rows to fit on, with the classes that occur in them and how well each feature separates those."""
 
     task: Task
     rows: DataFrame
     classes: Classes
     n_rows: int
+    separation: Mapping[str, float]
     _arranged: DataFrame | None = None
 
     @classmethod
     def of_rows(cls, rows: DataFrame, task: Task) -> "TrainingSet":
         """The training set of rows that are known to be usable."""
         target = column(task.target)
-        counts = rows.groupBy(target).agg(target.cast("string"), F.count("*")).limit(MAX_CLASSES + 1).collect()
+        values = [f"double({quoted(name)})" for name in task.features]
+        moments = sql_array(f"array(avg({value}), var_pop({value}))" for value in values)
+        counts = rows.groupBy(target).agg(target.cast("string"), F.count("*"), moments).limit(MAX_CLASSES + 1).collect()
         if not 0 < len(counts) <= MAX_CLASSES:
             raise Refused("bad_class_count", f"the training rows must hold 1 to {MAX_CLASSES} classes")
-        _, names, sizes = zip(*sorted(counts), strict=True)
-        return cls(task, rows, Classes(names, rows.schema[task.target].dataType.simpleString()), sum(sizes))
+        _, names, sizes, per_class = zip(*sorted(counts), strict=True)
+        classes = Classes(names, rows.schema[task.target].dataType.simpleString())
+        separation = _variance_between_classes(np.array(sizes), *np.array(per_class).transpose(2, 0, 1))
+        return cls(task, rows, classes, sum(sizes), dict(zip(task.features, separation.tolist(), strict=True)))
 
     @classmethod
     def of_table(cls, df: DataFrame, task: Task, keep: Sequence[str] = ()) -> "TrainingSet":
@@ -94,7 +98,8 @@ class TrainingSet:
         if self._arranged is not None:
             return self
         rows = self.rows if ROW_ID in self.rows.columns else with_row_id(self.rows)
-        order = [*map(quoted, self._best_separating_features()), ROW_ID]
+        leading = sorted(self.task.features, key=self.separation.get, reverse=True)[:SORT_FEATURES]
+        order = [*map(quoted, leading), ROW_ID]
         laid_out = rows.repartition(self._partitions(concurrent_fits), ROW_ID).sortWithinPartitions(*order)
         return replace(self, _arranged=checkpoint(self._as_vectors(laid_out)))
 
@@ -108,19 +113,15 @@ class TrainingSet:
         # Each task sends statistics for every open node, a fixed cost that few rows do not repay. So the tasks of all
         # fits together double only as the rows grow eightfold, until the partitions are full.
         tasks = 2 ** math.ceil(math.log(max(self.n_rows / _ROWS_FOR_ONE_TASK, 1), 8))
-        return max(2, tasks // concurrent_fits, math.ceil(self.n_rows / _MAX_ROWS_PER_PARTITION))
+        capacity = min(_MAX_ROWS_PER_PARTITION, _MAX_PARTITION_BYTES / (8 * len(self.task.columns)))
+        return max(2, tasks // concurrent_fits, math.ceil(self.n_rows / capacity))
 
-    def _best_separating_features(self) -> list[str]:
-        per_class = defaultdict(list)
-        for row in column_moments(self.rows, self.task.features, {"class": column(self.task.target)}).collect():
-            per_class[row.column_name].append(row)
 
-        def variance_between_classes(name: str) -> float:
-            sizes, means, within = np.array([(row.n_rows, row.mean, row.m2) for row in per_class[name]]).T
-            between = sizes @ (means - np.average(means, weights=sizes)) ** 2
-            return round(between / (between + within.sum()), 6) if between else 0.0
-
-        return sorted(self.task.features, key=variance_between_classes, reverse=True)[:SORT_FEATURES]
+def _variance_between_classes(sizes: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """The share of each feature's variance that the classes explain, given a row of moments per class."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        between = sizes @ (means - np.average(means, axis=0, weights=sizes)) ** 2
+        return np.nan_to_num(between / (between + sizes @ variances)).round(6)
 
 
 def feature_table(df: DataFrame, task: Task, keep: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from tabulark.functions.percent import percent
 from tabulark.ml.assessment import PREDICTION, outcomes
 from tabulark.ml.classifier import Classifier, feature_importance, load_model, save_model
 from tabulark.ml.estimators import DEFAULT_MODEL, estimator
-from tabulark.ml.holdout import UsableRows, hold_out
+from tabulark.ml.holdout import HoldOut, UsableRows, hold_out
 from tabulark.ml.studies import forest_depth_search, out_of_fold_predictions
 from tabulark.ml.task import Task
 from tabulark.operators.evaluation import accuracy, confusion_matrix
@@ -30,12 +30,13 @@ REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A fitted classifier, its one-row `report`, its `confusion` matrix on the test rows and its `importance`."""
+    """A fitted classifier, its one-row `report`, `confusion` matrix and `importance`, and the `split` behind them."""
 
     classifier: Classifier
     report: DataFrame
     confusion: DataFrame
     importance: DataFrame
+    split: HoldOut
 
 
 def train_report(
@@ -46,13 +47,15 @@ def train_report(
     test_size: float = DEFAULT_TEST_SIZE,
     cap: int | None = None,
     seed: int = DEFAULT_SEED,
+    max_depth: int | None = None,
 ) -> TrainingRun:
     """Drop incomplete rows, split, fit and evaluate; all rows take part unless a `cap` asks for a sample.
 
     Writes `model`, `confusion_matrix`, `feature_importance` and `report` under `output`, in place of earlier ones.
     In the report, `total_rows` counts the usable rows before sampling and `train_time` is the seconds spent fitting.
+    `max_depth`, up to 30, replaces the depth limit of the forest (10) or of the boosted trees (3).
     """
-    spark, fit = df.sparkSession, estimator(model_type)
+    spark, fit = df.sparkSession, estimator(model_type, max_depth)
     split = hold_out(df, task, test_size, cap, seed=seed)
     data = split.training_set()
     started = time.perf_counter()
@@ -81,7 +84,7 @@ def train_report(
         lambda: write_table(feature_importance(spark, classifier), f"{output}/feature_importance"),
         lambda: save_model(spark, classifier, f"{output}/model"),
     )
-    return TrainingRun(classifier, report, confusion, importance)
+    return TrainingRun(classifier, report, confusion, importance, split)
 
 
 def cross_validate(
