@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulark.errors import Refused, UnreadableSource
-from tabulark.functions.columns import numeric_columns
+from tabulark.functions.columns import numeric_columns, unique_names
 from tabulark.ml.estimators import DEFAULT_MODEL, MODEL_TYPES
 from tabulark.ml.task import TEST_SIZES, Task
 from tabulark.operators.sampling import DEFAULT_TEST_SIZE
@@ -18,23 +18,35 @@ from tabulark.plans.csv_session import run_csv_session
 from tabulark.plans.export import export_demo_loans
 from tabulark.plans.training import score_table, train_report
 from tabulark.session import get_session
-from tabulark.sources.csv import csv_scan
+from tabulark.sources.csv import load_csv
+from tabulark.sources.storage import write_table
+from tabulark.sources.upload_store import UploadStore
 
 _SHOWN_ROWS = 50
+_ANY_SOURCE = "CSV file, folder or glob, a *.parquet table, or with --store a stored name"
+_STORE = "folder of the upload store"
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabulark", description="Profile, chart and classify tables on Spark.")
     parser.add_argument("--master", help="where Spark runs; by default as spark-submit says, or else locally")
+    parser.add_argument("--show", type=int, default=_SHOWN_ROWS, help="how many rows of the result to print")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, purpose: str, source: str | None = "CSV file, folder or glob, or a *.parquet table"):
+    def command(name: str, purpose: str, source: str | None = _ANY_SOURCE):
         added = commands.add_parser(name, help=purpose, description=purpose)
         if source:
             added.add_argument("source", help=source)
+        if source == _ANY_SOURCE:
+            added.add_argument("--store", help=_STORE)
         added.add_argument("output", help="folder for the results; earlier results there are replaced")
         return added
 
+    upload = commands.add_parser("upload", help="check CSV files and store them in place of older ones of their names")
+    upload.add_argument("source", help="a file, or a folder of files")
+    upload.add_argument("--store", required=True, help=_STORE)
+    commands.add_parser("list", help="list the stored files").add_argument("--store", required=True, help=_STORE)
+    command("load", "write a table with its inferred types as Parquet")
     command("demo", "write made-up library loans as CSV", None).add_argument("--rows", type=int, default=DEFAULT_ROWS)
     command("analyze", "write a table's schema, overview, preview and profile")
     command("histogram", "write the 50-bin histogram of a column").add_argument("--column", required=True)
@@ -48,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--model", choices=MODEL_TYPES, default=DEFAULT_MODEL)
     train.add_argument("--test-size", type=float, choices=TEST_SIZES, default=DEFAULT_TEST_SIZE)
     train.add_argument("--cap", type=int, help="use a random sample of about this many rows instead of all")
+    train.add_argument("--max-depth", type=int, help="depth limit of the trees; 30 grows them fully")
     score = command("score", "write a saved model's predictions for a table")
     score.add_argument("--model-path", required=True, help="the folder `model` that training wrote")
     session = command("session", "analyse, chart and train in one run", "CSV file, folder or glob")
@@ -57,16 +70,35 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.command == "demo":
-        return export_demo_loans(spark, args.output, args.rows)
-    if args.command == "session":
-        return run_csv_session(spark, args.source, args.target, args.output, args.exclude, args.model)
+def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The table that a command works on, under its own column names."""
+    if args.store:
+        return UploadStore(spark, args.store).load(args.source).as_headed()
     is_parquet = args.source.rstrip("/").endswith(".parquet")
-    table = spark.read.parquet(args.source) if is_parquet else csv_scan(spark, args.source)
+    return spark.read.parquet(args.source) if is_parquet else load_csv(spark, args.source).as_headed()
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     match args.command:
+        case "upload":
+            return UploadStore(spark, args.store).upload(args.source).orderBy("upload_id")
+        case "list":
+            return UploadStore(spark, args.store).files().orderBy("stored_name")
+        case "demo":
+            return export_demo_loans(spark, args.output, args.rows)
+        case "session":
+            return run_csv_session(spark, args.source, args.target, args.output, args.exclude, args.model)
         case "analyze":
-            return analyze(table, args.output)
+            return analyze(_source(spark, args), args.output)
+        case _:
+            source = _source(spark, args)
+            return _run_on_table(source.toDF(*unique_names(source.columns)), args)
+
+
+def _run_on_table(table: DataFrame, args: argparse.Namespace) -> DataFrame:
+    match args.command:
+        case "load":
+            return write_table(table, args.output)
         case "histogram":
             return write_histogram(table, args.column, args.output)
         case "correlation":
@@ -77,14 +109,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             return score_table(table, args.model_path, args.output)
         case _:
             task = Task(args.target, args.features or [name for name in numeric_columns(table) if name != args.target])
-            return train_report(table, task, args.output, args.model, args.test_size, args.cap).report
+            run = train_report(table, task, args.output, args.model, args.test_size, args.cap, max_depth=args.max_depth)
+            return run.report
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print the first rows of its result; returns the exit status."""
     args = _parser().parse_args(argv)
     try:
-        _run(get_session(args.master), args).show(_SHOWN_ROWS, truncate=30)
+        _run(get_session(args.master), args).show(args.show, truncate=0 if args.command in ("upload", "list") else 30)
     except (Refused, UnreadableSource, FileExistsError) as error:
         print(f"tabulark: {error}", file=sys.stderr)
         return 1

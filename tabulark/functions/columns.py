@@ -6,6 +6,7 @@ table rather than several per column.
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,23 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unique_names(names: Sequence[str]) -> list[str]:
+    """Names that Spark can tell apart: those that are empty or, ignoring case, repeated get their position added."""
+
+    def folded(name: str) -> str:
+        return name.upper().casefold()
+
+    uses, unique = Counter(map(folded, names)), []
+    for position, name in enumerate(names):
+        if not name or uses[folded(name)] > 1:
+            name = f"{name or '_c'}{position}"
+            while uses[folded(name)]:
+                name += "_"
+            uses[folded(name)] = 1
+        unique.append(name)
+    return unique
+
+
 def columns_of_type(df: DataFrame, types: type | tuple[type, ...]) -> list[str]:
     """Names of the columns that have one of `types`, in schema order."""
     return [field.name for field in df.schema if isinstance(field.dataType, types)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tabulark.frames import local_table
-from tabulark.functions.columns import NUMERIC_TYPES, column, columns_of_type, doubles, lookup, sql_array
+from tabulark.functions.columns import NUMERIC_TYPES, column, columns_of_type, doubles, lookup, sql_array, unique_names
 from tabulark.functions.percent import missing_severity
 from tabulark.operators.projection import project
 
@@ -38,13 +38,14 @@ def column_profile(df: DataFrame) -> DataFrame:
     Each column is read once. Text is aggregated apart from the rest, because Spark cannot compile an aggregate
     that holds a string, and would then run all the others several times slower.
     """
+    names, df = df.columns, df.toDF(*unique_names(df.columns))
     texts = columns_of_type(df, StringType)
     figures = _plain_figures(df, [name for name in df.columns if name not in texts])
     if texts:
         figures = figures.unionByName(_text_figures(df, texts), allowMissingColumns=True)
     return missing_severity(figures).select(
         "ordinal",
-        lookup(df.columns, F.expr("ordinal - 1")).alias("column_name"),
+        lookup(names, F.expr("ordinal - 1")).alias("column_name"),
         lookup([field.dataType.simpleString() for field in df.schema], F.expr("ordinal - 1")).alias("data_type"),
         *("n_rows", "missing_count", "missing_pct", "severity"),
         *STATISTICS,
@@ -53,7 +54,10 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def describe_stats(df: DataFrame) -> DataFrame:
     """`column_name` and the `STATISTICS` of `column_profile` for every number and text column."""
-    described = project(df, columns_of_type(df, (NumericType, StringType)) or df.columns)
+    own_name = dict(zip(unique_names(df.columns), df.columns, strict=True))
+    renamed = df.toDF(*own_name)
+    cols = columns_of_type(renamed, (NumericType, StringType)) or renamed.columns
+    described = project(renamed, cols).toDF(*map(own_name.get, cols))
     return column_profile(described).where("n IS NOT NULL").select("column_name", *STATISTICS)
 
 

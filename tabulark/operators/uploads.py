@@ -7,7 +7,16 @@ No operator gathers a file in one task, so one file may hold any share of all li
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulark.functions.csv_text import Kind, common_type, field_text, is_blank, is_number, kind_of, split_fields
+from tabulark.functions.csv_text import (
+    Kind,
+    common_type,
+    field_text,
+    field_value,
+    is_blank,
+    is_number,
+    kind_of,
+    split_fields,
+)
 from tabulark.functions.file_names import clean_file_name, has_csv_extension
 from tabulark.functions.percent import missing_severity
 
@@ -58,7 +67,28 @@ def join_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return joined.where("line_no BETWEEN first_line AND last_line")
 
 
-def _column_facts(lines: DataFrame) -> DataFrame:
+def file_fields(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The fields of the `files`, each of which has `n_columns`, with the other columns of their file.
+
+    `row_no` counts the lines that are not blank from 0, the header, and `ordinal` the fields from 1. `field_text` is
+    null if the field is empty or absent; surplus fields are dropped. Lines are numbered stretch by stretch.
+    """
+    keys = ["upload_id", "stretch"]
+    filled = _filled(lines).selectExpr("*", f"line_no div {_LINES_PER_STRETCH} AS stretch")
+    rows_before = F.sum("count").over(Window.partitionBy("upload_id").orderBy("stretch")) - F.col("count")
+    stretches = filled.groupBy(keys).count().select(*keys, rows_before.alias("rows_before")).join(files, "upload_id")
+    row_no = F.col("rows_before") + F.row_number().over(Window.partitionBy(keys).orderBy("line_no")) - 1
+    return (
+        filled.join(stretches, keys)
+        .withColumn("row_no", row_no)
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumn("ordinal", F.explode(F.sequence(F.lit(1), "n_columns")))
+        .withColumn("field_text", field_value(F.try_element_at("fields", "ordinal")))
+        .select(*files.drop("n_columns").columns, "row_no", "ordinal", "field_text")
+    )
+
+
+def column_facts(lines: DataFrame) -> DataFrame:
     """Per file and header field: its name, type and counts, and the extent of its file.
 
     Fields are tallied by kind before anyone knows which line is the header, so the lines are never joined or
@@ -95,7 +125,7 @@ def _column_facts(lines: DataFrame) -> DataFrame:
 
 def profile_uploads(lines: DataFrame) -> DataFrame:
     """The inferred type and the graded gaps of every column of every file. NaN is a gap in double columns only."""
-    counts = _column_facts(lines).selectExpr(
+    counts = column_facts(lines).selectExpr(
         "upload_id",
         "ordinal",
         "column_name",
@@ -113,14 +143,16 @@ def numeric_blockers(lines: DataFrame) -> DataFrame:
     `n_numbers`. Values are grouped only in those columns, never in ordinary text columns.
     """
     blocked = (
-        _column_facts(lines)
+        column_facts(lines)
         .where("n_numbers < n_values AND 2 * n_numbers >= n_values")
-        .selectExpr("upload_id", "ordinal", "column_name", "n_numbers", "first_line + 1 AS first_line", "last_line")
+        .groupBy("upload_id", F.expr("first_line + 1 AS first_line"), "last_line")
+        .agg(F.collect_list(F.struct("ordinal", "column_name", "n_numbers")).alias("columns"))
     )
-    field = F.try_element_at(split_fields(F.col("line_text")), F.col("ordinal"))
     stray = (
         join_lines(_filled(lines), blocked)
-        .select("*", F.explode(F.array(field)).alias("field"))
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .select("upload_id", "line_no", "fields", F.inline("columns"))
+        .withColumn("field", F.try_element_at("fields", "ordinal"))
         .where((F.col("field") != "") & ~is_number(F.col("field")))
     )
     return (
@@ -138,7 +170,7 @@ def schema_changes(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """
     # A schema has one entry per field of one header line.
     columns = F.sort_array(F.collect_list(F.struct("ordinal", "column_name", "data_type")))
-    schemas = _column_facts(lines).groupBy("upload_id").agg(columns.alias("columns"))
+    schemas = column_facts(lines).groupBy("upload_id").agg(columns.alias("columns"))
     versions = (
         uploads.where("file_name IS NOT NULL")
         .join(schemas, "upload_id")

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.functions.columns import require_columns, unique_names
 from tabulark.operators.projection import preview
 from tabulark.operators.summary import column_profile, schema_report
 from tabulark.session import run_jobs
-from tabulark.sources.csv import csv_scan
+from tabulark.sources.csv import load_csv
 from tabulark.sources.storage import write_table
 
 
@@ -16,8 +17,12 @@ def analyze(df: DataFrame, output: str, order_by: Sequence[str] = ()) -> DataFra
     """Write `profile`, `overview`, `schema` and `preview` under `output` in place of earlier ones; return the profile.
 
     The overview is derived from the profile, without reading the table again.
-    `order_by` makes the preview repeatable.
+    `order_by` makes the preview repeatable. Names that are empty or differ only in case are reported as they are,
+    but numbered in the preview, since a Parquet table cannot hold them.
     """
+    require_columns(df, order_by)
+    storable = df.toDF(*unique_names(df.columns))
+    order = [storable.columns[df.columns.index(name)] for name in order_by]
 
     def profile_and_overview() -> DataFrame:
         profile = write_table(column_profile(df), f"{output}/profile")
@@ -33,11 +38,11 @@ def analyze(df: DataFrame, output: str, order_by: Sequence[str] = ()) -> DataFra
         df.sparkSession,
         profile_and_overview,
         lambda: write_table(schema_report(df), f"{output}/schema"),
-        lambda: write_table(preview(df, order_by=order_by), f"{output}/preview"),
+        lambda: write_table(preview(storable, order_by=order), f"{output}/preview"),
     )
     return profile
 
 
 def analyze_csv(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Load CSV files with inferred types and `analyze` them."""
-    return analyze(csv_scan(spark, path), output)
+    return analyze(load_csv(spark, path).as_headed(), output)

@@ -1,17 +1,20 @@
 """CSV files with a header, commas between fields and double-quote quoting."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabulark.errors import UnreadableSource
-from tabulark.functions.columns import FLOATING_TYPES, columns_of_type, quoted, sql_array
-from tabulark.functions.csv_text import common_type, is_blank, kind_of
-from tabulark.sources.storage import replacing_writer
+from tabulark.functions.columns import FLOATING_TYPES, columns_of_type, quoted, sql_array, unique_names
+from tabulark.functions.csv_text import common_type, field_text, field_value, is_blank, kind_of, split_fields
+from tabulark.session import run_jobs
+from tabulark.sources.storage import glob_escape, replacing_writer
 
 _DIALECT = {
     "header": True,
@@ -27,51 +30,98 @@ _POSITION_IN_PARTITION = 2**33 - 1
 
 @dataclass(frozen=True)
 class LoadedTable:
-    """A table with inferred types, and the row count that the inference pass yields on the side."""
+    """A `table` with inferred types and usable column names, the `header` as it was written, and the row count."""
 
     table: DataFrame
+    header: Sequence[str]
     n_rows: int
 
+    def as_headed(self) -> DataFrame:
+        """The table under its header's own names. Those may be empty or repeated, so it serves reports only."""
+        return self.table.toDF(*self.header)
 
-def infer_types(text: DataFrame) -> LoadedTable:
-    """Give each column of an all-string table the first type that fits every one of its values.
+
+def infer_types(records: DataFrame, header: Sequence[str]) -> LoadedTable:
+    """Turn split lines, the arrays `fields`, into columns of the first type that fits every one of their values.
 
     The order is int, bigint, decimal(p,0), double, boolean, date, timestamp, string. Spark's own inference is looser:
     it reads ``12d`` as a number and ``2024-03`` as a time. One scan is made, and one row per column comes back.
     """
-    values = text.select(F.posexplode(sql_array(map(quoted, text.columns))).alias("position", "text"))
+    values = records.select(F.posexplode(F.slice("fields", 1, len(header))).alias("position", "text"))
     found = (
         values.select("position", kind_of(F.col("text")).alias("kind"))
         .groupBy("position")
         .agg(common_type(F.col("kind")).alias("data_type"), F.count("*").alias("n_rows"))
         .collect()
     )
-    if not found:
-        return LoadedTable(text, 0)
-    names = [quoted(name) for name in text.columns]
-    casts = [f"CAST({names[row.position]} AS {row.data_type}) AS {names[row.position]}" for row in sorted(found)]
-    return LoadedTable(text.selectExpr(*casts), found[0].n_rows)
+    types = {row.position: row.data_type for row in found if row.data_type != "string"}
+
+    def typed(position: int) -> Column:
+        if position in types:
+            return F.expr(f"CAST(nullif(get(fields, {position}), '') AS {types[position]})")
+        return field_value(F.get("fields", position))
+
+    table = records.select(*map(typed, range(len(header)))).toDF(*unique_names(header))
+    return LoadedTable(table, tuple(header), max((row.n_rows for row in found), default=0))
 
 
 def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=multi_line)
 
 
+def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` that is not blank, with its `file` and the start of its `split`. Only a line feed ends a line."""
+    without_return = "IF(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line"
+    origin = "_metadata.file_path AS file", "_metadata.file_block_start AS split"
+    return spark.read.text(path, lineSep="\n").selectExpr(*origin, without_return).where(~is_blank(F.col("line")))
+
+
+def _first_header(spark: SparkSession, files: Sequence[str]) -> list[str] | None:
+    for file in sorted(files):
+        lines = _filled_lines(spark, glob_escape(unquote(file)))
+        if first := lines.select(F.transform(split_fields(F.col("line")), field_text)).first():
+            return first[0]
+    return None
+
+
+def _header_repeats(lines: DataFrame, is_header: Column) -> int:
+    """How many data lines equal the header. A file that begins with anything else is refused."""
+    per_file = (
+        lines.select("file", is_header.alias("is_header"), F.monotonically_increasing_id().alias("place"), "split")
+        .groupBy("file", "split")
+        .agg(F.min_by("is_header", "place").alias("is_headed"), F.count_if("is_header").alias("n"))
+        .groupBy("file")
+        .agg(F.min_by("is_headed", "split").alias("is_headed"), F.sum("n").alias("n"))
+    )
+    stranger, repeats = per_file.agg(F.min(F.when(~F.col("is_headed"), F.col("file"))), F.sum(F.col("n") - 1)).first()
+    if stranger:
+        raise UnreadableSource(f"the header of {stranger} differs from that of the first file")
+    return repeats
+
+
 def load_csv(spark: SparkSession, path: str, multi_line: bool = False) -> LoadedTable:
     """Load a CSV file, folder or glob, inferring the types from all of its rows.
 
-    Blank lines are skipped, empty or absent fields are null and surplus fields are dropped. Set `multi_line` only if
-    quoted fields hold line feeds, because Spark cannot divide such a file among several tasks.
+    The first file by path names the columns, and all files must have its header. Lines that are empty or only spaces
+    are skipped, empty or absent fields are null and surplus fields are dropped. Set `multi_line` only if quoted fields
+    hold line feeds: Spark's own reader then takes over, and cannot divide a file among several tasks.
     """
     try:
-        text = _reader(spark, multi_line).csv(path)
+        lines = _filled_lines(spark, path)
+        header = _first_header(spark, lines.inputFiles())
     except (PySparkException, Py4JJavaError) as error:
         raise UnreadableSource(f"cannot read CSV data at {path}") from error
-    if not text.columns:
+    if header is None:
         raise UnreadableSource(f"the CSV data at {path} has no header")
-    inferred = infer_types(text)
-    # With the types known, the reader parses the values faster than casts of their text would.
-    return replace(inferred, table=csv_scan(spark, path, inferred.table.schema, multi_line))
+    if multi_line:
+        text = _reader(spark, multi_line).option("enforceSchema", False).csv(path)
+        requoted = sql_array(f"""replace({quoted(name)}, '"', '""')""" for name in text.columns)
+        return infer_types(text.select(requoted.alias("fields")), text.columns)
+    line, header_fields = F.col("line"), F.lit([name.replace('"', '""') for name in header])
+    is_header = line.contains(max(header, key=len).replace('"', '""')) & (split_fields(line) == header_fields)
+    records = lines.where(~is_header).select(split_fields(line).alias("fields"))
+    loaded, repeats = run_jobs(spark, lambda: infer_types(records, header), lambda: _header_repeats(lines, is_header))
+    return infer_types(records.union(spark.range(repeats).select(header_fields)), header) if repeats else loaded
 
 
 def csv_scan(

@@ -1,17 +1,21 @@
 """Uploaded CSV files, kept under their cleaned names."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.errors import UnreadableSource
 from tabulark.frames import local_table
-from tabulark.functions.csv_text import field_text, field_value, is_blank, split_fields
-from tabulark.operators.uploads import MAX_UPLOAD_BYTES, file_outlines, join_lines, screen_uploads
+from tabulark.functions.csv_text import field_text, is_blank, split_fields
+from tabulark.operators.uploads import MAX_UPLOAD_BYTES, file_fields, file_outlines, join_lines, screen_uploads
 from tabulark.session import run_jobs
 from tabulark.sources.csv import LoadedTable, infer_types
-from tabulark.sources.storage import Journal, stage, write_table
+from tabulark.sources.storage import Journal, exists, glob_escape, list_files, stage, write_table
+from tabulark.sources.text_files import numbered_lines
 
 _FILE_SCHEMA = "stored_name string, upload_id bigint, uploaded_at timestamp_ntz, n_rows bigint, n_columns int"
+_UPLOAD_SCHEMA = "upload_id bigint, file_name string, request_bytes bigint, uploaded_at timestamp_ntz, path string"
 _LINE_SCHEMA = "upload_id bigint, line_no bigint, line_text string"
 
 
@@ -27,6 +31,25 @@ class UploadStore:
         self._spark = spark
         self._journal = Journal(spark, root)
 
+    def upload(self, path: str, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
+        """Upload the file at `path`, or all files in that folder, now. Returns what `intake` does, by `file_name`."""
+        if not exists(self._spark, path):
+            raise UnreadableSource(f"there is no file or folder at {path}")
+        last_id = self._read("files", _FILE_SCHEMA).agg(F.max("upload_id")).first()[0] or 0
+        now = datetime.now(UTC).replace(tzinfo=None)
+        rows = [
+            (upload_id, address.rpartition("/")[2], size, now, address)
+            for upload_id, (address, size) in enumerate(list_files(self._spark, path), start=last_id + 1)
+        ]
+        uploads = local_table(self._spark, rows, _UPLOAD_SCHEMA)
+        return uploads.select("upload_id", "file_name").join(self.intake_files(uploads, max_bytes), "upload_id")
+
+    def intake_files(self, uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
+        """`intake` for uploads whose content is the file at the full address `path`. Refused files are not opened."""
+        accepted = screen_uploads(uploads, max_bytes).where("refusal IS NULL")
+        lines = numbered_lines(accepted.selectExpr("upload_id AS file_id", "path"))
+        return self.intake(uploads, stage(lines.withColumnRenamed("file_id", "upload_id")), max_bytes)
+
     def intake(self, uploads: DataFrame, lines: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
         """Store the acceptable uploads that are the latest of their name. Taking them in again changes nothing.
 
@@ -56,6 +79,11 @@ class UploadStore:
         """`stored_name`, `upload_id`, `uploaded_at`, `n_rows` and `n_columns` of every stored file."""
         return _latest(self._read("files", _FILE_SCHEMA))
 
+    def fields(self) -> DataFrame:
+        """The content of all stored files: `stored_name`, `upload_id`, `row_no`, `ordinal` and `field_text`."""
+        files = self.files().select("stored_name", "upload_id", "n_columns")
+        return file_fields(self._read("lines", _LINE_SCHEMA), files)
+
     def lines(self, stored_name: str) -> DataFrame:
         """`line_no` and `line_text` of a stored file, from its header to its last line that is not blank."""
         entry = self.files().where(F.col("stored_name") == stored_name).first()
@@ -70,8 +98,7 @@ class UploadStore:
         header = rows.select("line_no", F.transform("fields", field_text).alias("names")).orderBy("line_no").first()
         if header is None:
             raise UnreadableSource(f"the file stored as {stored_name!r} has no header")
-        values = [field_value(F.get("fields", i)).alias(name) for i, name in enumerate(_usable_names(header.names))]
-        return infer_types(rows.where(F.col("line_no") > header.line_no).select(*values))
+        return infer_types(rows.where(F.col("line_no") > header.line_no), header.names)
 
     def _append(self, files: DataFrame, lines: DataFrame) -> None:
         # Sorted lines give each row group a narrow range of uploads, so loading one file skips the others.
@@ -84,19 +111,10 @@ class UploadStore:
             )
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        paths = [f"{entry}/{table}" for entry in self._journal.entries()]
+        paths = [f"{glob_escape(entry)}/{table}" for entry in self._journal.entries()]
         return self._spark.read.schema(schema).parquet(*paths) if paths else local_table(self._spark, [], schema)
 
 
 def _latest(files: DataFrame) -> DataFrame:
     newest = F.max(F.struct("uploaded_at", "upload_id", "n_rows", "n_columns")).alias("newest")
     return files.groupBy("stored_name").agg(newest).select("stored_name", "newest.*").select(*files.columns)
-
-
-def _usable_names(header: list[str]) -> list[str]:
-    """Number empty and repeated names by their position, as Spark's CSV reader does."""
-    folded = [name.lower() for name in header]
-    return [
-        f"_c{i}" if not name else f"{name}{i}" if folded.count(name.lower()) > 1 else name
-        for i, name in enumerate(header)
-    ]

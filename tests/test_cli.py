@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from tabulark.cli import main
+from tabulark.ml.classifier import load_model
 
 TABLES = ("profile", "overview", "schema", "preview", "histogram", "correlation", "confusion_matrix", "report")
 
@@ -41,3 +42,16 @@ def test_commands_print_their_result(demo, tmp_path, capsys, command, shown):
 def test_a_refusal_is_one_line_and_a_failing_status(demo, tmp_path, capsys):
     assert main(["histogram", demo, str(tmp_path), "--column", "genre"]) == 1
     assert capsys.readouterr().err == "tabulark: the table has no numeric column called ['genre']\n"
+
+
+def test_a_file_is_uploaded_listed_and_used_by_name(spark, tmp_path, capsys):
+    (tmp_path / "my table.csv").write_text("x,X,y\n" + "".join(f"{n},{n % 3},{n > 9}\n" for n in range(20)))
+    store = ["--store", str(tmp_path / "store")]
+    assert main(["upload", str(tmp_path / "my table.csv"), *store]) == 0 and "stored" in capsys.readouterr().out
+    assert main(["list", *store]) == 0 and "my_table.csv" in capsys.readouterr().out
+    for command, *options in (["load"], ["analyze"], ["train", "--target", "y", "--max-depth", "12"]):
+        assert main([command, "my_table.csv", str(tmp_path / command), *store, *options]) == 0
+    assert pd.read_parquet(tmp_path / "load").shape == (20, 3)
+    assert list(pd.read_parquet(tmp_path / "analyze" / "schema").column_name) == ["x", "X", "y"]
+    assert load_model(spark, str(tmp_path / "train" / "model")).members[0].getMaxDepth() == 12
+    assert main(["load", "other.csv", str(tmp_path / "load"), *store]) == 1

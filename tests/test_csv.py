@@ -16,6 +16,7 @@ from tabulark.functions.csv_text import field_text, split_fields
 from tabulark.plans.export import export_csv
 from tabulark.plans.ingest import ingest_lines
 from tabulark.queries import files
+from tabulark.session import child_session
 from tabulark.sources.csv import csv_scan, csv_sink, load_csv, write_csv_lines
 from tests.support import INF, NAN, assert_rows, rows_of, table_of
 
@@ -62,6 +63,49 @@ def test_ragged_blank_and_repeated_lines(spark, tmp_path):
     assert_rows(loaded.table, [(1, 'say "hi"'), (2, None), (3, "#x"), (3, "#x")])
 
 
+def test_header_names_are_reported_as_written_and_made_usable(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,ID,,x,x,id0\n1,2,3,4,5,6\n")
+    loaded = load_csv(spark, str(tmp_path))
+    assert loaded.as_headed().columns == ["id", "ID", "", "x", "x", "id0"]
+    assert_rows(loaded.table.select("id0_", "ID1", "_c2", "x3", "x4", "id0"), [(1, 2, 3, 4, 5, 6)])
+
+
+@pytest.mark.parametrize(
+    ("content", "rows"),
+    [
+        ("a,b\n1,x\n\t\n2,y\n", [("1", "x"), ("\t", None), ("2", "y")]),
+        ('a,b\n1,"x\ry"\n', [(1, "x\ry")]),
+        ('\ufeff\r\n"a",b\r\n1,2\r\n \r\n3,4', [(1, 2), (3, 4)]),
+        ("a,b\n1,2\na,b\n", [("1", "2"), ("a", "b")]),
+    ],
+    ids=["tab", "quoted return", "CRLF and byte-order mark", "header as data"],
+)
+def test_unusual_lines(spark, tmp_path, content, rows):
+    (tmp_path / "a [1]%.csv").write_bytes(content.encode())
+    loaded = load_csv(spark, str(tmp_path))
+    assert (loaded.header, loaded.n_rows) == (("a", "b"), len(rows))
+    assert_rows(loaded.table, rows)
+
+
+def test_files_with_another_header_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("age,km\n30,1\n")
+    (tmp_path / "b.csv").write_text("km,age\n" + "2,40\n" * 9)
+    with pytest.raises(UnreadableSource, match="b.csv differs"):
+        load_csv(spark, str(tmp_path))
+
+
+def test_a_large_file_is_divided_among_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"n\r\n" + b"".join(b"%d\r\n" % n for n in range(2000)))
+    table = csv_scan(child_session(spark, {"spark.sql.files.maxPartitionBytes": "1001"}), str(tmp_path))
+    assert table.rdd.getNumPartitions() > 8
+    assert_rows(table, spark.range(2000))
+
+
+def test_quoted_line_feeds_are_read_on_request(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n1,"x\n""""y"\n')
+    assert_rows(csv_scan(spark, str(tmp_path), multi_line=True), [(1, 'x\n""y')])
+
+
 def test_missing_and_empty_sources_fail_clearly(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     for name in ("absent.csv", "empty.csv"):

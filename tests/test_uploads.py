@@ -10,6 +10,7 @@ import pytest
 from tabulark.errors import UnreadableSource
 from tabulark.operators import uploads
 from tabulark.queries import files
+from tabulark.sources.text_files import numbered_lines
 from tabulark.sources.upload_store import UploadStore
 from tests.support import assert_rows, table_of
 
@@ -139,3 +140,33 @@ def test_one_name_is_followed_across_partitions(uncoalesced):
     lines = lines_of(uncoalesced, {i: f"a\n{'1' if i % 2 else 'x'}" for i in ids})
     changes = uploads.schema_changes(uploads_of(uncoalesced, *((i, "f", 1) for i in ids)), lines)
     assert_rows(changes.select("upload_id", "previous_upload_id"), [(i, i - 1) for i in ids[1:]])
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000])
+def test_lines_keep_their_numbers_however_a_file_is_divided(spark, tmp_path, split_bytes):
+    texts = ["имя,b", "", '"x\ry"', "\t", "a line that spans several splits", "", "last"]
+    (tmp_path / "_1").write_bytes("".join(f"{text}\n" for text in texts).encode())
+    (tmp_path / ".2").write_bytes("\r\n".join(texts).encode("utf-8-sig"))
+    listed = table_of(spark, "file_id bigint, path string", (1, f"file:{tmp_path}/_1"), (2, f"file:{tmp_path}/.2"))
+    expected = [(file_id, number, text) for file_id in (1, 2) for number, text in enumerate(texts, start=1)]
+    assert_rows(numbered_lines(listed, split_bytes), expected)
+
+
+def test_real_files_are_stored_replaced_and_read_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(uploads, "_LINES_PER_STRETCH", 2)
+    inbox, store = tmp_path / "inbox", UploadStore(spark, str(tmp_path / "store"))
+    inbox.mkdir()
+    contents = {"_my é.csv": "old\n1\n2\n3\n4", "big.csv": "a\n" * 99, "gone.csv": "a\n1", "notes.txt": "a"}
+    for name, content in contents.items():
+        (inbox / name).write_text(content)
+    statuses = store.upload(str(inbox), max_bytes=99).select("file_name", "status")
+    assert_rows(statuses, list(zip(contents, ["stored", "too_large", "stored", "not_csv"], strict=True)))
+    for name, content in {"my_e.csv": '\na,\n \n1,"x""y",surplus\n\n2', "gone.csv": ""}.items():
+        (inbox / name).write_text(content)
+        store.upload(str(inbox / name))
+    assert_rows(store.files().select("stored_name", "n_rows"), [("my_e.csv", 2), ("gone.csv", 0)])
+    fields = [(0, 1, "a"), (0, 2, None), (1, 1, "1"), (1, 2, 'x"y'), (2, 1, "2"), (2, 2, None)]
+    assert_rows(store.fields().drop("upload_id"), [("my_e.csv", *field) for field in fields])
+    assert_rows(store.load("my_e.csv").table, [(1, 'x"y'), (2, None)])
+    with pytest.raises(UnreadableSource):
+        store.upload(str(inbox / "absent.csv"))
