@@ -1,34 +1,53 @@
 """A stored profile that grows by one quarter's delivery at a time."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
-from tabulark.frames import local_table
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tabulark.errors import Refused
+from tabulark.frames import local_table, union_all
 from tabulark.functions.columns import column, numeric_columns, require_columns
-from tabulark.functions.quarters import during, quarter_of
+from tabulark.functions.quarters import quarter_of
 from tabulark.operators.moments import column_moments, running_moments, summarise_moments
-from tabulark.sources.storage import Journal, write_table
+from tabulark.sources.storage import Journal, glob_escape, write_table
 
 _FIGURES = ("quarter_start", "column_name", "n_rows", "missing_count", "mean", "stddev", "min_num", "max_num")
+# The time of receipt is measured like a column, which records the span of each delivery.
+_RECEIPT = "__received"
 
 
 def refresh_profile(rows: DataFrame, received: str, output: str) -> DataFrame:
-    """Merge new deliveries into the profile under `output`; return it as it stood after each `quarter_start`.
+    """Merge deliveries into the profile under `output`; return it as it stood after each `quarter_start`.
 
-    A delivery is all rows whose `received` time lies in one calendar quarter, and `rows` may hold any number of
-    them. Each delivery's moments are kept in a journal, so earlier rows are never needed again. Quarters that are in
-    the journal are filtered out at the scan: a delivery applied twice counts once, and a stopped run resumes.
+    A delivery is all rows so far whose `received` time lies in one calendar quarter, and `rows` may hold any number of
+    them. Each delivery's moments are kept in a journal, so the rows of other quarters are never needed again. A quarter
+    that is delivered again replaces its earlier moments: the same rows count once, and rows that came since are added.
+    A delivery that cannot include the stored one, because it has fewer rows or spans less time, is refused.
     """
     require_columns(rows, [received])
-    spark = rows.sparkSession
-    deliveries = Journal(spark, f"{output}/deliveries")
+    spark, deliveries = rows.sparkSession, Journal(rows.sparkSession, f"{output}/deliveries")
+    timed = rows.withColumn(_RECEIPT, F.unix_micros(column(received).cast("timestamp"))).dropna(subset=_RECEIPT)
+    moments = column_moments(timed, numeric_columns(timed), {"quarter_start": quarter_of(received)})
     # Moments take one row per quarter and column, however large a delivery is.
-    stored = spark.read.parquet(*entries).collect() if (entries := deliveries.entries()) else []
-    pending = rows.where(column(received).isNotNull())
-    for quarter in {row.quarter_start for row in stored}:
-        pending = pending.where(~during(rows, received, quarter))
-    moments = column_moments(pending, numeric_columns(rows), {"quarter_start": quarter_of(received)})
-    if arrived := moments.collect():
+    entries = [spark.read.schema(moments.schema).parquet(glob_escape(entry)) for entry in deliveries.entries()]
+    stored, arrived = _by_quarter_and_column(union_all(entries)) if entries else {}, _by_quarter_and_column(moments)
+    _require_whole_quarters(arrived, stored)
+    if arrived:
         with deliveries.append() as entry:
-            write_table(local_table(spark, arrived, moments.schema), entry)
-    history = running_moments(local_table(spark, stored + arrived, moments.schema), "quarter_start")
-    return write_table(summarise_moments(history).select(*_FIGURES), f"{output}/profile")
+            write_table(local_table(spark, arrived.values(), moments.schema), entry)
+    history = running_moments(local_table(spark, (stored | arrived).values(), moments.schema), "quarter_start")
+    profile = summarise_moments(history).where(F.col("column_name") != _RECEIPT)
+    return write_table(profile.select(*_FIGURES), f"{output}/profile")
+
+
+def _by_quarter_and_column(moments: DataFrame) -> dict[tuple, Row]:
+    """Of rows for the same quarter and column, the last counts."""
+    return {(row.quarter_start, row.column_name): row for row in moments.collect()}
+
+
+def _require_whole_quarters(arrived: Mapping[tuple, Row], stored: Mapping[tuple, Row]) -> None:
+    for quarter in {quarter for quarter, _ in arrived}:
+        new, old = arrived[quarter, _RECEIPT], stored.get((quarter, _RECEIPT))
+        if old and (new.n_rows < old.n_rows or new.min_num > old.min_num or new.max_num < old.max_num):
+            raise Refused("partial_delivery", f"the delivery for the quarter from {quarter} lacks rows that are stored")

@@ -10,6 +10,7 @@ from tabulark.errors import Refused
 from tabulark.functions.percent import missing_severity
 from tabulark.operators import leakage, missing, projection, sketches, summary, targets
 from tabulark.operators.drift import feature_drift
+from tabulark.operators.frequencies import top_values
 from tabulark.operators.moments import profile_by_group
 from tabulark.plans.analysis import analyze
 from tabulark.plans.profile_refresh import refresh_profile
@@ -254,3 +255,51 @@ def test_drift_runs_from_equal_to_disjoint(spark):
         [("same", 0.0, 0.0, 1.5, 1.5, 0.0), ("apart", 50.0, 0.0, 0.0, 9.0, 1.0), ("gone", 0.0, 50.0, 1.0, None, None)],
     )
     assert_rows(feature_drift(old.limit(0), new.limit(0), ["same"]), [("same", 0.0, 0.0, None, None, None)])
+
+
+def test_a_quarter_may_be_delivered_again_with_more_rows_but_not_in_part(spark, tmp_path):
+    january, march, april = ((datetime(2024, month, 9), x) for month, x in [(1, 1.0), (3, 100.0), (4, 7.0)])
+
+    def deliver(*rows):
+        profile = refresh_profile(table_of(spark, "at timestamp_ntz, x double", *rows), "at", str(tmp_path))
+        return profile.select("n_rows", "max_num")
+
+    deliver(january)
+    with pytest.raises(Refused, match="2024-01-01"):
+        deliver(march)
+    assert_rows(deliver(january, march, april), [(2, 100.0), (3, 100.0)])
+    assert_rows(deliver(april), [(2, 100.0), (3, 100.0)])
+
+
+def test_names_that_differ_only_in_case_are_analysed(spark, tmp_path):
+    table = spark.range(3).selectExpr("id AS a", "-id AS A", "'x' AS b", "'y' AS b")
+    profile = analyze(table, str(tmp_path), order_by=["A"]).select("ordinal", "column_name", "mean", "max_str")
+    assert_rows(profile, [(1, "a", 1.0, None), (2, "A", -1.0, None), (3, "b", None, "x"), (4, "b", None, "y")])
+    assert list(pd.read_parquet(tmp_path / "schema").column_name) == table.columns
+    assert list(pd.read_parquet(tmp_path / "preview").A1) == [-2, -1, 0]
+    assert pd.read_parquet(tmp_path / "overview").to_numpy().tolist() == [[3, 4, 0]]
+    assert_rows(summary.describe_stats(table).select("column_name"), list(zip(table.columns)))
+
+
+def test_sketches_of_many_tasks_keep_their_accuracy(spark):
+    table = spark.range(600_000, numPartitions=150)
+    for _, pct, n, estimate in rows_of(sketches.approx_percentiles(table)):
+        assert n == 600_000 and abs(estimate / n - pct / 100) < 0.001
+    ((_, n, estimate),) = rows_of(sketches.approx_distinct_values(table))
+    assert n == 600_000 and abs(estimate / n - 1) < 0.04
+
+
+def test_commonest_values_by_hand(spark):
+    rows = [("b", True, 1), ("b", None, 1), ("c", True, 1), ("", True, 1), ("B", None, 1), (None, None, 1)]
+    assert_rows(
+        top_values(table_of(spark, "word string, flag boolean, n int", *rows), k=2),
+        [("word", 1, "b", 2, 33.33), ("word", 2, "", 1, 16.67), ("flag", 1, "true", 3, 50.0)],
+    )
+
+
+def test_missing_patterns_by_hand(spark):
+    rows = [(1.0, ""), (NAN, "x"), (None, "x"), (None, None), (INF, "NA"), (2.0, "x")]
+    assert_rows(
+        missing.missing_patterns(table_of(spark, "z double, a string", *rows)),
+        [("", 0, 3, 50.0), ("z", 1, 2, 33.33), ("z,a", 2, 1, 16.67)],
+    )
