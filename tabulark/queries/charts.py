@@ -6,24 +6,27 @@ from tabulark.operators import correlation, histogram, scatter
 from tabulark.plans.chart_queue import serve_chart_requests
 from tabulark.plans.charts import write_correlation, write_histogram, write_scatter
 from tabulark.queries.lending import LOAN_FEATURES, QUESTIONS, REQUESTABLE
-from tabulark.sources.storage import work_folder
+from tabulark.sources.storage import output_folder
 from tabulark.sources.tables import read_table, read_tables
 
 
 def histogram_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the histogram of the distance from home to branch, over all loans."""
-    return write_histogram(read_table(spark, data_dir, "loans"), "distance_km", work_folder(spark, "charts"))
+    output = output_folder(spark, data_dir, "histogram_chart")
+    return write_histogram(read_table(spark, data_dir, "loans"), "distance_km", output)
 
 
 def correlation_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the Pearson matrix of the loans' numeric columns."""
-    return write_correlation(read_table(spark, data_dir, "loans"), work_folder(spark, "charts"))
+    output = output_folder(spark, data_dir, "correlation_chart")
+    return write_correlation(read_table(spark, data_dir, "loans"), output)
 
 
 def scatter_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return up to 50,000 loans as points of the reader's age and distance."""
+    output = output_folder(spark, data_dir, "scatter_chart")
     loans = read_table(spark, data_dir, "loans")
-    return write_scatter(loans, "reader_age", "distance_km", work_folder(spark, "charts"), key=["loan_id"])
+    return write_scatter(loans, "reader_age", "distance_km", output, key=["loan_id"])
 
 
 def all_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +65,6 @@ def top_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve all submitted chart requests, and report on each."""
+    output = output_folder(spark, data_dir, "chart_request_batch")
     datasets = read_tables(spark, data_dir, ["chart_requests", *REQUESTABLE])
-    return serve_chart_requests(datasets.pop("chart_requests"), datasets, work_folder(spark, "chart_requests"))
+    return serve_chart_requests(datasets.pop("chart_requests"), datasets, output)

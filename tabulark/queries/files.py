@@ -13,7 +13,7 @@ from tabulark.plans.export import export_csv, export_demo_loans
 from tabulark.plans.ingest import ingest_lines
 from tabulark.queries.lending import NOT_FEATURES, loan_csv_schema
 from tabulark.sources.csv import load_csv, write_csv_lines
-from tabulark.sources.storage import work_folder
+from tabulark.sources.storage import output_folder, work_folder
 from tabulark.sources.tables import read_table, read_tables
 from tabulark.sources.upload_store import UploadStore
 
@@ -30,17 +30,19 @@ def _uploads_and_lines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all uploads, store the latest of each cleaned name, and tell what became of each."""
-    return UploadStore(spark, work_folder(spark, "uploads")).intake(*_uploads_and_lines(spark, data_dir))
+    output = output_folder(spark, data_dir, "upload_intake")
+    return UploadStore(spark, output).intake(*_uploads_and_lines(spark, data_dir))
 
 
 def stored_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in all uploads, pick the longest file from the store's list, load it by name and analyse it."""
-    store = UploadStore(spark, work_folder(spark, "uploads"))
+    output = output_folder(spark, data_dir, "stored_file_profile")
+    store = UploadStore(spark, f"{output}/store")
     store.intake(*_uploads_and_lines(spark, data_dir))
     longest = store.files().where("n_columns > 0").orderBy(F.desc("n_rows"), "stored_name").first()
     if longest is None:
         raise UnreadableSource("no upload with a header was stored")
-    profile = analyze(store.load(longest.stored_name).table, work_folder(spark, "analysis"))
+    profile = analyze(store.load(longest.stored_name).as_headed(), output)
     return profile.select(F.lit(longest.stored_name).alias("stored_name"), "*")
 
 
@@ -63,7 +65,7 @@ def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, inferred types and size of the CSV dataset of loans."""
     loaded = load_csv(spark, _loan_csv_folder(spark, data_dir))
     size = {"n_rows": F.lit(loaded.n_rows).cast("bigint"), "n_columns": F.lit(len(loaded.table.columns))}
-    return schema_report(loaded.table).withColumns(size)
+    return schema_report(loaded.as_headed()).withColumns(size)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,28 +75,31 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the CSV dataset of loans, straight from its files."""
-    profile = analyze_csv(spark, _loan_csv_folder(spark, data_dir), work_folder(spark, "analysis"))
+    output = output_folder(spark, data_dir, "csv_to_profile")
+    profile = analyze_csv(spark, _loan_csv_folder(spark, data_dir), output)
     return profile.drop("ordinal", "n_rows")
 
 
 def csv_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile and chart the CSV dataset of loans, and report on a forest that learns which loans run late."""
-    path, output = _loan_csv_folder(spark, data_dir), work_folder(spark, "session")
+    path, output = _loan_csv_folder(spark, data_dir), output_folder(spark, data_dir, "csv_to_model")
     report = run_csv_session(spark, path, "is_overdue", output, exclude=NOT_FEATURES)
     return report.drop("model_name", "has_importance", "train_time")
 
 
 def csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV line of loans with its status and typed values, after setting aside those that do not fit."""
-    lines, output = spread(read_table(spark, data_dir, "loan_csv")), work_folder(spark, "ingest")
+    lines, output = spread(read_table(spark, data_dir, "loan_csv")), output_folder(spark, data_dir, "csv_typed_read")
     return ingest_lines(lines, loan_csv_schema(), f"{output}/typed", f"{output}/quarantine").all_lines()
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue, with all its awkward text, as it reads back from a CSV export."""
-    return export_csv(spread(read_table(spark, data_dir, "books")), work_folder(spark, "books_csv"))
+    output = output_folder(spark, data_dir, "csv_export_roundtrip")
+    return export_csv(spread(read_table(spark, data_dir, "books")), output)
 
 
 def demo_loans_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """A CSV export of as many made-up loans as there are real ones."""
-    return export_demo_loans(spark, work_folder(spark, "demo_loans"), read_table(spark, data_dir, "loans").count())
+    output = output_folder(spark, data_dir, "demo_loans_export")
+    return export_demo_loans(spark, output, read_table(spark, data_dir, "loans").count())

@@ -11,7 +11,7 @@ from tabulark.plans.analysis import analyze
 from tabulark.plans.profile_refresh import refresh_profile
 from tabulark.queries.lending import LOAN_FEATURES, QUESTIONS
 from tabulark.session import map_jobs
-from tabulark.sources.storage import work_folder
+from tabulark.sources.storage import output_folder
 from tabulark.sources.tables import read_table
 
 
@@ -26,7 +26,8 @@ def _per_dataset(
 
 def analyze_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole analysis of the closed loans, and return the profile of their columns."""
-    return analyze(read_table(spark, data_dir, "loans"), work_folder(spark, "analysis"))
+    output = output_folder(spark, data_dir, "analyze_loans")
+    return analyze(read_table(spark, data_dir, "loans"), output)
 
 
 def numeric_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,8 @@ def profile_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profile of the loans after each quarter's delivery."""
-    return refresh_profile(read_table(spark, data_dir, "loans"), "received_at", work_folder(spark, "profile"))
+    output = output_folder(spark, data_dir, "profile_refresh")
+    return refresh_profile(read_table(spark, data_dir, "loans"), "received_at", output)
 
 
 def approx_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tabulark.ml.classifier import save_model
 from tabulark.ml.estimators import logistic_regression
 from tabulark.ml.features import TrainingSet
 from tabulark.queries.lending import LOAN_FEATURES, OVERDUE, labelled_loans, loan_csv_schema
-from tabulark.sources.storage import work_folder
+from tabulark.sources.storage import output_folder
 from tabulark.sources.tables import read_table, stream_table
 from tabulark.streaming.charts import live_correlation, live_histograms
 from tabulark.streaming.ingest import ingest_stream
@@ -18,7 +18,8 @@ from tabulark.streaming.profile import daily_missing, live_profile
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the CSV lines of loans as they arrive, and count per file what was accepted and set aside."""
-    job = ingest_stream(stream_table(spark, data_dir, "loan_csv"), loan_csv_schema(), work_folder(spark, "ingest"))
+    output = output_folder(spark, data_dir, "stream_csv_ingest")
+    job = ingest_stream(stream_table(spark, data_dir, "loan_csv"), loan_csv_schema(), output)
     return (
         job.result(spark)
         .all_lines()
@@ -35,34 +36,37 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the loans, kept current while they arrive."""
+    output = output_folder(spark, data_dir, "stream_profile")
     loans = stream_table(small_state_session(spark), data_dir, "loans")
-    return live_profile(loans, work_folder(spark, "live_profile")).result(spark)
+    return live_profile(loans, output).result(spark)
 
 
 def stream_daily_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's gaps by day of checkout, kept current while loans arrive, so that an outage shows."""
+    output = output_folder(spark, data_dir, "stream_daily_missing")
     loans = stream_table(small_state_session(spark), data_dir, "loans")
-    days = daily_missing(loans, LOAN_FEATURES, "loaned_at", work_folder(spark, "daily_missing")).result(spark)
+    days = daily_missing(loans, LOAN_FEATURES, "loaned_at", output).result(spark)
     return days.withColumnsRenamed({"day": "loan_day", "column_name": "feature"})
 
 
 def stream_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving open loans counted into the bins of the closed ones, and beyond their range."""
     open_loans = stream_table(small_state_session(spark), data_dir, "open_loans")
-    closed, output = read_table(spark, data_dir, "loans"), work_folder(spark, "live_histograms")
+    closed, output = read_table(spark, data_dir, "loans"), output_folder(spark, data_dir, "stream_histogram")
     bins = live_histograms(open_loans, closed, LOAN_FEATURES, output).result(spark)
     return bins.select(F.col("column_name").alias("feature"), "bin", "n")
 
 
 def stream_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among the loans' features and label, kept current while they arrive."""
+    output = output_folder(spark, data_dir, "stream_correlation")
     loans = stream_table(small_state_session(spark), data_dir, "loans")
-    return live_correlation(loans, OVERDUE.columns, work_folder(spark, "live_correlation")).result(spark)
+    return live_correlation(loans, OVERDUE.columns, output).result(spark)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open loan's chance of running late, from a saved logistic regression, as the loans arrive."""
-    output = work_folder(spark, "live_scoring")
+    output = output_folder(spark, data_dir, "stream_scoring")
     model = logistic_regression(TrainingSet.of_table(labelled_loans(spark, data_dir), OVERDUE))
     save_model(spark, model, f"{output}/model")
     job = score_stream(stream_table(spark, data_dir, "open_loans"), f"{output}/model", ["loan_id"], output)
@@ -71,6 +75,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged model's accuracy by day, from entries that may arrive late or twice."""
+    output = output_folder(spark, data_dir, "stream_daily_accuracy")
     job = daily_accuracy(
         stream_table(large_state_session(spark), data_dir, "prediction_log"),
         label="true_label",
@@ -78,6 +83,6 @@ def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         event_time="predicted_at",
         key=["entry_id"],
         by=["model_tag"],
-        output=work_folder(spark, "daily_accuracy"),
+        output=output,
     )
     return job.result(spark).withColumnRenamed("day", "prediction_day")

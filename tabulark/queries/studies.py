@@ -14,7 +14,7 @@ from tabulark.ml.holdout import UsableRows, hold_out
 from tabulark.plans.training import cross_validate, tune_forest_depth
 from tabulark.queries.lending import OVERDUE, RENEWAL, labelled_loans
 from tabulark.session import map_jobs
-from tabulark.sources.storage import work_folder
+from tabulark.sources.storage import output_folder
 from tabulark.sources.tables import read_table
 
 
@@ -49,14 +49,15 @@ def sample_cap_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable loan's chance of running late, from the one of five models that never saw it."""
-    output = work_folder(spark, "cross_validation")
+    output = output_folder(spark, data_dir, "cross_validation")
     predictions = cross_validate(labelled_loans(spark, data_dir), OVERDUE, output, keep=["loan_id"])
     return predictions.withColumnsRenamed({"probability": "p_overdue", "prediction": "predicted_label"})
 
 
 def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of forests of depth 2, 5, 10 and 15 on the loans; the best is saved."""
-    return tune_forest_depth(read_table(spark, data_dir, "loans"), OVERDUE, [2, 5, 10, 15], work_folder(spark, "depth"))
+    output = output_folder(spark, data_dir, "forest_depth_search")
+    return tune_forest_depth(read_table(spark, data_dir, "loans"), OVERDUE, [2, 5, 10, 15], output)
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,16 @@ from tabulark.ml.task import Task
 from tabulark.plans.retraining import retrain_quarterly
 from tabulark.plans.training import score_table, train_report
 from tabulark.plans.training_queue import check_training_requests, run_training_requests
+from tabulark.plans.upload_training import train_uploads
 from tabulark.queries.lending import GENRE, LOAN_LIMIT, OVERDUE, REQUESTABLE, labelled_loans
 from tabulark.session import map_jobs
-from tabulark.sources.storage import work_folder
+from tabulark.sources.storage import output_folder
 from tabulark.sources.tables import read_table, read_tables
 
 
 def _confusion_with_report(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
-    run = train_report(read_table(spark, data_dir, "loans"), OVERDUE, work_folder(spark, model_type), model_type)
+    output = output_folder(spark, data_dir, f"train_{model_type}")
+    run = train_report(read_table(spark, data_dir, "loans"), OVERDUE, output, model_type)
     report = run.report.drop("train_time", "n_correct")
     (figures,) = report.collect()
     repeated = {field.name: F.lit(figures[field.name]).cast(field.dataType) for field in report.schema}
@@ -54,17 +56,19 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a forest that predicts a book's genre; return its prediction for every usable book."""
+    output = output_folder(spark, data_dir, "genre_forest")
     split = hold_out(read_table(spark, data_dir, "books"), GENRE, keep=["book_id"])
     forest = random_forest(split.training_set())
-    save_model(spark, forest, work_folder(spark, "genre_model"))
+    save_model(spark, forest, output)
     return assessment.holdout_predictions(split, {"predicted_genre": forest})
 
 
 def loan_limit_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save boosted trees that predict a book's loan limit; return their prediction for every usable book."""
+    output = output_folder(spark, data_dir, "loan_limit_boosting")
     split = hold_out(read_table(spark, data_dir, "books"), LOAN_LIMIT, keep=["book_id"])
     boosted = gradient_boosting(split.training_set())
-    save_model(spark, boosted, work_folder(spark, "loan_limit_model"))
+    save_model(spark, boosted, output)
     return assessment.holdout_predictions(split, {"predicted_days": boosted})
 
 
@@ -83,7 +87,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest fitted on all closed loans, load it again, and predict which open loans will run late."""
-    output = work_folder(spark, "scoring")
+    output = output_folder(spark, data_dir, "saved_model_scoring")
     forest = random_forest(TrainingSet.of_table(read_table(spark, data_dir, "loans"), OVERDUE))
     save_model(spark, forest, f"{output}/model")
     open_loans = read_table(spark, data_dir, "open_loans")
@@ -92,7 +96,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def periodic_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each quarter's loans are predicted by a model of all the loans received before."""
-    loans, output = read_table(spark, data_dir, "loans"), work_folder(spark, "retraining")
+    loans, output = read_table(spark, data_dir, "loans"), output_folder(spark, data_dir, "periodic_retrain")
     reports = retrain_quarterly(loans, OVERDUE, "received_at", output)
     return reports.withColumnRenamed("mean_probability", "mean_p_overdue")
 
@@ -105,8 +109,15 @@ def train_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model for every submitted request that can run, and return their reports."""
+    output = output_folder(spark, data_dir, "train_request_batch")
     datasets = read_tables(spark, data_dir, ["train_requests", *REQUESTABLE])
-    reports = run_training_requests(datasets.pop("train_requests"), datasets, work_folder(spark, "train_requests"))
+    reports = run_training_requests(datasets.pop("train_requests"), datasets, output)
     return reports.select(
         "request_id", "model_name", "total_rows", "train_size", "test_size_count", "has_importance", "accuracy"
     )
+
+
+def train_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a fully grown forest for every uploaded file that has a usable column `target`."""
+    output = output_folder(spark, data_dir, "train_uploaded_files")
+    return train_uploads(read_table(spark, data_dir, "later_upload_lines"), output)

@@ -53,6 +53,14 @@ def damaged_dir(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(data_root) -> str:
+    """Tables with many nulls, repeated rows and repeated keys."""
+    if not (data_root / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder `odd`")
+    return str(data_root / "odd")
+
+
 def _queries_with_sql():
     for area in ("files", "profiling", "charts", "sampling", "evaluation", "training", "streams"):
         queries, statements = (import_module(f"tabulark.queries.{name}") for name in (area, f"{area}_sql"))
@@ -69,3 +77,8 @@ def test_query_matches_its_sql(spark, run_sql, request, query, sql, tables):
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert expected.num_rows > 0
     assert_rows(actual, expected)
+
+
+@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+def test_query_matches_its_sql_on_odd_tables(spark, run_sql, odd_dir, query, sql):
+    assert_rows(query(spark, odd_dir), run_sql(odd_dir, sql))

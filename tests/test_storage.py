@@ -2,6 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from tabulark.queries.files import upload_intake
+from tabulark.queries.streams import stream_profile
+from tabulark.queries.training import periodic_retrain
 from tabulark.session import child_session, map_jobs
 from tabulark.sources import storage
 from tests.support import assert_rows
@@ -66,3 +69,18 @@ def test_concurrent_jobs_keep_their_order_and_report_failures(spark):
     assert map_jobs(spark, lambda n: spark.range(n).count(), [30, 2, 1]) == [30, 2, 1]
     with pytest.raises(ZeroDivisionError):
         map_jobs(spark, lambda n: 1 / n, [1, 0])
+
+
+@pytest.mark.parametrize("query", [upload_intake, periodic_retrain, stream_profile])
+def test_under_an_output_root_a_second_run_goes_on_from_the_first(spark, data_root, tmp_path, query):
+    session = child_session(spark, {storage.OUTPUT_SETTING: str(tmp_path)})
+    first = query(session, str(data_root / "sf0.001")).toArrow()
+    written = set(tmp_path.rglob("part-*"))
+    assert_rows(query(session, f"{data_root}/sf0.001/"), first)
+    assert written and set(tmp_path.rglob("part-*")) == written
+
+
+def test_data_folders_share_no_output(spark, tmp_path):
+    session = child_session(spark, {storage.OUTPUT_SETTING: str(tmp_path)})
+    assert storage.output_folder(session, "/a/tables", "job") != storage.output_folder(session, "/b/tables", "job")
+    assert storage.output_folder(spark, "/a/tables", "job") != storage.output_folder(spark, "/a/tables", "job")

@@ -10,6 +10,7 @@ from tabulark.ml.classifier import load_model
 from tabulark.ml.task import Task
 from tabulark.plans import retraining, training_queue
 from tabulark.plans.training import cross_validate, score_table, train_report, tune_forest_depth
+from tabulark.plans.upload_training import train_uploads
 from tests.support import NAN, Optimum, assert_rows, from_pandas, half_up_percent, table_of
 
 TASK = Task("y", ["x", "noise"])
@@ -114,3 +115,26 @@ def test_the_queue_records_refusals_and_trains_only_unfinished_requests(spark, t
     assert sorted((tmp_path / "runs" / "request_id=1").rglob("*")) == first_run
     assert_rows(reports.select("request_id", "test_size_count"), [(1, 72), (4, 36)])
     assert list(pd.read_parquet(tmp_path / "refused").sort_values("request_id").status) == ["bad_target", "no_dataset"]
+
+
+def test_every_upload_is_trained_or_refused_with_its_reason(spark, tmp_path):
+    # The files are made up for the test.
+    rows = "".join(f"\n{n},{'0' * (n % 2)}{n // 10},note,{n % 4}.5" for n in range(30))
+    contents = {
+        None: f"\na,target,text,A{rows}\n,0.5,x,1\n1,NaN,x,1\n1,2",
+        "no_header": " ",
+        "no_target": "a,Target\n1,0\n2,1",
+        "repeated_target": "a,target,TARGET\n1,0,0\n2,1,1",
+        "no_features": "a,target\nx,0\ny,1",
+        "bad_feature": "a,target\n1e999,0\n2,1",
+        "bad_target": "a,target\n1,0.5\n2,1",
+        "bad_class_count": "a,target\n1,true\n2,TRUE",
+    }
+    lines = [(i, *line) for i, content in enumerate(contents.values()) for line in enumerate(content.split("\n"), 1)]
+    report = train_uploads(table_of(spark, "upload_id bigint, line_no bigint, line_text string", *lines), str(tmp_path))
+    assert_rows(report.drop("test_accuracy"), [(0, 2, 3, 30, 24, 6, 100.0)])
+    assert_rows(spark.read.parquet(str(tmp_path / "refused")), list(enumerate(contents))[1:])
+    model = load_model(spark, str(tmp_path / "runs" / "upload_id=0" / "model"))
+    (forest,) = model.members
+    assert model.task.features == ("a0", "A3")
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMaxBins()) == (100, 30, 128)
