@@ -16,6 +16,7 @@ from tabulark.errors import Refused
 from tabulark.functions.columns import column
 from tabulark.llm.arrays import binary_rows
 from tabulark.llm.components import connected_components
+from tabulark.llm.id_filter import screen_by_id
 from tabulark.llm.metric_join import MEMBERS, TASK_LOAD, join_regions
 from tabulark.llm.neighbourhoods import FREQUENT, find_neighbourhoods, frequent_shingles
 from tabulark.llm.tasks import batch_of, map_slices, with_all_columns
@@ -49,7 +50,8 @@ def _with_sets(texts: DataFrame, neighbours: DataFrame, shingle_words: int) -> D
             carried = (batch[name] for name in ("region", "doc_id", "copies"))
             yield batch_of(MEMBERS, *carried, np.diff(sets.offsets), batch["typicality"], binary_rows(*sets))
 
-    return map_slices(texts.join(neighbours, ["doc_id", "version"]).dropDuplicates(["doc_id"]), shingle, MEMBERS)
+    likely, _ = screen_by_id(texts, neighbours)
+    return map_slices(likely.join(neighbours, ["doc_id", "version"]).dropDuplicates(["doc_id"]), shingle, MEMBERS)
 
 
 def near_duplicates(
@@ -112,7 +114,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """
     groups = near_duplicates(docs, shingle_words, percent)
     affected = stage(groups.where("doc_id != component_id OR n_rows > 1").select("doc_id", "component_id"))
-    untouched = docs.join(affected.select("doc_id"), "doc_id", "left_anti").select(*map(column, docs.columns))
+    likely, others = screen_by_id(docs, affected)
+    untouched = others.unionByName(likely.join(affected.select("doc_id"), "doc_id", "left_anti"))
     repeated_keepers = affected.where("doc_id = component_id").select("doc_id")
     if repeated_keepers.isEmpty():
         return untouched
