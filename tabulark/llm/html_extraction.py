@@ -28,50 +28,67 @@ def _path_to_body(nodes: list[Node], start: int) -> list[int]:
     return path
 
 
-def _is_mostly_links(node: Node) -> bool:
-    return 2 * node.link_chars > node.chars
-
-
-def _continuations(nodes: list[Node], densities: list[float], path: list[int], threshold: float) -> list[int]:
-    """What belongs to the main subtree although it stands beside its path: the title, and further parts of the text."""
-    found = []
-    for step, parent in zip(path, path[1:], strict=False):
-        on_path = nodes[step]
-        for position in nodes[parent].children:
-            node = nodes[position]
-            if position == step or _is_mostly_links(node):
-                continue
-            alike = (node.tag, node.classes) == (on_path.tag, on_path.classes)
-            is_part = alike and bool(node.classes or node.tag == "section") and step == path[0]
-            is_loose_prose = parent > 0 and step == path[0] and not on_path.is_article and node.tag in PROSE
-            is_heading = node.has_title and node.tags <= 2 or is_loose_prose and node.tag in HEADINGS
-            is_title = is_heading and position < step and not on_path.has_title
-            if is_title or ((is_part or is_loose_prose) and densities[position] >= threshold):
-                found.append(position)
-    return found
+def _content(nodes: list[Node], position: int) -> list[int]:
+    return [child for child in nodes[position].children if not nodes[child].is_furniture]
+
+
+def _whole_article(nodes: list[Node], densest: int) -> int:
+    """The node to extract, given the one with the greatest density sum, which may be too small or too large."""
+    path = _path_to_body(nodes, densest)
+    if articles := [step for step in path if nodes[step].is_article]:
+        return articles[0]
+    # A list, table or paragraph may be the densest part of an article, but is never all of it.
+    if in_prose := [nodes[step].parent for step in path[:2] if nodes[step].tag in PROSE]:
+        return in_prose[-1]
+    # Beside a short article, a few notices are enough to give the wrapper around all of them the greatest sum.
+    while not any(nodes[child].tag in ("", "p") for child in _content(nodes, densest)):
+        plain_chars = {child: nodes[child].chars - nodes[child].link_chars for child in _content(nodes, densest)}
+        titled = next((child for child in plain_chars if nodes[child].has_title and nodes[child].tags > 1), None)
+        if titled is None or not (nodes[titled].is_article or plain_chars[titled] == max(plain_chars.values())):
+            break
+        densest = titled
+    return densest
+
+
+def _parts_beside(nodes: list[Node], step: int, is_main: bool, dense: list[bool]) -> list[int]:
+    """The siblings of a node on the body path that belong to the article: its title, and further parts of its text."""
+    on_path, siblings = nodes[step], _content(nodes, nodes[step].parent)
+    # Until the path has taken in the title, it has not left the element that holds the article together.
+    within = on_path.parent > 0 and not (on_path.has_title or on_path.is_article)
+    within &= is_main or nodes[on_path.parent].has_title
+
+    def belongs(position: int) -> bool:
+        node = nodes[position]
+        if node.has_title and node.tags <= 3 and not on_path.has_title:
+            return position < step and (within or not node.link_chars)
+        alike = (node.tag, node.classes) == (on_path.tag, on_path.classes) and (node.classes or node.tag == "section")
+        return dense[position] and bool((alike and is_main) or (within and 10 * node.link_chars <= node.chars))
+
+    parts = [position for position in siblings if position != step and belongs(position)]
+    first, last = min([step, *parts]), max([step, *parts])
+    return parts + [position for position in siblings if first < position < last and nodes[position].tag in PROSE]
 
 
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, joined by blank lines.
 
-    The node whose children have the greatest sum of densities is the main subtree, or else the article element around
-    it. The lowest density on the path from there to the body is the threshold. Parts of the text beside the subtree
-    are added if they reach it, and boxes of links within are dropped if they do not.
+    The node whose children have the greatest sum of densities marks the article, and the lowest density on the path
+    from there to the body is the threshold. Parts of the text beside that path are added if they reach it, and boxes
+    of links within the article are dropped if they do not.
     """
     nodes = parse_blocks(html)
     densities = [composite_density(node, nodes[0]) for node in nodes]
-    sums = [sum(densities[child] for child in node.children if not nodes[child].is_furniture) for node in nodes]
-    path = _path_to_body(nodes, sums.index(max(sums)))
-    threshold = min(densities[step] for step in path)
-    articles = [depth for depth, step in enumerate(path) if nodes[step].is_article]
-    # A list, table or paragraph may be the densest part of an article, but is never all of it.
-    in_prose = [depth + 1 for depth, step in enumerate(path[:2]) if nodes[step].tag in PROSE]
-    path = path[articles[0] if articles else max(in_prose, default=0) :]
-    roots = {path[0], *_continuations(nodes, densities, path, threshold)}
-    kept = set()
+    sums = [sum(densities[child] for child in _content(nodes, position)) for position in range(len(nodes))]
+    densest = sums.index(max(sums))
+    threshold = min(densities[step] for step in _path_to_body(nodes, densest))
+    dense = [density >= threshold and density > 0 for density in densities]
+    main = _whole_article(nodes, densest)
+    roots, kept = {main}, set()
+    for step in _path_to_body(nodes, main)[:-1]:
+        roots.update(_parts_beside(nodes, step, step == main, dense))
     for position, node in enumerate(nodes):
         is_box = node.tag not in ("", "p", "li", "td", "body") and node.tag not in HEADINGS and not node.has_title
-        is_link_box = is_box and _is_mostly_links(node) and densities[position] <= threshold
+        is_link_box = is_box and 2 * node.link_chars > node.chars and not dense[position]
         if (position in roots or node.parent in kept) and not node.is_furniture and not is_link_box:
             kept.add(position)
     return "\n\n".join(node.text for position, node in enumerate(nodes) if node.text and position in kept)

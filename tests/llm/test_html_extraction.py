@@ -30,13 +30,19 @@ CHATTER = "<p>" + "What a reader had to say about it. " * 30 + "</p>"
         f'<div>{TITLE}<p hidden>no</p><script>a = "</p><p>no"</script>{BODY}<noscript><p>no</p></noscript></div>',
         f'{LINKS}<div>{TITLE}<div class="t"><p>{BLOCKS[1]}<p>{BLOCKS[2]}</div>{LINKS}<div class="t">{BLOCKS[3]}</div>',
         f"<html><head><title>no</title><body>{TITLE}{BODY}",
+        f"{LINKS}<div>{TITLE}<div><p>{BLOCKS[1]}</div><h2>{BLOCKS[2]}</h2><div><div><p>{BLOCKS[3]}</div></div></div>",
     ],
-    ids=["plain boxes", "headers", "comments", "wrapper", "form", "inner boxes", "hidden", "two parts", "bare"],
+    ids="plain headers comments wrapper form inner_boxes hidden two_parts bare unnamed_parts".split(),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page).split("\n\n") == BLOCKS
 
 
+def test_notices_around_a_short_article_do_not_outweigh_it():
+    notices = "<div>Please accept our terms before you go on reading.</div>" * 4
+    assert main_text(f"{LINKS}{notices}<div>{TITLE}<p>{BLOCKS[3]}</div>{notices}") == f"{BLOCKS[0]}\n\n{BLOCKS[3]}"
+
+
 def test_text_is_decoded_and_joined_across_inline_markup():
     page = '<article><p> a&amp;b\n\t<b>bo</b>ld &#233;<br>next <a href="/">link</a><p><i>open<![x]><li>item</article>'
     assert main_text(page) == "a&b bold é next link\n\nopen\n\nitem"
