@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,5 +48,16 @@ def daily_accuracy(
     """
     entries = complete_cases(stream, [label, prediction, event_time], keep=[*key, *by])
     dated = entries.withColumn("day", column(event_time).cast("date")).drop(event_time)
-    days = accuracy(dated.dropDuplicates(list(key)), label, prediction, [*by, "day"])
+    days = accuracy(_without_nearby_copies(dated).dropDuplicates(list(key)), label, prediction, [*by, "day"])
     return publish(days.drop("n_skipped"), output, every)
+
+
+def _without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies within each batch of rows, since a stream's own deduplication sends them all to one task."""
+
+    def distinct(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    positional = stream.toDF(*(f"c{position}" for position in range(len(stream.columns))))
+    return positional.mapInArrow(distinct, positional.schema).toDF(*stream.columns)

@@ -237,3 +237,12 @@ def test_runnable_requests_are_sized_and_beat_the_commonest_class(spark, data_di
         classes = table(row.dataset).dropna(subset=[row.target_col, *row.feature_cols])[row.target_col].value_counts()
         assert (row.total_rows, row.n_classes) == (classes.sum(), len(classes))
         assert row.accuracy >= 100 * classes.max() / classes.sum() + 10 - 250 / math.sqrt(row.test_size_count)
+
+
+def test_uploads_with_a_target_get_fully_grown_forests(spark, data_dir):
+    runs = training.train_uploaded_files(spark, data_dir).toPandas()
+    assert (runs.test_size_count == np.ceil(runs.total_rows / 5)).all() and len(runs) >= 2
+    assert (runs.train_size + runs.test_size_count == runs.total_rows).all()
+    large = runs[runs.train_size >= 500]
+    assert len(large) and (large.train_accuracy > 95).all()
+    assert ((large.test_accuracy - 81).abs() <= 8 + 200 / np.sqrt(large.test_size_count)).all()
