@@ -1,8 +1,8 @@
-"""Web archives: pages written as WARC files without repeated payloads, and WARC files read as a table of chunks."""
+"""Web archives, written from and read into a table with a row per record and chunk of its payload."""
 
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
@@ -12,10 +12,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.llm.arrays import flat_bytes
 from tabulark.llm.shards import new_folder, write_manifest
 from tabulark.llm.tasks import SLICE_BYTES, batch_of, map_slices
-from tabulark.llm.warc_records import read_chunks, sha1_hex, write_record
+from tabulark.llm.warc_records import Chunk, read_chunks, response_head, sha1_hex, write_records
 from tabulark.sources.storage import stage
 from tabulark.sources.task_files import create_file, open_file
 
@@ -37,7 +36,7 @@ _FIELD_OF_COLUMN = {
 _CHUNKS = pa.schema(
     dict.fromkeys(("file", *_FIELD_OF_COLUMN, "declared_sha1"), pa.string())
     | {"chunk_no": pa.int64(), "is_last": pa.bool_(), "bytes_so_far": pa.int64()}
-    | {"sha1_so_far": pa.string(), "data": pa.binary()}
+    | {"sha1_so_far": pa.string(), "head": pa.binary(), "data": pa.binary()}
 )
 
 
@@ -45,23 +44,22 @@ def _target_uri(url: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda match: quote(match[0]), url or "about:blank")
 
 
-def _header_fields(record: dict, date: str) -> dict[str, object]:
+def _page_head(record: dict, date: str) -> bytes:
     fields = {
-        "WARC-Type": "response",
+        "WARC-Type": "revisit" if record["is_revisit"] else "response",
         "WARC-Record-ID": record["record_id"],
         "WARC-Date": date,
         "WARC-Target-URI": _target_uri(record["url"]),
         "Page-ID": record["page_id"],
     }
-    if record["original_id"] in (None, record["record_id"]):
-        return fields
-    return fields | {
-        "WARC-Type": "revisit",
-        "WARC-Profile": _IDENTICAL_PAYLOAD,
-        "WARC-Refers-To": record["original_id"],
-        "WARC-Refers-To-Target-URI": _target_uri(record["original_url"]),
-        "WARC-Refers-To-Date": date,
-    }
+    if record["is_revisit"]:
+        fields |= {
+            "WARC-Profile": _IDENTICAL_PAYLOAD,
+            "WARC-Refers-To": record["original_id"],
+            "WARC-Refers-To-Target-URI": _target_uri(record["original_url"]),
+            "WARC-Refers-To-Date": date,
+        }
+    return response_head(fields, record["payload_bytes"], record["sha1"])
 
 
 def _records(pages: DataFrame) -> DataFrame:
@@ -73,6 +71,42 @@ def _records(pages: DataFrame) -> DataFrame:
     return rows.withColumn("content", F.sha2("payload", 256)).withColumn("record_id", record_id)
 
 
+def _chunked(records: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Cut the payloads into chunk rows before they leave the JVM. Only a last chunk needs its `sha1_so_far`."""
+    is_revisit = F.coalesce(F.col("original_id") != F.col("record_id"), F.lit(False))
+    described = records.withColumns(
+        {"is_revisit": is_revisit, "payload_bytes": F.length("payload"), "sha1": F.sha1("payload")}
+    )
+    stored = F.when(F.col("is_revisit"), 0).otherwise(F.col("payload_bytes"))
+    starts = F.posexplode(F.sequence(F.lit(0), F.greatest(stored - 1, F.lit(0)), F.lit(chunk_bytes)))
+    size = F.least(stored - F.col("start"), F.lit(chunk_bytes))
+    chunk = {
+        "is_last": F.col("start") + size == stored,
+        "bytes_so_far": F.col("start") + size,
+        "sha1_so_far": F.when(F.col("is_revisit"), F.sha1(F.lit(b""))).otherwise(F.col("sha1")),
+        "data": F.substring("payload", F.col("start") + 1, size),
+    }
+    return described.select("*", starts.alias("chunk_no", "start")).withColumns(chunk).drop("payload", "content")
+
+
+def _write(chunks: DataFrame, folder: str, head_of: Callable[[dict], bytes]) -> DataFrame:
+    """Write each partition, in which every record's chunks follow each other, as one file."""
+
+    def as_chunk(row: dict) -> Chunk:
+        row["head"] = None if row["chunk_no"] else head_of(row)
+        return Chunk(*map(row.get, Chunk._fields))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            name = f"records-{TaskContext.get().partitionId():06d}.warc.gz"
+            with create_file(folder, name) as stream:
+                rows = (row for batch in chain([first], batches) for row in batch.to_pylist())
+                n_records = write_records(stream, map(as_chunk, rows))
+            yield batch_of(_MANIFEST, [name], [n_records])
+
+    return write_manifest(map_slices(chunks, write, _MANIFEST), folder)
+
+
 def write_warc(
     pages: DataFrame,
     path: str,
@@ -100,21 +134,18 @@ def write_warc(
         .where("n_pages > 1")
         .selectExpr("content", "latest.record_id AS original_id", "latest.url AS original_url")
     )
+    chunks = _chunked(records.join(originals, "content", "left"), chunk_bytes)
+    return _write(chunks, folder, lambda record: _page_head(record, date))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        name, n_records = f"pages-{TaskContext.get().partitionId():06d}.warc.gz", 0
-        with create_file(folder, name) as stream:
-            for batch in chain([first], batches):
-                data, offsets = flat_bytes(batch["payload"])
-                for at, record in enumerate(batch.drop_columns(["payload", "content"]).to_pylist()):
-                    payload = memoryview(data[offsets[at] : offsets[at + 1]])
-                    write_record(stream, _header_fields(record, date), payload, chunk_bytes)
-                n_records += len(batch)
-        yield batch_of(_MANIFEST, [name], [n_records])
 
-    return write_manifest(map_slices(records.join(originals, "content", "left"), write, _MANIFEST), folder)
+def write_chunks(chunks: DataFrame, path: str) -> DataFrame:
+    """Write some records of a `read_warc` table, byte for byte, to the new folder `path`, and return its manifest.
+
+    Records that share an id are written once. A record that lacks a chunk or fails its digest is an error.
+    """
+    rows = chunks.select("record_id", *Chunk._fields).dropDuplicates(["record_id", "chunk_no"])
+    ordered = rows.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
+    return _write(ordered, new_folder(chunks.sparkSession, path), lambda row: row["head"])
 
 
 def _chunk_batches(file: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -137,7 +168,8 @@ def read_warc(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) ->
     A row holds at most `chunk_bytes` of the payload as `data`, so records of any size pass through a fixed amount of
     memory. `bytes_so_far` and `sha1_so_far` cover the payload up to the end of the chunk, and so all of it where
     `is_last`. A record without payload has one empty chunk. `file`, `record_type`, `target_uri`, `date`,
-    `refers_to_record`, `page_id` and `declared_sha1` describe the record. An archive that is cut off is an error.
+    `refers_to_record`, `page_id` and `declared_sha1` describe the record, and chunk 0 has its WARC and HTTP headers as
+    `head`. An archive that is cut off is an error.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
 
@@ -158,7 +190,7 @@ def record_index(chunks: DataFrame) -> DataFrame:
     it refers to, and that record's page as `refers_to`; all three are null if the table lacks that record.
     """
     measured = {"bytes_so_far": "payload_bytes", "sha1_so_far": "payload_digest"}
-    records = stage(chunks.where("is_last").drop("data", "file", "date").withColumnsRenamed(measured))
+    records = stage(chunks.where("is_last").drop("head", "data", "file", "date").withColumnsRenamed(measured))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     stored = records.where(~is_revisit)
     facts = F.max("page_id").alias("refers_to"), *(F.max(name).alias(name) for name in measured.values())

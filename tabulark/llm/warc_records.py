@@ -3,7 +3,7 @@
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 MAX_HEAD_BYTES = 2**22
@@ -14,19 +14,19 @@ _GZIP_MEMBER = 16 + zlib.MAX_WBITS
 
 
 class Chunk(NamedTuple):
-    """A stretch of a record's payload, with the length and SHA-1 of the payload up to its end."""
+    """A stretch of a record's payload, with the length and SHA-1 of the payload up to its end.
+
+    The first chunk also has the `head`: all bytes of the record before its payload.
+    """
 
     chunk_no: int
     is_last: bool
     bytes_so_far: int
     sha1_so_far: str
+    head: bytes | None
     data: bytes
 
 
-def _labelled(digest: bytes) -> str:
-    return f"sha1:{base64.b32encode(digest).decode()}"
-
-
 def sha1_hex(labelled: str | None) -> str | None:
     """A digest field as lower-case hex, if it holds a SHA-1 in base 32 or hex."""
     algorithm, _, value = (labelled or "").partition(":")
@@ -35,22 +35,41 @@ def sha1_hex(labelled: str | None) -> str | None:
     return base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value.lower()
 
 
-def write_record(stream: BinaryIO, fields: Mapping[str, object], payload: memoryview, chunk_bytes: int) -> None:
-    """Append an HTTP response as a gzip member of its own. Null fields are left out, as is a revisit's payload."""
-    chunks = [payload[start : start + chunk_bytes] for start in range(0, len(payload), chunk_bytes)]
-    block = [_HTTP_HEAD % len(payload), *(() if fields["WARC-Type"] == "revisit" else chunks)]
-    digests = {}
-    for name, parts in (("WARC-Payload-Digest", chunks), ("WARC-Block-Digest", block)):
-        running = hashlib.sha1()
-        for part in parts:
-            running.update(part)
-        digests[name] = _labelled(running.digest())
-    content = {"Content-Type": "application/http; msgtype=response", "Content-Length": sum(map(len, block))}
-    lines = (f"{name}: {value}\r\n" for name, value in {**fields, **digests, **content}.items() if value is not None)
-    packer = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_MEMBER)
-    for part in (f"WARC/1.1\r\n{''.join(lines)}\r\n".encode(), *block, _END_OF_RECORD):
-        stream.write(packer.compress(part))
-    stream.write(packer.flush())
+def response_head(fields: Mapping[str, object], payload_bytes: int, sha1: str) -> bytes:
+    """The WARC and HTTP headers for a page. Null fields are left out, and a revisit leaves no room for a payload."""
+    http_head = _HTTP_HEAD % payload_bytes
+    content = {
+        "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(sha1)).decode()}",
+        "Content-Type": "application/http; msgtype=response",
+        "Content-Length": len(http_head) + (0 if fields["WARC-Type"] == "revisit" else payload_bytes),
+    }
+    lines = (f"{name}: {value}\r\n" for name, value in {**fields, **content}.items() if value is not None)
+    return f"WARC/1.1\r\n{''.join(lines)}\r\n".encode() + http_head
+
+
+def write_records(stream: BinaryIO, chunks: Iterable[Chunk]) -> int:
+    """Write consecutive chunks, each record as a gzip member of its own, and return the number of records.
+
+    The digest is carried from chunk to chunk and must end as the last one says, so no record is written with a gap.
+    """
+    n_records = expected = 0
+    for chunk in chunks:
+        if chunk.chunk_no != expected:
+            raise ValueError(f"a record lacks its chunk {expected}")
+        if expected == 0:
+            packer, running = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_MEMBER), hashlib.sha1()
+            stream.write(packer.compress(chunk.head))
+        running.update(chunk.data)
+        stream.write(packer.compress(chunk.data))
+        expected += 1
+        if chunk.is_last:
+            if running.hexdigest() != chunk.sha1_so_far:
+                raise ValueError(f"a payload does not match its digest {chunk.sha1_so_far}")
+            stream.write(packer.compress(_END_OF_RECORD) + packer.flush())
+            n_records, expected = n_records + 1, 0
+    if expected:
+        raise ValueError(f"a record lacks its chunk {expected}")
+    return n_records
 
 
 def _read_head(stream: BinaryIO, limit: int) -> list[bytes]:
@@ -82,16 +101,19 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[dict[str,
     while line := stream.readline(MAX_HEAD_BYTES):
         if not line.strip():
             continue
-        fields = _fields(_read_head(stream, MAX_HEAD_BYTES))
+        head = [line, *_read_head(stream, MAX_HEAD_BYTES)]
+        fields = _fields(head[1:])
         if not line.startswith(b"WARC/") or not fields.get("content-length", "").isdigit():
             raise ValueError(f"no valid WARC record starts with {line[:40]!r}")
         length = int(fields["content-length"])
         if fields.get("content-type", "").startswith("application/http"):
-            length -= sum(map(len, _read_head(stream, min(length, MAX_HEAD_BYTES))))
+            head.append(b"".join(_read_head(stream, min(length, MAX_HEAD_BYTES))))
+            length -= len(head[-1])
         running = hashlib.sha1()
         for chunk_no, start in enumerate(range(0, max(length, 1), chunk_bytes)):
             end = min(start + chunk_bytes, length)
             if len(data := stream.read(end - start)) < end - start:
                 raise ValueError(f"the archive ends within record {fields.get('warc-record-id')}")
             running.update(data)
-            yield fields, Chunk(chunk_no, end == length, end, running.hexdigest(), data)
+            opening = None if chunk_no else b"".join(head)
+            yield fields, Chunk(chunk_no, end == length, end, running.hexdigest(), opening, data)

@@ -7,8 +7,8 @@ import tracemalloc
 
 import pytest
 
-from tabulark.llm.warc import read_warc, record_index, write_warc
-from tabulark.llm.warc_records import read_chunks
+from tabulark.llm.warc import read_warc, record_index, write_chunks, write_warc
+from tabulark.llm.warc_records import read_chunks, write_records
 from tests.support import assert_rows, rows_of, table_of
 
 PAGES = "page_id bigint, url string, html string, content int"
@@ -52,6 +52,19 @@ def test_a_long_payload_comes_as_chunks_with_running_digests(spark, tmp_path):
     assert all(digest == sha1(html[:size]) for _, _, size, digest, _ in chunks)
 
 
+def test_chosen_records_are_copied_through_their_chunks(spark, tmp_path):
+    template = b"WARC/1.0\r\nWARC-Record-ID: %d\r\nOwn: x\r\nContent-Length: 26\r\n\r\n%s\r\n\r\n"
+    records = [template % (number, bytes(range(number, number + 26))) for number in range(2)]
+    (tmp_path / "a.warc").write_bytes(b"".join(records * 2))
+    chosen = read_warc(spark, str(tmp_path / "a.warc"), chunk_bytes=5).where("record_id = '1'")
+    write_chunks(chosen.repartition(4), str(tmp_path / "copy"))
+    assert [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("copy/*.warc.gz")] == records[1:]
+    chunks = [chunk for _, chunk in read_chunks(io.BytesIO(records[0]), 5)]
+    for damaged in (chunks[1:], chunks[:-1], [*chunks[:-1], chunks[-1]._replace(data=b"?")]):
+        with pytest.raises(ValueError):
+            write_records(io.BytesIO(), damaged)
+
+
 def test_reading_holds_no_whole_record(tmp_path):
     size = 30_000_000
     (tmp_path / "a.warc").write_bytes(b"WARC/1.0\r\nContent-Length: %d\r\n\r\n" % size + bytes(size) + b"\r\n\r\n")
