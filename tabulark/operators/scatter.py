@@ -30,15 +30,17 @@ def scatter_points(
     key: Sequence[str] = (),
     seed: int = DEFAULT_SEED,
     n_points: int | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """At most `max_points` complete points as doubles `x` and `y`, after the `key` columns of their records.
+    """At most `max_points` complete points as doubles `x` and `y`, after the `key` and `keep` columns of their rows.
 
     The points are a random sample in which each copy of a row is a candidate, so a sorted table is not shown by its
-    first rows only and a common point keeps its weight. With a `key`, the same records are drawn however the table
-    is laid out. One column may serve as both axes. Give `n_points` if the number of complete points is already known.
+    first rows only and a common point keeps its weight. They are drawn at the scan, the same ones in a rerun. With a
+    `key` they are also the same in any layout of the table, which costs a second pass. One column may serve as both
+    axes. Give `n_points` if the number of complete points is already known.
     """
     sample = exact_sample if key else positional_sample
-    return sample(_points(df, x, y, key), max_points, seed, n_points)
+    return sample(_points(df, x, y, [*key, *keep]), max_points, seed, n_points)
 
 
 def scatter_density(df: DataFrame, x: str, y: str, bins: int = DEFAULT_BINS) -> DataFrame:

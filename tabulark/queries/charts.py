@@ -26,7 +26,7 @@ def scatter_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return up to 50,000 loans as points of the reader's age and distance."""
     output = output_folder(spark, data_dir, "scatter_chart")
     loans = read_table(spark, data_dir, "loans")
-    return write_scatter(loans, "reader_age", "distance_km", output, key=["loan_id"])
+    return write_scatter(loans, "reader_age", "distance_km", output, keep=["loan_id"])
 
 
 def all_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
