@@ -44,6 +44,8 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MODIFIERS = frozenset("category has no tag with without".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Such a reference names no character, and Python refuses to convert numbers of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -75,11 +77,12 @@ class _Open(NamedTuple):
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    # A heading's id usually repeats its words.
+    names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}".split()
     split = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names)
     words = {word for parts in split if _MODIFIERS.isdisjoint(parts[:-1]) for word in parts}
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE
-    if in_article or words & _ARTICLE_WORDS:
+    if in_article or tag in HEADINGS or words & _ARTICLE_WORDS:
         marks -= {"header"}
     return bool(marks) or attributes.get("role") in _FURNITURE_ROLES
 
@@ -128,9 +131,9 @@ class _TreeBuilder(HTMLParser):
             self._end_implied_blocks(tag)
             self.end_run()
         _, block, unseen, in_link, in_article = self._open[-1]
-        marked = (attributes or tag in _FURNITURE) and (
-            _is_furniture(tag, attributes, in_article) or _is_hidden(attributes)
-        )
+        # Within listings, classes such as "comment" only colour the code.
+        may_be_marked = (attributes or tag in _FURNITURE) and not (self._n_open["pre"] or self._n_open["code"])
+        marked = may_be_marked and (_is_furniture(tag, attributes, in_article) or _is_hidden(attributes))
         if is_block:
             node = Node(block, tag, attributes.get("class", ""), is_furniture=bool(marked), has_title=tag == "h1")
             node.is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
@@ -171,7 +174,7 @@ class _TreeBuilder(HTMLParser):
 def parse_blocks(html: str) -> list[Node]:
     """The blocks and text runs of a page in document order; the first stands for the body."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
     builder.end_run()
     nodes = builder.nodes

@@ -48,6 +48,11 @@ def test_text_is_decoded_and_joined_across_inline_markup():
     assert main_text(page) == "a&b bold é next link\n\nopen\n\nitem"
 
 
+def test_misleading_names_and_references_do_no_harm():
+    page = f'<h2 id="related-work">Related</h2><pre>x <span class="comment"># y</span></pre><p>&#{"9" * 5000};'
+    assert main_text(page) == "Related\n\nx # y\n\n\N{REPLACEMENT CHARACTER}"
+
+
 def test_links_lower_the_density_of_a_node():
     nodes = parse_blocks('<p>twelve chars</p><p><a href="/">twelve</a> chars</p><p><a href="/">twelve chars</a></p>')
     plain, mixed, linked = (composite_density(node, nodes[0]) for node in nodes if node.tag == "p")
