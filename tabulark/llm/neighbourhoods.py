@@ -27,7 +27,7 @@ from tabulark.llm.tasks import batch_of, map_slices
 from tabulark.llm.words import Hashes, shingle_sets
 from tabulark.sources.storage import stage
 
-BUCKET_SHINGLES = 2**21
+BUCKET_SHINGLES = 2**20
 MAX_HOT_SHINGLES = 2**18
 HOT_IN_SLICE = 4
 HOT_IN_CORPUS = 256
