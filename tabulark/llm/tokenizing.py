@@ -4,18 +4,20 @@ import json
 import os
 import string
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tabulark.llm.arrays import binary_rows, flat_bytes, flat_items, offsets_of
+from tabulark.llm.arrays import binary_rows, flat_bytes, flat_items, offsets_of, scramble
+from tabulark.llm.words import hash_spans
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
-MEMO_PIECES = 690_000
+MEMO_SLOTS = 2**22
+MEMO_BYTES = 2**25
 MEMO_PIECE_BYTES = 32
 PIECES_PER_CALL = 256
 
@@ -68,13 +70,15 @@ def _byte_set(members: bytes) -> np.ndarray:
 class PieceEncoder:
     """Cuts texts where no token can span the cut, and asks `encode_pieces` only for pieces it has not met.
 
-    It remembers the first `MEMO_PIECES` short pieces, which include the frequent ones. Texts for a tokenizer that is
-    not byte-level stay whole.
+    It remembers short pieces until they fill `MEMO_BYTES`; the frequent ones come early. Each has the slot that its
+    hash names, if that is free. Texts for a tokenizer that is not byte-level stay whole.
     """
 
     def __init__(self, spec: dict, encode_pieces: Callable[[list[bytes]], list[bytes]]):
         self._encode_pieces = encode_pieces
-        self._memo: dict[bytes, bytes] = {b"": b""}
+        self._entry_in_slot = np.zeros(MEMO_SLOTS, np.int32)
+        # Entry 0, the empty piece, stands for a free slot.
+        self._pieces = self._encodings = pa.array([b""])
         added = [token["content"].encode() for token in spec["added_tokens"]]
         may_cut = ~_byte_set(b"".join(added)) & is_byte_level(spec)
         self._is_space = _byte_set(string.whitespace.encode()) & may_cut
@@ -98,21 +102,27 @@ class PieceEncoder:
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(data, offsets)
         pieces = binary_rows(data, cuts).dictionary_encode()
-        encodings = pa.array(self._look_up(pieces.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        ids, piece_offsets = flat_items(encodings.take(pieces.indices), TOKEN_ID)
+        ids, piece_offsets = flat_items(self._look_up(pieces.dictionary).take(pieces.indices), TOKEN_ID)
         id_offsets = piece_offsets[np.searchsorted(cuts, offsets)]
         if end_id is None:
             return ids, id_offsets
         return np.insert(ids, id_offsets[1:], end_id), id_offsets + np.arange(len(id_offsets))
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        encodings = list(map(self._memo.get, pieces))
-        unknown = [position for position, ids in enumerate(encodings) if ids is None]
-        for position, ids in zip(unknown, self._encode_pieces([pieces[at] for at in unknown]), strict=True):
-            encodings[position] = ids
-        short = ((pieces[at], encodings[at]) for at in unknown if len(pieces[at]) <= MEMO_PIECE_BYTES)
-        self._memo.update(islice(short, MEMO_PIECES - len(self._memo)))
-        return encodings
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(pieces)
+        slots = scramble(hash_spans(data, offsets[:-1], offsets[1:])).view(np.int64) & (MEMO_SLOTS - 1)
+        pieces, entries = pieces.cast(pa.binary()), self._entry_in_slot[slots]
+        is_new = pc.not_equal(self._pieces.take(entries), pieces).to_numpy(False)
+        fresh = pa.array(self._encode_pieces(pieces.filter(is_new).to_numpy(False).tolist()), pa.binary())
+        encodings = pc.replace_with_mask(self._encodings.take(entries), pa.array(is_new), fresh)
+        if self._pieces.nbytes + self._encodings.nbytes < MEMO_BYTES:
+            admitted = np.flatnonzero((entries == 0) & (np.diff(offsets) <= MEMO_PIECE_BYTES))
+            self._entry_in_slot[slots[admitted]] = len(self._pieces) + np.arange(len(admitted))
+            self._pieces = pa.concat_arrays([self._pieces, pieces.take(admitted)])
+            self._encodings = pa.concat_arrays([self._encodings, encodings.take(admitted)])
+            # Each copy is a little larger than the last, so the allocator would keep them all.
+            pa.default_memory_pool().release_unused()
+        return encodings.cast(pa.large_binary())
 
 
 def library_encoder(tokenizer_json: str) -> PieceEncoder:
