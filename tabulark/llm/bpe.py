@@ -140,20 +140,38 @@ def _byte_level_tokenizer(path: str | None) -> str:
     return tokenizer_json
 
 
-def bpe_encode(docs: DataFrame, tokenizer_path: str | None = None, text_column: str = "text") -> DataFrame:
+def _spellings(tokenizer_json: str) -> pa.Array:
+    """The bytes of every id, and last the empty spelling of unknown ones."""
+    return pa.array([*token_bytes(json.loads(tokenizer_json)), b""], pa.large_binary())
+
+
+def _decode(spellings: pa.Array, packed: pa.Array) -> list[str]:
+    ids, offsets = flat_items(packed, TOKEN_ID)
+    data, token_offsets = flat_bytes(spellings.take(np.minimum(ids, len(spellings) - 1)))
+    return [text.decode(errors="replace") for text in binary_rows(data, token_offsets[offsets]).to_pylist()]
+
+
+def bpe_encode(
+    docs: DataFrame, tokenizer_path: str | None = None, text_column: str = "text", decoded: str | None = None
+) -> DataFrame:
     """`docs` with `token_ids`, packed as little-endian unsigned 32-bit integers, and their number `n_tokens`.
 
     The ids are those of the tokenizers library: nothing is added, and a special token that stands in the text gets
-    its id. Each row is encoded by itself and in full, without a shuffle. A null or empty text has no ids, repeated
-    rows stay, and columns with the new names are replaced.
+    its id. `decoded` may name a column for their `bpe_decode`, which then needs no second Python process per task.
+
+    Each row is encoded by itself and in full, without a shuffle. A null or empty text has no ids, repeated rows stay,
+    and columns with the new names are replaced.
     """
-    encoder = PerWorker(docs.sparkSession, trie_encoder, _byte_level_tokenizer(tokenizer_path))
+    spark, tokenizer_json = docs.sparkSession, _byte_level_tokenizer(tokenizer_path)
+    encoder, spellings = (PerWorker(spark, build, tokenizer_json) for build in (trie_encoder, _spellings))
 
-    def encode(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def encode(texts: pa.Array) -> list:
         ids, offsets = encoder.get().encode(texts)
-        return binary_rows(ids, offsets), np.diff(offsets)
+        packed = binary_rows(ids, offsets)
+        return [packed, np.diff(offsets), *([_decode(spellings.get(), packed)] if decoded else [])]
 
-    return with_computed(docs, [column(text_column)], encode, _ENCODED)
+    schema = _ENCODED.append(pa.field(decoded, pa.string())) if decoded else _ENCODED
+    return with_computed(docs, [column(text_column)], encode, schema)
 
 
 def bpe_decode(
@@ -163,12 +181,6 @@ def bpe_decode(
 
     Null ids give an empty text, ids outside the vocabulary are skipped, and bytes that are no UTF-8 become U+FFFD.
     """
-    spelled = [*token_bytes(json.loads(_byte_level_tokenizer(tokenizer_path))), b""]
-    table = encoded.sparkSession.sparkContext.broadcast(pa.array(spelled, pa.large_binary()))
-
-    def decode(packed: pa.Array) -> tuple[list[str]]:
-        ids, offsets = flat_items(packed, TOKEN_ID)
-        data, token_offsets = flat_bytes(table.value.take(np.minimum(ids, len(table.value) - 1)))
-        return ([text.decode(errors="replace") for text in binary_rows(data, token_offsets[offsets]).to_pylist()],)
-
-    return with_computed(encoded, [column(ids_column)], decode, pa.schema({output: pa.string()}))
+    spellings = PerWorker(encoded.sparkSession, _spellings, _byte_level_tokenizer(tokenizer_path))
+    schema = pa.schema({output: pa.string()})
+    return with_computed(encoded, [column(ids_column)], lambda packed: [_decode(spellings.get(), packed)], schema)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.llm.bpe import bpe_decode, bpe_encode
+from tabulark.llm.bpe import bpe_encode
 from tabulark.llm.embedding_dedup import embedding_duplicates
 from tabulark.llm.html_extraction import extract_main_text
 from tabulark.llm.jaccard_join import near_duplicates
@@ -64,7 +64,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded text."""
-    decoded = bpe_decode(bpe_encode(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
+    decoded = bpe_encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), decoded="decoded")
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 
