@@ -19,47 +19,61 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body).getItem(0)
 
 
+def _spaced(text: Column) -> Column:
+    """The text with spaces as its only white space; splitting at one character needs no regular expression."""
+    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
+
+
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{_SPACE}]+"), "")
+    return F.array_remove(F.split(_spaced(text), " "), "")
+
 
+def _lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
 
-def _count_chars(text: Column, members: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, f"[{members}]+", ""))
 
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Sorting must bring equal keys together."""
 
-def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    return _let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled)))
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
 
+        return F.filter(ordered, has_twin)
 
-def _sorted_windows(words: Column) -> Column:
-    """Every run of three words with its position, sorted so that equal runs stand together."""
-    n_windows = F.greatest(F.size(words) - 2, F.lit(0))
-    windows = F.transform(
-        F.slice(words, 1, n_windows),
-        lambda word, at: F.struct(F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("run"), at.alias("at")),
-    )
-    return F.sort_array(windows)
+    return _let(F.sort_array(items), among)
 
 
-def _words_in_repeated_windows(windows: Column) -> Column:
-    def has_twin(window: Column, rank: Column) -> Column:
-        return (window["run"] == F.get(windows, rank - 1)["run"]) | (window["run"] == F.get(windows, rank + 1)["run"])
+def _words_in_repeated_windows(words: Column) -> Column:
+    """How many words stand in a run of three that occurs more than once.
+
+    Sorting numbers, each a window's hash and position, finds the few suspects; only those are compared as text.
+    """
+
+    def numbered(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[at + 1], words[at + 2]).cast("long"), 32) + at
 
-    covered = F.transform(F.filter(windows, has_twin), lambda window: F.sequence(window["at"], window["at"] + 2))
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, at + 1, 3), " ").alias("run"), at.alias("at"))
+
+    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), numbered)
+    suspects = F.transform(_twins(windows, lambda number: F.shiftright(number, 32)), spelled)
+    repeated = _twins(suspects, lambda window: window["run"])
+    covered = F.transform(repeated, lambda window: F.sequence(window["at"], window["at"] + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-# What rules can ask about a text. A word is what stands between ASCII white space.
+# What rules can ask about a text. A word is what stands between ASCII white space, and only lines with a word count.
 MEASURES: Mapping[str, Callable[[Column], Column]] = {
     "n_words": lambda text: F.size(_words(text)),
-    "word_chars": lambda text: F.length(F.regexp_replace(text, f"[{_SPACE}]+", "")),
-    "n_symbols": lambda text: _count_chars(text, r"#*$%&|<>"),
-    "n_capitals": lambda text: _count_chars(text, r"\p{Lu}"),
-    "n_letters": lambda text: F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
-    "n_lines": lambda text: F.size(F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))),
-    "n_dup_lines": _duplicate_lines,
-    "n_repeat_words": lambda text: _let(_let(_words(text), _sorted_windows), _words_in_repeated_windows),
+    "word_chars": lambda text: F.length(F.replace(_spaced(text), F.lit(" "))),
+    "n_symbols": lambda text: F.regexp_count(text, F.lit("[#*$%&|<>]")),
+    "n_capitals": lambda text: F.regexp_count(text, F.lit(r"\p{Lu}")),
+    "n_non_letters": lambda text: F.regexp_count(text, F.lit(rf"[^\p{{L}}{_SPACE}\p{{M}}]")),
+    "n_lines": lambda text: F.size(_lines(text)),
+    "n_dup_lines": lambda text: _let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+    "n_repeat_words": lambda text: _let(_words(text), _words_in_repeated_windows),
 }
 
 
@@ -93,18 +107,28 @@ DEFAULT_RULES = (
     Rule("duplicate_lines", ("n_dup_lines", "n_lines"), lambda duplicates, lines: 2 * duplicates > lines),
     Rule("word_length", ("word_chars", "n_words"), lambda chars, words: (chars < 3 * words) | (chars > 12 * words)),
     Rule("shouting", ("n_capitals", "word_chars"), lambda capitals, chars: 2 * capitals > chars),
-    Rule("few_letters", ("n_letters", "word_chars"), lambda letters, chars: 2 * letters < chars),
+    Rule("few_letters", ("n_non_letters", "word_chars"), lambda others, chars: 2 * others > chars),
 )
 
 
-def _measured(text: Column) -> dict[str, Column]:
-    return {name: measure(F.coalesce(text, F.lit(""))).cast("long") for name, measure in MEASURES.items()}
+def _measure(name: str, text: Column) -> Column:
+    return MEASURES[name](F.coalesce(text, F.lit(""))).cast("long")
+
+
+def _with_measures(docs: DataFrame, text: Column, names: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """`docs` with the named measures in temporary columns, and those columns."""
+    stored = {name: unused_name() for name in names}
+    measured = docs.select("*", *(_measure(name, text).alias(alias) for name, alias in stored.items()))
+    return measured, {name: F.col(alias) for name, alias in stored.items()}
 
 
-def _with_measures(docs: DataFrame, text: Column, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-    """`docs` with the named measures in temporary columns, and the names of those."""
-    measured, stored = _measured(text), {name: unused_name() for name in names}
-    return docs.select("*", *(measured[name].alias(stored[name]) for name in names)), stored
+def _first_objection(rules: Sequence[Rule], text: Column, known: Mapping[str, Column]) -> Column:
+    """The name of the first rule that rejects, or null. A measure is taken once, when a rule first asks for it."""
+    if not rules:
+        return F.lit(None).cast("string")
+    if name := next((name for name in rules[0].measures if name not in known), None):
+        return _let(_measure(name, text), lambda value: _first_objection(rules, text, {**known, name: value}))
+    return F.when(rules[0].verdict(known), rules[0].name).otherwise(_first_objection(rules[1:], text, known))
 
 
 def estimate_rules(
@@ -121,16 +145,14 @@ def estimate_rules(
     """
     text = column(text_column)
     sample = docs.select(text).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
-    sample, stored = _with_measures(sample, text, known)
-    measured = _measured(text) | {name: F.col(alias) for name, alias in stored.items()}
+    sample, measured = _with_measures(sample, text, known)
 
     def clock() -> Column:
         return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
     def trial(rule: Rule) -> Column:
-        return _let(
-            clock(), lambda began: F.struct(rule.verdict(measured).alias("rejects"), (clock() - began).alias("took"))
-        )
+        rejects = _first_objection([rule], text, measured).isNotNull()
+        return _let(clock(), lambda began: F.struct(rejects.alias("rejects"), (clock() - began).alias("took")))
 
     trials = sample.select(F.posexplode(F.array(*map(trial, rules))).alias("position", "trial"))
     totals = trials.groupBy("position").agg(F.count("*"), F.count_if("trial.rejects"), F.avg("trial.took"))
@@ -143,11 +165,6 @@ def estimate_rules(
     return sorted(estimates, key=lambda estimate: -estimate.rejection_rate / estimate.nanoseconds)
 
 
-def _first_objection(estimates: Sequence[RuleEstimate], measured: Mapping[str, Column]) -> Column:
-    """The name of the first rule that rejects, or null. Spark evaluates no argument of `coalesce` after that one."""
-    return F.coalesce(*(F.when(estimate.rule.verdict(measured), estimate.rule.name) for estimate in estimates))
-
-
 def apply_rules(
     docs: DataFrame,
     rules: Sequence[Rule] = DEFAULT_RULES,
@@ -164,14 +181,13 @@ def apply_rules(
     """
     estimates = estimate_rules(docs, rules, report, text_column, sample_rows)
     text, objection = column(text_column), unused_name()
-    judged, stored = _with_measures(docs, text, report)
-    reported = {name: F.col(alias) for name, alias in stored.items()}
-    cascade = _first_objection(estimates, _measured(text) | reported)
+    judged, reported = _with_measures(docs, text, report)
+    cascade = _first_objection([estimate.rule for estimate in estimates], text, reported)
     verdicts = {"rejected_by": F.col(objection), "kept": F.col(objection).isNull()}
-    return judged.withColumn(objection, cascade).withColumns(reported | verdicts).drop(objection, *stored.values())
+    return judged.withColumn(objection, cascade).withColumns(reported | verdicts).drop(objection, *reported.values())
 
 
 def drop_rejected(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text_column: str = "text") -> DataFrame:
     """The rows that `apply_rules` keeps, with their columns unchanged."""
-    estimates = estimate_rules(docs, rules, text_column=text_column)
-    return docs.where(_first_objection(estimates, _measured(column(text_column))).isNull())
+    ordered = [estimate.rule for estimate in estimate_rules(docs, rules, text_column=text_column)]
+    return docs.where(_first_objection(ordered, column(text_column), {}).isNull())
