@@ -4,8 +4,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulark.frames import parallelism
 from tabulark.sources.storage import stage
 
+EDGES_PER_FILE = 2**20
+
 
 def merge_classes(labels: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
     """Link the given pairs of positions. Before and after, `labels` holds the smallest position of each class."""
@@ -18,7 +21,7 @@ def merge_classes(labels: np.ndarray, ones: np.ndarray, others: np.ndarray) -> N
 
 def _downward_edges(pairs: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("target")
-    return stage(pairs.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved")))
+    return pairs.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved"))
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -29,15 +32,13 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     and no task gathers a component: minima are combined before they are shuffled, and both sides of each join are
     stored tables, whose hot keys adaptive execution splits.
     """
-    edges = _downward_edges(links, F.col(one), F.col(other), F.lit(True))
+    # Every pass writes two tables, and few edges are not worth a file for each partition of the corpus's shuffles.
+    n_files = max(parallelism(links), links.count() // EDGES_PER_FILE)
+    edges = stage(_downward_edges(links, F.col(one), F.col(other), F.lit(True)).coalesce(n_files))
     while not edges.where("moved").isEmpty():
-        parents = stage(edges.groupBy("node").agg(F.min("target").alias("parent")))
+        parents = stage(edges.groupBy("node").agg(F.min("target").alias("parent")).coalesce(n_files))
         known = edges.join(parents, "node").join(parents.toDF("target", "beyond"), "target", "left")
         is_lowest = F.col("target") == F.col("parent")
-        edges = _downward_edges(
-            known,
-            F.when(is_lowest, F.col("node")).otherwise(F.col("parent")),
-            F.coalesce("beyond", "target"),
-            ~is_lowest | F.col("beyond").isNotNull(),
-        )
+        start, end = F.when(is_lowest, F.col("node")).otherwise(F.col("parent")), F.coalesce("beyond", "target")
+        edges = stage(_downward_edges(known, start, end, ~is_lowest | F.col("beyond").isNotNull()).coalesce(n_files))
     return edges.select("node", F.col("target").alias("component_id"))
