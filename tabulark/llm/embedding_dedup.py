@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tabulark.errors import Refused
 from tabulark.llm.arrays import binary_rows, flat_bytes
 from tabulark.llm.components import connected_components, merge_classes
 from tabulark.llm.tasks import batch_of, map_slices
@@ -119,65 +120,87 @@ def _screen(pair: pa.Table, threshold: float) -> pa.Table:
 
 
 def _verify(pair: pa.Table, threshold: float) -> pa.Table:
-    """A row per vector with links in the block pair: their number, and the smallest id that they reach there."""
+    """A row per vector with links in the block pair: the copies at their ends, and the smallest id they reach."""
     pair, n_low = _low_block_first(pair)
-    ids, vectors = pair["vec_id"].to_numpy(), _matrix(pair["embedding"])
+    ids, copies, vectors = pair["vec_id"].to_numpy(), pair["copies"].to_numpy(), _matrix(pair["embedding"])
     squares = np.einsum("ij,ij->i", vectors, vectors)
     ranked_ids, rank = np.unique(ids, return_inverse=True)
     labels, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
     for rows, mask in possible_pairs(quantise(vectors), n_low, threshold):
         at, others = np.nonzero(mask)
         linked = _dot_products(vectors, rows, mask) / np.sqrt(squares[rows[at]] * squares[others]) >= threshold
-        ends = rank[rows[at[linked]]], rank[others[linked]]
-        n_links += np.bincount(np.concatenate(ends), minlength=len(ids))
-        merge_classes(labels, *ends)
+        ones, others = rows[at[linked]], others[linked]
+        np.add.at(n_links, rank[ones], copies[others])
+        np.add.at(n_links, rank[others], copies[ones])
+        merge_classes(labels, rank[ones], rank[others])
     return pa.table(batch_of(_LINKS, ranked_ids, ranked_ids[labels], n_links).filter(n_links > 0))
 
 
+def _links(distinct: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
+    """The results of `_verify` for every two blocks of the usable, distinct vectors."""
+    sized = distinct.select("vec_id", "copies", "embedding", F.size("embedding").alias("dimensions"))
+    n_vectors, n_components = sized.agg(F.count("*"), F.sum("dimensions")).first()
+    n_blocks = max(1, math.ceil(n_vectors / block_vectors), math.ceil((n_components or 0) / BLOCK_COMPONENTS))
+    placed = sized.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
+    suspects = (
+        map_slices(placed, _quantise_rows, _QUANTISED)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .groupBy(*_BLOCK_PAIR)
+        .applyInArrow(lambda pair: _screen(pair, threshold), from_arrow_schema(_SUSPECTS))
+    )
+    return stage(
+        suspects.join(placed, "vec_id")
+        .groupBy(*_BLOCK_PAIR)
+        .applyInArrow(lambda pair: _verify(pair, threshold), from_arrow_schema(_LINKS))
+    )
+
+
 def embedding_duplicates(vectors: DataFrame, threshold: float = 0.95, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
     """Link all values of `embedding` whose cosine in double precision is at least `threshold`.
 
     Returns a row per `vec_id`: `n_links` to other vectors, the smallest id that links reach as `component_id`, and
     `kept` for that smallest one.
 
-    Vectors are dealt to blocks by id, so groups of copies spread evenly. Every two blocks meet as int8 codes. Only
-    vectors that may have a link there follow in full precision, and a task reports a row per vector, never per pair.
-    No link is missed, and so the products grow with the square of the number of vectors.
+    Equal vectors, told by a 128-bit hash, are counted before they are shuffled and then take part as one. Vectors are
+    dealt to blocks by id, so groups of near copies spread evenly. Every two blocks meet as int8 codes. Only vectors
+    that may have a link there follow in full precision, and a task reports a row per vector, never per pair. No link
+    is missed, and so the products grow with the square of the number of distinct vectors.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors
     of different lengths. Rows that share an id are one vector, their greatest usable one. A row without an id links
-    with nothing and is kept, with a null component. Other columns are ignored.
+    with nothing and is kept, with a null component. An empty table gives no rows. Other columns are ignored.
     """
+    if block_vectors < 1 or not -1 <= threshold <= 1:
+        raise Refused("bad_similarity", "a block needs at least one vector, and the cosine must be from -1 to 1")
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     usable = F.when(finite & F.exists("embedding", lambda value: value != 0), F.col("embedding"))
-    named = stage(rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.max(usable).alias("embedding")))
-    sized = named.where("embedding IS NOT NULL").withColumn("dimensions", F.size("embedding"))
-    n_vectors, n_components = sized.agg(F.count("*"), F.sum("dimensions")).first()
-    n_blocks = max(1, math.ceil(n_vectors / block_vectors), math.ceil((n_components or 0) / BLOCK_COMPONENTS))
-    placed = sized.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-
-    suspects = (
-        map_slices(placed, _quantise_rows, _QUANTISED)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy(*_BLOCK_PAIR)
-        .applyInArrow(lambda pair: _screen(pair, threshold), from_arrow_schema(_SUSPECTS))
+    named = stage(
+        rows.where("vec_id IS NOT NULL")
+        .groupBy("vec_id")
+        .agg(F.max(usable).alias("embedding"))
+        .withColumn("digest", F.array(*(F.xxhash64(F.lit(seed), "embedding") for seed in range(2))))
     )
-    links = stage(
-        suspects.join(placed, "vec_id")
-        .groupBy(*_BLOCK_PAIR)
-        .applyInArrow(lambda pair: _verify(pair, threshold), from_arrow_schema(_LINKS))
+    distinct = stage(
+        named.where("embedding IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding"))
     )
+    links = _links(distinct, threshold, block_vectors)
     components = connected_components(links, "vec_id", "linked_to").withColumnRenamed("node", "vec_id")
-    facts = (
-        named.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    classes = stage(
+        distinct.selectExpr("vec_id", "digest", "copies - 1 AS n_links", "vec_id AS component_id")
         .unionByName(links.drop("linked_to"), allowMissingColumns=True)
         .unionByName(components, allowMissingColumns=True)
+        .groupBy("vec_id")
+        .agg(F.max("digest"), F.sum("n_links"), F.min("component_id"))
+        .drop("vec_id")
+        .toDF("digest", "n_links", "component_id")
     )
     return (
-        facts.groupBy("vec_id")
-        .agg(F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+        named.join(classes, "digest", "left")
+        .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id")
         .unionByName(rows.where("vec_id IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id"))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )

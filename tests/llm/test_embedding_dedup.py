@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tabulark.errors import Refused
 from tabulark.llm.embedding_dedup import embedding_duplicates, possible_pairs, quantise
 from tests.llm.support import smallest_reachable
 from tests.support import INF, NAN, assert_rows, table_of
@@ -48,3 +49,16 @@ def test_odd_vectors_link_with_nothing(spark):
     table = table_of(spark, "vec_id int, embedding array<double>, block int", *((*row, 0) for row in unusable + usable))
     expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (None, 0, None, True)]
     assert_rows(embedding_duplicates(table, block_vectors=1), expected + [(at, 0, at, True) for at, _ in unusable])
+
+
+def test_copies_are_counted_rather_than_compared(spark):
+    # Pair by pair, these would be 45 billion products. The first two kinds have a cosine of 0.97.
+    table = spark.range(300_000).selectExpr("id AS vec_id", "array(4D, array(0D, 1D, 9D)[int(id % 3)]) AS embedding")
+    found = embedding_duplicates(table).groupBy("n_links", "component_id", "kept").count()
+    expected = [(199_999, 0, True, 1), (199_999, 0, False, 199_999), (99_999, 2, True, 1), (99_999, 2, False, 99_999)]
+    assert_rows(found, expected)
+
+
+def test_a_threshold_that_is_no_cosine_is_refused(spark):
+    with pytest.raises(Refused):
+        embedding_duplicates(table_of(spark, "vec_id int, embedding array<double>"), threshold=95)
