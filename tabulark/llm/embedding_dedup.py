@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabulark.errors import Refused
+from tabulark.frames import parallelism
 from tabulark.llm.arrays import binary_rows, flat_bytes
 from tabulark.llm.components import connected_components, merge_classes
 from tabulark.llm.tasks import batch_of, map_slices
 from tabulark.sources.storage import stage
 
-BLOCK_VECTORS = 2**13
+BLOCK_VECTORS = 2**16
 BLOCK_COMPONENTS = 2**22
-TILE_ROWS = 128
+# A tile of products fits the cache of one core.
+TILE_ROWS = 256
+TILE_COLUMNS = 1024
 
 # Covers the rounding of the bound itself, part of which is computed in single precision.
 _SLACK = 1e-5
@@ -45,6 +48,14 @@ class Quantised(NamedTuple):
     errors: np.ndarray
 
 
+class Tile(NamedTuple):
+    """Positions of vectors, and which of their pairs may link. Every row and column has such a pair."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    mask: np.ndarray
+
+
 def quantise(vectors: np.ndarray) -> Quantised:
     """Normalise the non-zero rows of a matrix and round each to 255 levels of its own."""
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -53,8 +64,8 @@ def quantise(vectors: np.ndarray) -> Quantised:
     return Quantised(codes.astype(np.int8), scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
 
 
-def possible_pairs(vectors: Quantised, n_low: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs that may reach `threshold`, a tile at a time, as rows and a mask of their partners among all rows.
+def possible_pairs(vectors: Quantised, n_low: int, threshold: float) -> Iterator[Tile]:
+    """The pairs that may reach `threshold`, a tile at a time.
 
     The first `n_low` vectors are paired with the others or, if there are no others, once with each other.
     """
@@ -63,18 +74,21 @@ def possible_pairs(vectors: Quantised, n_low: int, threshold: float) -> Iterator
     exact = np.float32 if codes.shape[1] * 127**2 < 2**24 else np.float64
     codes, column_scales, one_block = codes.astype(exact), scales.astype(exact), n_low == len(codes)
     for first in range(0, n_low, TILE_ROWS):
-        rows, start = np.arange(first, min(first + TILE_ROWS, n_low)), first if one_block else n_low
-        products = codes[rows] @ codes[start:].T
-        products *= column_scales[start:]
-        if one_block:
-            products[np.tril_indices(len(rows))] = -np.inf
-        needed = threshold - _SLACK - errors[rows]
-        hopeful = products.max(axis=1) * scales[rows] + (1 + errors[rows]) * errors[start:].max() >= needed
-        if hopeful.any():
-            rows, mask = rows[hopeful], np.zeros((hopeful.sum(), len(codes)), bool)
-            bounds = products[hopeful] * scales[rows, None] + (1 + errors[rows, None]) * errors[start:]
-            mask[:, start:] = bounds >= needed[hopeful, None]
-            yield rows, mask
+        down = slice(first, min(first + TILE_ROWS, n_low))
+        needed = threshold - _SLACK - errors[down]
+        for start in range(first if one_block else n_low, len(codes), TILE_COLUMNS):
+            across = slice(start, start + TILE_COLUMNS)
+            products = codes[down] @ codes[across].T
+            products *= column_scales[across]
+            if start == first:
+                products[np.tril_indices(len(products))] = -np.inf
+            hopeful = products.max(axis=1) * scales[down] + (1 + errors[down]) * errors[across].max() >= needed
+            if hopeful.any():
+                rows = first + np.flatnonzero(hopeful)
+                bounds = products[hopeful] * scales[rows, None] + (1 + errors[rows, None]) * errors[across]
+                mask = bounds >= needed[hopeful, None]
+                in_rows, in_columns = mask.any(axis=1), mask.any(axis=0)
+                yield Tile(rows[in_rows], start + np.flatnonzero(in_columns), mask[in_rows][:, in_columns])
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -83,13 +97,15 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _dot_products(vectors: np.ndarray, rows: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """The full-precision products of the masked pairs. Where they are many, as among copies, BLAS does them."""
-    partners = np.flatnonzero(mask.any(axis=0))
-    if mask.sum() > 4 * len(partners):
-        return (vectors[rows] @ vectors[partners].T)[mask[:, partners]]
-    at, others = np.nonzero(mask)
-    return np.einsum("ij,ij->i", vectors[rows[at]], vectors[others])
+def _true_links(vectors: np.ndarray, squares: np.ndarray, tile: Tile, threshold: float) -> np.ndarray:
+    """The tile's mask, less the pairs that fail in full precision. Where they are many, BLAS multiplies them."""
+    rows, columns, mask = tile
+    if mask.sum() > 4 * len(columns):
+        products = vectors[rows] @ vectors[columns].T
+    else:
+        products, (down, across) = np.zeros(mask.shape), np.nonzero(mask)
+        products[down, across] = np.einsum("ij,ij->i", vectors[rows[down]], vectors[columns[across]])
+    return mask & (products / np.sqrt(np.outer(squares[rows], squares[columns])) >= threshold)
 
 
 def _quantise_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,9 +129,8 @@ def _screen(pair: pa.Table, threshold: float) -> pa.Table:
     codes = flat_bytes(pair["codes"].combine_chunks())[0].view(np.int8).reshape(len(pair), -1)
     quantised = Quantised(codes, pair["scale"].to_numpy(), pair["error"].to_numpy())
     suspect = np.zeros(len(pair), bool)
-    for rows, mask in possible_pairs(quantised, n_low, threshold):
-        suspect |= mask.any(axis=0)
-        suspect[rows] |= mask.any(axis=1)
+    for tile in possible_pairs(quantised, n_low, threshold):
+        suspect[tile.rows] = suspect[tile.columns] = True
     return pair.select(_SUSPECTS.names).filter(suspect).cast(_SUSPECTS)
 
 
@@ -126,21 +141,26 @@ def _verify(pair: pa.Table, threshold: float) -> pa.Table:
     squares = np.einsum("ij,ij->i", vectors, vectors)
     ranked_ids, rank = np.unique(ids, return_inverse=True)
     labels, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for rows, mask in possible_pairs(quantise(vectors), n_low, threshold):
-        at, others = np.nonzero(mask)
-        linked = _dot_products(vectors, rows, mask) / np.sqrt(squares[rows[at]] * squares[others]) >= threshold
-        ones, others = rows[at[linked]], others[linked]
-        np.add.at(n_links, rank[ones], copies[others])
-        np.add.at(n_links, rank[others], copies[ones])
-        merge_classes(labels, rank[ones], rank[others])
+    for tile in possible_pairs(quantise(vectors), n_low, threshold):
+        linked, ones, others = _true_links(vectors, squares, tile, threshold), rank[tile.rows], rank[tile.columns]
+        n_links[ones] += linked @ copies[tile.columns]
+        n_links[others] += copies[tile.rows] @ linked
+        down, across = np.nonzero(linked & (labels[ones, None] != labels[others]))
+        merge_classes(labels, ones[down], others[across])
     return pa.table(batch_of(_LINKS, ranked_ids, ranked_ids[labels], n_links).filter(n_links > 0))
 
 
+def _block_count(sized: DataFrame, block_vectors: int) -> int:
+    """Codes are shuffled once per block, so take the fewest blocks that fit a task and give each core a pair."""
+    n_vectors, n_components = sized.agg(F.count("*"), F.sum("dimensions")).first()
+    for_all_cores = min(math.sqrt(2 * parallelism(sized)), n_vectors / TILE_COLUMNS)
+    return math.ceil(max(1, for_all_cores, n_vectors / block_vectors, (n_components or 0) / BLOCK_COMPONENTS))
+
+
 def _links(distinct: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
     """The results of `_verify` for every two blocks of the usable, distinct vectors."""
     sized = distinct.select("vec_id", "copies", "embedding", F.size("embedding").alias("dimensions"))
-    n_vectors, n_components = sized.agg(F.count("*"), F.sum("dimensions")).first()
-    n_blocks = max(1, math.ceil(n_vectors / block_vectors), math.ceil((n_components or 0) / BLOCK_COMPONENTS))
+    n_blocks = _block_count(sized, block_vectors)
     placed = sized.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
     suspects = (
         map_slices(placed, _quantise_rows, _QUANTISED)

@@ -25,12 +25,22 @@ def cosines(vectors: np.ndarray) -> np.ndarray:
 def test_the_bound_passes_every_link_and_little_else(dimensions):
     vectors = clustered_vectors(dimensions)
     quantised, passed = quantise(vectors), np.zeros((600, 600), bool)
-    for rows, mask in possible_pairs(quantised, 600, 0.95):
-        passed[rows] = mask
+    for rows, columns, mask in possible_pairs(quantised, 600, 0.95):
+        passed[np.ix_(rows, columns)] = mask
     assert passed[np.triu(cosines(vectors) >= 0.95, 1)].all() and not np.tril(passed).any()
     assert cosines(vectors)[passed].min() > 0.95 - 5 * quantised.errors.max()
 
 
+@pytest.mark.parametrize("n_low", [300, 2400])
+def test_tiles_cover_each_pair_of_large_blocks_once(n_low):
+    seen, wanted = np.zeros((2400, 2400), int), np.triu(np.ones((2400, 2400), int), 1)
+    for rows, columns, mask in possible_pairs(quantise(np.ones((2400, 3))), n_low, 0.95):
+        seen[np.ix_(rows, columns)] += mask
+    if n_low < 2400:
+        wanted[n_low:] = wanted[:, :n_low] = 0
+    assert np.array_equal(seen, wanted)
+
+
 @pytest.mark.parametrize("block_vectors", [70, 1000])
 def test_links_and_components_equal_brute_force(spark, block_vectors):
     vectors = clustered_vectors(32).astype(np.float32)
