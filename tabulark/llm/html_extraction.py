@@ -32,6 +32,21 @@ def _content(nodes: list[Node], position: int) -> list[int]:
     return [child for child in nodes[position].children if not nodes[child].is_furniture]
 
 
+def _search_range(nodes: list[Node]) -> range:
+    """Where the article may lie: in the article that has the page's only title, else in `main`, else anywhere."""
+    root = 0
+    for is_sought in (lambda node: node.has_main, lambda node: node.has_title):
+        step = root
+        while len(holders := [child for child in _content(nodes, step) if is_sought(nodes[child])]) == 1:
+            step = holders[0]
+            if nodes[step].has_main or (nodes[step].is_article and len(_content(nodes, step)) > 1):
+                root = step if nodes[step].chars else root
+    last = root
+    while nodes[last].children:
+        last = nodes[last].children[-1]
+    return range(root, last + 1)
+
+
 def _whole_article(nodes: list[Node], densest: int) -> int:
     """The node to extract, given the one with the greatest density sum, which may be too small or too large."""
     path = _path_to_body(nodes, densest)
@@ -78,8 +93,7 @@ def main_text(html: str) -> str:
     """
     nodes = parse_blocks(html)
     densities = [composite_density(node, nodes[0]) for node in nodes]
-    sums = [sum(densities[child] for child in _content(nodes, position)) for position in range(len(nodes))]
-    densest = sums.index(max(sums))
+    densest = max(_search_range(nodes), key=lambda at: sum(densities[child] for child in _content(nodes, at)))
     threshold = min(densities[step] for step in _path_to_body(nodes, densest))
     dense = [density >= threshold and density > 0 for density in densities]
     main = _whole_article(nodes, densest)

@@ -42,6 +42,13 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Class names that begin so describe the layout around an element, or its topic.
 _MODIFIERS = frozenset("category has no tag with without".split())
+# Headings that announce reader comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies|kommentare?|commentaires?|comentarios?)[ :(\d)]*|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+# The longest line that is taken for the name and date above a comment.
+_BYLINE_CHARS = 60
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Such a reference names no character, and Python refuses to convert numbers of thousands of digits.
@@ -61,6 +68,7 @@ class Node:
     is_article: bool = False
     has_main: bool = False
     has_title: bool = False
+    articles: int = 0
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -84,7 +92,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE
     if in_article or tag in HEADINGS or words & _ARTICLE_WORDS:
         marks -= {"header"}
-    return bool(marks) or attributes.get("role") in _FURNITURE_ROLES
+    return bool(marks) or attributes.get("role") in _FURNITURE_ROLES or attributes.get("itemprop") == "comment"
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -137,6 +145,7 @@ class _TreeBuilder(HTMLParser):
         if is_block:
             node = Node(block, tag, attributes.get("class", ""), is_furniture=bool(marked), has_title=tag == "h1")
             node.is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
+            node.articles = int(tag == "article")
             node.has_main = tag == "main" or attributes.get("role") == "main"
             block, in_article = len(self.nodes), in_article or node.is_article or node.has_main
             self.nodes.append(node)
@@ -171,6 +180,58 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
+def _announces_comments(nodes: list[Node], box: Node) -> bool:
+    """Whether the box opens with a heading such as "12 comments"."""
+    headings = (nodes[child] for child in box.children[:1] if nodes[child].tag in HEADINGS)
+    return any(_COMMENTS_HEADING.fullmatch(nodes[run].text) for heading in headings for run in heading.children)
+
+
+def _is_thread(nodes: list[Node], box: Node, in_story: bool) -> bool:
+    """Whether most of the box is a series of posts: articles or, outside the story, texts under a short byline."""
+
+    def is_post(node: Node) -> bool:
+        if node.tag == "article":
+            return not node.has_title
+        if in_story or node.tag not in ("div", "li") or len(node.children) < 2:
+            return False
+        byline = nodes[node.children[0]]
+        return byline.tag not in HEADINGS and 0 < byline.chars <= _BYLINE_CHARS
+
+    posts = [nodes[child].chars for child in box.children if is_post(nodes[child])]
+    return len(posts) > 1 and 2 * sum(posts) > box.chars
+
+
+def _wraps_the_page(node: Node, body: Node, after_title: bool) -> bool:
+    """Some sites put the whole page in a form, or name its wrapper after the sidebar that it makes room for."""
+    holds_only_article = node.articles == body.articles == 1 and node.tag not in _FURNITURE and not after_title
+    holds_everything = node.tag == "form" and node.chars == body.chars and node.link_chars > 0
+    holds_most = node.tag != "header" and 2 * node.chars > body.chars
+    return node.has_main or (holds_most and (node.has_title or holds_only_article or holds_everything))
+
+
+def _settle_furniture(nodes: list[Node]) -> None:
+    """Pass the marks down, lift them from wrappers, and add them to unnamed comments that follow the story's start.
+
+    The story is the first box that holds the title together with its text.
+    """
+    story, after_title = set(), False
+    for position, node in enumerate(nodes[1:], start=1):
+        if _wraps_the_page(node, nodes[0], after_title):
+            node.is_furniture = False
+        elif nodes[node.parent].is_furniture:
+            node.is_furniture = True
+        elif after_title and len(node.children) > 1 and not node.has_title:
+            is_thread = bool(story) and _is_thread(nodes, node, node.parent in story)
+            node.is_furniture |= is_thread or _announces_comments(nodes, node)
+        after_title |= node.tag == "h1" and not node.is_furniture
+        if node.parent in story:
+            story.add(position)
+        elif not story and node.has_title and node.tag != "header" and not node.is_furniture:
+            n_paragraphs = sum(nodes[child].tag == "p" for child in node.children)
+            if n_paragraphs >= (1 if node.is_article else 2):
+                story.add(position)
+
+
 def parse_blocks(html: str) -> list[Node]:
     """The blocks and text runs of a page in document order; the first stands for the body."""
     builder = _TreeBuilder()
@@ -188,10 +249,6 @@ def parse_blocks(html: str) -> list[Node]:
         parent.link_tags += node.link_tags
         parent.has_main |= node.has_main
         parent.has_title |= node.has_title
-    for node in nodes:
-        # Some sites wrap the whole page in a form, or name the wrapper after the sidebar that it makes room for.
-        if node.has_main or (node.has_title and node.tag != "header" and 2 * node.chars > nodes[0].chars):
-            node.is_furniture = False
-        elif node.parent >= 0:
-            node.is_furniture |= nodes[node.parent].is_furniture
+        parent.articles += node.articles
+    _settle_furniture(nodes)
     return nodes

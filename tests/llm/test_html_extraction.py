@@ -16,6 +16,7 @@ BLOCKS = ["The title", "A first paragraph that goes on. " * 6 + "End.", "Short."
 TITLE, BODY = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + '<li><a href="/x">Another page</a></li>' * 6 + "</ul>"
 CHATTER = "<p>" + "What a reader had to say about it. " * 30 + "</p>"
+THREAD = f"<div><b>A reader, yesterday</b>{CHATTER}</div>" * 5
 
 
 @pytest.mark.parametrize(
@@ -38,6 +39,41 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{TITLE}{BODY}</article><div>{CHATTER * 6}</div>",
+        f"<main>{TITLE}{BODY}</main><div>{CHATTER * 6}</div>",
+        f"<div>{TITLE}{BODY}</div><div>{THREAD}</div>",
+        f"<main><div>{TITLE}{BODY}</div><div><h3>What you say</h3>{THREAD}</div></main>",
+        f"<div>{TITLE}{BODY}<div><h3>Kommentare (6)</h3>{CHATTER * 6}</div></div>",
+        f"<article>{TITLE}{BODY}<section>{f'<article>{CHATTER}</article>' * 3}</section></article>",
+        f'<div>{TITLE}{BODY}<div itemprop="comment">{CHATTER}</div></div>',
+        f'<div>{TITLE}{BODY}</div><div id="comments"><article>{CHATTER * 6}</article></div>',
+    ],
+    ids="beside_article beside_main thread thread_in_main announced nested_articles microdata one_long_post".split(),
+)
+def test_comments_longer_than_the_article_are_left_out(page):
+    assert main_text(LINKS + page).split("\n\n") == BLOCKS
+
+
+def test_an_interview_within_the_article_is_no_thread():
+    assert main_text(f"<article>{TITLE}{BODY}<div>{THREAD}</div></article>").count("A reader, yesterday") == 5
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="post comments-open">{}</article><footer>x</footer>',
+        '<header><h1>Site</h1></header><div class="content-sidebar-wrap"><article>{}</article><aside>x</aside></div>',
+        "<form>" + LINKS + "<div>{}</div></form>",
+    ],
+    ids=["article", "wrapper", "form"],
+)
+def test_a_misnamed_wrapper_needs_no_main_heading_to_be_kept(layout):
+    assert main_text(layout.format(f"<h2>{BLOCKS[0]}</h2>{BODY}")).split("\n\n") == BLOCKS
+
+
 def test_notices_around_a_short_article_do_not_outweigh_it():
     notices = "<div>Please accept our terms before you go on reading.</div>" * 4
     assert main_text(f"{LINKS}{notices}<div>{TITLE}<p>{BLOCKS[3]}</div>{notices}") == f"{BLOCKS[0]}\n\n{BLOCKS[3]}"
