@@ -1,11 +1,12 @@
 """A forgiving parse of HTML into a tree of blocks, which notes what the markup itself calls page furniture."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from tabulark.llm.html_tokens import tokens
+
 # Groups of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("p blockquote pre ul ol dl table figure".split())
@@ -51,8 +52,6 @@ _COMMENTS_HEADING = re.compile(
 _BYLINE_CHARS = 60
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Such a reference names no character, and Python refuses to convert numbers of thousands of digits.
-_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -80,7 +79,6 @@ class _Open(NamedTuple):
     tag: str
     block: int
     unseen: bool
-    in_link: bool
     in_article: bool
 
 
@@ -100,47 +98,48 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(by_style) or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Inline elements make no nodes: their text joins the run around them, and only links count as tags."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.nodes = [Node(-1, "body")]
-        self._open = [_Open("body", 0, False, False, False)]
-        self._n_open = Counter()
+        self._open = [_Open("body", 0, False, False)]
+        # For each tag, the blocks that its open elements are or lie in.
+        self._blocks_of = defaultdict(list)
         self._run: list[str] = []
         self._link_chars = self._links = 0
+        self._in_link = False
 
     def end_run(self) -> None:
-        if text := " ".join("".join(self._run).split()):
+        if self._run and (text := " ".join("".join(self._run).split())):
             run = Node(self._open[-1].block, "", text=text, chars=len(text), tags=self._links, link_tags=self._links)
             run.link_chars = min(self._link_chars, len(text))
             self.nodes.append(run)
             self._links = 0
         self._run, self._link_chars = [], 0
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self._open[-1].unseen:
-            self._run.append(data)
-            if self._open[-1].in_link:
-                self._link_chars += len(data)
+            self._run.append(text)
+            if self._in_link:
+                self._link_chars += len(text)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif tag == "hr":
             self.end_run()
         elif tag not in _VOID and tag not in ("html", "head", "body"):
-            self._open_element(tag, {name: value or "" for name, value in attrs})
+            self._open_element(tag, attributes)
 
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         is_block = tag in _BLOCKS and not self._open[-1].unseen
         if is_block:
             self._end_implied_blocks(tag)
             self.end_run()
-        _, block, unseen, in_link, in_article = self._open[-1]
+        _, block, unseen, in_article = self._open[-1]
         # Within listings, classes such as "comment" only colour the code.
-        may_be_marked = (attributes or tag in _FURNITURE) and not (self._n_open["pre"] or self._n_open["code"])
+        may_be_marked = (attributes or tag in _FURNITURE) and not (self._blocks_of["pre"] or self._blocks_of["code"])
         marked = may_be_marked and (_is_furniture(tag, attributes, in_article) or _is_hidden(attributes))
         if is_block:
             node = Node(block, tag, attributes.get("class", ""), is_furniture=bool(marked), has_title=tag == "h1")
@@ -152,33 +151,34 @@ class _TreeBuilder(HTMLParser):
         elif marked or tag in _UNSEEN:
             unseen = True
         elif tag == "a" and "href" in attributes and not unseen:
-            in_link = True
+            self._in_link = True
             self._links += 1
-        self._open.append(_Open(tag, block, unseen, in_link, in_article))
-        self._n_open[tag] += 1
+        self._open.append(_Open(tag, block, unseen, in_article))
+        self._blocks_of[tag].append(block)
 
     def _end_implied_blocks(self, tag: str) -> None:
         ended = _ENDS.get(tag, ())
         while (current := self.nodes[self._open[-1].block].tag) == "p" or current in HEADINGS or current in ended:
-            self.handle_endtag(current)
+            self.end(current)
 
-    def handle_endtag(self, tag: str) -> None:
-        if not self._n_open[tag]:
+    def end(self, tag: str) -> None:
+        """Close the innermost element of that name with all inside it; but no inline element closes a block."""
+        self._in_link &= tag != "a"
+        if not self._blocks_of[tag]:
             if tag == "p":
                 self.end_run()
             return
+        if tag not in _BLOCKS and self._blocks_of[tag][-1] != self._open[-1].block:
+            return
         while True:
             if self._open[-1].block != self._open[-2].block:
                 self.end_run()
             closed = self._open.pop().tag
-            self._n_open[closed] -= 1
+            self._blocks_of[closed].pop()
+            self._in_link &= closed != "a"
             if closed == tag:
                 return
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read `<![...>` as a comment, where the standard parser may raise an error."""
-        return self.parse_bogus_comment(i, report)
-
 
 def _announces_comments(nodes: list[Node], box: Node) -> bool:
     """Whether the box opens with a heading such as "12 comments"."""
@@ -235,8 +235,13 @@ def _settle_furniture(nodes: list[Node]) -> None:
 def parse_blocks(html: str) -> list[Node]:
     """The blocks and text runs of a page in document order; the first stands for the body."""
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
-    builder.close()
+    for token in tokens(html):
+        if isinstance(token, str):
+            builder.add_text(token)
+        elif token.attributes is None:
+            builder.end(token.name)
+        else:
+            builder.start(*token)
     builder.end_run()
     nodes = builder.nodes
     for position, node in enumerate(nodes[1:], start=1):

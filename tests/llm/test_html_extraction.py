@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabulark.llm.html_extraction import composite_density, extract_main_text, main_text
+from tabulark.llm.html_tokens import Tag, tokens
 from tabulark.llm.html_tree import parse_blocks
 from tabulark.llm.queries import html_extraction
 from tests.support import assert_rows, table_of
@@ -89,6 +90,26 @@ def test_misleading_names_and_references_do_no_harm():
     assert main_text(page) == "Related\n\nx # y\n\n\N{REPLACEMENT CHARACTER}"
 
 
+def test_tags_are_read_as_a_browser_reads_them():
+    page = """<!DOCTYPE x><A HREF=/a/ title='1 > 0' Title=no hidden>1 < 2 &lt; 3</a ><!--><!-- <p> --><svg/>"""
+    page += "<a href=/b/><script>'<p></scripts>'</SCRIPT>end"
+    assert list(tokens(page)) == [
+        *(Tag("a", {"href": "/a/", "title": "1 > 0", "hidden": ""}), "1 < 2 < 3", Tag("a", None)),
+        *(Tag("svg", {}), Tag("svg", None), Tag("a", {"href": "/b/"}), Tag("script", {}), Tag("script", None), "end"),
+    ]
+
+
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", "<a b='", "</", "<![", "<?", "<a b= ", "<script>"])
+def test_a_flood_of_unfinished_markup_is_read_once(unfinished):
+    assert main_text("<p>The text" + unfinished * 200_000) == "The text"
+
+
+@pytest.mark.parametrize("opening", ["<font>", "<span>", '<a href="/">'])
+def test_a_misplaced_inline_end_tag_does_not_end_the_article(opening):
+    body = BODY.replace("first", f"first</{opening.strip('<>').split()[0]}>", 1)
+    assert main_text(f"{opening}<article>{TITLE}{body}</article><div>(c) Someone</div>").split("\n\n") == BLOCKS
+
+
 def test_links_lower_the_density_of_a_node():
     nodes = parse_blocks('<p>twelve chars</p><p><a href="/">twelve</a> chars</p><p><a href="/">twelve chars</a></p>')
     plain, mixed, linked = (composite_density(node, nodes[0]) for node in nodes if node.tag == "p")
