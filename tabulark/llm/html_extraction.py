@@ -47,6 +47,10 @@ def _search_range(nodes: list[Node]) -> range:
     return range(root, last + 1)
 
 
+def _has_title_and_more(node: Node) -> bool:
+    return node.has_title and (node.tags > 1 or len(node.children) > 1)
+
+
 def _whole_article(nodes: list[Node], densest: int) -> int:
     """The node to extract, given the one with the greatest density sum, which may be too small or too large."""
     path = _path_to_body(nodes, densest)
@@ -58,7 +62,7 @@ def _whole_article(nodes: list[Node], densest: int) -> int:
     # Beside a short article, a few notices are enough to give the wrapper around all of them the greatest sum.
     while not any(nodes[child].tag in ("", "p") for child in _content(nodes, densest)):
         plain_chars = {child: nodes[child].chars - nodes[child].link_chars for child in _content(nodes, densest)}
-        titled = next((child for child in plain_chars if nodes[child].has_title and nodes[child].tags > 1), None)
+        titled = next((child for child in plain_chars if _has_title_and_more(nodes[child])), None)
         if titled is None or not (nodes[titled].is_article or plain_chars[titled] == max(plain_chars.values())):
             break
         densest = titled

@@ -9,6 +9,7 @@ from tabulark.llm.html_tokens import tokens
 
 # Groups of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_MINOR_HEADINGS = HEADINGS - {"h1", "h2"}
 PROSE = HEADINGS | frozenset("p blockquote pre ul ol dl table figure".split())
 _BLOCKS = PROSE | frozenset(
     "address article aside caption center dd details dialog div dt fieldset figcaption footer form header hgroup li "
@@ -16,8 +17,8 @@ _BLOCKS = PROSE | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas datalist iframe noframes noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas datalist iframe label noframes noscript object script select style svg template textarea "
+    "title video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # The open blocks that the start of another one ends, besides a paragraph or heading.
@@ -40,6 +41,8 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pager pagination popup promo related replies reply respond share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Those that are unmistakable even when run together with other words, as in "cookiebar".
+_FURNITURE_STEMS = re.compile("advert|breadcrumb|comment(?!ar|at|ed)|cookie|footer|navbar|newsletter|sidebar")
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Class names that begin so describe the layout around an element, or its topic.
 _MODIFIERS = frozenset("category has no tag with without".split())
@@ -83,16 +86,23 @@ class _Open(NamedTuple):
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    # A heading's id usually repeats its words.
-    names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}".split()
-    split = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names)
-    words = {word for parts in split if _MODIFIERS.isdisjoint(parts[:-1]) for word in parts}
-    marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE
+    # A heading's id usually repeats its words, and a custom element is named like a class.
+    names = attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", ""), tag if "-" in tag else ""
+    split = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in " ".join(names).split())
+    telling = [parts for parts in split if _MODIFIERS.isdisjoint(parts[:-1])]
+    words = {word for parts in telling for word in parts}
+    stems = {stem for parts in telling for stem in _FURNITURE_STEMS.findall("".join(parts))}
+    marks = words & _FURNITURE_WORDS | stems | {tag} & _FURNITURE
     if in_article or tag in HEADINGS or words & _ARTICLE_WORDS:
         marks -= {"header"}
     return bool(marks) or attributes.get("role") in _FURNITURE_ROLES or attributes.get("itemprop") == "comment"
 
 
+def _is_block(tag: str) -> bool:
+    """A custom element that is named like furniture needs a node, as it may turn out to wrap the page."""
+    return tag in _BLOCKS or ("-" in tag and _is_furniture(tag, {}, False))
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     by_style = _HIDING_STYLE.search(attributes.get("style", ""))
     return bool(by_style) or "hidden" in attributes or attributes.get("aria-hidden") == "true"
@@ -133,13 +143,14 @@ class _TreeBuilder:
             self._open_element(tag, attributes)
 
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
-        is_block = tag in _BLOCKS and not self._open[-1].unseen
+        is_block = _is_block(tag) and not self._open[-1].unseen
         if is_block:
             self._end_implied_blocks(tag)
             self.end_run()
         _, block, unseen, in_article = self._open[-1]
         # Within listings, classes such as "comment" only colour the code.
-        may_be_marked = (attributes or tag in _FURNITURE) and not (self._blocks_of["pre"] or self._blocks_of["code"])
+        in_listing = self._blocks_of["pre"] or self._blocks_of["code"]
+        may_be_marked = (attributes or tag in _FURNITURE or "-" in tag) and not in_listing
         marked = may_be_marked and (_is_furniture(tag, attributes, in_article) or _is_hidden(attributes))
         if is_block:
             node = Node(block, tag, attributes.get("class", ""), is_furniture=bool(marked), has_title=tag == "h1")
@@ -168,7 +179,7 @@ class _TreeBuilder:
             if tag == "p":
                 self.end_run()
             return
-        if tag not in _BLOCKS and self._blocks_of[tag][-1] != self._open[-1].block:
+        if self._blocks_of[tag][-1] != self._open[-1].block and not _is_block(tag):
             return
         while True:
             if self._open[-1].block != self._open[-2].block:
@@ -209,8 +220,22 @@ def _wraps_the_page(node: Node, body: Node, after_title: bool) -> bool:
     return node.has_main or (holds_most and (node.has_title or holds_only_article or holds_everything))
 
 
+def _mark_boxes_before(nodes: list[Node], story: int) -> None:
+    """Mark the boxes under a minor heading that end before the story begins: they are unnamed sidebars."""
+    around, marked, step = set(), set(), story
+    while step:
+        around.add(step := nodes[step].parent)
+    for position, node in enumerate(nodes[1:story], start=1):
+        is_beside = node.parent in around and position not in around
+        is_headed = any(nodes[child].tag in _MINOR_HEADINGS for child in node.children[:1])
+        claims_story = node.has_title or node.has_main or node.articles > 0
+        if node.parent in marked or (is_beside and is_headed and not claims_story):
+            marked.add(position)
+            node.is_furniture = True
+
+
 def _settle_furniture(nodes: list[Node]) -> None:
-    """Pass the marks down, lift them from wrappers, and add them to unnamed comments that follow the story's start.
+    """Pass the marks down, lift them from wrappers, and add them to unnamed boxes around the story.
 
     The story is the first box that holds the title together with its text.
     """
@@ -230,6 +255,7 @@ def _settle_furniture(nodes: list[Node]) -> None:
             n_paragraphs = sum(nodes[child].tag == "p" for child in node.children)
             if n_paragraphs >= (1 if node.is_article else 2):
                 story.add(position)
+                _mark_boxes_before(nodes, position)
 
 
 def parse_blocks(html: str) -> list[Node]:

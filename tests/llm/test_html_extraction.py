@@ -58,6 +58,31 @@ def test_comments_longer_than_the_article_are_left_out(page):
     assert main_text(LINKS + page).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f'<div class="cookiebar">{CHATTER}</div>',
+        f'<div id="usercomments">{CHATTER}</div>',
+        f'<div class="side-bar">{CHATTER}</div>',
+        "<cookie-banner><p>We use cookies here.</cookie-banner>",
+        "<label>Your address</label><input>",
+    ],
+    ids="cookiebar usercomments side_bar custom_element label".split(),
+)
+def test_furniture_is_known_however_its_name_is_spelled(furniture):
+    page = f'<app-sidebar-layout><div>{TITLE}{furniture}<div class="commentary">{BODY}</div></div></app-sidebar-layout>'
+    assert main_text(page).split("\n\n") == BLOCKS
+
+
+def test_a_long_unnamed_sidebar_before_the_article_is_left_out():
+    assert main_text(f"<div><h3>About us</h3>{CHATTER * 3}</div><div>{TITLE}{BODY}</div>").split("\n\n") == BLOCKS
+
+
+def test_an_article_without_paragraph_tags_is_told_from_the_footer():
+    page = f"{LINKS}<div>{TITLE}{'<br>'.join(BLOCKS[1:])}</div><div>(c) Someone</div>"
+    assert main_text(page).split("\n\n") == [BLOCKS[0], " ".join(BLOCKS[1:])]
+
+
 def test_an_interview_within_the_article_is_no_thread():
     assert main_text(f"<article>{TITLE}{BODY}<div>{THREAD}</div></article>").count("A reader, yesterday") == 5
 
