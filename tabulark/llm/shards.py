@@ -1,10 +1,10 @@
 """Dealing rows out to ordered shards, and keeping track of the files that they are written to."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.functions.columns import lookup
 from tabulark.llm.tasks import shuffle_partitions
 from tabulark.sources.storage import exists, glob_escape, qualified
 
@@ -12,7 +12,6 @@ SAMPLES_PER_SHARD = 32
 MAX_SHARDS = 100_000
 
 _MANIFEST = "manifest"
-_SMALLEST_ID = -(2**63)
 
 
 def shard_bounds(docs: DataFrame, weight: Column, shard_weight: int) -> np.ndarray:
@@ -30,13 +29,19 @@ def shard_bounds(docs: DataFrame, weight: Column, shard_weight: int) -> np.ndarr
     return np.sort(ids)[np.arange(1, n_shards) * len(ids) // n_shards]
 
 
-def into_shards(docs: DataFrame, bounds: np.ndarray, tie_break: Column) -> DataFrame:
-    """`docs` with one partition per shard, in ascending order of `doc_id` (nulls first) and then `tie_break`."""
+def shard_number(doc_id: Column, bounds: np.ndarray) -> Column:
+    """How many of the ascending `bounds` the id has reached, by a binary search in the JVM; 0 for a null id."""
+
+    def advance(reached: Column, step: Column) -> Column:
+        return F.when(lookup(bounds.tolist(), reached + step - 1, "long") <= doc_id, reached + step).otherwise(reached)
 
-    def shard_of(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds, ids.fill_null(_SMALLEST_ID).to_numpy(), "right"), pa.int32())
+    steps = [2**power for power in range(len(bounds).bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-    numbered = docs.withColumn("shard", F.arrow_udf(shard_of, "int")(F.col("doc_id").cast("long")))
+
+def into_shards(docs: DataFrame, bounds: np.ndarray, tie_break: Column) -> DataFrame:
+    """`docs` with one partition per shard, in ascending order of `doc_id` (nulls first) and then `tie_break`."""
+    numbered = docs.withColumn("shard", shard_number(F.col("doc_id").cast("long"), bounds))
     return numbered.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("doc_id", tie_break)
 
 

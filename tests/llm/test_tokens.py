@@ -17,11 +17,12 @@ from tabulark.errors import Refused
 from tabulark.llm import packing
 from tabulark.llm.arrays import offsets_of
 from tabulark.llm.bpe import TrieEncoder, bpe_decode, bpe_encode, trie_branches, trie_encoder
+from tabulark.llm.shards import shard_number
 from tabulark.llm.token_files import read_token_files, write_token_files
 from tabulark.llm.tokenizing import library_encoder, read_tokenizer
 from tabulark.llm.varint import decode_rows, encode_rows
 from tests.llm.support import ODD_TEXTS, made_up_words, unpacked
-from tests.support import assert_rows, rows_of, table_of
+from tests.support import assert_rows, physical_plan, rows_of, table_of
 
 FRAGMENTS = [*"  \n\n\t\r'.,!=-0aasTé  　世📚\x1c", "'s", "'ll", "the", "<|endoftext|>", "<|"]
 
@@ -157,3 +158,13 @@ def test_packing_keeps_every_id_in_order_whatever_the_layout(spark, monkeypatch,
 def test_a_document_is_not_cut_where_that_saves_no_sequence(spark):
     table = table_of(spark, "doc_id int, text string", (1, "a. b. c."), (2, "d. e. f."))
     assert_rows(packing.pack_sequences(table, 1, window=10).select("doc_id", "length"), [(1, 7), (2, 7)])
+
+
+def test_shards_are_found_without_python(spark):
+    ids = [-(2**63), *range(-2, 20), 2**63 - 1]
+    all_bounds = [np.array(bounds, np.int64) for bounds in ([], [5], [0, 3, 3, 9], range(15), [-(2**63), 2**63 - 1])]
+    docs = table_of(spark, "doc_id bigint", (None,), *zip(ids))
+    found = docs.select("doc_id", *(shard_number(docs.doc_id, b).alias(f"n{at}") for at, b in enumerate(all_bounds)))
+    expected = [(doc_id, *(int((bounds <= doc_id).sum()) for bounds in all_bounds)) for doc_id in ids]
+    assert_rows(found, [(None, 0, 0, 0, 0, 0), *expected])
+    assert "Python" not in physical_plan(found)
