@@ -1,5 +1,7 @@
 """Training a model for every uploaded file that has a target column."""
 
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from tabulark.operators.targets import MAX_CLASSES, MIN_CLASSES
 from tabulark.operators.uploads import column_facts, join_lines
 from tabulark.plans.training import train_report
 from tabulark.session import map_jobs
-from tabulark.sources.storage import stage, write_table
+from tabulark.sources.storage import glob_escape, stage, work_folder, write_table
+
+FILES_PER_WAVE = 256
 
 _REPORT_SCHEMA = (
     "upload_id bigint, n_features int, n_classes int, total_rows bigint, train_size bigint, test_size_count bigint, "
@@ -38,6 +42,10 @@ def train_uploads(
     All files are parsed and checked together, in a few passes over `lines`. Each one that can be trained then gets a
     `train_report` of its own in `output/runs/upload_id=<id>`, and `output/refused` lists the others with a `reason`.
     Returns each model's numbers of features, classes and rows, and its accuracy on training and on test rows.
+
+    The submitting process takes `FILES_PER_WAVE` files at a time, and stores their results before it takes more.
+    Names that begin with two underscores belong to the working columns of training, so a file's column of such a name
+    is called after its position, like one without a name.
     """
     spark = lines.sparkSession
     files = stage(_layouts(lines, target))
@@ -49,7 +57,7 @@ def train_uploads(
     write_table(verdicts.where("reason IS NOT NULL").select("upload_id", "reason"), f"{output}/refused")
 
     def train(file: Row) -> tuple:
-        names = unique_names(file.header)
+        names = unique_names([name if name and not name.startswith("__") else "" for name in file.header])
         task = Task(names[file.target_position], [names[position] for position in file.feature_positions])
         values = F.col("label").cast(file.target_type), *(F.col("features")[at] for at in range(len(task.features)))
         table = rows.where(F.col("upload_id") == file.upload_id).select(*values).toDF(*task.columns)
@@ -58,7 +66,12 @@ def train_uploads(
         accuracies = percent_right(run.classifier, run.split.train), run.report.first().accuracy
         return file.upload_id, len(task.features), file.n_classes, *sizes, *accuracies
 
-    return local_table(spark, map_jobs(spark, train, verdicts.where("reason IS NULL").collect()), _REPORT_SCHEMA)
+    results, trainable = work_folder(spark, "upload-models"), verdicts.where("reason IS NULL").toLocalIterator()
+    while True:
+        wave = map_jobs(spark, train, islice(trainable, FILES_PER_WAVE))
+        local_table(spark, wave, _REPORT_SCHEMA).write.parquet(results, mode="append")
+        if len(wave) < FILES_PER_WAVE:
+            return spark.read.schema(_REPORT_SCHEMA).parquet(glob_escape(results))
 
 
 def _layouts(lines: DataFrame, target: str) -> DataFrame:

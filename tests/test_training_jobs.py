@@ -8,7 +8,7 @@ import pytest
 
 from tabulark.ml.classifier import load_model
 from tabulark.ml.task import Task
-from tabulark.plans import retraining, training_queue
+from tabulark.plans import retraining, training_queue, upload_training
 from tabulark.plans.training import cross_validate, score_table, train_report, tune_forest_depth
 from tabulark.plans.upload_training import train_uploads
 from tests.support import NAN, Optimum, assert_rows, from_pandas, half_up_percent, table_of
@@ -138,3 +138,12 @@ def test_every_upload_is_trained_or_refused_with_its_reason(spark, tmp_path):
     (forest,) = model.members
     assert model.task.features == ("a0", "A3")
     assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMaxBins()) == (100, 30, 128)
+
+
+def test_uploads_are_trained_in_waves_whatever_their_columns_are_called(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upload_training, "FILES_PER_WAVE", 1)
+    contents = ["__row_id,__copies,target\n1,1,0\n2,2,1", "a,target\n1,0\n2,1"]
+    lines = [(i, *line) for i, content in enumerate(contents) for line in enumerate(content.split("\n"), 1)]
+    report = train_uploads(table_of(spark, "upload_id bigint, line_no bigint, line_text string", *lines), str(tmp_path))
+    assert_rows(report, [(0, 2, 2, 2, 1, 1, 100.0, 0.0), (1, 1, 2, 2, 1, 1, 100.0, 0.0)])
+    assert load_model(spark, str(tmp_path / "runs" / "upload_id=0" / "model")).task.features == ("_c0", "_c1")
