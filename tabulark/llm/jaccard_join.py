@@ -43,6 +43,14 @@ def _census(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]
     return census.where("digest IS NOT NULL").select(_DESCRIBED.names), census.select(FREQUENT.names).dropna()
 
 
+def _without_copies(texts: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """The texts that stand for their set. A copy would make every shingle of its original count as shared."""
+    copied = sets.where("copies > 1").selectExpr("digest", "doc_id AS original")
+    copies = stage(documents.join(copied, "digest").where("doc_id != original").select("doc_id"))
+    likely, others = screen_by_id(texts, copies)
+    return others.unionByName(likely.join(copies, "doc_id", "left_anti"))
+
+
 def _with_sets(texts: DataFrame, neighbours: DataFrame, shingle_words: int) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,10 +93,11 @@ def near_duplicates(
             F.min("doc_id").alias("doc_id"),
             F.min_by("version", "doc_id").alias("version"),
             F.count("*").alias("copies"),
-            F.sum("n_rows").alias("n_rows"),
+            F.min_by("n_rows", "doc_id").alias("n_rows"),
         )
     )
-    neighbours = stage(find_neighbourhoods(texts.where("doc_id IS NOT NULL"), sets, frequent, shingle_words, percent))
+    originals = _without_copies(texts.where("doc_id IS NOT NULL"), documents, sets)
+    neighbours = stage(find_neighbourhoods(originals, sets, frequent, shingle_words, percent))
     links = join_regions(_with_sets(texts, neighbours, shingle_words), Goal(percent, count_links), task_load)
 
     components = connected_components(links, "doc_id", "linked_to").withColumnRenamed("node", "doc_id")

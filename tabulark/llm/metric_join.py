@@ -1,5 +1,7 @@
 """The Jaccard join across the cluster: regions too large for one task are split around pivots until they fit."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,10 +10,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabulark.frames import union_all
 from tabulark.llm.arrays import flat_items, scramble
-from tabulark.llm.tasks import batch_of, with_all_columns
+from tabulark.llm.tasks import batch_of, map_slices, shuffle_partitions, with_all_columns
 from tabulark.llm.voronoi import PIVOTS, SHRINKAGE, Goal, Region, Space
 from tabulark.llm.words import Hashes
-from tabulark.sources.storage import stage
+from tabulark.sources.storage import qualified, stage, work_folder
+from tabulark.sources.task_files import read_parquet
 
 # What one task takes of seekers, and of offers, in shingles. Each set counts extra, which bounds their number too.
 TASK_LOAD = 2**20
@@ -92,14 +95,34 @@ def _split(rows: DataFrame, goal: Goal, task_load: int) -> DataFrame:
     )
 
 
-def _grid(rows: DataFrame, task_load: int) -> DataFrame:
-    """Cut regions that pivots cannot separate into tasks, one for each share of seekers and share of offers."""
-    own_row, all_rows = _shares(F.col("seek_load"), task_load)
-    own_column, all_columns = _shares(F.col("offer_load"), task_load)
-    seekers = rows.where("seeks").withColumns({"row": own_row, "column": F.explode(all_columns)})
-    offers = rows.where("offered").withColumns({"row": F.explode(all_rows), "column": own_column})
-    cells = seekers.withColumn("offered", F.lit(False)).unionByName(offers.withColumn("seeks", F.lit(False)))
-    return cells.withColumn("region", F.xxhash64("region", "row", "column")).select(_PLACED.names)
+def _join_grid(rows: DataFrame, goal: Goal, task_load: int) -> DataFrame:
+    """Join regions that pivots cannot separate, each share of their seekers with each share of their offers.
+
+    Every share is stored once and read by the tasks that need it. A shuffle would write a copy for each of those,
+    and so take disk space by the square of the region.
+    """
+    spark = rows.sparkSession
+
+    def side(role: str, load: str) -> DataFrame:
+        own_share, _ = _shares(F.col(load), task_load)
+        roles = {name: F.lit(name == role) for name in ("seeks", "offered")}
+        return rows.where(role).withColumns(roles | {"share": F.concat_ws("_", F.lit(role), "region", own_share)})
+
+    sides = side("seeks", "seek_load").unionByName(side("offered", "offer_load")).select(*_PLACED.names, "share")
+    folder = qualified(spark, work_folder(spark, "shares"))
+    sides.repartition("share").write.partitionBy("share").parquet(folder)
+    shares = stage(sides.select("region", "seeks", "share").distinct())
+    seekers = shares.where("seeks").selectExpr("region", "share AS seekers")
+    offers = shares.where("NOT seeks").selectExpr("region", "share AS offers")
+    cells = seekers.join(offers, "region").drop("region").repartition(shuffle_partitions(rows))
+
+    def join_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cell in batch.to_pylist():
+                sets = pa.concat_tables(read_parquet(f"{folder}/share={share}") for share in cell.values())
+                yield from _join_task(sets, goal).to_batches()
+
+    return map_slices(cells, join_cells, _LINKS)
 
 
 def join_regions(members: DataFrame, goal: Goal, task_load: int = TASK_LOAD) -> DataFrame:
@@ -122,7 +145,7 @@ def join_regions(members: DataFrame, goal: Goal, task_load: int = TASK_LOAD) ->
         two_sided, shrank = large.dropna(), F.col("offer_load") <= F.col("worth_splitting")
         n_shrunk, n_stuck = two_sided.agg(F.count_if(shrank), F.count_if(~shrank)).first()
         if n_stuck:
-            tasks.append(_grid(rows.join(two_sided.where(~shrank), "region"), task_load))
+            links.append(_join_grid(rows.join(two_sided.where(~shrank), "region"), goal, task_load))
         if not n_shrunk:
             break
         parts = stage(_split(rows.join(two_sided.where(shrank), "region"), goal, task_load))

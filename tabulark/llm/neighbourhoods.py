@@ -2,9 +2,11 @@
 
 Unrelated texts are all at distance 1 from each other and from any pivot, so pivots alone cannot tell them apart. But
 two sets with a similarity of t share at least a part t of either. So if all shingles are put in one order, rarest
-first, the first that they share lies within the leading part 1 - t of both. Each shingle has an owner, the first
-document that holds it. A document is tied to the owners of its leading shingles, and what hangs together by such ties
-is a neighbourhood. Most documents lead with shingles of their own and so have no neighbours at all.
+first, the first that they share lies within the leading part 1 - t of both. Shingles that the same documents hold are
+of one kind. Documents that lead with the same kind are tied, and what hangs together by such ties is a neighbourhood.
+Most documents lead with shingles of their own and so have no neighbours at all. A phrase that two texts share by
+chance ties them only if both lead with it. Such phrases multiply as a corpus grows, and looser ties would weld its
+unrelated groups into one neighbourhood, which no pivot can split.
 
 Shingles are counted over the whole corpus, as 32-bit fingerprints that travel in compressed parcels. Fingerprints
 that collide can only make a neighbourhood larger.
@@ -12,6 +14,7 @@ that collide can only make a neighbourhood larger.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabulark.llm.arrays import offsets_of, row_numbers, row_sums, run_offsets
+from tabulark.llm.arrays import offsets_of, row_numbers, row_sums, run_offsets, scramble
 from tabulark.llm.components import connected_components
 from tabulark.llm.tasks import batch_of, map_slices
 from tabulark.llm.words import Hashes, shingle_sets
@@ -38,27 +41,40 @@ FREQUENT = pa.schema({"fingerprint": pa.int64(), "holders": pa.int64(), "owner":
 _ID_MODULUS = 2**31 - 1
 _AFTER_ALL_COUNTS = 2**48
 _ENTRY = (np.int64, np.uint32)
-_TALLY = (np.int64,) * 4
+_TALLY = (np.int64, np.int64, np.uint32, np.uint32)
 _PARCELS = pa.schema({"bucket": pa.int64(), "columns": pa.list_(pa.binary())})
 _TIES = pa.schema(
     dict.fromkeys(("doc_id", "version", "copies"), pa.int64())
-    | {"typicality": pa.float64(), "owners": pa.list_(pa.int64())}
+    | {"typicality": pa.float64(), "kinds": pa.list_(pa.int64())}
 )
 
 
-def _parcels(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """A row for each bucket, with its part of every column in compressed form."""
+def _parcels(buckets: np.ndarray, doc_ids: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket, with its part of every column in compressed form.
+
+    The more buckets there are, the less often an id repeats in a parcel. So ids are stored as steps from the one
+    before, and all numbers byte by byte, lowest bytes first, which keeps an entry small for any number of buckets.
+    """
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    bounds = run_offsets(buckets[order])
+    bounds, doc_ids = run_offsets(buckets[order]), doc_ids[order]
+    steps = np.diff(doc_ids, prepend=0)
+    steps[bounds[:-1]] = doc_ids[bounds[:-1]]
+    ordered = steps, *(column[order] for column in columns)
+    planes = [values.view(np.uint8).reshape(-1, values.itemsize).T for values in ordered]
     compress = zstandard.ZstdCompressor(level=1).compress
-    parts = (order[start:end] for start, end in zip(bounds[:-1], bounds[1:], strict=True))
-    contents = [[compress(column[part].tobytes()) for column in columns] for part in parts]
+    contents = [[compress(plane[:, start:end].tobytes()) for plane in planes] for start, end in pairwise(bounds)]
     return batch_of(_PARCELS, buckets[order[bounds[:-1]]], contents)
 
 
 def _contents(parcels: pa.Table, dtypes: Sequence[type]) -> list[np.ndarray]:
     decompress, rows = zstandard.ZstdDecompressor().decompress, parcels["columns"].to_pylist()
-    return [np.frombuffer(b"".join(decompress(row[at]) for row in rows), dtype) for at, dtype in enumerate(dtypes)]
+    columns = []
+    for at, dtype in enumerate(map(np.dtype, dtypes)):
+        planes = [np.frombuffer(decompress(row[at]), np.uint8).reshape(dtype.itemsize, -1) for row in rows]
+        joined = np.concatenate([np.empty((dtype.itemsize, 0), np.uint8), *planes], axis=1)
+        columns.append(np.stack(list(joined), axis=1).ravel().view(dtype))
+    lengths, walked = np.array([plane.shape[1] for plane in planes], np.int64), offsets_of(columns[0])
+    return [walked[1:] - np.repeat(walked[offsets_of(lengths)[:-1]], lengths), *columns[1:]]
 
 
 def _full_parcels(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +90,7 @@ def _full_parcels(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[pa.Record
 
 
 def _holders(doc_ids: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each distinct fingerprint, its number of holders and its owner, and then all holders in that order."""
+    """Each distinct fingerprint, its number of holders and the first of them, and then all holders in that order."""
     keyed = np.sort(fingerprints.astype(np.uint64) << np.uint64(32) | np.arange(len(doc_ids), dtype=np.uint64))
     fingerprints, doc_ids = (keyed >> np.uint64(32)).astype(np.uint32), doc_ids[keyed.astype(np.uint32)]
     runs = run_offsets(fingerprints)
@@ -103,32 +119,37 @@ def _hot_shingles(frequent: DataFrame) -> pd.DataFrame:
 
 
 def _tally_shared(entries: pa.Table, hot: pd.DataFrame, n_buckets: int) -> pa.Table:
-    """Tell each document how many of the bucket's shared shingles it holds, by their number of holders and owner."""
-    fingerprints, counted, owners, doc_ids = _holders(*_contents(entries, _ENTRY))
+    """Tell each document how many of the bucket's shared shingles it holds, by their number of holders and kind.
+
+    A kind is a hash of all holders. No bucket sees all those of a hot shingle, so the first stands for them.
+    """
+    fingerprints, counted, _, doc_ids = _holders(*_contents(entries, _ENTRY))
     holders, place = counted.copy(), hot.index.get_indexer(fingerprints)
     holders[place >= 0] = hot["holders"].to_numpy()[place[place >= 0]] + _AFTER_ALL_COUNTS
-    owners[place >= 0] = hot["owner"].to_numpy()[place[place >= 0]]
     shared = holders > 1
     doc_ids = doc_ids[np.repeat(shared, counted)]
-    kinds = (np.repeat(values[shared], counted[shared]) for values in (holders, owners))
-    tallies = _summed(np.ones_like(doc_ids), doc_ids, *kinds)
+    holders, counted, place = holders[shared], counted[shared], place[shared]
+    kinds = row_sums(scramble(doc_ids), offsets_of(counted))
+    kinds[place >= 0] = scramble(hot["owner"].to_numpy()[place[place >= 0]])
+    keys = (np.repeat(values, counted) for values in (holders, kinds.astype(np.uint32)))
+    tallies = _summed(np.ones(len(doc_ids), np.uint32), doc_ids, *keys)
     return pa.table(_parcels(tallies[0] % _ID_MODULUS % n_buckets, *tallies))
 
 
-def _leading_owners(tallies: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
-    """The owners of the leading shingles of each set that shares enough of its shingles to have a link at all."""
-    doc_ids, holders, owners, counts = _contents(tallies, _TALLY)
+def _leading_kinds(tallies: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
+    """The kinds of the leading shingles of each set that shares enough of its shingles to have a link at all."""
+    doc_ids, holders, kinds, counts = _contents(tallies, _TALLY)
     place = pd.Index(sets["doc_id"].to_numpy()).get_indexer(doc_ids)
-    place, holders, owners, counts = _summed(*(values[place >= 0] for values in (counts, place, holders, owners)))
-    sizes, before = sets["n_shingles"].to_numpy(), offsets_of(counts)
+    place, holders, kinds, counts = _summed(*(values[place >= 0] for values in (counts, place, holders, kinds)))
+    sizes, before = sets["n_shingles"].to_numpy(), offsets_of(counts.astype(np.int64))
     from_here_on = before[np.searchsorted(place, place, "right")] - before[:-1]
     leading = 100 * from_here_on >= percent * sizes[place]
     typicality = np.bincount(place, counts * np.log(holders % _AFTER_ALL_COUNTS), len(sets)) / sizes
-    place, owners, _ = _summed(counts[leading], place[leading], owners[leading])
-    runs = run_offsets(place)
-    tied = place[runs[:-1]]
+    kinds = (scramble(holders[leading]) + kinds[leading]).view(np.int64)
+    runs = run_offsets(place[leading])
+    tied = place[leading][runs[:-1]]
     carried = (sets[name].to_numpy()[tied] for name in ("doc_id", "version", "copies"))
-    return pa.table(batch_of(_TIES, *carried, typicality[tied], pa.LargeListArray.from_arrays(runs, owners)))
+    return pa.table(batch_of(_TIES, *carried, typicality[tied], pa.LargeListArray.from_arrays(runs, kinds)))
 
 
 def find_neighbourhoods(
@@ -136,7 +157,7 @@ def find_neighbourhoods(
 ) -> DataFrame:
     """The sets that have neighbours: `doc_id`, `version`, `copies`, `typicality`, and the neighbourhood as `region`.
 
-    `docs` holds every `doc_id` and `text`, `sets` one document for each distinct set, and `frequent` the results of
+    `sets` holds one document for each distinct set, `docs` their `doc_id` and `text`, and `frequent` the results of
     `frequent_shingles`. A set is the more typical, the more holders its shingles have.
     """
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(frequent))
@@ -161,8 +182,11 @@ def find_neighbourhoods(
     ties = stage(
         tallies.groupBy("bucket")
         .cogroup(addressed.groupBy("bucket"))
-        .applyInArrow(lambda shared, own: _leading_owners(shared, own, percent), from_arrow_schema(_TIES))
+        .applyInArrow(lambda shared, own: _leading_kinds(shared, own, percent), from_arrow_schema(_TIES))
     )
-    followers = connected_components(ties.select("doc_id", F.explode("owners").alias("owner")), "doc_id", "owner")
+    leads = ties.select("doc_id", F.explode("kinds").alias("kind"))
+    spans = leads.groupBy("kind").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    firsts = stage(spans.where("first < last").drop("last"))
+    followers = connected_components(leads.join(firsts, "kind"), "doc_id", "first")
     leaders = followers.select("component_id").distinct().select(F.col("component_id").alias("node"), "component_id")
-    return ties.drop("owners").join(followers.union(leaders).toDF("doc_id", "region"), "doc_id")
+    return ties.drop("kinds").join(followers.union(leaders).toDF("doc_id", "region"), "doc_id")

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -42,3 +43,19 @@ def open_seekable(address: str) -> pa.NativeFile:
     """The file's bytes as they are stored, to be read from any position."""
     file_system, path = _resolve(address)
     return file_system.open_input_file(path)
+
+
+def list_names(folder: str) -> list[str]:
+    """The names of everything directly in `folder`, sorted; none if it does not exist."""
+    file_system, path = _resolve(folder)
+    return sorted(found.base_name for found in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)))
+
+
+def read_parquet(folder: str) -> pa.Table:
+    """All rows of a Parquet table that is small enough for one task."""
+    parts = []
+    for name in list_names(folder):
+        if name.startswith("part-"):
+            with open_seekable(f"{folder}/{name}") as file:
+                parts.append(pq.ParquetFile(file).read(use_threads=False))
+    return pa.concat_tables(parts)

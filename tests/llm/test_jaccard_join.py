@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabulark.llm import neighbourhoods
+from tabulark.llm import jaccard_join, neighbourhoods
+from tabulark.llm.arrays import binary_rows
 from tabulark.llm.components import connected_components
 from tabulark.llm.jaccard_join import drop_near_duplicates, near_duplicates
-from tabulark.llm.metric_join import LOAD_PER_SET
+from tabulark.llm.metric_join import LOAD_PER_SET, MEMBERS, join_regions
+from tabulark.llm.tasks import batch_of
 from tabulark.llm.voronoi import Goal, Region, Space
 from tabulark.llm.words import shingle_sets
 from tests.llm.support import ODD_TEXTS, made_up_words, smallest_reachable
@@ -94,6 +97,46 @@ def test_regions_that_exceed_a_task_are_joined_exactly(spark, monkeypatch, count
     assert_rows(found, [row[: len(found.columns)] for row in brute_force(docs)])
 
 
+def test_phrases_shared_by_chance_do_not_weld_groups_together(spark, monkeypatch):
+    draws, regions = random.Random(3), []
+    phrases, bodies = ([made_up_words(draws, count) for _ in range(30)] for count in (5, 80))
+    anthology = [word for phrase in phrases for word in (*phrase, *made_up_words(draws, 20))]
+    texts = [anthology, *bodies, *(body + phrase for body, phrase in zip(bodies, phrases, strict=True))]
+    docs = list(enumerate(map(" ".join, texts)))
+
+    def note_regions(members, *settings):
+        regions.extend(size for _, size in members.groupBy("region").count().collect())
+        return join_regions(members, *settings)
+
+    monkeypatch.setattr(jaccard_join, "join_regions", note_regions)
+    assert_rows(near_duplicates(table_of(spark, DOCS, *docs)).drop("n_rows"), [row[:3] for row in brute_force(docs)])
+    assert regions == [2] * 30
+
+
+def test_an_entry_stays_small_among_many_buckets():
+    draws, doc_ids = np.random.default_rng(0), np.repeat(np.arange(2048) + 10**9, 512)
+    buckets, fingerprints = draws.integers(1500, size=len(doc_ids)), draws.integers(0, 2**32, len(doc_ids), np.uint32)
+    parcels = pa.table(neighbourhoods._parcels(buckets, doc_ids, fingerprints))
+    order = np.argsort(buckets, kind="stable")
+    unpacked = neighbourhoods._contents(parcels, (np.int64, np.uint32))
+    np.testing.assert_array_equal(unpacked, [doc_ids[order], fingerprints[order]])
+    assert parcels.nbytes < 4.7 * len(doc_ids)
+
+
+def test_a_region_that_pivots_cannot_split_is_stored_once_for_each_role(spark):
+    draws = random.Random(4)
+    texts = [" ".join(made_up_words(draws, 40)) for _ in range(60)]
+    sets, ones = shingle_sets(pa.array([*texts, *(f"{text} more" for text in texts)]), 5), np.ones(120, np.int64)
+    members = batch_of(MEMBERS, ones, np.arange(120), ones, np.diff(sets.offsets), ones, binary_rows(*sets))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("tabulark/shares-*"))
+    links = join_regions(spark.createDataFrame(pa.table(members)), Goal(75, True), 20 * LOAD_PER_SET)
+    found = links.groupBy("doc_id").agg({"linked_to": "min", "n_links": "sum"})
+    assert_rows(found.select("doc_id", "min(linked_to)", "sum(n_links)"), [(at, at % 60, 1) for at in range(120)])
+    (folder,) = set(shared.glob("tabulark/shares-*")) - earlier
+    assert spark.read.parquet(str(folder)).groupBy("doc_id", "seeks").count().where("count > 1").isEmpty()
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     three_of_four = [(20, "a b c d e f g"), (21, "A B C D E F G H"), (22, "a b c d e f"), (23, "A"), (24, "a a")]
     docs = [*enumerate(ODD_TEXTS), *three_of_four]
