@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabulark.frames import union_all
 from tabulark.llm.arrays import flat_items, scramble
-from tabulark.llm.tasks import batch_of, map_slices, shuffle_partitions, with_all_columns
+from tabulark.llm.tasks import batch_of, map_slices, of_group, shuffle_partitions, with_all_columns
 from tabulark.llm.voronoi import PIVOTS, SHRINKAGE, Goal, Region, Space
 from tabulark.llm.words import Hashes
 from tabulark.sources.storage import qualified, stage, work_folder
@@ -152,5 +152,5 @@ def join_regions(members: DataFrame, goal: Goal, task_load: int = TASK_LOAD) ->
         links.append(parts.where("region IS NULL").selectExpr("doc_id", "linked_to", "0L AS n_links"))
         rows = parts.where("region IS NOT NULL").drop("linked_to")
     regions = union_all(tasks).groupBy("region")
-    links.append(regions.applyInArrow(lambda sets: _join_task(sets, goal), from_arrow_schema(_LINKS)))
+    links.append(regions.applyInArrow(lambda sets: of_group(_join_task, sets, goal), from_arrow_schema(_LINKS)))
     return stage(union_all(links))

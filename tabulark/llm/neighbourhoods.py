@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabulark.llm.arrays import offsets_of, row_numbers, row_sums, run_offsets, scramble
 from tabulark.llm.components import connected_components
-from tabulark.llm.tasks import batch_of, map_slices
+from tabulark.llm.tasks import batch_of, map_slices, of_group
 from tabulark.llm.words import Hashes, shingle_sets
 from tabulark.sources.storage import stage
 
@@ -176,13 +176,13 @@ def find_neighbourhoods(
     tallies = (
         map_slices(docs.select("doc_id", "text"), lambda batches: _full_parcels(map(address, batches)), _PARCELS)
         .groupBy("bucket")
-        .applyInArrow(lambda entries: _tally_shared(entries, hot.value, n_buckets), from_arrow_schema(_PARCELS))
+        .applyInArrow(lambda rows: of_group(_tally_shared, rows, hot.value, n_buckets), from_arrow_schema(_PARCELS))
     )
     addressed = sets.drop("digest").withColumn("bucket", F.pmod("doc_id", F.lit(_ID_MODULUS)) % n_buckets)
     ties = stage(
         tallies.groupBy("bucket")
         .cogroup(addressed.groupBy("bucket"))
-        .applyInArrow(lambda shared, own: _leading_kinds(shared, own, percent), from_arrow_schema(_TIES))
+        .applyInArrow(lambda shared, own: of_group(_leading_kinds, shared, own, percent), from_arrow_schema(_TIES))
     )
     leads = ties.select("doc_id", F.explode("kinds").alias("kind"))
     spans = leads.groupBy("kind").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))

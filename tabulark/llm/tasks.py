@@ -1,5 +1,7 @@
 """Running vectorised Python inside Spark tasks within a fixed amount of memory."""
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import Generic, TypeVar
@@ -30,6 +32,25 @@ class PerWorker(Generic[T]):
         return slot["built"]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps idle workers for each kind of Python step. Their allocators would hold on to the most that they ever
+    needed, so that the steps of a long job add up on an executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def of_group(compute: Callable[..., pa.Table], rows: pa.Table, *arguments: object) -> pa.Table:
+    """What `compute` makes of one group's `rows`. A large group's working memory is released afterwards."""
+    result = compute(rows, *arguments)
+    if rows.nbytes > SLICE_BYTES // 8:
+        release_memory()
+    return result
+
+
 def slices(rows: Rows) -> Iterator[Rows]:
     """`rows` in order, in non-empty slices of at most `SLICE_BYTES`. A larger row is a slice of its own."""
     if len(rows) > 1 and rows.nbytes > SLICE_BYTES:
@@ -59,9 +80,12 @@ def map_slices(
     df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: pa.Schema
 ) -> DataFrame:
     """The rows that `run` makes of each partition, which it receives as a stream of small slices."""
-    return df.mapInArrow(
-        lambda batches: run(part for batch in batches for part in slices(batch)), from_arrow_schema(schema)
-    )
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(part for batch in batches for part in slices(batch))
+        release_memory()
+
+    return df.mapInArrow(run_task, from_arrow_schema(schema))
 
 
 def with_computed(
@@ -74,9 +98,9 @@ def with_computed(
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch):
-                yield batch_of(schema, *compute(*part.flatten())).to_struct_array()
+        parts = (part for batch in batches for part in slices(batch))
+        yield from (batch_of(schema, *compute(*part.flatten())).to_struct_array() for part in parts)
+        release_memory()
 
     # Spark would copy a deterministic function into every filter on its result, and so run it twice.
     function = F.arrow_udf(run, from_arrow_schema(schema)).asNondeterministic()

@@ -67,6 +67,21 @@ def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def _with_room() -> pa.Array:
+    """One empty row, in buffers that can take `MEMO_BYTES`. They use memory only as far as they are filled."""
+    buffers = [pa.py_buffer(np.zeros(MEMO_BYTES // 4 + 2, np.int32)) for _ in range(2)]
+    return pa.Array.from_buffers(pa.binary(), 1, [None, *buffers])
+
+
+def _extended(rows: pa.Array, more: pa.Array) -> pa.Array:
+    """`rows` followed by `more`, in the same buffers; a copy would double the memory for a moment."""
+    (data, offsets), (_, ends, content) = flat_bytes(more), rows.buffers()
+    own_ends = np.frombuffer(ends, np.int32)[len(rows) :]
+    np.frombuffer(content, np.uint8)[own_ends[0] :][: len(data)] = data
+    own_ends[: len(offsets)] = own_ends[0] + offsets
+    return pa.Array.from_buffers(pa.binary(), len(rows) + len(more), [None, ends, content])
+
+
 class PieceEncoder:
     """Cuts texts where no token can span the cut, and asks `encode_pieces` only for pieces it has not met.
 
@@ -78,7 +93,7 @@ class PieceEncoder:
         self._encode_pieces = encode_pieces
         self._entry_in_slot = np.zeros(MEMO_SLOTS, np.int32)
         # Entry 0, the empty piece, stands for a free slot.
-        self._pieces = self._encodings = pa.array([b""])
+        self._pieces, self._encodings = _with_room(), _with_room()
         added = [token["content"].encode() for token in spec["added_tokens"]]
         may_cut = ~_byte_set(b"".join(added)) & is_byte_level(spec)
         self._is_space = _byte_set(string.whitespace.encode()) & may_cut
@@ -115,13 +130,13 @@ class PieceEncoder:
         is_new = pc.not_equal(self._pieces.take(entries), pieces).to_numpy(False)
         fresh = pa.array(self._encode_pieces(pieces.filter(is_new).to_numpy(False).tolist()), pa.binary())
         encodings = pc.replace_with_mask(self._encodings.take(entries), pa.array(is_new), fresh)
-        if self._pieces.nbytes + self._encodings.nbytes < MEMO_BYTES:
+        if (room := MEMO_BYTES - self._pieces.nbytes - self._encodings.nbytes) > 0:
             admitted = np.flatnonzero((entries == 0) & (np.diff(offsets) <= MEMO_PIECE_BYTES))
+            sizes = np.diff(offsets) + pc.binary_length(encodings).to_numpy() + 8
+            admitted = admitted[sizes[admitted].cumsum() <= room]
             self._entry_in_slot[slots[admitted]] = len(self._pieces) + np.arange(len(admitted))
-            self._pieces = pa.concat_arrays([self._pieces, pieces.take(admitted)])
-            self._encodings = pa.concat_arrays([self._encodings, encodings.take(admitted)])
-            # Each copy is a little larger than the last, so the allocator would keep them all.
-            pa.default_memory_pool().release_unused()
+            self._pieces = _extended(self._pieces, pieces.take(admitted))
+            self._encodings = _extended(self._encodings, encodings.take(admitted))
         return encodings.cast(pa.large_binary())
 
 
