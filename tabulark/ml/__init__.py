@@ -1 +1 @@
-"""Classifiers on MLlib: preparing rows, fitting, scoring, saving and studying them."""
+"""Classifiers: preparing rows, fitting, scoring, saving and studying them."""

@@ -5,6 +5,7 @@ import sys
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tabulark.errors import UnreadableSource
 from tabulark.frames import local_table
 from tabulark.functions.columns import column, complete_sql, quoted, require_numeric, sql_array
+from tabulark.ml.ensemble import Ensemble
 from tabulark.ml.features import SORT_FEATURES, Classes, feature_vector
 from tabulark.ml.task import Task
 from tabulark.session import map_jobs
@@ -30,9 +32,9 @@ _DESCRIPTION = "classifier.json"
 
 @dataclass(frozen=True)
 class Classifier(ABC):
-    """One or more MLlib models, the `members`, that together give each class a probability.
+    """One or more models, the `members`, that together give each class a probability.
 
-    Every member writes one vector column, `MEMBER_OUTPUT`.
+    An MLlib member writes one vector column, `MEMBER_OUTPUT`; an `Ensemble` gives the same numbers as an array.
     """
 
     model_type: ClassVar[str]
@@ -40,7 +42,7 @@ class Classifier(ABC):
 
     task: Task
     classes: Classes
-    members: Sequence[Model]
+    members: Sequence[Model | Ensemble]
 
     @property
     def name(self) -> str:
@@ -60,7 +62,10 @@ class Classifier(ABC):
         outputs = [f"{MEMBER_OUTPUT}_{i}" for i in range(len(self.members))]
         scored = df.select("*", feature_vector(self.task.features))
         for member, output in zip(self.members, outputs, strict=True):
-            scored = member.transform(scored).withColumn(output, vector_to_array(MEMBER_OUTPUT)).drop(MEMBER_OUTPUT)
+            if isinstance(member, Ensemble):
+                scored = scored.withColumn(output, member.outputs(df.sparkSession, self.task.features))
+            else:
+                scored = member.transform(scored).withColumn(output, vector_to_array(MEMBER_OUTPUT)).drop(MEMBER_OUTPUT)
         probabilities = F.when(F.expr(complete_sql(df, self.task.features)), self._combine(outputs))
         return scored.select(*map(quoted, df.columns), probabilities.alias(PROBABILITIES))
 
@@ -100,11 +105,11 @@ class ForestClassifier(TreeClassifier):
     def with_probabilities(self, df: DataFrame) -> DataFrame:
         """As for any classifier, but each partition of a table is first sorted by the most important features.
 
-        A forest is too large for the processor's cache. Neighbouring rows then visit the same nodes, which halves
-        the time of scoring.
+        An MLlib forest is too large for the processor's cache. Neighbouring rows then visit the same nodes, which
+        halves the time of scoring. An `Ensemble` applies one tree at a time and needs no order.
         """
         require_numeric(df, self.task.features, reason="bad_feature")
-        if not df.isStreaming:
+        if not df.isStreaming and not isinstance(self.members[0], Ensemble):
             leading = sorted(self.task.features, key=self.importances().get, reverse=True)[:SORT_FEATURES]
             df = df.sortWithinPartitions(*map(quoted, leading))
         return super().with_probabilities(df)
@@ -188,11 +193,15 @@ def save_model(spark: SparkSession, classifier: Classifier, path: str) -> None:
         "task": asdict(classifier.task),
         "classes": asdict(classifier.classes),
         "members": len(classifier.members),
+        "groves": isinstance(classifier.members[0], Ensemble),
     }
     with Journal(spark, path).append() as version:
 
         def save_member(index: int) -> None:
-            classifier.members[index].write().save(f"{version}/member-{index}")
+            if description["groves"]:
+                classifier.members[index].save(spark, f"{version}/member-{index}")
+            else:
+                classifier.members[index].write().save(f"{version}/member-{index}")
 
         map_jobs(spark, save_member, range(len(classifier.members)))
         write_text(spark, f"{version}/{_DESCRIPTION}", json.dumps(description, indent=2))
@@ -205,6 +214,8 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
         raise UnreadableSource(f"no model is saved at {path}")
     saved = json.loads(read_text(spark, f"{versions[-1]}/{_DESCRIPTION}"))
     kind = _CLASSIFIERS[saved["model_type"]]
-    members = map_jobs(spark, kind.member_class.load, [f"{versions[-1]}/member-{i}" for i in range(saved["members"])])
+    load = partial(Ensemble.load, spark, boosted=kind is BoostedClassifier)
+    load = load if saved.get("groves") else kind.member_class.load
+    members = map_jobs(spark, load, [f"{versions[-1]}/member-{i}" for i in range(saved["members"])])
     classes = Classes(tuple(saved["classes"]["names"]), saved["classes"]["data_type"])
     return kind(Task(**saved["task"]), classes, members)

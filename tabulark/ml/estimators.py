@@ -1,4 +1,4 @@
-"""The three models, fitted by MLlib on all rows of a training set."""
+"""The three models, fitted on all rows of a training set: by MLlib, but for the trees of a large set."""
 
 from collections.abc import Callable
 from threading import BoundedSemaphore
@@ -12,6 +12,7 @@ from tabulark.errors import Refused
 from tabulark.functions.draws import DEFAULT_SEED
 from tabulark.ml.classifier import MEMBER_OUTPUT, BoostedClassifier, Classifier, ForestClassifier, LogisticClassifier
 from tabulark.ml.features import LABEL, VECTOR, TrainingSet
+from tabulark.ml.growing import grow_forest
 from tabulark.session import map_jobs
 
 DEFAULT_MODEL = ForestClassifier.model_type
@@ -35,6 +36,9 @@ def random_forest(
     data: TrainingSet, num_trees: int = 100, max_depth: int = 10, max_bins: int = 128, seed: int = DEFAULT_SEED
 ) -> ForestClassifier:
     """Bootstrapped Gini trees that try the square root of the features, at `max_bins` quantiles, for each split."""
+    if data.is_large:
+        with _FIT_SLOTS:
+            return ForestClassifier(data.task, data.classes, [grow_forest(data, num_trees, max_depth, max_bins, seed)])
     forest = RandomForestClassifier(
         **_INPUTS,
         numTrees=num_trees,

@@ -19,6 +19,8 @@ from tabulark.sources.storage import checkpoint
 VECTOR = "__features"
 LABEL = "__label"
 SORT_FEATURES = 4
+# MLlib's tree learners keep an object per row, and numbers per row and tree. Larger sets are learnt from in blocks.
+MAX_MLLIB_TREE_ROWS = 100_000
 
 _MAX_PARTITION_BYTES = 32 * 2**20
 _MAX_ROWS_PER_PARTITION = 500_000
@@ -53,6 +55,11 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(values).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(features)}})
 
 
+def feature_struct(features: Sequence[str]) -> Column:
+    """The features as one struct of doubles."""
+    return F.struct(*(F.expr(f"double({quoted(name)}) AS feature_{at}") for at, name in enumerate(features)))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Usable rows to fit on, with the classes that occur in them and how well each feature separates those."""
@@ -84,6 +91,11 @@ class TrainingSet:
         check_task(df, task)
         return cls.of_rows(task.usable_rows(df, keep), task)
 
+    @property
+    def is_large(self) -> bool:
+        """Whether trees are grown on blocks of binned rows rather than by MLlib."""
+        return self.n_rows > MAX_MLLIB_TREE_ROWS
+
     def vectors(self) -> DataFrame:
         """`VECTOR` and `LABEL` of every row."""
         return self._as_vectors(self.rows) if self._arranged is None else self._arranged
@@ -93,9 +105,9 @@ class TrainingSet:
 
         Partitions and row order follow from the rows alone, so a seed always grows the same trees. Rows are sorted
         by the features that separate the classes best: neighbours then take the same path through a tree, which
-        about halves the time of a pass.
+        about halves the time of a pass. A large set needs no layout.
         """
-        if self._arranged is not None:
+        if self._arranged is not None or self.is_large:
             return self
         rows = self.rows if ROW_ID in self.rows.columns else with_row_id(self.rows)
         leading = sorted(self.task.features, key=self.separation.get, reverse=True)[:SORT_FEATURES]
