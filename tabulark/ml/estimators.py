@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tabulark.errors import Refused
 from tabulark.functions.draws import DEFAULT_SEED
+from tabulark.ml import boosting
 from tabulark.ml.classifier import MEMBER_OUTPUT, BoostedClassifier, Classifier, ForestClassifier, LogisticClassifier
 from tabulark.ml.features import LABEL, VECTOR, TrainingSet
-from tabulark.ml.growing import grow_forest
+from tabulark.ml.growing import binned_blocks, grow_forest
 from tabulark.session import map_jobs
 
 DEFAULT_MODEL = ForestClassifier.model_type
@@ -82,6 +83,14 @@ def gradient_boosting(
 ) -> BoostedClassifier:
     """Trees boosted on log loss. Above two classes, one model per class is fitted against the rest, concurrently."""
     positives = range(len(data.classes)) if len(data.classes) > 2 else [1]
+    if data.is_large:
+        with binned_blocks(data, max_bins, seed) as (blocks, edges):
+
+            def boost_blocks(positive: int):
+                with _FIT_SLOTS:
+                    return boosting.boost(blocks, edges, positive, num_rounds, max_depth, learning_rate)
+
+            return BoostedClassifier(data.task, data.classes, map_jobs(data.rows.sparkSession, boost_blocks, positives))
     vectors = data.arranged(min(len(positives), MAX_CONCURRENT_FITS)).vectors()
 
     def boost(positive: int):

@@ -81,3 +81,13 @@ def test_a_forest_across_partitions_is_that_of_a_single_group(split, monkeypatch
     votes = sum(trees.leaf_sums(growth.grove(edges), columns) for growth in growths)
     assert chances(forest, split.train) == pytest.approx(votes.T / 4)
     assert assessment.percent_right(forest, split.test) > 80
+
+
+def test_boosting_on_blocks_gives_the_model_of_mllib(planted, monkeypatch):
+    data = hold_out(planted, Task("yes", FEATURES)).training_set()
+    fit = partial(gradient_boosting, data, num_rounds=7, max_depth=2)
+    on_blocks = fit()
+    monkeypatch.undo()
+    by_mllib = fit()
+    assert chances(on_blocks, data.rows) == pytest.approx(chances(by_mllib, data.rows), abs=1e-6)
+    assert on_blocks.importances() == pytest.approx(by_mllib.importances(), abs=1e-6)
