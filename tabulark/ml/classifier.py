@@ -26,8 +26,7 @@ from tabulark.sources.storage import Journal, read_text, write_text
 
 PROBABILITIES = "__probabilities"
 MEMBER_OUTPUT = "__member_output"
-
-_DESCRIPTION = "classifier.json"
+DESCRIPTION = "classifier.json"
 
 
 @dataclass(frozen=True)
@@ -204,7 +203,7 @@ def save_model(spark: SparkSession, classifier: Classifier, path: str) -> None:
                 classifier.members[index].write().save(f"{version}/member-{index}")
 
         map_jobs(spark, save_member, range(len(classifier.members)))
-        write_text(spark, f"{version}/{_DESCRIPTION}", json.dumps(description, indent=2))
+        write_text(spark, f"{version}/{DESCRIPTION}", json.dumps(description, indent=2))
 
 
 def load_model(spark: SparkSession, path: str) -> Classifier:
@@ -212,7 +211,7 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
     versions = Journal(spark, path).entries()
     if not versions:
         raise UnreadableSource(f"no model is saved at {path}")
-    saved = json.loads(read_text(spark, f"{versions[-1]}/{_DESCRIPTION}"))
+    saved = json.loads(read_text(spark, f"{versions[-1]}/{DESCRIPTION}"))
     kind = _CLASSIFIERS[saved["model_type"]]
     load = partial(Ensemble.load, spark, boosted=kind is BoostedClassifier)
     load = load if saved.get("groves") else kind.member_class.load

@@ -17,6 +17,8 @@ from tabulark.ml.growing import binned_blocks, grow_forest
 from tabulark.session import map_jobs
 
 DEFAULT_MODEL = ForestClassifier.model_type
+DEFAULT_TREES = 100
+DEFAULT_BINS = 128
 # The deepest tree that MLlib grows.
 MAX_TREE_DEPTH = 30
 # Every running fit caches its own copy of the training rows, so this limit holds for the whole process.
@@ -34,7 +36,11 @@ def _fit(learner: Estimator, vectors: DataFrame, probabilities: bool = False) ->
 
 
 def random_forest(
-    data: TrainingSet, num_trees: int = 100, max_depth: int = 10, max_bins: int = 128, seed: int = DEFAULT_SEED
+    data: TrainingSet,
+    num_trees: int = DEFAULT_TREES,
+    max_depth: int = 10,
+    max_bins: int = DEFAULT_BINS,
+    seed: int = DEFAULT_SEED,
 ) -> ForestClassifier:
     """Bootstrapped Gini trees that try the square root of the features, at `max_bins` quantiles, for each split."""
     if data.is_large:
@@ -78,7 +84,7 @@ def gradient_boosting(
     num_rounds: int = 100,
     max_depth: int = 3,
     learning_rate: float = 0.1,
-    max_bins: int = 128,
+    max_bins: int = DEFAULT_BINS,
     seed: int = DEFAULT_SEED,
 ) -> BoostedClassifier:
     """Trees boosted on log loss. Above two classes, one model per class is fitted against the rest, concurrently."""

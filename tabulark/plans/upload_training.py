@@ -6,24 +6,22 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabulark.frames import local_table
-from tabulark.functions.columns import unique_names
 from tabulark.functions.csv_text import field_value, is_blank, split_fields
 from tabulark.functions.draws import DEFAULT_SEED
 from tabulark.ml.assessment import percent_right
-from tabulark.ml.estimators import MAX_TREE_DEPTH
+from tabulark.ml.estimators import DEFAULT_MODEL, MAX_TREE_DEPTH, estimator
 from tabulark.ml.task import Task
 from tabulark.operators.targets import MAX_CLASSES, MIN_CLASSES
 from tabulark.operators.uploads import column_facts, join_lines
 from tabulark.plans.training import train_report
+from tabulark.plans.upload_groups import SUMMARY_SCHEMA, task_columns, train_groups
 from tabulark.session import map_jobs
 from tabulark.sources.storage import glob_escape, stage, work_folder, write_table
 
 FILES_PER_WAVE = 256
+# The most rows times features and classes that one task takes as a group.
+MAX_GROUP_VALUES = 2**21
 
-_REPORT_SCHEMA = (
-    "upload_id bigint, n_features int, n_classes int, total_rows bigint, train_size bigint, test_size_count bigint, "
-    "train_accuracy double, test_accuracy double"
-)
 _REFUSAL = f"""
     CASE WHEN n_namesakes IS NULL THEN 'no_header'
          WHEN target_position IS NULL THEN 'no_target'
@@ -39,14 +37,16 @@ def train_uploads(
 ) -> DataFrame:
     """Fit a random forest per `upload_id` that predicts the file's column `target` from all its numeric columns.
 
-    All files are parsed and checked together, in a few passes over `lines`. Each one that can be trained then gets a
-    `train_report` of its own in `output/runs/upload_id=<id>`, and `output/refused` lists the others with a `reason`.
+    All files are parsed and checked together, in a few passes over `lines`. Each one that can be trained then gets the
+    outputs of `train_report` in `output/runs/upload_id=<id>`, and `output/refused` lists the others with a `reason`.
     Returns each model's numbers of features, classes and rows, and its accuracy on training and on test rows.
 
-    The submitting process takes `FILES_PER_WAVE` files at a time, and stores their results before it takes more.
+    Files within `MAX_GROUP_VALUES` are trained side by side in one job. Larger ones are each spread over the cluster;
+    the submitting process takes `FILES_PER_WAVE` of them at a time, and stores their results before it takes more.
     Names that begin with two underscores belong to the working columns of training, so a file's column of such a name
     is called after its position, like one without a name.
     """
+    estimator(DEFAULT_MODEL, max_depth)
     spark = lines.sparkSession
     files = stage(_layouts(lines, target))
     # Sorted rows give each row group a narrow range of uploads, so a fit reads little more than its own.
@@ -57,8 +57,7 @@ def train_uploads(
     write_table(verdicts.where("reason IS NOT NULL").select("upload_id", "reason"), f"{output}/refused")
 
     def train(file: Row) -> tuple:
-        names = unique_names([name if name and not name.startswith("__") else "" for name in file.header])
-        task = Task(names[file.target_position], [names[position] for position in file.feature_positions])
+        task = Task(*task_columns(file.asDict()))
         values = F.col("label").cast(file.target_type), *(F.col("features")[at] for at in range(len(task.features)))
         table = rows.where(F.col("upload_id") == file.upload_id).select(*values).toDF(*task.columns)
         run = train_report(table, task, f"{output}/runs/upload_id={file.upload_id}", seed=seed, max_depth=max_depth)
@@ -66,12 +65,16 @@ def train_uploads(
         accuracies = percent_right(run.classifier, run.split.train), run.report.first().accuracy
         return file.upload_id, len(task.features), file.n_classes, *sizes, *accuracies
 
-    results, trainable = work_folder(spark, "upload-models"), verdicts.where("reason IS NULL").toLocalIterator()
+    trainable = verdicts.where("reason IS NULL")
+    small = trainable.where(F.expr("n_rows * (size(feature_positions) + n_classes)") <= MAX_GROUP_VALUES)
+    grouped = train_groups(rows, small, f"{output}/runs", max_depth, seed)
+    results = work_folder(spark, "upload-models")
+    remaining = trainable.join(grouped, "upload_id", "left_anti").toLocalIterator()
     while True:
-        wave = map_jobs(spark, train, islice(trainable, FILES_PER_WAVE))
-        local_table(spark, wave, _REPORT_SCHEMA).write.parquet(results, mode="append")
+        wave = map_jobs(spark, train, islice(remaining, FILES_PER_WAVE))
+        local_table(spark, wave, SUMMARY_SCHEMA).write.parquet(results, mode="append")
         if len(wave) < FILES_PER_WAVE:
-            return spark.read.schema(_REPORT_SCHEMA).parquet(glob_escape(results))
+            return grouped.union(spark.read.schema(SUMMARY_SCHEMA).parquet(glob_escape(results)))
 
 
 def _layouts(lines: DataFrame, target: str) -> DataFrame:
@@ -116,10 +119,12 @@ def _usable_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def _class_facts(rows: DataFrame) -> DataFrame:
     classes = rows.groupBy("upload_id", "may_be_fraction", "label").agg(
-        F.expr("any(exists(features, value -> abs(value) = double('Infinity'))) AS has_infinity")
+        F.expr("any(exists(features, value -> abs(value) = double('Infinity'))) AS has_infinity"),
+        F.expr("count(*) AS n_rows"),
     )
     return classes.groupBy("upload_id").agg(
         F.expr("count(*) AS n_classes"),
+        F.expr("sum(n_rows) AS n_rows"),
         F.expr("any(has_infinity) AS has_infinity"),
         F.expr("any(may_be_fraction AND try_cast(label AS double) % 1 != 0) AS has_fraction"),
     )

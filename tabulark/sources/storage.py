@@ -11,12 +11,13 @@ from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tabulark.sources.task_files import COMMIT_MARKER, entry_name
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_SETTING = "spark.tabulark.output.dir"
 
 # Everything that a finished or interrupted Spark write leaves in its folder.
 _SPARK_OUTPUT = "{part-*,.part-*,_SUCCESS,._SUCCESS.crc,_temporary}"
-_COMMIT_MARKER = "_COMMITTED"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -137,12 +138,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def commit(spark: SparkSession, folder: str) -> None:
     """Record that everything that belongs in `folder` has been written."""
-    write_text(spark, f"{folder}/{_COMMIT_MARKER}", "")
+    write_text(spark, f"{folder}/{COMMIT_MARKER}", "")
 
 
 def committed(spark: SparkSession, parent: str) -> list[str]:
     """The names of the committed folders in `parent`, sorted."""
-    return sorted(marker.getPath().getParent().getName() for marker in _glob(spark, parent, f"*/{_COMMIT_MARKER}"))
+    return sorted(marker.getPath().getParent().getName() for marker in _glob(spark, parent, f"*/{COMMIT_MARKER}"))
 
 
 @dataclass(frozen=True)
@@ -166,6 +167,6 @@ class Journal:
         A writer that has a rising `number` of its own saves the listing of all earlier entries.
         """
         number = len(self.entries()) + 1 if number is None else number
-        folder = f"{self.root}/{number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/{entry_name(number)}"
         yield folder
         commit(self.spark, folder)

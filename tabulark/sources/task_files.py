@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 # Tasks carry this code with them, so executors do not need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+COMMIT_MARKER = "_COMMITTED"
+
 
 def _resolve(address: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a full address as Hadoop prints it, that is, without percent-escapes."""
@@ -59,3 +61,18 @@ def read_parquet(folder: str) -> pa.Table:
             with open_seekable(f"{folder}/{name}") as file:
                 parts.append(pq.ParquetFile(file).read(use_threads=False))
     return pa.concat_tables(parts)
+
+
+def entry_name(number: int) -> str:
+    """A name for an entry of a `Journal` that sorts by its number, and that no other attempt at it has."""
+    return f"{number:08d}-{uuid.uuid4().hex[:8]}"
+
+
+@contextmanager
+def journal_entry(root: str) -> Iterator[str]:
+    """`Journal.append` for a task: yield a new folder, which becomes the latest entry once the block has ended."""
+    entries = (name for name in list_names(root) if re.fullmatch(r"\d{8,}-[0-9a-f]{8}", name))
+    folder = f"{root}/{entry_name(sum(COMMIT_MARKER in list_names(f'{root}/{name}') for name in entries) + 1)}"
+    yield folder
+    with create_file(folder, COMMIT_MARKER):
+        pass

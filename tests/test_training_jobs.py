@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabulark.ml import features
 from tabulark.ml.classifier import load_model
 from tabulark.ml.task import Task
 from tabulark.plans import retraining, training_queue, upload_training
@@ -147,3 +148,39 @@ def test_uploads_are_trained_in_waves_whatever_their_columns_are_called(spark, t
     report = train_uploads(table_of(spark, "upload_id bigint, line_no bigint, line_text string", *lines), str(tmp_path))
     assert_rows(report, [(0, 2, 2, 2, 1, 1, 100.0, 0.0), (1, 1, 2, 2, 1, 1, 100.0, 0.0)])
     assert load_model(spark, str(tmp_path / "runs" / "upload_id=0" / "model")).task.features == ("_c0", "_c1")
+
+
+def lines_of(spark, contents: list[str]):
+    lines = [(i, *line) for i, content in enumerate(contents) for line in enumerate(content.split("\n"), 1)]
+    return table_of(spark, "upload_id bigint, line_no bigint, line_text string", *lines)
+
+
+def test_small_uploads_need_no_jobs_of_their_own_and_replace_their_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upload_training, "train_report", lambda *_, **__: pytest.fail("a small file got its own jobs"))
+    # The files are made up for the test.
+    classes = [("7", "14"), ("false", "true"), ("B", "a"), ("2.0", "10.0"), ("9", "1" + "0" * 24), ("5", "3000000000")]
+    contents = ["x,target" + "".join(f"\n{n % 2},{pair[n % 2]}" for n in range(40)) for pair in classes]
+    train_uploads(lines_of(spark, ["earlier,target\n1,0\n2,1"]), str(tmp_path))
+    report = train_uploads(lines_of(spark, contents), str(tmp_path))
+    assert_rows(report, [(i, 1, 2, 40, 32, 8, 100.0, 100.0) for i in range(len(classes))])
+    for i, pair in enumerate(classes):
+        run = tmp_path / "runs" / f"upload_id={i}"
+        model = load_model(spark, str(run / "model"))
+        assert (model.task.features, model.classes.names) == (("x",), pair)
+        assert list(pd.read_parquet(run / "report").total_rows) == [40]
+
+
+def test_an_upload_gets_the_same_run_in_one_task_as_across_the_cluster(spark, tmp_path, monkeypatch):
+    # The file is made up for the test; it has repeated rows and zeros of both signs.
+    rows = (f"\n{n * 7 % 11},{('-0.0', '0.0', '1.5')[n % 3]},{(7, 14, 100)[n * n % 5 % 3]}" for n in range(200))
+    lines, run = lines_of(spark, ["a,b,target" + "".join(rows)]), tmp_path / "runs" / "upload_id=0"
+
+    def outputs() -> list:
+        summary = train_uploads(lines, str(tmp_path), max_depth=3)
+        tables = [spark.read.parquet(str(run / name)) for name in ("confusion_matrix", "feature_importance", "report")]
+        return [(table.dtypes, sorted(table.drop("train_time").collect())) for table in (summary, *tables)]
+
+    in_one_task = outputs()
+    monkeypatch.setattr(upload_training, "MAX_GROUP_VALUES", 0)
+    monkeypatch.setattr(features, "MAX_MLLIB_TREE_ROWS", 0)
+    assert outputs() == in_one_task
