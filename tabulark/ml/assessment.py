@@ -1,12 +1,12 @@
 """Looking into a fitted classifier: its predictions, errors, weights and learning curve."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.errors import Refused
@@ -14,8 +14,10 @@ from tabulark.frames import local_table
 from tabulark.functions.columns import column, quoted
 from tabulark.functions.percent import percent
 from tabulark.ml.classifier import BoostedClassifier, Classifier, LogisticClassifier
-from tabulark.ml.features import TrainingSet, feature_vector
+from tabulark.ml.ensemble import Ensemble
+from tabulark.ml.features import TrainingSet, feature_struct, feature_vector
 from tabulark.ml.holdout import HoldOut
+from tabulark.ml.trees import Grove, feature_columns, leaf_sums
 from tabulark.operators.evaluation import accuracy
 from tabulark.operators.projection import project
 from tabulark.operators.sampling import ROW_ID, split_name
@@ -111,35 +113,33 @@ def logistic_coefficients(classifier: LogisticClassifier, data: TrainingSet) ->
 def boosting_round_curve(classifier: BoostedClassifier, split: HoldOut) -> DataFrame:
     """Log loss on both sides and test accuracy of a two-class boosted model after each `round_no`, from one scan.
 
-    MLlib finds each row's leaf in every tree; the running sums of the leaf values are the margins of all the
-    shorter models at once.
+    The running sums of the leaves that a row reaches are its margins in all the shorter models at once.
     """
     if len(classifier.members) != 1:
         raise Refused("bad_class_count", "the curve is defined for two classes")
     (model,) = classifier.members
-    steps = _leaf_values(split.rows.sparkSession, model) * np.array(model.treeWeights)[:, None]
-    trees = np.arange(len(steps))
+    trees = np.arange(model.getNumTrees)
+    facts = (
+        (classifier.classes.index_of(column(split.task.target)) == 1).alias("positive"),
+        split.is_test.alias("is_test"),
+    )
+    rows, steps_of = (_ensemble_steps if isinstance(model, Ensemble) else _mllib_steps)(model, split, facts)
 
     def totals_per_round(batches):
         totals = np.zeros((3, len(trees)))
         for batch in batches:
-            leaves = batch["leaves"].flatten().to_numpy().reshape(-1, len(trees)).astype(np.intp)
             positive, is_test = (batch[name].to_numpy(zero_copy_only=False) for name in ("positive", "is_test"))
-            log_odds = 2 * steps[trees, leaves].cumsum(axis=1)
-            loss = np.logaddexp(0, np.where(positive[:, None], -log_odds, log_odds))
-            right = (log_odds[is_test] > 0) == positive[is_test, None]
-            totals += [loss[~is_test].sum(axis=0), loss[is_test].sum(axis=0), right.sum(axis=0)]
+            signs, margins, tested = np.where(positive, -2.0, 2.0), np.zeros(len(batch)), np.flatnonzero(is_test)
+            for tree, step in enumerate(steps_of(batch["inputs"])):
+                margins += step
+                against = signs * margins
+                loss = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+                right = (margins[tested] > 0) == positive[tested]
+                totals[:, tree] += (loss * ~is_test).sum(), loss[tested].sum(), right.sum()
         yield pa.record_batch([trees + 1, *totals], names=["round_no", "train_loss", "test_loss", "right"])
 
-    rows = split.rows.select(
-        feature_vector(split.task.features),
-        (classifier.classes.index_of(column(split.task.target)) == 1).alias("positive"),
-        split.is_test.alias("is_test"),
-    )
-    with_leaves = model.transform(rows, {model.leafCol: "leaves"})
     return (
-        with_leaves.select(vector_to_array("leaves", "float32").alias("leaves"), "positive", "is_test")
-        .mapInArrow(totals_per_round, "round_no bigint, train_loss double, test_loss double, right double")
+        rows.mapInArrow(totals_per_round, "round_no bigint, train_loss double, test_loss double, right double")
         .groupBy(F.col("round_no").cast("int").alias("round_no"))
         .agg(
             F.lit(split.train_size).cast("bigint").alias("train_size"),
@@ -151,6 +151,28 @@ def boosting_round_curve(classifier: BoostedClassifier, split: HoldOut) -> DataF
     )
 
 
+def _ensemble_steps(model: Ensemble, split: HoldOut, facts: Sequence[Column]) -> tuple[DataFrame, Callable]:
+    """The rows' features as `inputs`, and a function of those that gives what each tree adds to the margins."""
+    shared = model.shared(split.rows.sparkSession)
+
+    def steps_of(features: pa.Array) -> Iterator[np.ndarray]:
+        columns = feature_columns(features.flatten())
+        return (leaf_sums(Grove(*fields), columns)[0] for fields in shared.value)
+
+    return split.rows.select(feature_struct(split.task.features).alias("inputs"), *facts), steps_of
+
+
+def _mllib_steps(model: Model, split: HoldOut, facts: Sequence[Column]) -> tuple[DataFrame, Callable]:
+    """The rows' leaves as `inputs`, and a function of those that gives what each tree adds to the margins."""
+    steps = _leaf_values(split.rows.sparkSession, model) * np.array(model.treeWeights)[:, None]
+
+    def steps_of(leaves: pa.Array) -> np.ndarray:
+        return np.take_along_axis(steps, leaves.flatten().to_numpy().reshape(-1, len(steps)).T.astype(np.intp), axis=1)
+
+    rows = model.transform(split.rows.select(feature_vector(split.task.features), *facts), {model.leafCol: "leaves"})
+    return rows.select(vector_to_array("leaves", "float32").alias("inputs"), "positive", "is_test"), steps_of
+
+
 def _leaf_values(spark: SparkSession, model: Model) -> np.ndarray:
     """What the leaves of each tree predict, from left to right. PySpark shows that only in a saved model's nodes."""
     folder = work_folder(spark, "trees")

@@ -91,3 +91,12 @@ def test_boosting_on_blocks_gives_the_model_of_mllib(planted, monkeypatch):
     by_mllib = fit()
     assert chances(on_blocks, data.rows) == pytest.approx(chances(by_mllib, data.rows), abs=1e-6)
     assert on_blocks.importances() == pytest.approx(by_mllib.importances(), abs=1e-6)
+
+
+def test_the_curve_of_a_large_set_follows_the_shorter_models(planted):
+    split = hold_out(planted, Task("yes", FEATURES))
+    longer, shorter = (gradient_boosting(split.training_set(), rounds, 2) for rounds in (3, 2))
+    point = assessment.boosting_round_curve(longer, split).where("round_no = 2").first()
+    train, test = (assessment.prediction_errors(shorter, rows, [], True).first() for rows in (split.train, split.test))
+    assert (point.train_loss, point.test_loss) == pytest.approx((train.log_loss, test.log_loss))
+    assert point.test_accuracy == assessment.percent_right(shorter, split.test)
