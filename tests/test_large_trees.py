@@ -93,6 +93,13 @@ def test_boosting_on_blocks_gives_the_model_of_mllib(planted, monkeypatch):
     assert on_blocks.importances() == pytest.approx(by_mllib.importances(), abs=1e-6)
 
 
+def test_both_tree_models_give_an_unused_feature_no_importance(split):
+    data = split.training_set()
+    for model in (random_forest(data, 10, 2), gradient_boosting(data, 1, 2)):
+        shares = model.importances()
+        assert shares["flat"] == 0 and shares["a.b"] > 0.7 and sum(shares.values()) == pytest.approx(1)
+
+
 def test_the_curve_of_a_large_set_follows_the_shorter_models(planted):
     split = hold_out(planted, Task("yes", FEATURES))
     longer, shorter = (gradient_boosting(split.training_set(), rounds, 2) for rounds in (3, 2))
