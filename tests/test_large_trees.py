@@ -100,6 +100,14 @@ def test_both_tree_models_give_an_unused_feature_no_importance(split):
         assert shares["flat"] == 0 and shares["a.b"] > 0.7 and sum(shares.values()) == pytest.approx(1)
 
 
+def test_a_queued_request_on_a_large_table_gets_its_model_and_report(spark, tmp_path, planted):
+    schema = "request_id bigint, dataset string, target_col string, feature_cols array<string>, model_type string"
+    requests = table_of(spark, f"{schema}, test_size double", (1, "t", "yes", ["a.b"], None, 0.1))
+    (report,) = run_training_requests(requests, {"t": planted}, str(tmp_path)).collect()
+    assert (report.train_size, report.test_size_count) == (540, 60) and report.accuracy > 75
+    assert load_model(spark, str(tmp_path / "runs" / "request_id=1" / "model")).members[0].getNumTrees == 100
+
+
 def test_the_curve_of_a_large_set_follows_the_shorter_models(planted):
     split = hold_out(planted, Task("yes", FEATURES))
     longer, shorter = (gradient_boosting(split.training_set(), rounds, 2) for rounds in (3, 2))
