@@ -152,6 +152,19 @@ def grow_level(
         growths[number].start(np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
+def _next_wave(growths: Sequence[Growth], settings: Settings) -> dict[int, Growth]:
+    """As many of the shallowest unfinished trees as one pass counts, which bounds its shuffle for any depth."""
+    growing = {number: growth for number, growth in enumerate(growths) if growth.level.n_open}
+    depth, wave, n_cells = min((growth.level.depth for growth in growing.values()), default=0), {}, 0
+    for number, growth in growing.items():
+        if growth.level.depth == depth:
+            n_cells += growth.level.n_open * settings.cells_per_node
+            if wave and n_cells > CELLS_PER_PASS:
+                break
+            wave[number] = growth
+    return wave
+
+
 def grow_forest(data: TrainingSet, num_trees: int, max_depth: int, max_bins: int, seed: int) -> Ensemble:
     """Bootstrapped Gini trees on all rows of `data`."""
     settings = forest_settings(len(data.task.features), len(data.classes), max_depth, max_bins, seed)
@@ -171,8 +184,6 @@ def grow_forest(data: TrainingSet, num_trees: int, max_depth: int, max_bins: int
         return add_up(parts(), (level.n_open + 1) * settings.cells_per_node, n_entries, np.int32)
 
     with binned_blocks(data, max_bins, seed) as (blocks, edges):
-        while growing := [number for number, growth in enumerate(growths) if growth.level.n_open]:
-            n_cells = settings.cells_per_node * sum(growths[number].level.n_open for number in growing)
-            for wave in np.array_split(growing, min(math.ceil(n_cells / CELLS_PER_PASS), len(growing))):
-                grow_level(blocks, {number: growths[number] for number in wave.tolist()}, settings, count)
+        while wave := _next_wave(growths, settings):
+            grow_level(blocks, wave, settings, count)
     return Ensemble([growth.grove(edges) for growth in growths], max_depth, max_bins)

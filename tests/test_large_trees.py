@@ -93,6 +93,19 @@ def test_boosting_on_blocks_gives_the_model_of_mllib(planted, monkeypatch):
     assert on_blocks.importances() == pytest.approx(by_mllib.importances(), abs=1e-6)
 
 
+def test_the_depth_search_counts_in_bounded_passes_and_leaves_nothing_cached(split, monkeypatch):
+    grow_level, passes = growing.grow_level, []
+
+    def note_pass(blocks, growths, settings, count):
+        passes.append((blocks, [growth.level.n_open * settings.cells_per_node for growth in growths.values()]))
+        grow_level(blocks, growths, settings, count)
+
+    monkeypatch.setattr(growing, "CELLS_PER_PASS", 100_000)
+    monkeypatch.setattr(growing, "grow_level", note_pass)
+    assert_rows(forest_depth_search(split, [1, 3]).results[["max_depth"]], [(1,), (3,)])
+    assert all(sum(cells) <= 100_000 and not blocks.is_cached for blocks, cells in passes)
+
+
 def test_both_tree_models_give_an_unused_feature_no_importance(split):
     data = split.training_set()
     for model in (random_forest(data, 10, 2), gradient_boosting(data, 1, 2)):
