@@ -113,6 +113,16 @@ def test_both_tree_models_give_an_unused_feature_no_importance(split):
         assert shares["flat"] == 0 and shares["a.b"] > 0.7 and sum(shares.values()) == pytest.approx(1)
 
 
+def test_a_large_forest_predicts_alike_after_reloading(spark, tmp_path, planted, split):
+    forest = random_forest(TrainingSet.of_table(planted, split.task), num_trees=10, max_depth=6)
+    save_model(spark, forest, str(tmp_path))
+    reloaded = load_model(spark, str(tmp_path))
+    np.testing.assert_array_equal(chances(reloaded, split.rows), chances(forest, split.rows))
+    assert reloaded.importances() == forest.importances()
+    unseen = table_of(spark, "flat int, noise int, `a.b` double", (1, 5, 99.0), (1, None, 0.0), (1, 5, NAN))
+    assert_rows(reloaded.predict(unseen)[["prediction"]], [(2,), (None,), (None,)])
+
+
 def test_a_queued_request_on_a_large_table_gets_its_model_and_report(spark, tmp_path, planted):
     schema = "request_id bigint, dataset string, target_col string, feature_cols array<string>, model_type string"
     requests = table_of(spark, f"{schema}, test_size double", (1, "t", "yes", ["a.b"], None, 0.1))
