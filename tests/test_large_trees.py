@@ -93,6 +93,12 @@ def test_boosting_on_blocks_gives_the_model_of_mllib(planted, monkeypatch):
     assert on_blocks.importances() == pytest.approx(by_mllib.importances(), abs=1e-6)
 
 
+def test_elimination_fits_each_round_on_the_remaining_features(split):
+    rounds = feature_elimination(split, 2)
+    assert_rows(rounds.where("dropped")["round_no", "feature"], [(1, "flat"), (2, "noise")])
+    assert_rows(rounds.groupBy("round_no").sum("importance"), [(1, 1.0), (2, 1.0)])
+
+
 def test_the_depth_search_counts_in_bounded_passes_and_leaves_nothing_cached(split, monkeypatch):
     grow_level, passes = growing.grow_level, []
 
