@@ -93,6 +93,14 @@ def test_boosting_on_blocks_gives_the_model_of_mllib(planted, monkeypatch):
     assert on_blocks.importances() == pytest.approx(by_mllib.importances(), abs=1e-6)
 
 
+def test_both_tree_models_predict_every_row_side_by_side(split):
+    data = split.training_set()
+    models = {"forest": random_forest(data, 10, 3), "boosting": gradient_boosting(data, 1, 2)}
+    rows = assessment.holdout_predictions(split, models).toPandas()
+    assert rows.split.value_counts().to_dict() == {"train": 480, "test": 120}
+    assert all((rows[name] == rows.label).mean() > 0.8 for name in models)
+
+
 def test_elimination_fits_each_round_on_the_remaining_features(split):
     rounds = feature_elimination(split, 2)
     assert_rows(rounds.where("dropped")["round_no", "feature"], [(1, "flat"), (2, "noise")])
