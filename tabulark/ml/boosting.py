@@ -1,7 +1,7 @@
 """Boosting trees on a large training set, by the same steps as MLlib but on cached blocks of binned rows."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -60,6 +60,11 @@ def _count(held: Sequence, number: int, level: Level, latest: Sequence[Grove], s
     return add_up(parts(), 2 * n_places, sum(bins.size for bins, _, _ in held))
 
 
+def _count_levels(partition: Iterable, levels: dict[int, Level], **arguments) -> Iterator[tuple[int, Tally]]:
+    held = list(partition)
+    return ((number, _count(held, number, level, **arguments)) for number, level in levels.items() if held)
+
+
 def boost(
     blocks: RDD, edges: np.ndarray, positive: int, num_rounds: int, max_depth: int, learning_rate: float
 ) -> Ensemble:
@@ -74,8 +79,9 @@ def boost(
                 cached.append(cached[0].map(partial(_advanced, latest=latest)).persist(StorageLevel.MEMORY_AND_DISK))
                 latest = ()
             growth = Growth(tree_keys(1, settings.seed), settings)
+            count = partial(_count_levels, latest=latest, settings=settings)
             while growth.level.n_open:
-                grow_level(cached[-1], {number: growth}, settings, partial(_count, latest=latest, settings=settings))
+                grow_level(cached[-1], {number: growth}, settings, count)
                 if len(cached) > 1:
                     cached.pop(0).unpersist()
             scale = _UNIT * (learning_rate if number else 1.0)

@@ -1,6 +1,8 @@
 """The three models, fitted on all rows of a training set: by MLlib, but for the trees of a large set."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from threading import BoundedSemaphore
 
 from pyspark.ml import Estimator, Model
@@ -12,7 +14,7 @@ from tabulark.errors import Refused
 from tabulark.functions.draws import DEFAULT_SEED
 from tabulark.ml import boosting
 from tabulark.ml.classifier import MEMBER_OUTPUT, BoostedClassifier, Classifier, ForestClassifier, LogisticClassifier
-from tabulark.ml.features import LABEL, VECTOR, TrainingSet
+from tabulark.ml.features import LABEL, VECTOR, BinnedRows, TrainingSet
 from tabulark.ml.growing import binned_blocks, grow_forest
 from tabulark.session import map_jobs
 
@@ -35,6 +37,16 @@ def _fit(learner: Estimator, vectors: DataFrame, probabilities: bool = False) ->
         return learner.setRawPredictionCol(raw).setProbabilityCol(probability).setPredictionCol("").fit(vectors)
 
 
+@contextmanager
+def binned_once(data: TrainingSet, max_bins: int = DEFAULT_BINS, seed: int = DEFAULT_SEED) -> Iterator[TrainingSet]:
+    """The same set for several tree models, on all or some of its features. A large one is read and binned once."""
+    if not data.is_large:
+        yield data
+        return
+    with binned_blocks(data, max_bins, seed) as (blocks, edges):
+        yield replace(data, binned=BinnedRows(blocks, edges, data.task.features, seed))
+
+
 def random_forest(
     data: TrainingSet,
     num_trees: int = DEFAULT_TREES,

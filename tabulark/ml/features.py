@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,19 @@ def feature_struct(features: Sequence[str]) -> Column:
     return F.struct(*(F.expr(f"double({quoted(name)}) AS feature_{at}") for at, name in enumerate(features)))
 
 
+@dataclass(frozen=True)
+class BinnedRows:
+    """The cached `blocks` of a large training set, and for each of its `features` the `edges` that `seed` placed."""
+
+    blocks: RDD
+    edges: np.ndarray
+    features: Sequence[str]
+    seed: int
+
+    def serves(self, features: Sequence[str], max_bins: int, seed: int) -> bool:
+        return set(features) <= set(self.features) and (max_bins, seed) == (self.edges.shape[1], self.seed)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Usable rows to fit on, with the classes that occur in them and how well each feature separates those."""
@@ -70,6 +84,7 @@ class TrainingSet:
     n_rows: int
     separation: Mapping[str, float]
     _arranged: DataFrame | None = None
+    binned: BinnedRows | None = None
 
     @classmethod
     def of_rows(cls, rows: DataFrame, task: Task) -> "TrainingSet":

@@ -3,6 +3,9 @@
 Every partition counts its rows into the cells of the open nodes. The counts are shuffled by tree and range of nodes,
 where the best splits are chosen; only those return. Nothing is stored per row and tree, so a row takes a byte per
 feature and nine more, however many trees there are.
+
+On the upper levels only the smaller side of each split is counted. The cells of the other side are those of their
+parent less these, so a tree keeps the totals of its last level, whose number does not depend on the rows.
 """
 
 import math
@@ -10,7 +13,8 @@ import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +25,35 @@ from tabulark.frames import parallelism
 from tabulark.functions.columns import column
 from tabulark.ml.ensemble import Ensemble
 from tabulark.ml.features import TrainingSet, feature_struct
+from tabulark.ml.row_sets import (
+    MAX_SETS,
+    PATH_LEVELS,
+    above_bins,
+    nodes_by_path,
+    passing,
+    paths,
+    right_turns,
+    unpacked,
+)
 from tabulark.ml.trees import (
     Growth,
     Level,
     Settings,
+    Siblings,
     add_up,
     best_splits,
     bin_edges,
     binned,
     bootstrap,
+    both_sides,
     class_cells,
     edge_sample_size,
     feature_columns,
     forest_settings,
+    halved,
     route,
     tree_keys,
+    tried_cells,
 )
 from tabulark.operators.sampling import ROW_ID, identified, row_draws
 
@@ -43,13 +61,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 2**15
 PARTITION_BYTES = 2**25
+# A serialised cache is compressed, and every pass would have to expand it again.
+BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 # What one reducing group adds up, and what one pass counts unless a single tree has more.
 CELLS_PER_RANGE = 2**19
 CELLS_PER_PASS = 2**27
 # Up to so many cells from all partitions together are added up without a shuffle.
 COLLECTED_CELLS = 2**22
 
+# What a task counts into at once, for all the trees that share its sets of rows.
+_CELLS_PER_TASK = 2**23
+# A halved level counts all features, which repays up to so many for each one that a node tries.
+_FEATURES_PER_TRIED = 4
+_JOINED_BLOCKS = 3
+
 Tally = tuple[np.ndarray, np.ndarray]
+Counter = Callable[[Iterable, dict[int, Level]], Iterable[tuple[int, Tally]]]
 
 
 def edge_draw(seed: int) -> Column:
@@ -60,6 +87,10 @@ def edge_draw(seed: int) -> Column:
 @contextmanager
 def binned_blocks(data: TrainingSet, max_bins: int, seed: int) -> Iterator[tuple[RDD, np.ndarray]]:
     """All training rows as cached blocks of bins, class indexes and row ids; and the edges of the bins."""
+    if data.binned and data.binned.serves(data.task.features, max_bins, seed):
+        used = [data.binned.features.index(name) for name in data.task.features]
+        yield data.binned.blocks.map(lambda block: (block[0][used], *block[1:])), data.binned.edges[used]
+        return
     identities = data.rows if ROW_ID in data.rows.columns else identified(data.rows)
     label, n_features = data.classes.index_of(column(data.task.target)), len(data.task.features)
     rows = identities.select(feature_struct(data.task.features).alias("features"), label.alias("label"), ROW_ID)
@@ -90,7 +121,7 @@ def binned_blocks(data: TrainingSet, max_bins: int, seed: int) -> Iterator[tuple
     cores, n_bytes = parallelism(rows), data.n_rows * (n_features * bin_type.itemsize + 9)
     n_partitions = min(cores * math.ceil(n_bytes / PARTITION_BYTES / cores), math.ceil(data.n_rows / BLOCK_ROWS))
     packed = rows.mapInArrow(pack, "bins binary, labels binary, ids binary").repartition(n_partitions)
-    blocks = packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = packed.rdd.map(unpack).persist(BLOCK_STORAGE)
     try:
         blocks.count()
         yield blocks, edges
@@ -98,6 +129,13 @@ def binned_blocks(data: TrainingSet, max_bins: int, seed: int) -> Iterator[tuple
         blocks.unpersist()
 
 
+def joined(partition: Iterable) -> Iterator[tuple[np.ndarray, ...]]:
+    """Several blocks at a time as one. Small blocks spread evenly over partitions, but long ones count faster."""
+    remaining = iter(partition)
+    while blocks := list(islice(remaining, _JOINED_BLOCKS)):
+        yield tuple(np.concatenate(pieces, axis=-1) for pieces in zip(*blocks, strict=True))
+
+
 def _compressed(values: np.ndarray) -> tuple:
     narrow = values.astype(np.int64 if values.min() < 0 else np.min_scalar_type(values.max()))
     return pa.compress(narrow.tobytes(), "zstd", asbytes=True), narrow.nbytes, narrow.dtype.str
@@ -107,83 +145,185 @@ def _expanded(data: bytes, n_bytes: int, dtype: str) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, n_bytes, "zstd", asbytes=True), dtype).astype(np.int64)
 
 
-def grow_level(
-    blocks: RDD, growths: dict[int, Growth], settings: Settings, count: Callable[[Sequence, int, Level], Tally]
-) -> None:
-    """Split the open nodes of the numbered trees. `count` gives the cells of one tree for a partition's blocks."""
+def _level_to_count(growth: Growth, settings: Settings) -> Level:
+    """The level of a tree; halved for as long as one group can add that up, unless there are many features."""
+    n_sets = settings.n_features * settings.max_bins
+    is_narrow = settings.n_features <= _FEATURES_PER_TRIED * settings.n_tried and n_sets <= MAX_SETS
+    fits = len(growth.siblings.smaller) * n_sets * settings.n_statistics <= CELLS_PER_RANGE
+    if is_narrow and fits and (growth.above or not growth.level.depth):
+        return halved(growth.level, growth.siblings, settings)
+    return growth.level
+
+
+def _n_cells(level: Level, settings: Settings) -> int:
+    return level.n_open * len(level.tried) * settings.max_bins * settings.n_statistics
+
+
+def grow_level(blocks: RDD, growths: dict[int, Growth], settings: Settings, count: Counter) -> None:
+    """Split the open nodes of the numbered trees. `count` gives the cells of their levels for a partition's blocks."""
+    counted = {number: _level_to_count(growth, settings) for number, growth in growths.items()}
+    sizes = {number: _n_cells(level, settings) for number, level in counted.items()}
     width = max(CELLS_PER_RANGE // settings.cells_per_node, 1) * settings.cells_per_node
-    sizes = {number: growth.level.n_open * settings.cells_per_node for number, growth in growths.items()}
+    widths = {number: sizes[number] if level.halved else width for number, level in counted.items()}
     at_roots = not any(growth.level.depth for growth in growths.values())
-    levels = blocks.context.broadcast({number: tuple(growth.level) for number, growth in growths.items()})
+    levels = blocks.context.broadcast({number: tuple(level) for number, level in counted.items()})
+    halves = {
+        number: (tuple(growth.level), tuple(growth.siblings), growth.above)
+        for number, growth in growths.items()
+        if counted[number].halved
+    }
 
     def count_partition(partition: Iterable) -> Iterator[tuple]:
-        held = list(partition)
-        for number, level in levels.value.items() if held else ():
-            cells, totals = count(held, number, Level(*level))
-            firsts = range(0, sizes[number], width)
+        wanted = {number: Level(*level) for number, level in levels.value.items()}
+        for number, (cells, totals) in count(partition, wanted):
+            firsts = range(0, sizes[number], widths[number])
             for first, (start, end) in zip(firsts, pairwise(cells.searchsorted([*firsts, sizes[number]])), strict=True):
                 if start < end:
                     steps = np.diff(cells[start:end], prepend=first)
                     yield (number, first), (_compressed(steps), _compressed(totals[start:end]))
 
-    def decide(group: tuple) -> tuple:
+    def decide(group: tuple, halves: dict[int, tuple]) -> tuple:
         (number, first), parts = group
-        n_cells = min(width, sizes[number] - first)
+        n_cells, kept = min(widths[number], sizes[number] - first), None
         tallies = ((_expanded(*steps).cumsum(), _expanded(*totals)) for steps, totals in parts)
         cells, totals = add_up(tallies, n_cells, n_cells)
-        return number, first, (cells, totals) if at_roots else best_splits(cells + first, totals, settings)
+        if number in halves:
+            level, siblings, above = halves[number]
+            (cells, totals), kept = _whole_level((cells, totals), Level(*level), Siblings(*siblings), above, settings)
+        return number, first, (cells, totals) if at_roots else best_splits(cells + first, totals, settings), kept
 
     counts = blocks.mapPartitions(count_partition)
     if sum(sizes.values()) * blocks.getNumPartitions() <= COLLECTED_CELLS:
         groups = defaultdict(list)
         for key, part in counts.collect():
             groups[key].append(part)
-        decisions = list(map(decide, groups.items()))
+        decisions = [decide(group, halves) for group in groups.items()]
     else:
-        deciding = counts.groupByKey(blocks.getNumPartitions()).map(decide)
+        shared = blocks.context.broadcast(halves)
+        deciding = counts.groupByKey(blocks.getNumPartitions()).map(lambda group: decide(group, shared.value))
         decisions = deciding.collect()
         deciding.cleanShuffleDependencies()
+        shared.destroy()
     levels.destroy()
     for number, own in groupby(sorted(decisions, key=lambda decision: decision[:2]), lambda decision: decision[0]):
-        arrays = (np.concatenate(pieces, axis=-1) for pieces in zip(*(found for _, _, found in own), strict=True))
+        _, _, found, (growths[number].above, *_) = zip(*own, strict=True)
+        arrays = (np.concatenate(pieces, axis=-1) for pieces in zip(*found, strict=True))
         (growths[number].start if at_roots else growths[number].split)(*arrays)
     # A bootstrap sample of very few rows may be empty.
     for number in growths.keys() - {decision[0] for decision in decisions}:
         growths[number].start(np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
+def _whole_level(
+    half: Tally, level: Level, siblings: Siblings, above: tuple | None, settings: Settings
+) -> tuple[Tally, tuple | None]:
+    """The cells of a level from those of its halved form, and what the next level needs to be halved in turn."""
+    per_node = settings.n_features * settings.max_bins * settings.n_statistics
+    totals = np.zeros((len(siblings.smaller), per_node), np.int64)
+    totals.put(*half)
+    if level.depth:
+        totals = both_sides(level, siblings, totals, _expanded(*above))
+    is_needed = level.depth + 1 < settings.max_depth and level.depth <= PATH_LEVELS
+    return tried_cells(level, totals, settings), _compressed(totals) if is_needed else None
+
+
 def _next_wave(growths: Sequence[Growth], settings: Settings) -> dict[int, Growth]:
     """As many of the shallowest unfinished trees as one pass counts, which bounds its shuffle for any depth."""
     growing = {number: growth for number, growth in enumerate(growths) if growth.level.n_open}
     depth, wave, n_cells = min((growth.level.depth for growth in growing.values()), default=0), {}, 0
     for number, growth in growing.items():
         if growth.level.depth == depth:
-            n_cells += growth.level.n_open * settings.cells_per_node
+            n_cells += max(_n_cells(level, settings) for level in (growth.level, _level_to_count(growth, settings)))
             if wave and n_cells > CELLS_PER_PASS:
                 break
             wave[number] = growth
     return wave
 
 
+def _count_tried(held: Sequence, level: Level, key: np.uint64, settings: Settings) -> Tally:
+    """The cells of any level of one tree, from all rows of its bootstrap sample."""
+
+    def parts() -> Iterator[Tally]:
+        for bins, labels, ids in held:
+            drawn = bootstrap(ids, key)
+            rows = np.flatnonzero(drawn != 0)
+            copies = drawn.take(rows).astype(np.int32)
+            for cells in class_cells(level, settings, bins, labels, rows, route(level, bins, rows)):
+                yield cells, copies
+
+    n_entries = settings.n_tried * sum(len(ids) for _, _, ids in held)
+    return add_up(parts(), (level.n_open + 1) * settings.cells_per_node, n_entries, np.int32)
+
+
+class _HalfCount:
+    """The cells of a halved level of one tree. Only the rows in its open nodes are drawn and looked at."""
+
+    def __init__(self, level: Level, key: np.uint64, settings: Settings):
+        self._key = key
+        self._per_feature = settings.max_bins * settings.n_classes
+        self._totals = np.zeros(_n_cells(level, settings), np.int32)
+        *upper, last = nodes_by_path(level.left, level.depth)
+        tests = np.minimum(level.threshold.astype(np.intp), settings.max_bins - 1) * settings.n_features + level.feature
+        self._tests = [tests[nodes] for nodes in upper]
+        slots = level.slot[last].astype(np.intp).reshape(-1, 2 if upper else 1)
+        self._firsts = slots.min(axis=1) * settings.n_features * self._per_feature
+        if upper:
+            self._tests[-1] = np.where(slots[:, 0] < level.n_open, ~self._tests[-1], self._tests[-1])
+
+    def add(self, sets: np.ndarray | None, codes: np.ndarray, ids: np.ndarray) -> None:
+        """Count a block, given its `above_bins` and for each feature and row the cell of its bin and class."""
+        if not self._tests:
+            self._add_cells((own.astype(np.intp) for own in codes), bootstrap(ids, self._key))
+            return
+        turns = right_turns(sets, self._tests[:-1])
+        rows = np.flatnonzero(unpacked(passing(sets, self._tests[-1], turns), len(ids)).view(bool))
+        drawn = bootstrap(ids.take(rows), self._key)
+        in_sample = np.flatnonzero(drawn != 0)
+        rows = rows.take(in_sample)
+        firsts = self._firsts.take(paths(turns, len(ids)).take(rows))
+        self._add_cells((firsts + own.take(rows) for own in codes), drawn.take(in_sample))
+
+    def _add_cells(self, per_feature: Iterable[np.ndarray], drawn: np.ndarray) -> None:
+        copies = drawn.astype(np.int32)
+        for feature, cells in enumerate(per_feature):
+            np.add.at(self._totals[feature * self._per_feature :], cells, copies)
+
+    def tally(self) -> Tally:
+        filled = np.flatnonzero(self._totals != 0)
+        return filled, self._totals.take(filled)
+
+
+def _count_forest(
+    partition: Iterable, levels: dict[int, Level], keys: np.ndarray, settings: Settings
+) -> Iterator[tuple[int, Tally]]:
+    """The cells of each tree. The trees with halved levels share a block's sets of rows, as many as memory allows."""
+    numbers = [number for number, level in levels.items() if level.halved]
+    if not (held := list(joined(partition) if numbers else partition)):
+        return
+    for number, level in levels.items():
+        if not level.halved:
+            yield number, _count_tried(held, level, keys[number], settings)
+    at_once = max(_CELLS_PER_TASK // max((_n_cells(levels[number], settings) for number in numbers), default=1), 1)
+    for start in range(0, len(numbers), at_once):
+        own = numbers[start : start + at_once]
+        counts = {number: _HalfCount(levels[number], keys[number], settings) for number in own}
+        at_roots = not any(levels[number].depth for number in own)
+        for bins, labels, ids in held:
+            sets = None if at_roots else above_bins(bins, (settings.max_bins - 1).bit_length())
+            codes = bins.astype(np.min_scalar_type(settings.max_bins * settings.n_classes - 1))
+            codes = codes * settings.n_classes + labels
+            for count in counts.values():
+                count.add(sets, codes, ids)
+        for number in own:
+            yield number, counts.pop(number).tally()
+
+
 def grow_forest(data: TrainingSet, num_trees: int, max_depth: int, max_bins: int, seed: int) -> Ensemble:
     """Bootstrapped Gini trees on all rows of `data`."""
     settings = forest_settings(len(data.task.features), len(data.classes), max_depth, max_bins, seed)
     keys = tree_keys(num_trees, seed)
     growths = [Growth(keys[number : number + 1], settings) for number in range(num_trees)]
-
-    def count(held: Sequence, number: int, level: Level) -> Tally:
-        def parts() -> Iterator[Tally]:
-            for bins, labels, ids in held:
-                drawn = bootstrap(ids, keys[number])
-                rows = np.flatnonzero(drawn != 0)
-                copies = drawn.take(rows).astype(np.int32)
-                for cells in class_cells(level, settings, bins, labels, rows, route(level, bins, rows)):
-                    yield cells, copies
-
-        n_entries = settings.n_tried * sum(len(ids) for _, _, ids in held)
-        return add_up(parts(), (level.n_open + 1) * settings.cells_per_node, n_entries, np.int32)
-
     with binned_blocks(data, max_bins, seed) as (blocks, edges):
         while wave := _next_wave(growths, settings):
-            grow_level(blocks, wave, settings, count)
+            grow_level(blocks, wave, settings, partial(_count_forest, keys=keys, settings=settings))
     return Ensemble([growth.grove(edges) for growth in growths], max_depth, max_bins)

@@ -70,7 +70,10 @@ class Grove(NamedTuple):
 
 
 class Level(NamedTuple):
-    """A growing grove, with bins as thresholds. Open nodes have a `slot` below `n_open`, and a column in `tried`."""
+    """A growing grove, with bins as thresholds. Open nodes have a `slot` below `n_open`, and a column in `tried`.
+
+    In a `halved` level, only the root or the smaller side of each last split is open, and it tries all features.
+    """
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -79,6 +82,15 @@ class Level(NamedTuple):
     slot: np.ndarray
     tried: np.ndarray
     n_open: int
+    halved: bool = False
+
+
+class Siblings(NamedTuple):
+    """For each last split, the slot that its node had, and the nodes on its `smaller` and its `larger` side."""
+
+    parents: np.ndarray
+    smaller: np.ndarray
+    larger: np.ndarray
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -144,7 +156,8 @@ def _compare(trees: Grove | Level, columns: np.ndarray, node: int, levels: int)
     return low + (above if levels == 1 else above * (high - low))
 
 
-def _descend(trees: Grove | Level, columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray, levels: int) -> np.ndarray:
+def descend(trees: Grove | Level, columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray, levels: int) -> np.ndarray:
+    """Where `rows` are, some `levels` below their `nodes`."""
     if levels <= 0:
         return nodes
     values, starts, left = columns.ravel(), trees.feature.astype(np.intp) * columns.shape[1], trees.left.astype(np.intp)
@@ -159,7 +172,7 @@ def route(tree: Grove | Level, columns: np.ndarray, rows: np.ndarray | None = No
     nodes = (nodes if rows is None else _at(nodes, rows)).astype(np.intp)
     if rows is None and tree.depth > _COMPARED_LEVELS:
         rows = np.arange(len(nodes))
-    return _descend(tree, columns, rows, nodes, tree.depth - _COMPARED_LEVELS)
+    return descend(tree, columns, rows, nodes, tree.depth - _COMPARED_LEVELS)
 
 
 def leaf_sums(grove: Grove, columns: np.ndarray) -> np.ndarray:
@@ -169,7 +182,7 @@ def leaf_sums(grove: Grove, columns: np.ndarray) -> np.ndarray:
         leaves = route(grove, columns)
         return np.array([_at(values, leaves) for values in grove.value])
     roots = np.broadcast_to(np.arange(n_trees)[:, None], (n_trees, n_rows))
-    leaves = _descend(grove, columns, np.arange(n_rows), roots, grove.depth)
+    leaves = descend(grove, columns, np.arange(n_rows), roots, grove.depth)
     return np.array([_at(values, leaves).sum(axis=0, dtype=np.float64) for values in grove.value])
 
 
@@ -200,6 +213,31 @@ def add_up(
     return cells.take(starts), np.add.reduceat(amounts.take(order), starts, dtype=dtype)
 
 
+def halved(level: Level, siblings: Siblings, settings: Settings) -> Level:
+    """What has to be counted of a level when the cells of the one above are known."""
+    n_open = len(siblings.smaller)
+    slot = np.full_like(level.slot, n_open)
+    slot[siblings.smaller] = np.arange(n_open)
+    tried = np.arange(settings.n_features, dtype=level.tried.dtype)[:, None].repeat(n_open + 1, axis=1)
+    return level._replace(slot=slot, tried=tried, n_open=n_open, halved=True)
+
+
+def both_sides(level: Level, siblings: Siblings, counted: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """A row of all cells per open node. A larger side has what its parent has `above`, less the `counted` side."""
+    totals = np.empty((level.n_open + 1, counted.shape[1]), np.int64)
+    totals[level.slot[siblings.smaller]] = counted
+    totals[level.slot[siblings.larger]] = above.reshape(-1, counted.shape[1])[siblings.parents] - counted
+    return totals[:-1]
+
+
+def tried_cells(level: Level, totals: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """The filled cells of the features that the open nodes try and their totals, from a row of all cells per node."""
+    by_feature = totals.reshape(level.n_open, settings.n_features, -1)
+    tried = by_feature[np.arange(level.n_open)[:, None], level.tried.T[:-1]].ravel()
+    filled = np.flatnonzero(tried != 0)
+    return filled, tried.take(filled)
+
+
 def best_splits(cells: np.ndarray, totals: np.ndarray, settings: Settings) -> tuple[np.ndarray, ...]:
     """For each slot that gains by a split: slot, tried feature, last bin on the left, gain, and sums of both sides.
 
@@ -229,7 +267,10 @@ def best_splits(cells: np.ndarray, totals: np.ndarray, settings: Settings) -> tu
 
 
 class Growth:
-    """A grove that gains a `level` at a time, until that has no open node."""
+    """A grove that gains a `level` at a time, until that has no open node.
+
+    Whoever counts its rows may keep the cells of the level before in `above`, to count only half of the `siblings`.
+    """
 
     def __init__(self, keys: np.ndarray, settings: Settings):
         self._settings = settings
@@ -238,6 +279,7 @@ class Growth:
         self._feature = np.zeros(0, np.min_scalar_type(settings.n_features))
         self._last_bin = np.zeros(0, np.min_scalar_type(settings.max_bins - 1))
         self._left = np.zeros(0, np.int32)
+        self.siblings, self.above = Siblings(np.arange(0), np.arange(len(keys)), np.arange(0)), None
         unknown = np.zeros((len(self._value), len(keys)))
         self._add_nodes(keys, np.arange(len(keys)), unknown, np.ones(len(keys), bool), 0)
 
@@ -272,6 +314,8 @@ class Growth:
         nodes, features, trees = self._open[slots], self.level.tried[choices, slots], self._trees[slots]
         self._feature[nodes], self._last_bin[nodes] = features, last_bins
         self._left[nodes] = len(self._left) + 2 * np.arange(len(nodes))
+        right_is_smaller = right[0] < left[0]
+        self.siblings = Siblings(slots, self._left[nodes] + right_is_smaller, self._left[nodes] + ~right_is_smaller)
         np.add.at(self._gains, (trees, features), gains)
         sums = np.stack([left, right], axis=2).reshape(len(left), -1)
         is_mixed = sums[1:].max(axis=0) < sums[0] if self._settings.n_classes else sums[0] > 1
@@ -303,7 +347,7 @@ def forest_of_group(
                 growth.split(*best_splits(*tally, settings))
             else:
                 growth.start(*tally)
-            nodes = _descend(growth.level, bins, rows, nodes, 1)
+            nodes = descend(growth.level, bins, rows, nodes, 1)
             going_on = np.flatnonzero(growth.level.slot.take(nodes) < growth.level.n_open)
             nodes, rows, copies = nodes.take(going_on), rows.take(going_on), copies.take(going_on)
         yield growth

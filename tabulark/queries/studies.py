@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabulark.frames import union_all
 from tabulark.functions.quarters import before
 from tabulark.ml import assessment, classifier, studies
-from tabulark.ml.estimators import gradient_boosting, logistic_regression, random_forest
+from tabulark.ml.estimators import binned_once, gradient_boosting, logistic_regression, random_forest
 from tabulark.ml.features import TrainingSet
 from tabulark.ml.holdout import UsableRows, hold_out
 from tabulark.plans.training import cross_validate, tune_forest_depth
@@ -21,18 +21,19 @@ from tabulark.sources.tables import read_table
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the three models, fitted on the same split, predicts for every usable loan."""
     split = hold_out(read_table(spark, data_dir, "loans"), OVERDUE, keep=["loan_id"])
-    data = split.training_set()
     fits = {"forest_label": random_forest, "logistic_label": logistic_regression, "boosting_label": gradient_boosting}
-    models = map_jobs(spark, lambda fit: fit(data), fits.values())
+    with binned_once(split.training_set()) as data:
+        models = map_jobs(spark, lambda fit: fit(data), fits.values())
     return assessment.holdout_predictions(split, dict(zip(fits, models, strict=True)))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans' features ranked by their importance to the forest and to the boosted trees."""
-    data = hold_out(read_table(spark, data_dir, "loans"), OVERDUE).training_set()
+    with binned_once(hold_out(read_table(spark, data_dir, "loans"), OVERDUE).training_set()) as data:
+        models = map_jobs(spark, lambda fit: fit(data), [random_forest, gradient_boosting])
     return union_all(
         classifier.feature_importance(spark, model).select(F.lit(model.name).alias("model_name"), "*")
-        for model in map_jobs(spark, lambda fit: fit(data), [random_forest, gradient_boosting])
+        for model in models
     )
 
 

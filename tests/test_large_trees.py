@@ -83,6 +83,31 @@ def test_a_forest_across_partitions_is_that_of_a_single_group(split, monkeypatch
     assert assessment.percent_right(forest, split.test) > 80
 
 
+@pytest.mark.parametrize(("n_features", "n_classes", "max_bins"), [(4, 2, 128), (2, 5, 100), (21, 2, 8)])
+def test_forests_counted_by_smaller_sides_are_those_of_all_rows(spark, n_features, n_classes, max_bins, monkeypatch):
+    random, names = np.random.default_rng(9), [f"x{at}" for at in range(n_features)]
+    frame = pd.DataFrame(random.integers(0, 200, (901, n_features)), columns=names)
+    split = hold_out(from_pandas(spark, frame.assign(y=random.integers(0, n_classes, 901))), Task("y", names))
+    grow_level, halved_depths = growing.grow_level, []
+
+    def note_pass(blocks, growths, settings, count):
+        levels = [growing._level_to_count(growth, settings) for growth in growths.values()]
+        halved_depths.extend({level.depth for level in levels if level.halved})
+        grow_level(blocks, growths, settings, count)
+
+    monkeypatch.setattr(growing, "COLLECTED_CELLS", 50_000)
+    monkeypatch.setattr(growing, "grow_level", note_pass)
+    forest = random_forest(split.training_set(), num_trees=3, max_depth=12, max_bins=max_bins)
+    assert halved_depths == ([] if n_features > 20 else list(range(10)))
+    rows = split.train.toPandas().sort_values(ROW_ID)
+    columns = rows[names].to_numpy(float).T.copy()
+    settings = trees.forest_settings(n_features, n_classes, 12, max_bins, 42)
+    edges, labels, ids = trees.bin_edges(columns, max_bins), rows.y.to_numpy(), rows[ROW_ID].to_numpy()
+    growths = trees.forest_of_group(trees.binned(columns, edges), labels, ids, 3, settings)
+    votes = sum(trees.leaf_sums(growth.grove(edges), columns) for growth in growths)
+    assert chances(forest, split.train) == pytest.approx(votes.T / 3)
+
+
 def test_boosting_on_blocks_gives_the_model_of_mllib(planted, monkeypatch):
     data = hold_out(planted, Task("yes", FEATURES)).training_set()
     fit = partial(gradient_boosting, data, num_rounds=7, max_depth=2)
