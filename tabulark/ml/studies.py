@@ -11,7 +11,7 @@ from tabulark.frames import local_table, union_all
 from tabulark.functions.draws import DEFAULT_SEED
 from tabulark.ml.assessment import PREDICTION, outcomes, percent_right
 from tabulark.ml.classifier import PROBABILITIES, Classifier, importance_ranking
-from tabulark.ml.estimators import logistic_regression, random_forest
+from tabulark.ml.estimators import binned_once, logistic_regression, random_forest
 from tabulark.ml.features import TrainingSet
 from tabulark.ml.holdout import HoldOut, UsableRows
 from tabulark.ml.task import Task, inspect_tasks
@@ -120,13 +120,14 @@ def feature_elimination(split: HoldOut, eliminations: int, seed: int = DEFAULT_S
 
     Returns per `round_no` and `feature` its `importance`, whether it was `dropped`, and the forest's test `accuracy`.
     """
-    data, remaining, report = split.training_set(), list(split.task.features), []
-    for round_no in range(1, min(eliminations, len(remaining)) + 1):
-        forest = random_forest(replace(data, task=Task(split.task.target, remaining)), seed=seed)
-        importances, right = forest.importances(), percent_right(forest, split.test)
-        weakest = min(sorted(remaining), key=importances.get)
-        report += [(round_no, name, importances[name], name == weakest, right) for name in remaining]
-        remaining.remove(weakest)
+    remaining, report = list(split.task.features), []
+    with binned_once(split.training_set(), seed=seed) as data:
+        for round_no in range(1, min(eliminations, len(remaining)) + 1):
+            forest = random_forest(replace(data, task=Task(split.task.target, remaining)), seed=seed)
+            importances, right = forest.importances(), percent_right(forest, split.test)
+            weakest = min(sorted(remaining), key=importances.get)
+            report += [(round_no, name, importances[name], name == weakest, right) for name in remaining]
+            remaining.remove(weakest)
     schema = "round_no int, feature string, importance double, dropped boolean, accuracy double"
     return local_table(split.rows.sparkSession, report, schema)
 

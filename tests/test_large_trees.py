@@ -1,5 +1,6 @@
 """The tree learners for large training sets, on a few rows that are made to count as many."""
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -132,6 +133,15 @@ def test_elimination_fits_each_round_on_the_remaining_features(split):
     assert_rows(rounds.groupBy("round_no").sum("importance"), [(1, 1.0), (2, 1.0)])
 
 
+def test_elimination_bins_the_rows_once_and_grows_the_same_forests(spark, split, monkeypatch):
+    alone = random_forest(TrainingSet.of_rows(split.train, Task("label", ["a.b", "noise"]))).importances()
+    placed, cached = [], spark.sparkContext._jsc.getPersistentRDDs().size()
+    monkeypatch.setattr(growing, "bin_edges", lambda *given: placed.append(given) or trees.bin_edges(*given))
+    rounds = feature_elimination(replace(split, task=Task("label", ["a.b", "flat", "noise"])), 2)
+    assert len(placed) == 1 and spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+    assert dict(rows_of(rounds.where("round_no = 2")["feature", "importance"])) == alone
+
+
 def test_the_depth_search_counts_in_bounded_passes_and_leaves_nothing_cached(split, monkeypatch):
     grow_level, passes = growing.grow_level, []
 
