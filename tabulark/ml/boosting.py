@@ -1,14 +1,15 @@
 """Boosting trees on a large training set, by the same steps as MLlib but on cached blocks of binned rows."""
 
+import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, cloudpickle
 
 from tabulark.ml.ensemble import Ensemble
-from tabulark.ml.growing import Tally, grow_level
+from tabulark.ml.growing import BLOCK_STORAGE, Tally, grow_level, joined
 from tabulark.ml.trees import Grove, Growth, Level, Settings, add_up, leaf_sums, route, tree_keys
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,11 +22,13 @@ _UNIT = 2.0**-22
 # One addition counts a row and sums its target, in the high and the low bits. Both fit for so many rows.
 _COUNT_SHIFT = 44
 _ROWS_PER_SUM = 2**18
+# A pass holds one block at a time and does little with it, so one partition would not repay the start of a task.
+_PARTITIONS_PER_TASK = 4
 
 
-def _with_margins(block: tuple, positive: int) -> tuple:
-    bins, labels, _ = block
-    return bins, np.where(labels == positive, np.int8(1), np.int8(-1)), np.float32(0)
+def _with_margins(partition: Iterable, positive: int) -> Iterator[tuple]:
+    for bins, labels, _ in joined(partition):
+        yield bins, np.where(labels == positive, np.int8(1), np.int8(-1)), np.zeros(len(labels), np.float32)
 
 
 def _advanced(block: tuple, latest: Sequence[Grove]) -> tuple:
@@ -35,34 +38,46 @@ def _advanced(block: tuple, latest: Sequence[Grove]) -> tuple:
     return bins, signs, margins
 
 
-def _count(held: Sequence, number: int, level: Level, latest: Sequence[Grove], settings: Settings) -> Tally:
+def _in_open_nodes(block: tuple, level: Level) -> tuple[tuple, np.ndarray]:
+    """The rows of a block that are in the open nodes below a root, and their slots."""
+    nodes = route(level, block[0])
+    rows = np.flatnonzero((level.slot < level.n_open).take(nodes))
+    return tuple(values.take(rows, axis=-1) for values in block), level.slot.take(nodes.take(rows))
+
+
+def _count(partition: Iterable, number: int, level: Level, latest: Sequence[Grove], settings: Settings) -> Tally:
     """Rows and targets per cell. The first tree learns the signs, and each later one the slope of the log loss."""
     per_node = settings.n_features * settings.max_bins
-    n_places = (level.n_open + 1) * per_node
+    n_places = level.n_open * per_node
+    offsets = np.arange(0, per_node, settings.max_bins, np.min_scalar_type(n_places))[:, None]
 
     def parts() -> Iterator[Tally]:
-        for block in held:
+        # A partition may have no row in any open node.
+        yield np.arange(0), np.arange(0)
+        for block in partition:
+            block, slots = _in_open_nodes(block, level) if level.depth else (block, level.slot)
+            if not len(slots):
+                continue
             bins, signs, margins = _advanced(block, latest)
             targets = signs.astype(np.float32)
             if number:
                 targets *= 4 / (1 + np.exp(np.minimum(2 * targets * margins, 80)))
             amounts = np.rint(targets / _UNIT).astype(np.int64) + 2**_COUNT_SHIFT
-            firsts = (level.slot.astype(np.intp) * per_node).take(route(level, bins))
-            offsets = np.arange(0, per_node, settings.max_bins, np.min_scalar_type(per_node))[:, None]
+            per_feature = bins + offsets + slots.astype(offsets.dtype) * per_node
             for start in range(0, len(signs), _ROWS_PER_SUM):
                 rows = slice(start, start + _ROWS_PER_SUM)
-                entries = ((firsts[rows] + own, amounts[rows]) for own in bins[:, rows] + offsets)
+                entries = ((own.astype(np.intp), amounts[rows]) for own in per_feature[:, rows])
                 places, totals = add_up(entries, n_places, bins[:, rows].size)
                 counts = totals + 2 ** (_COUNT_SHIFT - 1) >> _COUNT_SHIFT
                 yield 2 * places, counts
                 yield 2 * places + 1, totals - (counts << _COUNT_SHIFT)
 
-    return add_up(parts(), 2 * n_places, sum(bins.size for bins, _, _ in held))
+    return add_up(parts(), 2 * n_places, n_places)
 
 
 def _count_levels(partition: Iterable, levels: dict[int, Level], **arguments) -> Iterator[tuple[int, Tally]]:
-    held = list(partition)
-    return ((number, _count(held, number, level, **arguments)) for number, level in levels.items() if held)
+    ((number, level),) = levels.items()
+    yield number, _count(partition, number, level, **arguments)
 
 
 def boost(
@@ -71,12 +86,16 @@ def boost(
     """Trees whose leaves add up to half the log-odds of the class `positive`, from `binned_blocks`."""
     n_features, max_bins = edges.shape
     settings = Settings(n_features, n_features, 0, max_depth, max_bins, seed=0)
-    cached = [blocks.map(partial(_with_margins, positive=positive)).persist(StorageLevel.MEMORY_AND_DISK)]
+    cores = blocks.context.defaultParallelism
+    n_tasks = cores * math.ceil(blocks.getNumPartitions() / _PARTITIONS_PER_TASK / cores)
+    if n_tasks < blocks.getNumPartitions():
+        blocks = blocks.coalesce(n_tasks)
+    cached = [blocks.mapPartitions(partial(_with_margins, positive=positive)).persist(BLOCK_STORAGE)]
     groves, latest = [], ()
     try:
         for number in range(num_rounds):
             if len(latest) == ROUNDS_PER_CACHE:
-                cached.append(cached[0].map(partial(_advanced, latest=latest)).persist(StorageLevel.MEMORY_AND_DISK))
+                cached.append(cached[0].map(partial(_advanced, latest=latest)).persist(BLOCK_STORAGE))
                 latest = ()
             growth = Growth(tree_keys(1, settings.seed), settings)
             count = partial(_count_levels, latest=latest, settings=settings)

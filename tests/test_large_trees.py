@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from tabulark.ml import assessment, features, growing, trees
+from tabulark.ml import assessment, boosting, features, growing, trees
 from tabulark.ml.classifier import PROBABILITIES, load_model, save_model
 from tabulark.ml.estimators import gradient_boosting, random_forest
 from tabulark.ml.features import TrainingSet
@@ -119,6 +119,19 @@ def test_boosting_on_blocks_gives_the_model_of_mllib(planted, monkeypatch):
     assert on_blocks.importances() == pytest.approx(by_mllib.importances(), abs=1e-6)
 
 
+def test_boosting_works_only_on_the_rows_of_the_smaller_side(monkeypatch):
+    settings, bins = trees.Settings(1, 1, 0, 3, 8, seed=0), np.arange(8, dtype=np.uint8).repeat(10)[None]
+    block = bins, np.where(bins[0] > 5, 1, -1).astype(np.int8), np.zeros(80, np.float32)
+    growth, advanced = trees.Growth(trees.tree_keys(1, 0), settings), []
+    growth.start(*boosting._count([block], 0, growth.level, (), settings))
+    half = trees.halved(growth.level, growth.siblings, settings)
+    monkeypatch.setattr(boosting, "_advanced", lambda rows, _: advanced.append(len(rows[1])) or rows)
+    cells, totals = boosting._count([block], 0, half, (), settings)
+    assert advanced == [20] and cells.tolist() == [12, 13, 14, 15] and totals[::2].tolist() == [10, 10]
+    on_larger_side = tuple(values[..., :60] for values in block)
+    assert [len(found) for found in boosting._count([on_larger_side], 0, half, (), settings)] == [0, 0]
+
+
 def test_both_tree_models_predict_every_row_side_by_side(split):
     data = split.training_set()
     models = {"forest": random_forest(data, 10, 3), "boosting": gradient_boosting(data, 1, 2)}
