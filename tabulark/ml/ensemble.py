@@ -10,7 +10,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.ml.features import feature_struct
-from tabulark.ml.trees import Grove, feature_columns, importance_shares, leaf_sums, restored_grove, saved_grove
+from tabulark.ml.scoring import Scorer
+from tabulark.ml.trees import Grove, importance_shares, restored_grove, saved_grove
 from tabulark.sources.storage import glob_escape
 
 
@@ -48,13 +49,9 @@ class Ensemble:
         shared, boosted = self.shared(spark), self.boosted
 
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            groves = [Grove(*fields) for fields in shared.value]
-            for batch in batches:
-                columns, sums = feature_columns(batch.flatten()), np.zeros((len(groves[0].value), len(batch)))
-                for grove in groves:
-                    sums += leaf_sums(grove, columns)
+            for sums in Scorer([Grove(*fields) for fields in shared.value]).of_batches(batches):
                 sums = np.vstack([-sums, sums]) if boosted else sums
-                yield pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * len(sums), sums.T.ravel())
+                yield pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(sums), np.int32), sums.T.ravel())
 
         # Spark would copy a deterministic function into every filter on its result, and so run it twice.
         return F.arrow_udf(score, "array<double>").asNondeterministic()(feature_struct(features))

@@ -5,10 +5,11 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from tabulark.ml import assessment, boosting, features, growing, trees
+from tabulark.ml import assessment, boosting, features, growing, row_sets, scoring, trees
 from tabulark.ml.classifier import PROBABILITIES, load_model, save_model
 from tabulark.ml.estimators import gradient_boosting, random_forest
 from tabulark.ml.features import TrainingSet
@@ -185,6 +186,24 @@ def test_a_large_forest_predicts_alike_after_reloading(spark, tmp_path, planted,
     assert_rows(reloaded.predict(unseen)[["prediction"]], [(2,), (None,), (None,)])
 
 
+@pytest.mark.parametrize("max_sets", [scoring.MAX_SETS, 5])
+def test_scoring_makes_each_test_once_and_gives_the_sums_of_the_single_trees(max_sets, monkeypatch):
+    random, made = np.random.default_rng(10), []
+    columns, labels, ids = random.normal(size=(3, 700)), random.integers(0, 3, 700), random.integers(0, 2**63, 700)
+    edges = trees.bin_edges(columns, 16)
+    grow = partial(trees.forest_of_group, trees.binned(columns, edges), labels, ids, 1)
+    groves = [next(grow(trees.forest_settings(3, 3, depth, 16, depth))).grove(edges) for depth in (12, 8, 3, 0)]
+    columns[:, :18] = np.hstack([edges, np.full((3, 2), [NAN, -np.inf])])
+    batches = [pa.StructArray.from_arrays(list(part), names=list("abc")) for part in np.array_split(columns, 9, axis=1)]
+    monkeypatch.setattr(scoring, "MAX_SETS", max_sets)
+    monkeypatch.setattr(scoring, "_VALUES_AT_ONCE", 3000)
+    monkeypatch.setattr(scoring, "packed", lambda flags: made.append(flags) or row_sets.packed(flags))
+    first, rest = scoring.Scorer(groves).of_batches(batches)
+    expected = sum(trees.leaf_sums(grove, columns).astype(float) for grove in groves)
+    np.testing.assert_array_equal(np.hstack([first, rest]), expected)
+    assert 0 < len(made) <= 2 * edges.size if max_sets > edges.size else not made
+
+
 def test_a_queued_request_on_a_large_table_gets_its_model_and_report(spark, tmp_path, planted):
     schema = "request_id bigint, dataset string, target_col string, feature_cols array<string>, model_type string"
     requests = table_of(spark, f"{schema}, test_size double", (1, "t", "yes", ["a.b"], None, 0.1))
