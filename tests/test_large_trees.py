@@ -212,6 +212,15 @@ def test_a_queued_request_on_a_large_table_gets_its_model_and_report(spark, tmp_
     assert load_model(spark, str(tmp_path / "runs" / "request_id=1" / "model")).members[0].getNumTrees == 100
 
 
+def test_a_queued_forest_draws_at_most_half_of_the_rows_below_its_roots(spark, tmp_path, planted, monkeypatch):
+    drawn, bootstrap = spark.sparkContext.accumulator(0), trees.bootstrap
+    monkeypatch.setattr(growing, "bootstrap", lambda ids, key: drawn.add(len(ids)) or bootstrap(ids, key))
+    schema = "request_id bigint, dataset string, target_col string, feature_cols array<string>, model_type string"
+    requests = table_of(spark, f"{schema}, test_size double", (1, "t", "yes", FEATURES, None, 0.1))
+    (report,) = run_training_requests(requests, {"t": planted}, str(tmp_path)).collect()
+    assert report.accuracy > 75 and 1 < drawn.value / (100 * report.train_size) <= 1 + 9 / 2
+
+
 def test_the_curve_of_a_large_set_follows_the_shorter_models(planted):
     split = hold_out(planted, Task("yes", FEATURES))
     longer, shorter = (gradient_boosting(split.training_set(), rounds, 2) for rounds in (3, 2))
