@@ -20,6 +20,7 @@ from tabulark.frames import local_table
 from tabulark.functions.columns import column, complete_sql, quoted, require_numeric, sql_array
 from tabulark.ml.ensemble import Ensemble
 from tabulark.ml.features import SORT_FEATURES, Classes, feature_vector
+from tabulark.ml.linear import LinearModel
 from tabulark.ml.task import Task
 from tabulark.session import map_jobs
 from tabulark.sources.storage import Journal, read_text, write_text
@@ -33,7 +34,7 @@ DESCRIPTION = "classifier.json"
 class Classifier(ABC):
     """One or more models, the `members`, that together give each class a probability.
 
-    An MLlib member writes one vector column, `MEMBER_OUTPUT`; an `Ensemble` gives the same numbers as an array.
+    An MLlib member writes one vector column, `MEMBER_OUTPUT`; an `Ensemble` or a `LinearModel` gives an array.
     """
 
     model_type: ClassVar[str]
@@ -41,7 +42,7 @@ class Classifier(ABC):
 
     task: Task
     classes: Classes
-    members: Sequence[Model | Ensemble]
+    members: Sequence[Model | Ensemble | LinearModel]
 
     @property
     def name(self) -> str:
@@ -61,7 +62,7 @@ class Classifier(ABC):
         outputs = [f"{MEMBER_OUTPUT}_{i}" for i in range(len(self.members))]
         scored = df.select("*", feature_vector(self.task.features))
         for member, output in zip(self.members, outputs, strict=True):
-            if isinstance(member, Ensemble):
+            if isinstance(member, Ensemble | LinearModel):
                 scored = scored.withColumn(output, member.outputs(df.sparkSession, self.task.features))
             else:
                 scored = member.transform(scored).withColumn(output, vector_to_array(MEMBER_OUTPUT)).drop(MEMBER_OUTPUT)
@@ -139,7 +140,10 @@ class BoostedClassifier(TreeClassifier):
 
 
 class LogisticClassifier(Classifier):
-    """Logistic regression. A binomial member outputs the log-odds of both classes, a multinomial one probabilities."""
+    """Logistic regression. A binomial member outputs the log-odds of both classes.
+
+    A multinomial member outputs probabilities if it is MLlib's, and otherwise the margin of each class.
+    """
 
     model_type = "logistic_regression"
     member_class = LogisticRegressionModel
@@ -156,7 +160,7 @@ class LogisticClassifier(Classifier):
 
     def _combine(self, outputs: Sequence[str]) -> Column:
         if self.members[0].getFamily() == "multinomial":
-            return F.col(outputs[0])
+            return F.expr(_softmax_sql(outputs[0])) if isinstance(self.members[0], LinearModel) else F.col(outputs[0])
         # Taking one probability as 1 minus the other would round a very small one to 0 and its log loss to infinity.
         return sql_array(_sigmoid_sql(f"{outputs[0]}[{index}]") for index in range(len(self.classes)))
 
@@ -168,6 +172,14 @@ def _sigmoid_sql(log_odds: str) -> str:
     return f"1 / (1 + exp(-({log_odds})))"
 
 
+def _softmax_sql(margins: str) -> str:
+    return (
+        f"aggregate({margins}, {margins}[0], (most, m) -> greatest(most, m), "
+        f"most -> aggregate({margins}, 0D, (total, m) -> total + exp(m - most), "
+        f"total -> transform({margins}, m -> exp(m - most) / total)))"
+    )
+
+
 def model_name(model_type: str) -> str:
     """A model type as it is written in reports."""
     return model_type.replace("_", " ")
@@ -193,11 +205,12 @@ def save_model(spark: SparkSession, classifier: Classifier, path: str) -> None:
         "classes": asdict(classifier.classes),
         "members": len(classifier.members),
         "groves": isinstance(classifier.members[0], Ensemble),
+        "linear": isinstance(classifier.members[0], LinearModel),
     }
     with Journal(spark, path).append() as version:
 
         def save_member(index: int) -> None:
-            if description["groves"]:
+            if description["groves"] or description["linear"]:
                 classifier.members[index].save(spark, f"{version}/member-{index}")
             else:
                 classifier.members[index].write().save(f"{version}/member-{index}")
@@ -213,8 +226,10 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
         raise UnreadableSource(f"no model is saved at {path}")
     saved = json.loads(read_text(spark, f"{versions[-1]}/{DESCRIPTION}"))
     kind = _CLASSIFIERS[saved["model_type"]]
-    load = partial(Ensemble.load, spark, boosted=kind is BoostedClassifier)
-    load = load if saved.get("groves") else kind.member_class.load
+    if saved.get("groves"):
+        load = partial(Ensemble.load, spark, boosted=kind is BoostedClassifier)
+    else:
+        load = partial(LinearModel.load, spark) if saved.get("linear") else kind.member_class.load
     members = map_jobs(spark, load, [f"{versions[-1]}/member-{i}" for i in range(saved["members"])])
     classes = Classes(tuple(saved["classes"]["names"]), saved["classes"]["data_type"])
     return kind(Task(**saved["task"]), classes, members)

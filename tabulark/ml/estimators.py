@@ -1,4 +1,4 @@
-"""The three models, fitted on all rows of a training set: by MLlib, but for the trees of a large set."""
+"""The three models, fitted on all rows of a training set: a small one by MLlib, a large one from blocks."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulark.errors import Refused
 from tabulark.functions.draws import DEFAULT_SEED
-from tabulark.ml import boosting
+from tabulark.ml import boosting, newton
 from tabulark.ml.classifier import MEMBER_OUTPUT, BoostedClassifier, Classifier, ForestClassifier, LogisticClassifier
 from tabulark.ml.features import LABEL, VECTOR, BinnedRows, TrainingSet
 from tabulark.ml.growing import binned_blocks, grow_forest
@@ -75,10 +75,13 @@ def random_forest(
 def logistic_regression(data: TrainingSet, max_iter: int = 1000, multinomial: bool = False) -> LogisticClassifier:
     """Minimise the summed log loss plus half the squared weights, on unscaled features with a free intercept.
 
-    MLlib averages the loss, so the penalty is divided by the number of rows. Two classes share one weight vector
-    unless `multinomial` is set.
+    Two classes share one weight vector unless `multinomial` is set. A large set with few coefficients is fitted by
+    Newton's method, and any other by MLlib, which averages the loss; so there the penalty is divided by the rows.
     """
     multinomial = multinomial or len(data.classes) > 2
+    if newton.suits(data, multinomial):
+        with _FIT_SLOTS:
+            return LogisticClassifier(data.task, data.classes, [newton.fit(data, max_iter, multinomial)])
     regression = LogisticRegression(
         **_INPUTS,
         family="multinomial" if multinomial else "binomial",

@@ -108,7 +108,7 @@ class TrainingSet:
 
     @property
     def is_large(self) -> bool:
-        """Whether trees are grown on blocks of binned rows rather than by MLlib."""
+        """Whether models are fitted on blocks of rows rather than by MLlib."""
         return self.n_rows > MAX_MLLIB_TREE_ROWS
 
     def vectors(self) -> DataFrame:

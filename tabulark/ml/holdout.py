@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from tabulark.functions.draws import DEFAULT_SEED
 from tabulark.ml.features import TrainingSet
-from tabulark.ml.task import Task, check_task
+from tabulark.ml.task import Task, TaskFacts, check_task
 from tabulark.operators.sampling import DEFAULT_TEST_SIZE, exact_shares, held_out_share, identified, within_cap
 
 
@@ -45,9 +45,14 @@ class UsableRows:
 
     @classmethod
     def of_table(
-        cls, df: DataFrame, task: Task, test_size: float = DEFAULT_TEST_SIZE, keep: Sequence[str] = ()
+        cls,
+        df: DataFrame,
+        task: Task,
+        test_size: float = DEFAULT_TEST_SIZE,
+        keep: Sequence[str] = (),
+        facts: TaskFacts | None = None,
     ) -> "UsableRows":
-        facts = check_task(df, task, test_size)
+        facts = check_task(df, task, test_size, facts)
         return cls(task, identified(task.usable_rows(df, keep)), facts.n_rows)
 
     def split(self, test_size: float = DEFAULT_TEST_SIZE, cap: int | None = None, seed: int = DEFAULT_SEED) -> HoldOut:
@@ -68,6 +73,7 @@ def hold_out(
     cap: int | None = None,
     keep: Sequence[str] = (),
     seed: int = DEFAULT_SEED,
+    facts: TaskFacts | None = None,
 ) -> HoldOut:
-    """Check a task against a table and split its usable rows; the `keep` columns come along."""
-    return UsableRows.of_table(df, task, test_size, keep).split(test_size, cap, seed)
+    """Check a task against a table or its known `facts`, and split the usable rows; the `keep` columns come along."""
+    return UsableRows.of_table(df, task, test_size, keep, facts).split(test_size, cap, seed)

@@ -75,24 +75,41 @@ class TaskFacts:
 
 def inspect_tasks(df: DataFrame, tasks: Sequence[Task]) -> list[TaskFacts]:
     """The facts of several tasks that fit the schema of `df`, from one scan that shuffles no rows."""
-    ((facts,),) = df.agg(sql_array(_facts_sql(df, task) for task in tasks)).collect()
+    # Spark interprets the input of a sketch row by row, but compiles a projection ahead of it.
+    marks = df.selectExpr(*(mark for at, task in enumerate(tasks) for mark in _marks_sql(df, task, at)))
+    ((facts,),) = marks.agg(sql_array(_facts_sql(df, task, at) for at, task in enumerate(tasks))).collect()
     return [TaskFacts(*row) for row in facts]
 
 
-def _facts_sql(df: DataFrame, task: Task) -> str:
+def _may_hold_classes(df: DataFrame, task: Task) -> bool:
+    return isinstance(df.schema[task.target].dataType, TARGET_TYPES)
+
+
+def _marks_sql(df: DataFrame, task: Task, at: int) -> list[str]:
+    """For a usable row, the hash of its class and whether a feature is infinite or the target fractional."""
     usable = complete_sql(df, task.columns)
-    finite = f"count_if({usable} AND ({' OR '.join(map(infinite_sql, task.features))})) = 0"
+    hashed = f"xxhash64({quoted(task.target)})" if _may_hold_classes(df, task) else "0L"
+    return [
+        f"IF({usable}, {hashed}, NULL) AS __class_{at}",
+        f"{usable} AND ({' OR '.join(map(infinite_sql, task.features))}) AS __infinite_{at}",
+        f"{usable} AND {fractional_sql(df, task.target)} AS __fractional_{at}",
+    ]
+
+
+def _facts_sql(df: DataFrame, task: Task, at: int) -> str:
     discrete, n_classes = "false", "0L"
-    if isinstance(df.schema[task.target].dataType, TARGET_TYPES):
-        discrete = f"count_if({usable} AND {fractional_sql(df, task.target)}) = 0"
+    if _may_hold_classes(df, task):
+        discrete = f"count_if(__fractional_{at}) = 0"
         # The sketch holds up to 2 ** 9 hashes as they are, so it counts exactly to well above `MAX_CLASSES`.
-        n_classes = f"theta_sketch_estimate(theta_sketch_agg(IF({usable}, xxhash64({quoted(task.target)}), NULL), 9))"
-    return f"struct(count_if({usable}), {finite}, {discrete}, {n_classes})"
+        n_classes = f"theta_sketch_estimate(theta_sketch_agg(__class_{at}, 9))"
+    return f"struct(count(__class_{at}), count_if(__infinite_{at}) = 0, {discrete}, {n_classes})"
 
 
-def check_task(df: DataFrame, task: Task, test_size: float = DEFAULT_TEST_SIZE) -> TaskFacts:
-    """Refuse a task that cannot be learnt from `df`; otherwise return its facts."""
+def check_task(
+    df: DataFrame, task: Task, test_size: float = DEFAULT_TEST_SIZE, facts: TaskFacts | None = None
+) -> TaskFacts:
+    """Refuse a task that cannot be learnt from `df`; otherwise return its facts, which take a scan unless given."""
     task.check_schema(df)
-    (facts,) = inspect_tasks(df, [task])
+    facts = facts or inspect_tasks(df, [task])[0]
     facts.check(test_size)
     return facts

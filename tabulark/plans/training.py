@@ -15,7 +15,7 @@ from tabulark.ml.classifier import Classifier, feature_importance, load_model, s
 from tabulark.ml.estimators import DEFAULT_MODEL, estimator
 from tabulark.ml.holdout import HoldOut, UsableRows, hold_out
 from tabulark.ml.studies import forest_depth_search, out_of_fold_predictions
-from tabulark.ml.task import Task
+from tabulark.ml.task import Task, TaskFacts
 from tabulark.operators.evaluation import accuracy, confusion_matrix
 from tabulark.operators.projection import project
 from tabulark.operators.sampling import DEFAULT_TEST_SIZE
@@ -48,15 +48,17 @@ def train_report(
     cap: int | None = None,
     seed: int = DEFAULT_SEED,
     max_depth: int | None = None,
+    facts: TaskFacts | None = None,
 ) -> TrainingRun:
     """Drop incomplete rows, split, fit and evaluate; all rows take part unless a `cap` asks for a sample.
 
     Writes `model`, `confusion_matrix`, `feature_importance` and `report` under `output`, in place of earlier ones.
     In the report, `total_rows` counts the usable rows before sampling and `train_time` is the seconds spent fitting.
     `max_depth`, up to 30, replaces the depth limit of the forest (10) or of the boosted trees (3).
+    Give `facts` if the task has already been inspected on `df`, to save that scan.
     """
     spark, fit = df.sparkSession, estimator(model_type, max_depth)
-    split = hold_out(df, task, test_size, cap, seed=seed)
+    split = hold_out(df, task, test_size, cap, seed=seed, facts=facts)
     data = split.training_set()
     started = time.perf_counter()
     classifier = fit(data, seed)

@@ -96,8 +96,9 @@ def run_training_requests(requests: DataFrame, datasets: Mapping[str, DataFrame]
     write_table(local_table(spark, refused, "request_id bigint, status string, message string"), f"{output}/refused")
 
     def train(request: _Request) -> None:
-        train_report(request.table, request.task, f"{runs}/{request.folder}", request.model_type, request.test_size)
-        commit(spark, f"{runs}/{request.folder}")
+        folder = f"{runs}/{request.folder}"
+        train_report(request.table, request.task, folder, request.model_type, request.test_size, facts=request.facts)
+        commit(spark, folder)
 
     finished = set(committed(spark, runs))
     map_jobs(spark, train, [request for request in runnable if request.folder not in finished])
