histograms_by_label: bin each value once

Symptom: One scan task often took three to five times the median on the same number of rows.
Evidence: The join that adds empty bins pushed a null test of the whole bin formula into the scan loop, so each value was binned twice, in a loop that the JVM compiles again when a column shows its first gap. Only 1,322 rows are shuffled for 3 million loans.
Fix: Give the bin a type that cannot be null, which removes that filter from all histograms. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 325 -> 138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 54 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 407 -> 264 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 43 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 336 -> 156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 52 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -48,7 +48,8 @@ def binned_values(df: DataFrame, axes: Mapping[str, Bins], *keep: Column) -> Dat
     """One row per value that is not missing, with its column's `position` in `axes` and its `bin`."""
     stacked = df.select(*keep, F.posexplode(doubles(df, axes)).alias("position", "value"))
     index = bin_index(F.col("value"), list(axes.values()), F.col("position")) if axes else F.lit(0)
-    return stacked.where("value IS NOT NULL AND NOT isnan(value)").withColumn("bin", index)
+    # Every value left has a bin. If its type allowed null, a later join on it would bin each value again to test that.
+    return stacked.where("value IS NOT NULL AND NOT isnan(value)").withColumn("bin", F.coalesce(index, F.lit(0)))
 
 
 def bin_counts(df: DataFrame, axes: Mapping[str, Bins]) -> DataFrame:

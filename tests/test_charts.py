@@ -68,6 +68,20 @@ def test_classes_share_bins_over_finite_labelled_values(spark):
     assert_rows(bins, [("x", 0, 0.0, 1.0, 1, 2, 66.67), ("x", 49, 49.0, 50.0, 1, 0, 0.0)])
 
 
+def test_labelled_bins_count_repeated_rows_and_no_gaps(spark):
+    rows = [(0.0, 1e16, None, 1), (50.0, 1e16 + 2, None, 0), (None, NAN, None, 1), (NAN, None, None, 0)]
+    rows += [(-INF, INF, None, 0), (INF, -INF, None, 1), (7.0, 7.0, 7, None)]
+    table = table_of(spark, "x double, narrow double, gone int, y int", *rows, *rows)
+    bins = histograms_by_label(table, ["x", "narrow", "gone"], "y").drop("bin_lo", "bin_hi")
+    assert bins.count() == 150
+    assert_rows(
+        bins.where("n_negative + n_positive > 0"),
+        [("x", 0, 0, 2, 100.0), ("x", 49, 2, 0, 0.0), ("narrow", 25, 0, 2, 100.0), ("narrow", 49, 2, 0, 0.0)],
+    )
+    unfilled = [("x", index, index / 50, (index + 1) / 50, 0, 0, None) for index in range(50)]
+    assert_rows(histograms_by_label(table.limit(0), ["x"], "y"), unfilled)
+
+
 def test_a_sampled_histogram_has_the_shape_of_the_whole(spark, data_dir, table):
     assert_rows(charts.sampled_histogram(spark, data_dir), numpy_histogram(table("loans").reader_total_loans))
     values = np.round(np.random.default_rng(3).exponential(2, 90_000))

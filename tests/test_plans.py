@@ -73,6 +73,13 @@ def test_columns_and_filters_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull" in plan
 
 
+@pytest.mark.parametrize("query", [charts.histograms_by_label, charts.all_histograms])
+def test_histograms_do_not_bin_their_values_again_in_a_filter(spark, data_dir, query):
+    steps = below_the_shuffle(query(spark, data_dir)).splitlines()
+    binning = [step for step in steps if "rint(" in step]
+    assert len(binning) == 1 and "Filter" not in binning[0]
+
+
 def test_a_keyed_scatter_filters_before_it_shuffles(spark, data_dir):
     points = scatter_points(read_table(spark, data_dir, "loans"), "reader_age", "distance_km", 100, key=["loan_id"])
     assert re.search("Filter .*xxhash64", below_the_shuffle(points))
