histograms_by_label: build the array of values before exploding it

Symptom: A scan task could still stall when it met the first gap in a column.
Evidence: The null checks of all columns shared one generated method with the loop over the values, and the JVM's log shows that method being discarded and compiled again.
Fix: Gather the columns in a select of their own, and explode that array in the next step. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 325 -> 138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 54 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 407 -> 264 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 43 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 336 -> 156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 52 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,7 +1,7 @@
 """Histograms as tables. However many columns are binned, one scan finds their ranges and a second counts."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from tabulark.functions.percent import percent
 from tabulark.operators.sampling import positional_sample
 
 DEFAULT_SAMPLE_SIZE = 100_000
+_VALUES = "__values"
 
 
 @dataclass(frozen=True)
@@ -44,12 +45,24 @@ def column_extents(df: DataFrame, cols: Sequence[str]) -> dict[str, Extent]:
     return {name: Extent(*extent) for name, extent in zip(cols, extents, strict=True)}
 
 
+def stacked_values(df: DataFrame, cols: Iterable[str], *keep: Column) -> DataFrame:
+    """One row per `value` of the columns, with its column's `position`; without columns, both are null.
+
+    The array is built in a step of its own. Its null checks would otherwise be compiled together with all later work
+    on the values, and tasks would stall while that is compiled anew at each column's first gap.
+    """
+    rows = df.select(*keep, doubles(df, cols).alias(_VALUES))
+    # Ahead of an inner explode, Spark would build each array a second time to test its size.
+    return rows.select("*", F.posexplode_outer(_VALUES).alias("position", "value")).drop(_VALUES)
+
+
 def binned_values(df: DataFrame, axes: Mapping[str, Bins], *keep: Column) -> DataFrame:
     """One row per value that is not missing, with its column's `position` in `axes` and its `bin`."""
-    stacked = df.select(*keep, F.posexplode(doubles(df, axes)).alias("position", "value"))
+    present = stacked_values(df, axes, *keep).where("value IS NOT NULL AND NOT isnan(value)")
     index = bin_index(F.col("value"), list(axes.values()), F.col("position")) if axes else F.lit(0)
-    # Every value left has a bin. If its type allowed null, a later join on it would bin each value again to test that.
-    return stacked.where("value IS NOT NULL AND NOT isnan(value)").withColumn("bin", F.coalesce(index, F.lit(0)))
+    # Neither key is ever null, and their types must say so: a join on them would bin each value again to test that,
+    # and the stored state of a stream admits no null position.
+    return present.withColumns({"position": F.coalesce("position", F.lit(0)), "bin": F.coalesce(index, F.lit(0))})
 
 
 def bin_counts(df: DataFrame, axes: Mapping[str, Bins]) -> DataFrame:

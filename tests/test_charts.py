@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabulark.errors import Refused
+from tabulark.functions.bins import Bins
 from tabulark.operators.correlation import correlation_matrix, top_correlated_pairs
-from tabulark.operators.histogram import histogram, histograms, histograms_by_label, sampled_histogram
+from tabulark.operators.histogram import bin_counts, histogram, histograms, histograms_by_label, sampled_histogram
 from tabulark.operators.scatter import scatter_density, scatter_points
 from tabulark.plans import queues
 from tabulark.plans.chart_queue import serve_chart_requests
@@ -82,6 +83,11 @@ def test_labelled_bins_count_repeated_rows_and_no_gaps(spark):
     assert_rows(histograms_by_label(table.limit(0), ["x"], "y"), unfilled)
 
 
+def test_the_keys_of_bin_counts_admit_no_null(spark):
+    schema = bin_counts(values_of(spark, 1.0, None), {"x": Bins(0.0, 1.0)}).schema
+    assert not schema["position"].nullable and not schema["bin"].nullable
+
+
 def test_a_sampled_histogram_has_the_shape_of_the_whole(spark, data_dir, table):
     assert_rows(charts.sampled_histogram(spark, data_dir), numpy_histogram(table("loans").reader_total_loans))
     values = np.round(np.random.default_rng(3).exponential(2, 90_000))

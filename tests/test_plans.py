@@ -80,6 +80,13 @@ def test_histograms_do_not_bin_their_values_again_in_a_filter(spark, data_dir, q
     assert len(binning) == 1 and "Filter" not in binning[0]
 
 
+@pytest.mark.parametrize("query", [charts.histograms_by_label, charts.all_histograms])
+def test_values_are_gathered_once_and_ahead_of_the_explode(spark, data_dir, query):
+    steps = below_the_shuffle(query(spark, data_dir)).splitlines()
+    gathering = [step for step in steps if "array(" in step]
+    assert len(gathering) == 1 and "Project" in gathering[0]
+
+
 def test_a_keyed_scatter_filters_before_it_shuffles(spark, data_dir):
     points = scatter_points(read_table(spark, data_dir, "loans"), "reader_age", "distance_km", 100, key=["loan_id"])
     assert re.search("Filter .*xxhash64", below_the_shuffle(points))
