@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tabulark.frames import local_table, union_all
 from tabulark.functions.bins import DEFAULT_BINS, Bins, bin_index
-from tabulark.functions.columns import doubles, finite, require_numeric
+from tabulark.functions.columns import finite, require_numeric
 from tabulark.functions.percent import percent
-from tabulark.operators.histogram import column_extents
+from tabulark.operators.histogram import column_extents, stacked_values
 from tabulark.operators.projection import project
 
 _SIDES = ("old", "new")
@@ -45,8 +45,7 @@ def feature_drift(old: DataFrame, new: DataFrame, features: Sequence[str], bins:
 
 def _cells(both: DataFrame, features: Sequence[str], axes: Sequence[Bins]) -> DataFrame:
     """Both tables' counts and sums per feature and bin; values that are not finite share a null bin."""
-    values = F.posexplode(doubles(both, features)).alias("position", "value")
-    stacked = both.select(_SIDE, values).withColumn("number", finite(F.col("value")))
+    stacked = stacked_values(both, features, F.col(_SIDE)).withColumn("number", finite(F.col("value")))
     tallies = {
         "rows": "count(*)",
         "missing": "count_if(value IS NULL OR isnan(value))",

@@ -80,7 +80,7 @@ def test_histograms_do_not_bin_their_values_again_in_a_filter(spark, data_dir, q
     assert len(binning) == 1 and "Filter" not in binning[0]
 
 
-@pytest.mark.parametrize("query", [charts.histograms_by_label, charts.all_histograms])
+@pytest.mark.parametrize("query", [charts.histograms_by_label, charts.all_histograms, profiling.feature_drift])
 def test_values_are_gathered_once_and_ahead_of_the_explode(spark, data_dir, query):
     steps = below_the_shuffle(query(spark, data_dir)).splitlines()
     gathering = [step for step in steps if "array(" in step]

@@ -257,6 +257,20 @@ def test_drift_runs_from_equal_to_disjoint(spark):
     assert_rows(feature_drift(old.limit(0), new.limit(0), ["same"]), [("same", 0.0, 0.0, None, None, None)])
 
 
+@pytest.mark.parametrize("low", [0.0, 2.0**50], ids=["spaced edges", "coinciding edges"])
+def test_drift_tells_gaps_from_infinities_and_counts_repeated_rows(uncoalesced, low):
+    schema, high = "bin double, gone int", low + 4
+    old_values = [low, low, low, high, INF, -INF, NAN, *[None] * 9]
+    old = table_of(uncoalesced, schema, *((value, None) for value in old_values)).repartition(3)
+    new = table_of(uncoalesced, schema, *((value, None) for value in [low, high, -INF, -INF, NAN]))
+    assert sorted(rows_of(feature_drift(old, new, old.columns))) == [
+        ("bin", 62.5, 20.0, low + 1, low + 2, 0.25),
+        ("gone", 100.0, 100.0, None, None, None),
+    ]
+    assert rows_of(feature_drift(old, new.limit(0), ["bin"])) == [("bin", 62.5, 0.0, low + 1, None, None)]
+    assert rows_of(feature_drift(old.limit(0), new, ["bin"])) == [("bin", 0.0, 20.0, None, low + 2, None)]
+
+
 def test_a_quarter_may_be_delivered_again_with_more_rows_but_not_in_part(spark, tmp_path):
     january, march, april = ((datetime(2024, month, 9), x) for month, x in [(1, 1.0), (3, 100.0), (4, 7.0)])
 
