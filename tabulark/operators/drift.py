@@ -14,6 +14,8 @@ from tabulark.operators.projection import project
 
 _SIDES = ("old", "new")
 _SIDE = "__side"
+# Both lie below every bin that `bin_index` gives.
+_MISSING_BIN, _INFINITE_BIN = -2, -3
 
 
 def feature_drift(old: DataFrame, new: DataFrame, features: Sequence[str], bins: int = DEFAULT_BINS) -> DataFrame:
@@ -44,19 +46,23 @@ def feature_drift(old: DataFrame, new: DataFrame, features: Sequence[str], bins:
 
 
 def _cells(both: DataFrame, features: Sequence[str], axes: Sequence[Bins]) -> DataFrame:
-    """Both tables' counts and sums per feature and bin; values that are not finite share a null bin."""
+    """Both tables' counts and sums per feature and bin; gaps and infinities each have a bin of their own.
+
+    The bin thus tells what kind of value a cell counts, and is never null: Spark groups null keys in a second, slower
+    hash map, which would hold up the tasks that read many gaps.
+    """
     stacked = stacked_values(both, features, F.col(_SIDE)).withColumn("number", finite(F.col("value")))
-    tallies = {
-        "rows": "count(*)",
-        "missing": "count_if(value IS NULL OR isnan(value))",
-        "finite": "count(number)",
-        "total": "sum(number)",
-    }
-    index = bin_index(F.col("number"), axes, F.col("position"))
-    return stacked.groupBy("position", index).agg(
+    extra_bin = F.when(F.expr("value IS NULL OR isnan(value)"), _MISSING_BIN).otherwise(_INFINITE_BIN)
+    index = F.coalesce(bin_index(F.col("number"), axes, F.col("position")), extra_bin)
+    tallies = {"rows": "count(*)", "total": "sum(number)"}
+    cells = stacked.groupBy("position", index.alias("bin")).agg(
         *(
             F.expr(f"{tally} FILTER (WHERE {_SIDE} = {side}) AS {prefix}_{name}")
             for side, prefix in enumerate(_SIDES)
             for name, tally in tallies.items()
         )
     )
+    kinds = {"missing": f"bin = {_MISSING_BIN}", "finite": f"bin NOT IN ({_MISSING_BIN}, {_INFINITE_BIN})"}
+    return cells.withColumns(
+        {f"{side}_{kind}": F.expr(f"IF({holds}, {side}_rows, 0)") for side in _SIDES for kind, holds in kinds.items()}
+    )

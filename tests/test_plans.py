@@ -87,6 +87,12 @@ def test_values_are_gathered_once_and_ahead_of_the_explode(spark, data_dir, quer
     assert len(gathering) == 1 and "Project" in gathering[0]
 
 
+def test_drift_gives_every_value_a_bin_and_keeps_one_count_and_sum_per_table(spark, data_dir):
+    counting = below_the_shuffle(profiling.feature_drift(spark, data_dir))
+    assert re.findall(r"partial_(\w+)", counting) == ["count", "sum"] * 2
+    assert re.search(r"coalesce\(.*rint\(", counting)
+
+
 def test_a_keyed_scatter_filters_before_it_shuffles(spark, data_dir):
     points = scatter_points(read_table(spark, data_dir, "loans"), "reader_age", "distance_km", 100, key=["loan_id"])
     assert re.search("Filter .*xxhash64", below_the_shuffle(points))
